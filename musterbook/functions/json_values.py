@@ -7,26 +7,19 @@ from pyspark.sql import functions as F
 
 from musterbook.columns import METRICS, REPORT_KEY
 
-DECIMAL_TEXT = r"\A *[+-]?(\d+\.?\d*|\.\d+) *\z"
+DECIMAL_TEXT = r"\A *[+-]?(\d+(\.\d*)?|\.\d+) *\z"
 LARGEST_PLAIN_NUMBER = 1e18
 
 
-def text_field(element: Column, name: str) -> Column:
-    """A field of a parsed JSON element as text; null if it is null or missing, or if the element is no object."""
-    return F.try_variant_get(element, f"$.{name}", "string")
-
-
-def number_field(element: Column, name: str) -> Column:
-    """A metric of a parsed JSON element. Old snapshots quote their numbers; whatever isn't a number counts as 0."""
-    text = text_field(element, name)
-    # Only a real JSON number may have an exponent, and its type is looked up only if the text has one.
-    is_number = text.rlike(DECIMAL_TEXT) | (
-        text.contains("E") & (F.schema_of_variant(F.try_variant_get(element, f"$.{name}", "variant")) != "STRING")
-    )
+def metric_value(value: Column) -> Column:
+    """A JSON value (a variant) as a double. Old snapshots quote their numbers; whatever isn't a number counts as 0."""
+    text = value.try_cast("string")
+    # Only a real JSON number may have an exponent. The type is looked up only for the few values that show one.
+    is_number = text.rlike(DECIMAL_TEXT) | (text.contains("E") & (F.schema_of_variant(value) != "STRING"))
     return F.coalesce(F.when(is_number, text.try_cast("double")), F.lit(0.0))
 
 
-def number_json(value: Column) -> Column:
+def metric_json(value: Column) -> Column:
     """A double as JSON. Whole numbers read like `8.0`, also where Spark would switch to `1.0E7`."""
     is_whole = (F.abs(value) < LARGEST_PLAIN_NUMBER) & (F.rint(value) == value)
     return F.when(is_whole, F.concat(value.try_cast("long"), F.lit(".0"))).otherwise(value.cast("string"))
@@ -35,5 +28,5 @@ def number_json(value: Column) -> Column:
 def report_row_json() -> Column:
     """A report row as one compact JSON object, with nulls spelled out and accents left as they are."""
     key = F.to_json(F.struct(*REPORT_KEY), {"ignoreNullFields": "false"})
-    metrics = [F.concat(F.lit(f',"{name}":'), number_json(F.col(name))) for name in METRICS]
+    metrics = [F.concat(F.lit(f',"{name}":'), metric_json(F.col(name))) for name in METRICS]
     return F.concat(F.rtrim(key, F.lit("}")), *metrics, F.lit("}"))

@@ -7,12 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from musterbook.plans.history import jobs as history
+from musterbook.plans.refresh import jobs as refresh
 from musterbook.plans.report import jobs as report
 
 Job = Callable[..., DataFrame]
 
 AREAS = {
     "report": report,
+    "refresh": refresh,
+    "history": history,
 }
 
 

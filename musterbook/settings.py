@@ -58,6 +58,11 @@ class Run:
         """The same run without the days before `start`."""
         return self.over(max(start, self.period.start), self.period.end)
 
+    def earlier(self, days: int) -> Run:
+        """The run that was due `days` days before this one."""
+        shift = timedelta(days=days)
+        return replace(self, period=Period(self.period.start, self.period.end - shift), time=self.time - shift)
+
     def ahead(self, days: int = PLANNING_DAYS) -> Run:
         """The same run for the coming `days`, its own day included."""
         return self.over(self.day, self.day + timedelta(days=days - 1))
