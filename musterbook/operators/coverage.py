@@ -6,8 +6,6 @@ and summed in one aggregation, so no measure is joined to another and a null con
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,23 +20,19 @@ from musterbook.operators.facilities import (
     rename_facilities,
     requesting_facilities,
 )
+from musterbook.operators.frames import stack
 from musterbook.operators.presence import present_counts, present_day_sets
 from musterbook.operators.roster import booked_day_sets, rostered_counts
-from musterbook.operators.skew import gather, splittable
+from musterbook.operators.skew import splittable
 from musterbook.settings import Run
 from musterbook.sources.tables import Tables
 
 
 def tally(*counts: DataFrame) -> DataFrame:
-    """Sum day sets into one row per day, facility and contract type, with each metric that any of them carries.
-
-    A facility's rows are gathered while they are still packed. They are then unpacked and summed within the task,
-    so that only finished sums, and the partial sums of hot facilities, cross the network again.
-    """
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counts)
-    metrics = [name for name in METRICS if name in stacked.columns]
-    days = day_sets.unpack(gather(stacked.fillna(0, metrics), "facility_id", "block"))
-    return days.groupBy(*REPORT_KEY).agg(*(F.sum(name).alias(name) for name in metrics))
+    """Sum day sets into one row per day, facility and contract type, with each metric that any of them carries."""
+    stacked = stack(*counts)
+    metrics = {name: F.col(name) for name in METRICS if name in stacked.columns}
+    return day_sets.sum_by_day(stacked, ["facility_id", "tipo_contratacion"], metrics)
 
 
 def requested_headcount(tables: Tables, run: Run) -> DataFrame:

@@ -11,10 +11,17 @@ Union is `bit_or`, intersection is `&` and size is `bit_count`, all exact. Rows
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.functions.numbers import total
+from musterbook.operators.skew import gather
+
 BLOCK_DAYS = 63
+WHOLE_BLOCK = (1 << BLOCK_DAYS) - 1
 FIRST_MONDAY = 4
 
 
@@ -43,6 +50,30 @@ def size(days: Column | str) -> Column:
     return F.bit_count(days).cast("long")
 
 
+def first_day(days: Column) -> Column:
+    """The earliest day of a set that isn't empty."""
+    bits_below_lowest = without(days - 1, days)
+    return F.date_from_unix_date(F.col("block") + F.bit_count(bits_below_lowest))
+
+
+def stretch(days: Column, span: int, blocks_ahead: int) -> Column:
+    """Each day of the set with the `span - 1` days after it: the part in the same block (0) or in the next (1)."""
+
+    def moved(step: Column) -> Column:
+        if blocks_ahead:
+            return F.call_function("shiftright", days, BLOCK_DAYS - step)
+        return F.call_function("shiftleft", days, step).bitwiseAND(WHOLE_BLOCK)
+
+    steps = F.sequence(F.lit(0), F.lit(span - 1))
+    return F.aggregate(steps, F.lit(0).cast("long"), lambda united, step: united.bitwiseOR(moved(step)))
+
+
+def mondays(days: Column) -> Column:
+    """The Monday of each week in which the set has a day."""
+    moved_back = reduce(lambda united, step: united.bitwiseOR(F.shiftright(days, step)), range(1, 7), days)
+    return moved_back.bitwiseAND(sum(1 << monday for monday in range(0, BLOCK_DAYS, 7)))
+
+
 def holds_day(days: Column | str) -> Column:
     """After `unpack`: whether another day set of the same row holds the row's `fecha` too."""
     return F.getbit(days, F.col("day_in_block")) == 1
@@ -77,3 +108,18 @@ def unpack(day_sets: DataFrame) -> DataFrame:
         .where(holds_day("days"))
         .withColumn("fecha", F.date_from_unix_date(F.col("block") + F.col("day_in_block")))
     )
+
+
+def sum_by_day(day_sets: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """One row per `fecha` and key, with each value summed over the rows whose `days` hold that day.
+
+    A key's rows are gathered while they are still packed. They are then unpacked and summed within the task, so
+    that only finished sums, and the partial sums of hot keys, cross the network again.
+    """
+    days = unpack(gather(day_sets, *keys, "block"))
+    return days.groupBy("fecha", *keys).agg(*(total(value).alias(name) for name, value in values.items()))
+
+
+def count_by_day(day_sets: DataFrame, keys: Sequence[str], subsets: Sequence[str]) -> DataFrame:
+    """Like `sum_by_day`, counting for each named subset of `days` the rows in which it holds the day."""
+    return sum_by_day(day_sets, keys, {name: holds_day(name).cast("int") for name in subsets})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import overlaps
+from musterbook.functions.dates import each_day, overlaps
 from musterbook.settings import Period
 
 
@@ -28,3 +28,37 @@ def with_run_id(days: DataFrame, key: str) -> DataFrame:
     """Add a `run_id` that consecutive days of a key share. There must be one row per key and `fecha`."""
     place = F.row_number().over(Window.partitionBy(key).orderBy("fecha"))
     return days.withColumn("run_id", F.unix_date("fecha") - place)
+
+
+def with_all_days(daily: DataFrame, key: str, period: Period) -> DataFrame:
+    """Give each key of a daily table a row for every day of the period, with 0 in all other columns of new rows."""
+    in_order = Window.partitionBy(key).orderBy("fecha")
+    stretches = daily.withColumns(
+        {
+            "from_date": F.when(F.lag("fecha").over(in_order).isNull(), period.start).otherwise(F.col("fecha")),
+            "to_date": F.coalesce(F.date_sub(F.lead("fecha").over(in_order), 1), F.lit(period.end)),
+        }
+    )
+    values = [
+        F.when(F.col("day") == F.col("fecha"), F.col(name)).otherwise(0).alias(name)
+        for name in daily.drop(key, "fecha").columns
+    ]
+    days = stretches.withColumn("day", each_day(F.col("from_date"), F.col("to_date")))
+    return days.select(key, F.col("day").alias("fecha"), *values)
+
+
+def with_spell_start(ranges: DataFrame, key: str) -> DataFrame:
+    """Add to each sound range the first day of its key's *spell*: the ranges that overlap or touch it, and so on.
+
+    The window sees one row per key and start day, however many ranges the key has.
+    """
+    in_order = Window.partitionBy(key).orderBy("from_date")
+    covered_until = F.max("to_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_spell = covered_until.isNull() | (F.date_diff("from_date", covered_until) > 1)
+    starts = (
+        ranges.groupBy(key, "from_date")
+        .agg(F.max("to_date").alias("to_date"))
+        .withColumn("opening", F.when(opens_spell, F.col("from_date")))
+        .select(key, "from_date", F.max("opening").over(in_order).alias("spell_start"))
+    )
+    return ranges.join(starts, [key, "from_date"])

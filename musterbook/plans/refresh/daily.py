@@ -16,7 +16,7 @@ from musterbook.settings import Run
 from musterbook.sources.dashboard_folders import DashboardFolders, folders_at
 from musterbook.sources.stored_tables import StoredTable
 from musterbook.sources.tables import Tables
-from musterbook.workspace import checkpointed
+from musterbook.workspace import materialized
 
 logger = logging.getLogger(__name__)
 
@@ -61,14 +61,14 @@ class Refresh:
         snapshots = folders_at(spark, store_dir or f"{output_dir}/snapshots")
         if store_dir:
             files = snapshots.read(dashboards(tables.dashboard_facility), mode.history_files(run))
-            tables = tables.replace(snapshot_file=checkpointed(files))
+            tables = tables.replace(snapshot_file=materialized(files))
 
-        plan = checkpointed(plan_refresh(tables, run, mode))
+        plan = materialized(plan_refresh(tables, run, mode))
         # As a literal, the first missing day becomes a filter on the scans.
         first_missing = plan.agg(F.min("dt_start")).first()[0] or run.period.end
-        new_rows = checkpointed(missing_rows(tables, run.since(first_missing), mode, plan))
-        merged = checkpointed(merge_history(tables, run, mode, plan, new_rows))
-        results = checkpointed(outcomes(run, mode, plan, merged))
+        new_rows = materialized(missing_rows(tables, run.since(first_missing), mode, plan))
+        merged = materialized(merge_history(tables, run, mode, plan, new_rows))
+        results = materialized(outcomes(run, mode, plan, merged))
 
         documents = results.where("published").select("dashboard_id", F.col("merged_rows").alias("row_count"), "data_end")
         payloads = folders_at(spark, f"{output_dir}/payloads")

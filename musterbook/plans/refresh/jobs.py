@@ -6,14 +6,15 @@ Each writes below `output_dir`, by default a new folder under `spark.checkpoint.
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.columns import REPORT_COLUMNS
 from musterbook.operators.facilities import dashboards
+from musterbook.operators.frames import stack
 from musterbook.operators.refresh import MODES, REPLACE_DATES, TRUNCATE_APPEND, plan_refresh
+from musterbook.plans.refresh.card_table import CardTable
 from musterbook.plans.refresh.daily import Refresh, refresh_dashboards
 from musterbook.plans.refresh.publication import PAYLOAD_ROWS, Publication
 from musterbook.plans.refresh.report_tables import CoverageTable, SnapshotSeries
@@ -73,8 +74,7 @@ def refresh_run_log(
     tables = Tables.from_folder(spark, data_dir)
     folder = output_folder(spark, output_dir, "refresh_run_log")
     names = [mode] if mode else list(MODES)
-    logs = [refresh_dashboards(tables, run, MODES[name], f"{folder}/{name}").log for name in names]
-    return reduce(DataFrame.unionByName, logs)
+    return stack(*(refresh_dashboards(tables, run, MODES[name], f"{folder}/{name}").log for name in names))
 
 
 def refresh_restart(
@@ -162,3 +162,13 @@ def dashboard_payload(
     publication.write_payloads()
     written = payloads.read(publication.documents, [PAYLOAD_ROWS])
     return written.drop("file_name").withColumnRenamed("content", "payload")
+
+
+def timecard_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep a table with the current state of every timecard, from repeated and corrected deliveries.
+
+    Deliveries are applied month by month. With the same `output_dir` the job resumes after the last finished month.
+    """
+    table = CardTable(spark, f"{output_folder(spark, output_dir, 'timecard_upsert')}/cards")
+    table.catch_up(Tables.from_folder(spark, data_dir).timecard)
+    return table.current()

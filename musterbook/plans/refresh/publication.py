@@ -18,7 +18,7 @@ from musterbook.settings import Run
 from musterbook.sources.dashboard_folders import DashboardFolders
 from musterbook.sources.snapshot_json import LATEST_FILE, dated_file
 from musterbook.sources.tables import Tables
-from musterbook.workspace import checkpointed
+from musterbook.workspace import materialized
 
 PAYLOAD_ROWS = "rows.json"
 PAYLOAD_SUMMARY = "summary.json"
@@ -28,7 +28,7 @@ PAYLOAD_SUMMARY = "summary.json"
 class Publication:
     """What to publish: the `documents` (`dashboard_id, row_count, data_end`) and their report `rows`.
 
-    Both must be checkpointed. A task that is retried then writes the same bytes, even if the history it came from
+    Both must be materialized. A task that is retried then writes the same bytes, even if the history it came from
     has been replaced by then. The steps run in the order below, each copies from the one before, and each may be
     repeated.
     """
@@ -42,14 +42,14 @@ class Publication:
     @classmethod
     def from_sources(cls, tables: Tables, run: Run, payloads: DashboardFolders) -> Publication:
         """Every dashboard with its rows for the whole period, regardless of any history."""
-        rows = checkpointed(per_dashboard(listed_coverage(tables, run), tables.dashboard_facility))
+        rows = materialized(per_dashboard(listed_coverage(tables, run), tables.dashboard_facility))
         sizes = rows.groupBy("dashboard_id").agg(F.count("*").alias("row_count"), F.max("fecha").alias("data_end"))
         documents = (
             dashboards(tables.dashboard_facility)
             .join(sizes, "dashboard_id", "left")
             .withColumns({"row_count": or_zero("row_count"), "data_end": F.coalesce("data_end", F.lit(run.period.end))})
         )
-        return cls(checkpointed(documents), rows, snapshot_order(), run.day, payloads)
+        return cls(materialized(documents), rows, snapshot_order(), run.day, payloads)
 
     def write_payloads(self) -> None:
         """Write each dashboard's rows as a compact JSON list, and next to it their number and `data_end`."""

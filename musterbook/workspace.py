@@ -7,8 +7,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.sources.paths import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: list[OwnFolder] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may do without naming one."""
@@ -17,9 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="musterbook-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="musterbook-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -28,7 +31,20 @@ def output_folder(spark: SparkSession, given: str | None, job: str) -> str:
     return given.rstrip("/") if given else f"{shared_folder(spark)}/musterbook/{job}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into the shared folder, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a scratch table in the shared folder, and return them without their lineage.
+
+    Unlike a checkpoint, a table tells the planner its true size. Estimates would be multiplied by every join of a
+    loop, and would then neither allow a broadcast nor be safe grounds for one.
+    """
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/musterbook/scratch")
+    _scratch_folders.append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def release_scratch() -> None:
+    """Remove the scratch tables that this process has made. Results that were built on them can't be read after."""
+    while _scratch_folders:
+        _scratch_folders.pop().remove()
