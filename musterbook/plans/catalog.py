@@ -8,10 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from musterbook.plans.history import jobs as history
+from musterbook.plans.planning import jobs as planning
 from musterbook.plans.quality import jobs as quality
 from musterbook.plans.refresh import jobs as refresh
 from musterbook.plans.report import jobs as report
 from musterbook.plans.staffing import jobs as staffing
+from musterbook.plans.streams import jobs as streams
 from musterbook.plans.workforce import jobs as workforce
 
 Job = Callable[..., DataFrame]
@@ -23,6 +25,8 @@ AREAS = {
     "quality": quality,
     "staffing": staffing,
     "workforce": workforce,
+    "planning": planning,
+    "streams": streams,
 }
 
 

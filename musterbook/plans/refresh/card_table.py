@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from musterbook.functions.dates import midnight, month_start
 from musterbook.operators.presence import flat_cards
@@ -28,7 +27,7 @@ class CardTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, StructType.fromDDL(SCHEMA), ("load_month",))
+        self._table = StoredTable(spark, path, SCHEMA, ("load_month",))
         self._finished = f"{path}/_finished_months"
 
     def current(self) -> DataFrame:

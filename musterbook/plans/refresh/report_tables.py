@@ -9,22 +9,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from musterbook.columns import METRICS
 from musterbook.operators.coverage import listed_coverage
 from musterbook.settings import Run
+from musterbook.sources.schemas import REPORT_SCHEMA
 from musterbook.sources.stored_tables import StoredTable
 from musterbook.sources.tables import Tables
 
 
-def report_schema(**extra_columns: str) -> StructType:
-    schema = StructType().add("fecha", "date").add("facility_id", "string").add("tipo_contratacion", "string")
-    for name, data_type in {**dict.fromkeys(METRICS, "double"), **extra_columns}.items():
-        schema.add(name, data_type)
-    return schema
-
-
 def high_water_mark(history: DataFrame, run: Run) -> date:
     """The last day that `history` holds, or the period's first day if it is empty."""
     return history.agg(F.max("fecha")).first()[0] or run.period.start
@@ -34,7 +26,7 @@ class CoverageTable:
     """The report stored by day. `refreshed` tells the rows of a refresh from those of the first load."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, report_schema(refreshed="boolean"))
+        self._table = StoredTable(spark, path, f"{REPORT_SCHEMA}, refreshed boolean")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -60,9 +52,9 @@ class SnapshotSeries:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        dated_schema = report_schema(run_day="date", snapshot_day="date")
-        self._dated = StoredTable(spark, f"{path}/dated", dated_schema, ("snapshot_day",))
-        self._latest = StoredTable(spark, f"{path}/latest", report_schema(run_day="date"), ("run_day",))
+        schema = f"{REPORT_SCHEMA}, run_day date"
+        self._dated = StoredTable(spark, f"{path}/dated", f"{schema}, snapshot_day date", ("snapshot_day",))
+        self._latest = StoredTable(spark, f"{path}/latest", schema, ("run_day",))
 
     def latest(self) -> DataFrame:
         return self._latest.read()

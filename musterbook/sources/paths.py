@@ -36,6 +36,7 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._spark = spark
         self._filesystem, self._target = _resolve(spark, self.path)
         self._markers: list = []
 
@@ -44,6 +45,14 @@ class OwnFolder:
         self._filesystem.createNewFile(marker)
         self._markers.append(marker)
 
+    def hand_over(self, name: str, destination: str) -> None:
+        """Move the subfolder `name`, if there is one, into the folder `destination` under a name that is new there."""
+        source = self._target.suffix(f"/{name}")
+        _, parent = _resolve(self._spark, destination)
+        self._filesystem.mkdirs(parent)
+        if self._filesystem.exists(source) and not self._filesystem.rename(source, parent.suffix(f"/{uuid.uuid4().hex}")):
+            raise OSError(f"could not move {source} to {destination}")
+
     def remove(self) -> None:
         """Remove the markers first, so that a half-removed folder is never taken for a complete one."""
         for target in [*self._markers, self._target]:

@@ -1,5 +1,18 @@
-"""Declared schemas of the source tables. Nothing is inferred, so no file is opened to plan a job."""
+"""Declared schemas. Nothing is inferred, so no file is opened to plan a job."""
 
+from collections.abc import Iterable
+
+from musterbook.columns import METRICS
+
+
+def columns_of(data_type: str, names: Iterable[str]) -> str:
+    return ", ".join(f"{name} {data_type}" for name in names)
+
+
+REPORT_KEY_SCHEMA = "fecha date, facility_id string, tipo_contratacion string"
+REPORT_SCHEMA = f"{REPORT_KEY_SCHEMA}, {columns_of('double', METRICS)}"
+
+# The source tables.
 SCHEMAS = {
     "timecard": """
         timecard_id bigint, employee_id bigint, applied_for timestamp_ntz, is_deleted boolean,

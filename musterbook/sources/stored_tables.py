@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from musterbook.session import session_settings
 from musterbook.sources import paths
+from musterbook.workspace import cached
 
 BY_DAY = ("fecha",)
 JOURNAL, COMPLETE, APPLIED = "_journal", "_COMPLETE", "_APPLIED"
@@ -22,9 +24,13 @@ class StoredTable:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: StructType | str
     partition_by: tuple[str, ...] = BY_DAY
 
+    @cached_property
+    def columns(self) -> list[str]:
+        return (StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema).names
+
     def read(self) -> DataFrame:
         """The rows stored at this moment; none if nothing was written yet."""
         if not paths.exists(self.spark, self.path):
@@ -32,7 +38,7 @@ class StoredTable:
         # By default Spark starts a task for each partition folder merely to list it.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time. It is an error if the path exists."""
@@ -55,7 +61,7 @@ class StoredTable:
         """
         self._finish_journal()
         entry = paths.OwnFolder(self.spark, f"{self.path}/{JOURNAL}")
-        new_rows(self.read()).select(*self.schema.names).write.parquet(entry.path)
+        new_rows(self.read()).select(*self.columns).write.parquet(entry.path)
         entry.mark(COMPLETE)
         self._apply(entry.path)
         entry.remove()
@@ -65,13 +71,10 @@ class StoredTable:
 
         `combine` must be idempotent, because changes are merged again after a stop.
         """
-        changes = changes.persist()
-        try:
+        with cached(changes):
             days = days_of(changes)
             if days:
                 self.rewrite(lambda stored: combine(on_days(stored, days), changes))
-        finally:
-            changes.unpersist()
 
     def _finish_journal(self) -> None:
         for name in paths.names_in(self.spark, f"{self.path}/{JOURNAL}"):
@@ -84,7 +87,7 @@ class StoredTable:
         self.replace_partitions(self.spark.read.schema(self.schema).parquet(entry))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*self.columns)
         if self.partition_by:
             # A partition gets one file, or several of the advisory size if it is large.
             rows = rows.hint("rebalance", *self.partition_by)
