@@ -11,6 +11,7 @@ from musterbook.settings import Period
 
 ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 SECONDS_PER_HOUR = 3600
+WEEK_DAYS = 7
 
 
 def instant(moment: datetime) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import SECONDS_PER_HOUR, midnight, month_start, seconds_between
+from musterbook.functions.dates import SECONDS_PER_HOUR, WEEK_DAYS, midnight, month_start, seconds_between
 from musterbook.functions.numbers import or_zero
 from musterbook.functions.rules import assignment_is_live, is_deleted
 from musterbook.operators.facilities import rename_facilities
@@ -17,7 +17,6 @@ from musterbook.sources.tables import Tables
 
 # The refresh runs at noon, this many hours after the start of the last day that it publishes.
 DEADLINE_HOURS = 36
-HOURS_PER_WEEK = 168
 
 DELAY_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 QUANTILE_ACCURACY = 1000
@@ -80,18 +79,33 @@ def funnel(tables: Tables, run: Run) -> DataFrame:
 
 def late_arrivals(present: DataFrame) -> DataFrame:
     """Per day and facility of `present_deliveries`: whose first card made the refresh, came within a week, or later."""
-    first_cards = attributable(present).groupBy("fecha", "facility_id", "employee_id")
-    arrival = seconds_between(midnight(F.col("fecha")), F.min("loaded_at"))
-    overdue = F.col("seconds_overdue")
-    week = HOURS_PER_WEEK * SECONDS_PER_HOUR
+    days_late = F.col("days_late")
     return (
-        first_cards.agg((arrival - DEADLINE_HOURS * SECONDS_PER_HOUR).alias("seconds_overdue"))
+        _first_cards(present)
         .groupBy("fecha", "facility_id")
         .agg(
             F.count("*").alias("employees"),
-            F.count_if(overdue <= 0).alias("on_time"),
-            F.count_if((overdue > 0) & (overdue <= week)).alias("within_week"),
-            F.count_if(overdue > week).alias("later"),
+            F.count_if(days_late == 0).alias("on_time"),
+            F.count_if(days_late.between(1, WEEK_DAYS)).alias("within_week"),
+            F.count_if(days_late > WEEK_DAYS).alias("later"),
+        )
+    )
+
+
+def shortest_lookback(present: DataFrame, target_share: float) -> DataFrame:
+    """Per facility: the fewest days that each refresh must restate to end up with `target_share` of its person-days."""
+    histogram = _first_cards(present).groupBy("facility_id", "days_late").count()
+    facility = Window.partitionBy("facility_id")
+    share = F.sum("count").over(facility.orderBy("days_late")) / F.sum("count").over(facility)
+    is_enough = F.col("share") >= target_share
+    return (
+        histogram.withColumn("share", share)
+        .groupBy("facility_id")
+        .agg(
+            F.sum("count").alias("person_days"),
+            or_zero(F.max(F.when(F.col("days_late") == 0, F.col("share")))).alias("share_without_lookback"),
+            F.min(F.when(is_enough, F.col("days_late"))).alias("lookback_days"),
+            F.min(F.when(is_enough, F.col("share"))).alias("share_with_lookback"),
         )
     )
 
@@ -166,6 +180,13 @@ def audit_sample(present: DataFrame, size: int, seed: int) -> DataFrame:
     )
 
 
+def _first_cards(present: DataFrame) -> DataFrame:
+    """Per day, facility and employee: how many daily refreshes for that day ran before their first card came."""
+    overdue = seconds_between(midnight(F.col("fecha")), F.min("loaded_at")) - DEADLINE_HOURS * SECONDS_PER_HOUR
+    days_late = F.greatest(F.ceil(overdue.cast("double") / (24 * SECONDS_PER_HOUR)), F.lit(0))
+    return attributable(present).groupBy("fecha", "facility_id", "employee_id").agg(days_late.alias("days_late"))
+
+
 def _with_is_listed(rows: DataFrame, dashboard_facility: DataFrame) -> DataFrame:
     listed = splittable(dashboard_facility.select("facility_id", F.lit(True).alias("is_listed")).distinct())
     return rows.join(listed, "facility_id", "left").withColumn("is_listed", F.col("is_listed").isNotNull())

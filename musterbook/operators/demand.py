@@ -67,12 +67,6 @@ def requested_day_sets(tables: Tables, run: Run) -> DataFrame:
 
 def requested_counts(requested: DataFrame) -> DataFrame:
     """What each row of `requested_day_sets` adds to the two requested metrics on each of its days."""
-    quantity = F.col("request_quantity")
-    return requested.select(
-        "facility_id",
-        "tipo_contratacion",
-        "block",
-        "days",
-        (quantity * F.col("workable_shifts")).alias(REQUESTED_WORKABLE),
-        quantity.alias(REQUESTED_TOTAL),
+    return requested.selectExpr(
+        "*", f"request_quantity * workable_shifts AS {REQUESTED_WORKABLE}", f"request_quantity AS {REQUESTED_TOTAL}"
     )

@@ -7,8 +7,6 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.skew import splittable
-
 Facilities = DataFrame | Collection[str]
 Renames = DataFrame | Mapping[str, str]
 
@@ -16,12 +14,11 @@ Renames = DataFrame | Mapping[str, str]
 def keep_facilities(rows: DataFrame, facilities: Facilities) -> DataFrame:
     """The rows whose `facility_id` is among the facilities, however often these name it.
 
-    Spark moves a list of codes, or a table that is small enough to broadcast, down towards the scans.
+    A few codes given in Python become a filter that Spark moves down to the scans. A table usually lists nearly all
+    facilities, so it is joined where the caller asks, best after aggregating, where no facility is hot any more.
     """
     if isinstance(facilities, DataFrame):
-        return rows.join(splittable(facilities.select("facility_id").distinct()), "facility_id", "left_semi").select(
-            *rows.columns
-        )
+        return rows.join(facilities.select("facility_id").distinct(), "facility_id").select(*rows.columns)
     if isinstance(facilities, str):
         raise TypeError("facilities must be a collection of codes, not a single code")
     return rows.where(F.col("facility_id").isin(*facilities))

@@ -6,13 +6,14 @@ A window over a key's files or days holds a row per calendar day at most, howeve
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.columns import METRICS, REPORT_COLUMNS, REPORT_KEY, REQUESTED_TOTAL, ROSTERED_TOTAL
 from musterbook.functions.numbers import people_present, total, totals
+from musterbook.operators.coverage import coverage_since
+from musterbook.settings import Run
+from musterbook.sources.tables import Tables
 
 FIGURE_KEY = ("dashboard_id", *REPORT_KEY)
 MERGED_COLUMNS = ("dashboard_id", "file_day", "row_index", *REPORT_COLUMNS)
@@ -65,8 +66,7 @@ def versions(published: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*FIGURE_KEY).orderBy("file_day")
     values = F.struct(*METRICS)
     return (
-        published.groupBy(*FIGURE_KEY, "file_day")
-        .agg(*totals(METRICS))
+        _figures_by_file(published)
         .withColumn("is_repeat", values.eqNullSafe(F.lag(values).over(in_order)))
         .where(~F.col("is_repeat"))
         .select(
@@ -79,10 +79,13 @@ def versions(published: DataFrame) -> DataFrame:
     )
 
 
-def shown_on(versioned: DataFrame, day: date) -> DataFrame:
-    """The figures of `versions` as they stood after the publication of `day`."""
-    is_valid = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
-    return versioned.where(is_valid).select(*FIGURE_KEY, *METRICS)
+def figures_as_of(published: DataFrame) -> DataFrame:
+    """Every figure as the newest of the given files that holds it has it, with that `file_day`."""
+    return (
+        _figures_by_file(published)
+        .groupBy(*FIGURE_KEY)
+        .agg(F.max("file_day").alias("file_day"), *(F.max_by(name, "file_day").alias(name) for name in METRICS))
+    )
 
 
 def restatements(published: DataFrame) -> DataFrame:
@@ -150,6 +153,19 @@ def gaps(held_days: DataFrame) -> DataFrame:
     ).where(F.col("gap_days") > 0)
 
 
+def gap_rows(missing: DataFrame, tables: Tables, run: Run) -> DataFrame:
+    """Fresh report rows for each dashboard's days in `gaps`. Facilities without a gap are not computed."""
+    listings = tables.dashboard_facility.select("dashboard_id", "facility_id").distinct()
+    wanted = missing.join(listings, "dashboard_id")
+    first_days = wanted.groupBy("facility_id").agg(F.min("gap_start").alias("first_day"))
+    return (
+        coverage_since(tables, run, first_days)
+        .join(wanted, "facility_id")
+        .where(F.col("fecha").between(F.col("gap_start"), F.col("gap_end")))
+        .select("dashboard_id", *REPORT_COLUMNS)
+    )
+
+
 def facility_totals(current: DataFrame) -> DataFrame:
     """Each metric summed per dashboard and facility, with the rows and days behind the sums."""
     return current.groupBy("dashboard_id", "facility_id").agg(
@@ -160,6 +176,10 @@ def facility_totals(current: DataFrame) -> DataFrame:
     )
 
 
+def _figures_by_file(published: DataFrame) -> DataFrame:
+    return published.groupBy(*FIGURE_KEY, "file_day").agg(*totals(METRICS))
+
+
 def _file_ranges(published: DataFrame) -> DataFrame:
     files = published.groupBy("dashboard_id", "file_day")
     return files.agg(F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day"))

@@ -29,9 +29,13 @@ def flat_cards(timecard: DataFrame) -> DataFrame:
     )
 
 
+def period_cards(timecard: DataFrame, period: Period) -> DataFrame:
+    return flat_cards(timecard).where(falls_in(F.col("applied_for"), period))
+
+
 def standing_cards(timecard: DataFrame, period: Period) -> DataFrame:
     """The flat cards of the period that aren't deleted. Every delivered version of a card stands on its own."""
-    return flat_cards(timecard).where(falls_in(F.col("applied_for"), period) & ~F.col("is_deleted"))
+    return period_cards(timecard, period).where("NOT is_deleted")
 
 
 def worked_cards(timecard: DataFrame, period: Period) -> DataFrame:

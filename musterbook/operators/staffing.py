@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.columns import METRICS, REQUESTED_WORKABLE, ROSTERED_WORKABLE
-from musterbook.functions.dates import each_day_of, week_start
+from musterbook.functions.dates import WEEK_DAYS, each_day_of, week_start
 from musterbook.functions.numbers import excess, people_present, rate, totals
 from musterbook.operators.frames import stack
 from musterbook.operators.intervals import with_run_id
 from musterbook.settings import Period
 
-WEEK_DAYS = 7
-
 
 def daily_gaps(report: DataFrame) -> DataFrame:
     """Per day and facility: people requested and rostered for workable shifts, people present, and how they relate."""

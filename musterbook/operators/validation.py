@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.columns import REQUESTED_TOTAL
 from musterbook.functions.dates import overlaps
-from musterbook.functions.numbers import excess, people_present, total
+from musterbook.functions.numbers import excess, total
 from musterbook.functions.rules import detail_link, is_deleted, not_yet_deleted
 from musterbook.operators import day_sets
 from musterbook.operators.demand import request_details
@@ -15,9 +14,6 @@ from musterbook.operators.roster import unite_bookings
 from musterbook.operators.skew import pairs_within, splittable
 from musterbook.settings import Run
 
-# The text that is commonly put in for a missing contract type in order to join on it.
-MISSING_TYPE_PLACEHOLDER = "N/A"
-
 
 def check_details(staff_requirement: DataFrame, shift_schedule: DataFrame, run: Run) -> DataFrame:
     """Every approved detail, whatever its dates, with the first `reason` to distrust it; null if it is sound."""
@@ -110,28 +106,5 @@ def double_bookings(booked: DataFrame) -> DataFrame:
     )
 
 
-def placeholder_pairs(requested: DataFrame, present: DataFrame) -> DataFrame:
-    """The pairs of headcount rows that a join would make if it put the placeholder in for a missing contract type.
-
-    A pair is `crossed` if one side has no type and the other really has the placeholder as its type.
-    """
-    contract_type = F.col("tipo_contratacion")
-    collides = contract_type.isNull() | (contract_type == MISSING_TYPE_PLACEHOLDER)
-    return (
-        requested.where(collides)
-        .withColumnRenamed("tipo_contratacion", "requested_type")
-        .join(present.where(collides), ["fecha", "facility_id"])
-        .select(
-            "fecha",
-            "facility_id",
-            "requested_type",
-            contract_type.alias("present_type"),
-            F.col(REQUESTED_TOTAL).alias("requested"),
-            people_present().alias("present"),
-            (~contract_type.eqNullSafe(F.col("requested_type"))).alias("crossed"),
-        )
-    )
-
-
 def _has_bad_range() -> Column:
     return ~(F.col("from_date") <= F.col("to_date")).eqNullSafe(True)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import month_start, week_start
+from musterbook.functions.dates import WEEK_DAYS, month_start, week_start
 from musterbook.functions.numbers import or_zero
 from musterbook.operators import day_sets
 from musterbook.operators.intervals import with_all_days, with_run_id
@@ -15,8 +15,6 @@ from musterbook.operators.presence import attributable
 from musterbook.operators.skew import gather
 from musterbook.settings import Period
 
-WEEK_DAYS = 7
-
 # A sketch has 2 ** 12 registers at most, which gives a standard error of about 1.6%.
 SKETCH_PRECISION = 12
 

@@ -5,6 +5,8 @@ Those that write tables do so below `output_dir`, by default a new folder under
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from musterbook.settings import DEFAULT_RUN, Run
 from musterbook.sources import snapshot_json
 from musterbook.sources.stored_tables import BY_DAY, store
 from musterbook.sources.tables import Tables
-from musterbook.workspace import output_folder
+from musterbook.workspace import materialized, output_folder
 
 
 def snapshot_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,6 +51,11 @@ def history_versions(spark: SparkSession, data_dir: str, output_dir: str | None
     return store(versioned, f"{output_folder(spark, output_dir, 'history_versions')}/versions")
 
 
+def history_as_of(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, days_ago: int = 3) -> DataFrame:
+    """Every figure as it was last published up to an earlier day, to answer a question about what was shown then."""
+    return history.figures_as_of(_published(spark, data_dir, until=run.earlier(days_ago).day))
+
+
 def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed in already published days from each snapshot to the next."""
     return history.restatements(_published(spark, data_dir))
@@ -62,6 +69,11 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.gaps(days.withColumn("is_current", is_current))
 
 
+def history_gap_fill(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Compute from the sources the rows that would close the gaps in each dashboard's current history."""
+    return history.gap_rows(materialized(history_gaps(spark, data_dir)), Tables.from_folder(spark, data_dir), run)
+
+
 def history_reconciliation(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Compare what each dashboard shows with a fresh computation, to decide which days need republishing."""
     tables = Tables.from_folder(spark, data_dir)
@@ -74,8 +86,9 @@ def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.facility_totals(_current(spark, data_dir))
 
 
-def _published(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_json.read_rows(snapshot_json.dated_files(Tables.from_folder(spark, data_dir).snapshot_file))
+def _published(spark: SparkSession, data_dir: str, until: date | None = None) -> DataFrame:
+    files = snapshot_json.dated_files(Tables.from_folder(spark, data_dir).snapshot_file)
+    return snapshot_json.read_rows(files.where(snapshot_json.file_day() <= until) if until else files)
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators import card_audits, validation
+from musterbook.operators import card_audits, placeholders, validation
 from musterbook.operators.coverage import present_headcount, requested_headcount
 from musterbook.operators.demand import requested_day_sets
 from musterbook.operators.graphs import follow_renames
@@ -57,7 +57,7 @@ def roster_double_bookings(spark: SparkSession, data_dir: str, run: Run = DEFAUL
 def na_key_collision(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Where matching a missing contract type through the placeholder 'N/A' would pair the wrong rows."""
     tables = Tables.from_folder(spark, data_dir)
-    return validation.placeholder_pairs(requested_headcount(tables, run), present_headcount(tables, run))
+    return placeholders.placeholder_pairs(requested_headcount(tables, run), present_headcount(tables, run))
 
 
 def facility_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,13 @@ def late_card_impact(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     return card_audits.late_arrivals(present_deliveries(Tables.from_folder(spark, data_dir), run))
 
 
+def lookback_recommendation(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, target_share: float = 0.99
+) -> DataFrame:
+    """The shortest look-back with which the daily refresh would catch nearly all of each facility's presence."""
+    return card_audits.shortest_lookback(present_deliveries(Tables.from_folder(spark, data_dir), run), target_share)
+
+
 def approx_load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how late timecards arrive at each facility, to choose the refresh's look-back."""
     return card_audits.load_delays(Tables.from_folder(spark, data_dir).timecard)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.columns import REPORT_COLUMNS, REPORT_KEY
-from musterbook.operators import coverage, demand, roster, schedules
+from musterbook.operators import coverage, demand, placeholders, roster, schedules
 from musterbook.operators import presence as cards
-from musterbook.operators.facilities import Facilities, Renames
+from musterbook.operators.facilities import Facilities, Renames, keep_facilities, requesting_facilities
 from musterbook.settings import DEFAULT_RUN, Run
 from musterbook.sources.tables import Tables
 
@@ -48,6 +48,17 @@ def facility_recode_merged(
     return coverage.merged_code_coverage(Tables.from_folder(spark, data_dir), run, renames, facilities)
 
 
+def coverage_report_placeholder(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, facilities: Facilities | None = None
+) -> DataFrame:
+    """The report as it comes out if a missing contract type is joined as 'N/A', to check such figures when migrating.
+
+    It equals `coverage_report` except on days on which a facility has both a null type and a real 'N/A'.
+    """
+    tables = Tables.from_folder(spark, data_dir)
+    return placeholders.placeholder_coverage(tables, run, tables.dashboard_facility if facilities is None else facilities)
+
+
 def requirement_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Approved staffing requests as one row per detail and day; repeated requests repeat their rows."""
     return demand.requirement_days(Tables.from_folder(spark, data_dir).staff_requirement, run)
@@ -81,3 +92,14 @@ def present_cards(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 def presence(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Distinct employees present per day, facility and contract type, split by shift and provider."""
     return coverage.present_headcount(Tables.from_folder(spark, data_dir), run)
+
+
+def timecards_resolved(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Every timecard row of the period, flat and with its facility resolved, before any rule drops it."""
+    return cards.period_cards(Tables.from_folder(spark, data_dir).timecard, run.period).drop("punches")
+
+
+def presence_active_facilities(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The presence counts of the facilities that ever filed a request, whether a dashboard lists them or not."""
+    tables = Tables.from_folder(spark, data_dir)
+    return keep_facilities(coverage.present_headcount(tables, run), requesting_facilities(tables.staff_requirement))

@@ -26,6 +26,7 @@ def backfill(job: StreamJob, tables: Tables, deliveries: int = 3) -> DataFrame:
         rows = tables.table(name)
         rows.withColumn("part", _part(rows, name, deliveries)).write.partitionBy("part").parquet(folder.path)
 
+    job.prepare(tables)
     landing_dir = f"{job.path}/landing"
     for number in range(deliveries):
         for name, folder in parts.items():

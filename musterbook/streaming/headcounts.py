@@ -67,8 +67,8 @@ class LiveCoverage(StreamJob):
         self.run = run
         self.report = StoredTable(spark, f"{path}/coverage", REPORT_SCHEMA)
 
-    def load_requests(self, tables: Tables) -> None:
-        """Set the requested metrics of the stored report and keep the others. Call it while the stream is stopped."""
+    def prepare(self, tables: Tables) -> None:
+        """Set the requested metrics of the stored report, and keep the others."""
         requested = keep_facilities(requested_headcount(tables, self.run), tables.dashboard_facility)
         self.report.rewrite(lambda stored: as_report(_greatest_values(stored.drop(*REQUESTED_METRICS), requested)))
 

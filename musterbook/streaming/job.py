@@ -32,6 +32,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
 
+    def prepare(self, tables: Tables) -> None:
+        """Store what comes from the static tables alone, if anything. Call it while the stream is stopped."""
+
     @abstractmethod
     def changes(self, tables: Tables) -> DataFrame:
         """The streaming rows to store, from tables of which those named in `streams` are streams."""

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from musterbook.sources.paths import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: list[OwnFolder] = []
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +42,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/musterbook/scratch")
-    _scratch_folders.append(folder)
+    _scope.get([]).append(folder)
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -55,7 +56,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def release_scratch() -> None:
-    """Remove the scratch tables that this process has made. Results that were built on them can't be read after."""
-    while _scratch_folders:
-        _scratch_folders.pop().remove()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block, the scratch tables made in it. Results built on them can't be read after that.
+
+    Outside such a block scratch tables stay, because a DataFrame that was handed out may still need them.
+    """
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
