@@ -67,7 +67,11 @@ def greedy_offers(candidates: DataFrame) -> DataFrame:
         if waiting.isEmpty():
             return stack(*offers).select("fecha", "person_id", "post.*", "experience")
         taken = splittable(offers[-1].groupBy(*SLOT_GROUP).count())
-        candidates = waiting.join(taken, SLOT_GROUP, "left").withColumn("slots", F.col("slots") - or_zero("count"))
+        candidates = (
+            waiting.join(offers[-1], ["fecha", "person_id"], "left_anti")
+            .join(taken, SLOT_GROUP, "left")
+            .withColumn("slots", F.col("slots") - or_zero("count"))
+        )
 
 
 def _judge(candidates: DataFrame) -> DataFrame:

@@ -25,6 +25,11 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in entries}
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, target = _resolve(spark, path)
+    filesystem.mkdirs(target)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     filesystem, target = _resolve(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from musterbook.session import session_settings
+from musterbook.sources import paths
 from musterbook.sources.schemas import SCHEMAS
 from musterbook.sources.tables import Tables
 
@@ -55,12 +56,7 @@ class StreamJob(ABC):
         With an `interval`, such as "1 minute", the query runs until it is stopped. Without, it takes in what has
         landed so far and ends. Either way it continues from the job's checkpoint.
         """
-        reader_options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes}
-        options = {key: value for key, value in reader_options.items() if value}
-        arriving = {
-            name: self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{landing_dir}/{name}")
-            for name in self.streams
-        }
+        arriving = {name: self._arriving(name, f"{landing_dir}/{name}", max_batch_bytes) for name in self.streams}
         writer = (
             self.changes(tables.replace(**arriving))
             .writeStream.outputMode(self.output_mode)
@@ -69,3 +65,8 @@ class StreamJob(ABC):
         )
         with session_settings(self.spark, STATE_SETTINGS):
             return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+    def _arriving(self, table: str, folder: str, max_batch_bytes: int | None) -> DataFrame:
+        paths.make_folder(self.spark, folder)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+        return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)

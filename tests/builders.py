@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.columns import METRICS
 
@@ -82,6 +83,11 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder / "tables")
 
 
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame from tuples, with the space-separated column names."""
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=columns.split()))
+
+
 def march(day: int) -> date:
     """A day counted from 2026-03-01, so 32 is the first of April."""
     return date(2026, 3, 1) + timedelta(days=day - 1)

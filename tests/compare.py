@@ -29,10 +29,6 @@ def defined_rows(name: str, data_dir: str) -> list[dict]:
     return defined_table(name, data_dir).to_pylist()
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), defined_table(name, data_dir))
-
-
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
 
@@ -52,6 +48,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def data_files(folder: Path) -> set[str]:
+    """The names of a folder's Parquet files. Every write chooses new names, so equal names mean untouched data."""
+    names = {path.name for path in folder.rglob("*.parquet")}
+    assert names, f"{folder} holds no data"
+    return names
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
