@@ -29,4 +29,4 @@ def report_row_json() -> Column:
     """A report row as one compact JSON object, with nulls spelled out and accents left as they are."""
     key = F.to_json(F.struct(*REPORT_KEY), {"ignoreNullFields": "false"})
     metrics = [F.concat(F.lit(f',"{name}":'), metric_json(F.col(name))) for name in METRICS]
-    return F.concat(F.rtrim(key, F.lit("}")), *metrics, F.lit("}"))
+    return F.concat(F.btrim(key, F.lit("}")), *metrics, F.lit("}"))

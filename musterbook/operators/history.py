@@ -14,6 +14,7 @@ from musterbook.functions.numbers import people_present, total, totals
 from musterbook.operators.coverage import coverage_since
 from musterbook.settings import Run
 from musterbook.sources.tables import Tables
+from musterbook.workspace import materialized
 
 FIGURE_KEY = ("dashboard_id", *REPORT_KEY)
 MERGED_COLUMNS = ("dashboard_id", "file_day", "row_index", *REPORT_COLUMNS)
@@ -181,8 +182,13 @@ def _figures_by_file(published: DataFrame) -> DataFrame:
 
 
 def _file_ranges(published: DataFrame) -> DataFrame:
+    """The first and last day of each file.
+
+    It is stored so that the planner knows it to be the small side of a join. Spark sizes parsed rows by their
+    compressed files, and would otherwise broadcast those.
+    """
     files = published.groupBy("dashboard_id", "file_day")
-    return files.agg(F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day"))
+    return materialized(files.agg(F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day")))
 
 
 def _differences(rows: DataFrame, keys: list[str], is_later: Column) -> DataFrame:

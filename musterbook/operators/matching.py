@@ -59,7 +59,7 @@ def greedy_offers(candidates: DataFrame) -> DataFrame:
     choice and fewer candidates than slots queue ahead of it. It is sure to be turned down if as many first choices as
     slots queue ahead of it. Only the others go into the next pass, and each pass settles at least the best of a day.
     """
-    offers = []
+    candidates, offers = materialized(candidates), []
     while True:
         judged = materialized(_judge(candidates))
         offers.append(judged.where("accepted"))

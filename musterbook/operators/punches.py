@@ -12,25 +12,33 @@ from musterbook.functions.numbers import total
 from musterbook.operators.presence import attributable, worked_cards
 from musterbook.settings import Period
 
-EMPLOYEE_DAY = ("facility_id", "fecha", "employee_id")
+EMPLOYEE_DAY = ("employee_id", "fecha", "facility_id")
 
 
 def paired_punches(timecard: DataFrame, period: Period) -> DataFrame:
     """The distinct usable punches of each employee, facility and card day.
 
     An IN that is directly followed by an OUT opens a *stint* and has that OUT's time as `left_at`. On equal times
-    OUT comes first, so a stint is never empty.
+    OUT comes first, so a stint is never empty. Copies of a card are folded first, and punches travel inside their
+    card, which makes for a third of the rows to shuffle.
     """
-    cards = attributable(worked_cards(timecard, period))
+    readings = F.arrays_zip("punches.punched_at", "punches.direction").alias("readings")
     punches = (
-        cards.select(*EMPLOYEE_DAY, F.inline(F.arrays_zip("punches.punched_at", "punches.direction")))
-        .where(F.col("punched_at").isNotNull() & F.col("direction").isin("IN", "OUT"))
-        .select(*EMPLOYEE_DAY, "punched_at", (F.col("direction") == "IN").alias("is_in"))
+        attributable(worked_cards(timecard, period))
+        .select(*EMPLOYEE_DAY, readings)
         .distinct()
+        .repartition(*EMPLOYEE_DAY)
+        .select(*EMPLOYEE_DAY, F.inline_outer("readings"))
+        .where("punched_at IS NOT NULL AND direction IN ('IN', 'OUT')")
+        .select(*EMPLOYEE_DAY, "punched_at", (F.col("direction") == "IN").alias("is_in"))
     )
     in_order = Window.partitionBy(*EMPLOYEE_DAY).orderBy("punched_at", "is_in")
-    opens_stint = F.col("is_in") & ~F.lead("is_in").over(in_order)
-    return punches.withColumn("left_at", F.when(opens_stint, F.lead("punched_at").over(in_order)))
+    following = {"next_at": F.lead("punched_at").over(in_order), "next_is_in": F.lead("is_in").over(in_order)}
+    return (
+        punches.withColumns(following)
+        .where("NOT (punched_at <=> next_at AND is_in <=> next_is_in)")
+        .selectExpr(*EMPLOYEE_DAY, "punched_at", "CASE WHEN is_in AND NOT next_is_in THEN next_at END AS left_at")
+    )
 
 
 def hours_worked(punches: DataFrame) -> DataFrame:

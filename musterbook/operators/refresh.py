@@ -100,7 +100,7 @@ class ReplaceDates(RefreshMode):
         return history.join(new_days, ["dashboard_id", "fecha"], "left_anti")
 
     def row_order(self) -> list[Column]:
-        return [*snapshot_order(), F.col("row_index")]
+        return [*snapshot_order(), F.col("part"), F.col("row_index")]
 
 
 class TruncateAppend(RefreshMode):
@@ -131,7 +131,7 @@ class TruncateAppend(RefreshMode):
         return up_to_mark.join(splittable(dashboards(new_rows)), "dashboard_id", "left_semi")
 
     def row_order(self) -> list[Column]:
-        return [F.col(name) for name in ("is_new", "row_index", "fecha", "source_code", "tipo_contratacion")]
+        return [F.col(name) for name in ("is_new", "part", "row_index", "fecha", "source_code", "tipo_contratacion")]
 
 
 REPLACE_DATES = ReplaceDates()
@@ -181,7 +181,7 @@ def merge_history(tables: Tables, run: Run, mode: RefreshMode, plan: DataFrame,
     """The rows of every snapshot to publish. `is_new` tells the computed ones from the history."""
     sources = plan.where(F.col("history_rows") > 0).select("dashboard_id", F.col("source_file").alias("file_name"))
     history = read_rows(_candidates(tables, run, mode).join(sources, list(FILE_KEY), "left_semi"))
-    kept = mode.surviving_history(history, new_rows).select("dashboard_id", *REPORT_COLUMNS, "row_index")
+    kept = mode.surviving_history(history, new_rows).select("dashboard_id", *REPORT_COLUMNS, "part", "row_index")
     return kept.unionByName(new_rows, allowMissingColumns=True).withColumn("is_new", F.col("row_index").isNull())
 
 

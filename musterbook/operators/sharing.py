@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.graphs import connected_components
@@ -10,11 +10,6 @@ from musterbook.operators.presence import attributable
 from musterbook.operators.skew import pairs_within, splittable
 from musterbook.workspace import materialized
 
-# Two workforces of similarity s meet in a band with probability 1 - (1 - s ** 3) ** 24: 96% at 0.5, 99.99% at 0.7.
-BANDS = 24
-HASHES_PER_BAND = 3
-MIN_SIMILARITY = 0.5
-
 
 def workforces(present: DataFrame) -> DataFrame:
     """The distinct pairs of `facility_id` and `employee_id`."""
@@ -46,42 +41,78 @@ def pools(present: DataFrame) -> DataFrame:
 
 
 def similar_workforces(present: DataFrame) -> DataFrame:
-    """Pairs of codes that have at least half of their combined workers in common.
+    """All pairs of codes that have at least half of their combined workers in common, with that `similarity`.
 
-    MinHash bands propose the pairs, so a worker who is seen everywhere doesn't pair every code with every other.
-    The proposals are then measured exactly: a pair may be missed, but none is reported wrongly.
+    Codes with the very same workers are recognized by a 128-bit fingerprint, and only one of them takes part in the
+    search for other partners.
     """
     members = materialized(workforces(present))
-    smaller_is_a = F.col("workers_a") <= F.col("workers_b")
-    candidates = _proposed_pairs(members).withColumns(
-        {
-            "smaller": F.when(smaller_is_a, F.col("facility_a")).otherwise(F.col("facility_b")),
-            "larger": F.when(smaller_is_a, F.col("facility_b")).otherwise(F.col("facility_a")),
-        }
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "employee_id")) for seed in range(2)))
+    codes = materialized(members.groupBy("facility_id").agg(F.count("*").alias("workers"), fingerprint.alias("team")))
+    twins = pairs_within(codes, ["team"], "facility_id").select("a", "b", F.lit(1.0).alias("similarity"))
+
+    delegates = splittable(codes.groupBy("team", "workers").agg(F.min("facility_id").alias("facility_id")))
+    code = codes.select("team", F.struct("facility_id", "workers"))
+    relatives = (
+        _similar_teams(members.join(delegates, "facility_id").drop("facility_id"))
+        .join(code.toDF("smaller", "one"), "smaller")
+        .join(code.toDF("larger", "other"), "larger")
+        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "similarity")
     )
-    shared = F.count("*")
-    return (
-        candidates.join(members.toDF("smaller", "employee_id"), "smaller")
-        .join(members.toDF("larger", "employee_id"), ["larger", "employee_id"], "left_semi")
-        .groupBy("facility_a", "facility_b", "workers_a", "workers_b")
-        .agg((shared / (F.col("workers_a") + F.col("workers_b") - shared)).alias("similarity"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
+    return twins.unionByName(relatives).select(
+        F.col("a.facility_id").alias("facility_a"),
+        F.col("b.facility_id").alias("facility_b"),
+        F.col("a.workers").alias("workers_a"),
+        F.col("b.workers").alias("workers_b"),
+        "similarity",
     )
 
 
-def _proposed_pairs(members: DataFrame) -> DataFrame:
-    minima = [F.min(F.xxhash64(F.lit(seed), "employee_id")) for seed in range(BANDS * HASHES_PER_BAND)]
-    buckets = [F.xxhash64(*minima[band::BANDS]) for band in range(BANDS)]
-    signatures = members.groupBy("facility_id").agg(F.count("*").alias("workers"), F.array(*buckets).alias("buckets"))
-    banded = materialized(signatures).select("facility_id", "workers", F.explode("buckets").alias("bucket"))
-    return (
-        pairs_within(banded, ["bucket"], "facility_id")
-        .where(F.least("a.workers", "b.workers") >= MIN_SIMILARITY * F.greatest("a.workers", "b.workers"))
-        .select(
-            F.col("a.facility_id").alias("facility_a"),
-            F.col("b.facility_id").alias("facility_b"),
-            F.col("a.workers").alias("workers_a"),
-            F.col("b.workers").alias("workers_b"),
-        )
+def _similar_teams(members: DataFrame) -> DataFrame:
+    """From rows of `team, workers, employee_id` to the pairs of teams with a similarity of at least a half.
+
+    Such a pair shares two thirds of the smaller team, so any choice of more than a third of that team includes a
+    shared worker (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Only its least travelled workers are
+    therefore looked up, and only in teams of a fitting size. Someone who is seen everywhere thus doesn't pair
+    every team with every other, and yet no pair is missed.
+    """
+    travels = splittable(members.groupBy("employee_id").agg(F.count("*").alias("teams")))
+    members = materialized(members.join(travels, "employee_id"))
+    shared = members.where(F.col("teams") > 1)
+
+    so_far = F.sum("count").over(Window.partitionBy("team").orderBy("teams"))
+    cutoffs = (
+        members.groupBy("team", "workers", "teams")
+        .count()
+        .withColumn("is_enough", 3 * so_far > F.col("workers"))
+        .where("is_enough")
+        .groupBy("team")
+        .agg(F.min("teams").alias("cutoff"))
+    )
+    probes = (
+        shared.join(splittable(cutoffs.where(F.col("cutoff") > 1)), "team")
+        .where(F.col("teams") <= F.col("cutoff"))
+        .select("employee_id", F.explode(F.array(_size_class(), _size_class() + 1)), "team", "workers")
+        .toDF("employee_id", "size_class", "smaller", "smaller_size")
+    )
+    targets = shared.select("employee_id", _size_class(), "team", "workers")
+    candidates = (
+        probes.join(targets.toDF("employee_id", "size_class", "larger", "larger_size"), ["employee_id", "size_class"])
+        .where("smaller_size < larger_size OR (smaller_size = larger_size AND smaller < larger)")
+        .where("larger_size <= 2 * smaller_size")
+        .select("smaller", "larger", (F.col("smaller_size") + F.col("larger_size")).alias("both_sizes"))
         .distinct()
     )
+    lookup = shared.select("team", "employee_id")
+    return (
+        candidates.join(lookup.toDF("smaller", "employee_id"), "smaller")
+        .join(lookup.toDF("larger", "employee_id"), ["larger", "employee_id"], "left_semi")
+        .groupBy("smaller", "larger", "both_sizes")
+        .agg((F.count("*") / (F.col("both_sizes") - F.count("*"))).alias("similarity"))
+        .where(F.col("similarity") >= 0.5)
+    )
+
+
+def _size_class() -> Column:
+    """The number of binary digits of a team's size. A team that is at most twice as large has the same or one more."""
+    return F.length(F.bin("workers"))

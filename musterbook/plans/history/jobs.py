@@ -25,7 +25,7 @@ def snapshot_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
     files = Tables.from_folder(spark, data_dir).snapshot_file
     folder = output_folder(spark, output_dir, "snapshot_rows")
     store(snapshot_json.rejects(files), f"{folder}/quarantine")
-    return store(snapshot_json.read_rows(files).drop("data_end"), f"{folder}/rows", BY_DAY)
+    return store(snapshot_json.read_rows(files).drop("data_end", "part"), f"{folder}/rows", BY_DAY)
 
 
 def snapshot_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import midnight, month_start
+from musterbook.operators.frames import stack
 from musterbook.operators.presence import flat_cards
 from musterbook.sources import paths
 from musterbook.sources.stored_tables import StoredTable
+from musterbook.workspace import materialized, scratch_scope
 
 SCHEMA = """
     timecard_id bigint, employee_id bigint, applied_for timestamp_ntz, facility_id string, absence_id bigint,
@@ -27,7 +29,7 @@ class CardTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, SCHEMA, ("load_month",))
+        self._table = StoredTable(spark, path, SCHEMA, ("load_month",), shuffle_writes=False)
         self._finished = f"{path}/_finished_months"
 
     def current(self) -> DataFrame:
@@ -51,19 +53,12 @@ class CardTable:
         return pending
 
     def apply_month(self, timecard: DataFrame, month: date) -> None:
-        """Insert, update and delete cards as the deliveries of one month say. Months may come in any order."""
+        """Insert, update and delete cards as all deliveries of one month say. Months may come in any order."""
         arrival, first_day = F.col("loaded_at"), F.lit(month)
         in_month = (arrival >= midnight(first_day)) & (arrival < midnight(F.add_months(first_day, 1)))
-        batch = flat_cards(timecard).where(in_month).select("timecard_id", *PRECEDENCE, first_day.alias("load_month"))
-
-        def merged(stored: DataFrame) -> DataFrame:
-            holders = stored.where(~F.col("is_superseded")).join(
-                batch.select("timecard_id").distinct(), "timecard_id", "left_semi"
-            )
-            months = [month, *(row.load_month for row in holders.select("load_month").distinct().collect())]
-            return _winners(stored.where(F.col("load_month").isin(months)).select(*batch.columns).union(batch))
-
-        self._table.rewrite(merged)
+        with scratch_scope():
+            batch = materialized(_winners(flat_cards(timecard).where(in_month))).withColumn("load_month", first_day)
+            self._table.rewrite(lambda stored: _affected_months(stored, batch, month))
 
 
 def _load_month() -> Column:
@@ -71,10 +66,24 @@ def _load_month() -> Column:
 
 
 def _winners(deliveries: DataFrame) -> DataFrame:
-    """Each card's winning delivery of each month, flagged if a later month has one too."""
-    newest_month = F.max("load_month").over(Window.partitionBy("timecard_id"))
+    """Each card's winning delivery. Every task drops its own losers before the shuffle."""
+    best_first = Window.partitionBy("timecard_id").orderBy(*map(F.desc_nulls_last, PRECEDENCE))
+    ranked = deliveries.select("timecard_id", *PRECEDENCE, F.row_number().over(best_first).alias("place"))
+    return ranked.where("place = 1").drop("place")
+
+
+def _affected_months(stored: DataFrame, batch: DataFrame, month: date) -> DataFrame:
+    """The batch's month, and each earlier month in which it supersedes a card, with their flags brought up to date."""
+    others = stored.where(F.col("load_month") != month)
+    # Of a card that is current in another month, the delivery of the earlier of the two months loses.
+    losers = materialized(
+        others.where("NOT is_superseded")
+        .join(batch, "timecard_id", "left_semi")
+        .select("timecard_id", F.least("load_month", F.lit(month)).alias("load_month"), F.lit(True).alias("has_lost"))
+    )
+    months = [row.load_month for row in losers.select("load_month").distinct().collect()]
     return (
-        deliveries.groupBy("timecard_id", "load_month")
-        .agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
-        .select("timecard_id", "load_month", "winner.*", (F.col("load_month") < newest_month).alias("is_superseded"))
+        stack(others.where(F.col("load_month").isin(months)), batch)
+        .join(losers, ["timecard_id", "load_month"], "left")
+        .withColumn("is_superseded", F.coalesce("has_lost", "is_superseded", F.lit(False)))
     )

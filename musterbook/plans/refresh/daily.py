@@ -61,7 +61,7 @@ class Refresh:
         snapshots = folders_at(spark, store_dir or f"{output_dir}/snapshots")
         if store_dir:
             files = snapshots.read(dashboards(tables.dashboard_facility), mode.history_files(run))
-            tables = tables.replace(snapshot_file=materialized(files))
+            tables = tables.replace(snapshot_file=files)
 
         plan = materialized(plan_refresh(tables, run, mode))
         # As a literal, the first missing day becomes a filter on the scans.

@@ -160,8 +160,8 @@ def dashboard_payload(
     payloads = folders_at(spark, f"{output_folder(spark, output_dir, 'dashboard_payload')}/payloads")
     publication = Publication.from_sources(Tables.from_folder(spark, data_dir), run, payloads)
     publication.write_payloads()
-    written = payloads.read(publication.documents, [PAYLOAD_ROWS])
-    return written.drop("file_name").withColumnRenamed("content", "payload")
+    written = payloads.read(publication.documents, [PAYLOAD_ROWS], part_bytes=None)
+    return written.drop("file_name", "part").withColumnRenamed("content", "payload")
 
 
 def timecard_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

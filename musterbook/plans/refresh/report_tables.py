@@ -53,8 +53,9 @@ class SnapshotSeries:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{REPORT_SCHEMA}, run_day date"
-        self._dated = StoredTable(spark, f"{path}/dated", f"{schema}, snapshot_day date", ("snapshot_day",))
-        self._latest = StoredTable(spark, f"{path}/latest", schema, ("run_day",))
+        dated_schema = f"{schema}, snapshot_day date"
+        self._dated = StoredTable(spark, f"{path}/dated", dated_schema, ("snapshot_day",), shuffle_writes=False)
+        self._latest = StoredTable(spark, f"{path}/latest", schema, ("run_day",), shuffle_writes=False)
 
     def latest(self) -> DataFrame:
         return self._latest.read()

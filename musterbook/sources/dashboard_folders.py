@@ -6,6 +6,7 @@ which must count as damage here. So the tasks list, read and write the files the
 
 from __future__ import annotations
 
+import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -25,6 +26,11 @@ from musterbook.sources import paths
 
 DRAFTS = "_drafts"
 COPY_BLOCK_BYTES = 8 << 20
+PART_BYTES = 16 << 20
+SEARCH_BYTES = 64 << 10
+
+# What stands between two published rows. Its bare quotes can't occur inside a JSON string.
+ROW_SEPARATOR = re.compile(rb'\},\s*\{\s*"fecha":')
 
 # Executors get this module with each task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,24 +45,38 @@ class DashboardFolders:
 
     uri: str
 
-    def read(self, dashboards: DataFrame, file_names: Sequence[str] | None = None) -> DataFrame:
-        """Repeat each row of `dashboards` for every file in its folder, adding `file_name` and `content`.
+    def read(
+        self, dashboards: DataFrame, file_names: Sequence[str] | None = None, part_bytes: int | None = PART_BYTES
+    ) -> DataFrame:
+        """Repeat each row of `dashboards` for every file in its folder, adding `file_name`, `part` and `content`.
 
-        With `file_names` only those are looked for. Files are read when the result is computed, not before.
+        With `file_names` only those are looked for. A snapshot larger than `part_bytes` comes as several parts, read
+        by different tasks, each a document of its own with a stretch of the rows. Files are read when the result is
+        computed, not before.
         """
 
-        def with_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for index, dashboard_id in enumerate(batch["dashboard_id"].to_pylist()):
-                    names = self._existing(dashboard_id, file_names)
-                    contents = [b"".join(self._blocks(dashboard_id, name)) for name in names]
-                    if names:
-                        found = batch.take([index] * len(names)).append_column("file_name", pa.array(names))
-                        yield found.append_column("content", pa.array(contents, pa.binary()))
+                found = [self._sizes(dashboard_id, file_names) for dashboard_id in batch["dashboard_id"].to_pylist()]
+                yield batch.append_column("files", pa.array(found, pa.map_(pa.string(), pa.int64())))
 
-        schema = StructType(list(dashboards.schema)).add("file_name", "string").add("content", "binary")
-        files = _by_dashboard(dashboards).mapInArrow(with_files, schema)
-        return files.withColumn("content", F.col("content").cast("string"))
+        def read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                wanted = batch.select(["dashboard_id", "file_name", "size", "part", "parts"]).to_pylist()
+                for index, part in enumerate(wanted):
+                    yield batch.slice(index, 1).append_column("content", pa.array([self._part(**part)], pa.binary()))
+
+        files = _by_dashboard(dashboards).mapInArrow(list_files, f"{dashboards.schema.toDDL()}, files map<string,bigint>")
+        parts = (
+            files.select(*dashboards.columns, F.explode("files").alias("file_name", "size"))
+            .withColumn("parts", F.expr(f"size DIV {part_bytes} + 1") if part_bytes else F.lit(1))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
+        )
+        return (
+            _by_dashboard(parts, "file_name", "part")
+            .mapInArrow(read_parts, f"{parts.schema.toDDL()}, content binary")
+            .select(*dashboards.columns, "file_name", "part", F.col("content").cast("string"))
+        )
 
     def write(self, files: DataFrame) -> None:
         """Write rows of `dashboard_id, file_name, content`, replacing files of the same names."""
@@ -112,12 +132,17 @@ class DashboardFolders:
     def _location(self) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(self.uri)
 
-    def _existing(self, dashboard_id: int, file_names: Sequence[str] | None) -> list[str]:
+    def _sizes(self, dashboard_id: int, file_names: Sequence[str] | None) -> list[tuple[str, int]]:
         filesystem, root = self._location
         folder = f"{root}/{dashboard_id}"
         everything = fs.FileSelector(folder, allow_not_found=True)
         wanted = everything if file_names is None else [f"{folder}/{name}" for name in file_names]
-        return [entry.base_name for entry in filesystem.get_file_info(wanted) if entry.is_file]
+        return [(entry.base_name, entry.size) for entry in filesystem.get_file_info(wanted) if entry.is_file]
+
+    def _part(self, dashboard_id: int, file_name: str, size: int, part: int, parts: int) -> bytes:
+        filesystem, root = self._location
+        with filesystem.open_input_file(f"{root}/{dashboard_id}/{file_name}") as file:
+            return file.read() if parts == 1 else _rows_between(file, size * part // parts, size * (part + 1) // parts)
 
     def _blocks(self, dashboard_id: int, file_name: str) -> Iterator[bytes]:
         filesystem, root = self._location
@@ -143,9 +168,31 @@ def folders_at(spark: SparkSession, root: str) -> DashboardFolders:
     return DashboardFolders(paths.qualified_uri(spark, root).replace("s3a://", "s3://", 1))
 
 
-def _by_dashboard(rows: DataFrame) -> DataFrame:
+def _by_dashboard(rows: DataFrame, *finer_keys: str) -> DataFrame:
     """Share the dashboards out over all cores. Spark would judge these rows by their size and use a single task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "dashboard_id")
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "dashboard_id", *finer_keys)
+
+
+def _rows_between(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """The rows that begin between two offsets of a snapshot, inside the file's own opening and closing text.
+
+    Every byte of the file is in some part, so damage anywhere makes at least one part unreadable.
+    """
+    size = file.size()
+    opening = b"".join(file.read_at(SEARCH_BYTES, 0).partition(b"[")[:2])
+    closing = b"".join(file.read_at(SEARCH_BYTES, max(size - SEARCH_BYTES, 0)).rpartition(b"]")[1:])
+    first, last = (_next_row_separator(file, start) + 1 if start else 0), _next_row_separator(file, end)
+    if first > last:
+        return opening + closing
+    return (opening if first else b"") + file.read_at(last - first, first) + (closing if last < size else b"")
+
+
+def _next_row_separator(file: pa.NativeFile, offset: int) -> int:
+    """The position of the first comma between two rows after the offset, or the file's size if there is none."""
+    for window in range(offset, file.size(), SEARCH_BYTES // 2):
+        if found := ROW_SEPARATOR.search(file.read_at(SEARCH_BYTES, window)):
+            return window + found.start() + 1
+    return file.size()
 
 
 def _join_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

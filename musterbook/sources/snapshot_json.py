@@ -2,7 +2,7 @@
 
 A snapshot is JSON, either *wrapped*, `{"rows": [...], "data_end": "YYYY-MM-DD"}`, or a *bare* list of rows. Anything
 else is *unreadable*. Every function here takes rows of `dashboard_id, file_name, content`, parses each file once in
-the task that read it, and never raises on bad content.
+the task that read it, and never raises on bad content. A very large file may come as several rows, numbered by `part`.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ KEY_FIELDS = ", ".join(f"{name}: string" for name in REPORT_KEY)
 ROW_FIELDS = ", ".join([KEY_FIELDS, *(f"{name}: variant" for name in METRICS)])
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-JSON_WHITE_SPACE = " \t\r\n"
 
 
 def dated_file(day: date) -> str:
@@ -60,10 +59,13 @@ def file_elements(files: DataFrame, fields: str = ROW_FIELDS) -> DataFrame:
     document = F.coalesce(_document(row), _document("variant").try_cast(_document_type(row)))
     # The parse sits in a generator, through which Spark can't push later filters: each would parse the file again.
     parse = F.inline(F.array(F.struct(document.alias("document"), _is_bare().alias("is_bare"))))
-    parsed = fill_cores(files, *FILE_KEY).select(*FILE_KEY, parse)
+    if "part" not in files.columns:
+        files = fill_cores(files, *FILE_KEY).withColumn("part", F.lit(0))
+    parsed = files.select(*FILE_KEY, "part", parse)
     shape = F.when(F.col("document").isNull(), "unreadable").when(F.col("is_bare"), "bare").otherwise("wrapped")
     headers = parsed.select(
         *FILE_KEY,
+        "part",
         file_day().alias("file_day"),
         shape.alias("shape"),
         iso_day(F.col("document.data_end")).alias("data_end"),
@@ -85,6 +87,7 @@ def read_rows(files: DataFrame) -> DataFrame:
         "element.tipo_contratacion",
         *(metric_value(F.col("element")[name]).alias(name) for name in METRICS),
         "data_end",
+        "part",
     )
 
 
@@ -102,15 +105,22 @@ def rejects(files: DataFrame) -> DataFrame:
 
 def file_summaries(files: DataFrame) -> DataFrame:
     """One row per file with its `shape`, its `data_end`, and the number and last day of its well-dated rows."""
+    is_readable = F.every(F.col("shape") != "unreadable")
+    shape = F.when(~is_readable, "unreadable").when(F.some(F.col("shape") == "bare"), "bare").otherwise("wrapped")
     return (
         file_elements(files, DAY_FIELDS)
-        .groupBy(*FILE_KEY, "shape", "data_end")
-        .agg(F.count("fecha").alias("good_rows"), F.max("fecha").alias("max_fecha"))
+        .groupBy(*FILE_KEY)
+        .agg(
+            shape.alias("shape"),
+            F.when(is_readable, F.max("data_end")).alias("data_end"),
+            F.when(is_readable, F.count("fecha")).otherwise(0).alias("good_rows"),
+            F.when(is_readable, F.max("fecha")).alias("max_fecha"),
+        )
     )
 
 
 def _is_bare() -> Column:
-    return F.ltrim("content", F.lit(JSON_WHITE_SPACE)).startswith("[")
+    return F.expr(r"startswith(trim(LEADING ' \t\r\n' FROM content), '[')")
 
 
 def _document_type(element: str) -> str:

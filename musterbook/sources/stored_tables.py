@@ -20,12 +20,17 @@ JOURNAL, COMPLETE, APPLIED = "_journal", "_COMPLETE", "_APPLIED"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of Parquet files with a declared schema. It has one writer at a time."""
+    """A folder of Parquet files with a declared schema. It has one writer at a time.
+
+    Rows are normally shuffled to their partitions before a write, or each task would open a file in every one of
+    them. Tables whose writes touch only a few partitions turn that off with `shuffle_writes`.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     partition_by: tuple[str, ...] = BY_DAY
+    shuffle_writes: bool = True
 
     @cached_property
     def columns(self) -> list[str]:
@@ -88,7 +93,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = rows.select(*self.columns)
-        if self.partition_by:
+        if self.partition_by and self.shuffle_writes:
             # A partition gets one file, or several of the advisory size if it is large.
             rows = rows.hint("rebalance", *self.partition_by)
         # Opening a file costs the same however small it is, so small partitions are still written side by side.

@@ -66,17 +66,16 @@ def test_delay_quantiles_lie_near_their_true_rank(spark, data_dir):
             assert exact[max(low, 0)] <= estimate <= exact[min(high, count - 1)]
 
 
-def test_very_similar_workforces_are_all_found_and_measured_exactly(spark, data_dir):
+def test_similar_workforces_are_all_found_and_measured_exactly(spark, data_dir):
     workforces = defaultdict(set)
     for row in defined_rows("attributable_cards", data_dir):
         workforces[row["facility_id"]].add(row["employee_id"])
-    exact = {
-        (a, b, len(workforces[a]), len(workforces[b]), len(workforces[a] & workforces[b]) / len(workforces[a] | workforces[b]))
-        for a, b in combinations(sorted(workforces), 2)
-    }
+    pairs = [
+        (a, b, len(one), len(other), len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(sorted(workforces.items()), 2)
+    ]
     found = rows_of(approx_shared_workforce(spark, data_dir))
-    assert len(found) == len(set(found)) > 0
-    assert {pair for pair in exact if pair[-1] >= 0.7} <= set(found) <= {pair for pair in exact if pair[-1] >= 0.5}
+    assert found and found == [pair for pair in pairs if pair[-1] >= 0.5]
 
 
 def test_the_sample_is_full_weighted_and_unbiased(spark, data_dir):

@@ -15,9 +15,10 @@ from musterbook.plans.refresh import jobs
 from musterbook.plans.refresh.daily import DashboardsFailed, Refresh, refresh_dashboards
 from musterbook.settings import DEFAULT_RUN
 from musterbook.sources.dashboard_folders import folders_at
+from musterbook.sources.snapshot_json import file_summaries, read_rows
 from musterbook.sources.tables import Tables
 from tests.builders import alias, card, detail, figure, frame, listing, request, snapshot, wrapped, write_tables
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 TODAY = "data_2026-04-01.json"
 BEHIND, BROKEN, CURRENT, IDLE, BARE = 1, 2, 3, 4, 5
@@ -146,6 +147,29 @@ def test_a_list_that_many_tasks_encode_stays_in_order(spark, tmp_path):
     assert [lists[f"{n}/list.json"] for n in range(5)] == [[0], [1], [2], list(range(119_999, 2, -1)), []]
 
 
+@pytest.mark.parametrize("part_bytes", [100, 2000])
+def test_a_large_snapshot_reads_the_same_in_parts_as_whole(spark, tmp_path, part_bytes):
+    rows = [figure(day, facility='Ñ},{"fecha":"[]', value=day) for day in range(1, 32)]
+    whole = wrapped(*rows, data_end=31)
+    texts = [
+        whole,
+        json.dumps(rows, ensure_ascii=False, separators=(",", ":")),
+        json.dumps({"data_end": "2026-03-31", "rows": rows}, indent=2),
+        json.dumps(rows, sort_keys=True),
+        whole[:-300],
+        whole.replace(": 17,", ": 17", 1),
+    ]
+    files = frame(spark, "dashboard_id file_name content", [(n, "data.json", text) for n, text in enumerate(texts)])
+    folders = folders_at(spark, str(tmp_path))
+    folders.write(files)
+    parts = folders.read(files.select("dashboard_id"), part_bytes=part_bytes)
+
+    assert parts.count() > 4 * len(texts)
+    assert_same_rows(file_summaries(parts), file_summaries(files))
+    in_order = read_rows(parts).where("dashboard_id < 4").orderBy("dashboard_id", "part", "row_index")
+    assert [row[REQUESTED_TOTAL] for row in in_order.collect()] == list(range(1, 32)) * 4
+
+
 def test_a_file_name_cannot_lead_out_of_its_folder(spark, tmp_path):
     files = frame(spark, "dashboard_id file_name content", [(1, "../2/data.json", "[]")])
     with pytest.raises(Exception, match="not the name of a file"):
