@@ -16,7 +16,7 @@ WEEK_DAYS = 7
 
 def instant(moment: datetime) -> Column:
     """A literal timestamp without zone. `lit` alone would read the moment in the machine's zone."""
-    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
 def midnight(day: Column) -> Column:
@@ -58,12 +58,7 @@ def each_day_of(period: Period) -> Column:
     return each_day(F.lit(period.start), F.lit(period.end))
 
 
-def overlaps(first: Column, last: Column, other_first: Column, other_last: Column) -> Column:
-    """Whether two ranges share a day. It is never true if either is inverted or lacks a bound."""
-    return (first <= last) & (other_first <= other_last) & (first <= other_last) & (other_first <= last)
-
-
-def cycle_day(day: Column, cycle_start: Column, cycle_days: Column) -> Column:
+def cycle_day(day: str, cycle_start: str, cycle_days: str) -> Column:
     """A day's number in a repeating cycle, from 1; null if the cycle has no length.
 
     The remainder keeps the dividend's sign, so before the cycle's start only whole cycles give a usable number.

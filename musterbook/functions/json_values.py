@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from musterbook.columns import METRICS, REPORT_KEY
 
 DECIMAL_TEXT = r"\A *[+-]?(\d+(\.\d*)?|\.\d+) *\z"
-LARGEST_PLAIN_NUMBER = 1e18
 
 
-def metric_value(value: Column) -> Column:
-    """A JSON value (a variant) as a double. Old snapshots quote their numbers; whatever isn't a number counts as 0."""
-    text = value.try_cast("string")
-    # Only a real JSON number may have an exponent. The type is looked up only for the few values that show one.
-    is_number = text.rlike(DECIMAL_TEXT) | (text.contains("E") & (F.schema_of_variant(value) != "STRING"))
-    return F.coalesce(F.when(is_number, text.try_cast("double")), F.lit(0.0))
+def metric_value(variant: str) -> Column:
+    """A JSON value as a double. Old snapshots quote their numbers; whatever isn't a number counts as 0.
 
+    Only a real JSON number may have an exponent. The type is looked up only for the few values that show one.
+    """
+    text = f"try_cast({variant} AS string)"
+    is_number = f"{text} RLIKE r'{DECIMAL_TEXT}' OR contains({text}, 'E') AND schema_of_variant({variant}) != 'STRING'"
+    return F.expr(f"coalesce(CASE WHEN {is_number} THEN try_cast({variant} AS double) END, 0)")
 
-def metric_json(value: Column) -> Column:
-    """A double as JSON. Whole numbers read like `8.0`, also where Spark would switch to `1.0E7`."""
-    is_whole = (F.abs(value) < LARGEST_PLAIN_NUMBER) & (F.rint(value) == value)
-    return F.when(is_whole, F.concat(value.try_cast("long"), F.lit(".0"))).otherwise(value.cast("string"))
+
+def metric_json(metric: str) -> Column:
+    """A metric as a JSON field. Whole numbers read like `8.0`, also where Spark would switch to `1.0E7`."""
+    is_whole = f"abs({metric}) < 1e18 AND rint({metric}) = {metric}"
+    return F.expr(f"""'"{metric}":' || if({is_whole}, string(bigint({metric})) || '.0', string({metric}))""")
 
 
 def report_row_json() -> Column:
     """A report row as one compact JSON object, with nulls spelled out and accents left as they are."""
-    key = F.to_json(F.struct(*REPORT_KEY), {"ignoreNullFields": "false"})
-    metrics = [F.concat(F.lit(f',"{name}":'), metric_json(F.col(name))) for name in METRICS]
-    return F.concat(F.btrim(key, F.lit("}")), *metrics, F.lit("}"))
+    unclosed_key = F.btrim(F.to_json(F.struct(*REPORT_KEY), {"ignoreNullFields": "false"}), F.lit("}"))
+    return F.concat(F.concat_ws(",", unclosed_key, *map(metric_json, METRICS)), F.lit("}"))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from musterbook.columns import PRESENT_WITH_PROVIDER, PRESENT_WITHOUT_PROVIDER, PRESENT_WITHOUT_SHIFT
+from musterbook.columns import PRESENT_METRICS
 
 
 def or_zero(value: Column | str) -> Column:
@@ -21,7 +21,7 @@ def total(value: Column | str) -> Column:
 
 def totals(names: Iterable[str]) -> list[Column]:
     """The `total` of each named column, under the column's own name."""
-    return [total(name).alias(name) for name in names]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
 def excess(value: Column, over: Column) -> Column:
@@ -36,4 +36,4 @@ def rate(part: Column, whole: Column) -> Column:
 
 def people_present() -> Column:
     """The three presence metrics of a report row, added up."""
-    return F.col(PRESENT_WITH_PROVIDER) + F.col(PRESENT_WITHOUT_PROVIDER) + F.col(PRESENT_WITHOUT_SHIFT)
+    return F.expr(" + ".join(PRESENT_METRICS))

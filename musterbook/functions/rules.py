@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -12,7 +13,7 @@ from musterbook.functions.dates import instant
 
 def is_deleted() -> Column:
     """The deletion flag of a card, an assignment or a schedule. Null means not deleted."""
-    return F.col("is_deleted").eqNullSafe(True)
+    return F.expr("is_deleted IS TRUE")
 
 
 def not_yet_deleted(moment: datetime) -> Column:
@@ -25,8 +26,12 @@ def assignment_is_live(moment: datetime) -> Column:
     return ~is_deleted() & not_yet_deleted(moment)
 
 
+def is_approved(statuses: Collection[str]) -> Column:
+    return F.col("status").isin(*statuses)
+
+
 def card_day() -> Column:
-    return F.col("applied_for").cast("date")
+    return F.expr("date(applied_for)")
 
 
 def card_facility() -> Column:
@@ -39,4 +44,4 @@ def card_facility() -> Column:
 
 def detail_link() -> Column:
     """The text by which a booking names a request detail. Only the plain decimal spelling matches."""
-    return F.col("detail_id").cast("string").alias("staff_requirement_detail_id")
+    return F.expr("string(detail_id) AS staff_requirement_detail_id")

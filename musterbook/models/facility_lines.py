@@ -48,9 +48,9 @@ def forecast_presence(gaps: DataFrame, last_training_day: date) -> DataFrame:
 
     same_weekday = training_sum("facility_id", F.weekday("fecha"))
     rostered = F.col("rostered")
-    fitted = gaps.withColumns(_moments(training_sum("facility_id"))).withColumns(
-        {"weekday_n": same_weekday(F.lit(1)), "weekday_x": same_weekday(rostered), "weekday_y": same_weekday(F.col("present"))}
-    )
+    terms = {"weekday_n": F.lit(1), "weekday_x": rostered, "weekday_y": F.col("present")}
+    weekday_sums = {name: same_weekday(term) for name, term in terms.items()}
+    fitted = gaps.withColumns(_moments(training_sum("facility_id"))).withColumns(weekday_sums)
     ratio = F.least(F.try_divide("mean_y", "mean_x"), F.lit(1.0))
     prior = SLOPE_PRIOR_WEIGHT * F.col("n")
     slope = (F.col("sxy") + prior * ratio) / (F.col("sxx") + prior)

@@ -36,10 +36,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
     # The seeding samples by partition and position, so both are made to depend on the values alone.
     arranged = distinct.repartition(size // PROFILES_PER_TASK + 1, *SHARES).sortWithinPartitions(*SHARES)
+    learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-9)
     with cached(arranged.withColumn("features", array_to_vector(shape))) as points:
         for seed in SEEDS:
-            learner = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-9)
-            model = learner.fit(points)
+            model = learner.setSeed(seed).fit(points)
             if min(model.summary.clusterSizes) > 0:
                 return model.transform(profiles.withColumn("features", array_to_vector(shape))).drop("features")
     raise RuntimeError(f"k-means left a cluster empty with each of {len(SEEDS)} seeds")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import week_start
-from musterbook.functions.numbers import or_zero
 from musterbook.operators import day_sets
 from musterbook.operators.frames import stack
 from musterbook.operators.presence import attributable, present_day_sets, standing_cards
@@ -24,11 +23,8 @@ def attendance_outcomes(tables: Tables, run: Run) -> DataFrame:
         present_day_sets(tables, run).select("*", person, F.col("days").alias("came")),
         day_sets.pack(absences, "employee_id").select("*", person, F.col("days").alias("excused")),
     )
-    places = (
-        facts.where(F.col("person_id").isNotNull())
-        .groupBy("person_id", "facility_id", "block")
-        .agg(*(or_zero(F.bit_or(name)).alias(name) for name in ("days", "due", "came", "excused")))
-    )
+    sets = ["days", "due", "came", "excused"]
+    places = day_sets.unite(facts.where("person_id IS NOT NULL"), "person_id", "facility_id", sets=sets)
     due, came, facility = day_sets.holds_day("due"), day_sets.holds_day("came"), F.col("facility_id")
     outcome = (
         F.when(~F.some(due), F.when(F.some(came), "unplanned"))

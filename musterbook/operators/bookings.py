@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from musterbook.functions.numbers import excess
 from musterbook.operators import day_sets
 from musterbook.operators.coverage import tally
 from musterbook.operators.demand import requested_counts, requested_day_sets
-from musterbook.operators.facilities import keep_facilities
+from musterbook.operators.facilities import keep_listed
 from musterbook.operators.frames import stack
 from musterbook.operators.intervals import with_spell_start
 from musterbook.operators.roster import booked_day_sets, due_day_sets, live_bookings, match_details, rostered_counts
@@ -30,7 +29,7 @@ def detail_fill(tables: Tables, run: Run) -> DataFrame:
     people = day_sets.unite(due_day_sets(booked_day_sets(tables, run)), "detail_id", "person_id")
     both = stack(requested.where(F.col("detail_id").isNotNull()), people.withColumn("supply", F.lit(1)))
     return (
-        day_sets.sum_by_day(both, ["detail_id"], {"demand": demand, "supply": supply})
+        day_sets.sum_by_day(both, ["detail_id"], ["demand", "supply"])
         .groupBy("detail_id")
         .agg(
             F.sum(demand).alias("requested_days"),
@@ -46,7 +45,7 @@ def open_slots(tables: Tables, run: Run) -> DataFrame:
     """Per day, listed facility and contract type: people requested and rostered for workable shifts, and the gap."""
     counts = tally(requested_counts(requested_day_sets(tables, run)), rostered_counts(booked_day_sets(tables, run)))
     requested, rostered = F.col(REQUESTED_WORKABLE), F.col(ROSTERED_WORKABLE)
-    return keep_facilities(counts, tables.dashboard_facility).select(
+    return keep_listed(counts, tables).select(
         *REPORT_KEY,
         requested.alias("requested"),
         rostered.alias("rostered"),
@@ -83,11 +82,7 @@ def spells(roster: DataFrame, run: Run) -> DataFrame:
 
 def _standing_days(lead: int) -> Column:
     """Those of a booking's `days` for which it was made, and not yet deleted, at midnight `lead` days before."""
-
-    def too_early_to_see(moment: str) -> Column:
-        next_midnight = F.date_add((F.col(moment) - timedelta(microseconds=1)).cast("date"), 1)
-        return day_sets.before(F.date_add(next_midnight, lead))
-
-    days = F.col("days")
-    made = F.when(F.col("created_at").isNull(), days).otherwise(day_sets.without(days, too_early_to_see("created_at")))
-    return made.bitwiseAND(F.when(F.col("deleted_at").isNull(), days).otherwise(too_early_to_see("deleted_at")))
+    # A change is first seen at the midnight on or after it, and that is the cut-off for the day `lead` days later.
+    made, deleted = (f"date({moment} - INTERVAL 1 MICROSECOND) + {1 + lead}" for moment in ("created_at", "deleted_at"))
+    days = F.col("days").bitwiseAND(day_sets.since(made))
+    return F.when(F.col("deleted_at").isNull(), days).otherwise(days.bitwiseAND(day_sets.before(deleted)))

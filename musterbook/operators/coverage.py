@@ -17,6 +17,7 @@ from musterbook.operators.facilities import (
     Facilities,
     Renames,
     keep_facilities,
+    keep_listed,
     rename_facilities,
     requesting_facilities,
 )
@@ -32,7 +33,7 @@ from musterbook.workspace import materialized
 def tally(*counts: DataFrame) -> DataFrame:
     """Sum day sets into one row per day, facility and contract type, with each metric that any of them carries."""
     stacked = stack(*counts)
-    metrics = {name: F.col(name) for name in METRICS if name in stacked.columns}
+    metrics = [name for name in METRICS if name in stacked.columns]
     return day_sets.sum_by_day(stacked, ["facility_id", "tipo_contratacion"], metrics)
 
 
@@ -58,7 +59,7 @@ def coverage(tables: Tables, run: Run) -> DataFrame:
 
 def listed_coverage(tables: Tables, run: Run, facilities: Facilities | None = None) -> DataFrame:
     """`coverage` of the given facilities, by default of all that any dashboard lists."""
-    return _listed(coverage(tables, run), tables, facilities)
+    return keep_listed(coverage(tables, run), tables, facilities)
 
 
 def active_coverage(
@@ -69,7 +70,7 @@ def active_coverage(
     Rows aren't added together, so a key occurs once for each `source_code` that leads to it.
     """
     active = keep_facilities(coverage(tables, run), requesting_facilities(tables.staff_requirement))
-    return _listed(_renamed(active, tables, renames), tables, facilities)
+    return keep_listed(_renamed(active, tables, renames), tables, facilities)
 
 
 def merged_code_coverage(
@@ -77,7 +78,7 @@ def merged_code_coverage(
 ) -> DataFrame:
     """`listed_coverage` with codes renamed before counting, so that someone seen under two of them counts once."""
     parts = requested_day_sets(tables, run), booked_day_sets(tables, run), present_day_sets(tables, run)
-    return _listed(_report(*(_renamed(part, tables, renames) for part in parts)), tables, facilities)
+    return keep_listed(_report(*(_renamed(part, tables, renames) for part in parts)), tables, facilities)
 
 
 def coverage_since(tables: Tables, run: Run, first_days: DataFrame) -> DataFrame:
@@ -91,8 +92,8 @@ def coverage_since(tables: Tables, run: Run, first_days: DataFrame) -> DataFrame
     recent = tables.replace(timecard=tables.timecard.join(wanted, is_wanted, "left_semi"))
 
     def since_first_day(rows: DataFrame) -> DataFrame:
-        days = day_sets.without(F.col("days"), day_sets.before(F.col("first_day")))
-        return splittable(rows.join(wanted, "facility_id").withColumn("days", days).where(F.col("days") != 0))
+        days = F.col("days").bitwiseAND(day_sets.since("first_day"))
+        return splittable(rows.join(wanted, "facility_id").withColumn("days", days).where("days != 0"))
 
     return _report(
         since_first_day(requested_day_sets(tables, run)),
@@ -103,16 +104,12 @@ def coverage_since(tables: Tables, run: Run, first_days: DataFrame) -> DataFrame
 
 def as_report(counts: DataFrame) -> DataFrame:
     """The report's columns in their published order and types: metrics are doubles."""
-    return counts.select(*REPORT_KEY, *(F.col(name).cast("double") for name in METRICS))
+    return counts.selectExpr(*REPORT_KEY, *(f"double({name}) AS {name}" for name in METRICS))
 
 
 def _report(requested: DataFrame, booked: DataFrame, present: DataFrame) -> DataFrame:
     return as_report(tally(requested_counts(requested), rostered_counts(booked), present_counts(present)))
 
 
-def _listed(rows: DataFrame, tables: Tables, facilities: Facilities | None) -> DataFrame:
-    return keep_facilities(rows, tables.dashboard_facility if facilities is None else facilities)
-
-
 def _renamed(rows: DataFrame, tables: Tables, renames: Renames | None) -> DataFrame:
     return rename_facilities(rows, tables.facility_alias if renames is None else renames)

@@ -6,120 +6,124 @@ distinct count has to shuffle, so they are carried as *day sets* instead. Time i
 * `block` is the block's first day, a Monday, counted in days since 1970-01-01;
 * `days` is a bigint in which bit `n` is set if the day `block + n` belongs to the set.
 
-Union is `bit_or`, intersection is `&` and size is `bit_count`, all exact. Rows are unpacked into days last.
+Union is `bit_or`, intersection is `&`, difference is `& ~` and size is `bit_count`, all exact. Rows are unpacked
+into days last. The expression builders take column names or SQL text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.numbers import total
+from musterbook.functions.dates import WEEK_DAYS
 from musterbook.operators.skew import gather
 
-BLOCK_DAYS = 63
-WHOLE_BLOCK = (1 << BLOCK_DAYS) - 1
+BLOCK_DAYS = 9 * WEEK_DAYS
 FIRST_MONDAY = 4
 
-
-def block_of(day: Column) -> Column:
-    number = F.unix_date(day)
-    return number - F.pmod(number - FIRST_MONDAY, F.lit(BLOCK_DAYS))
+WHOLE_BLOCK = (1 << BLOCK_DAYS) - 1
+ALL_MONDAYS = sum(1 << monday for monday in range(0, BLOCK_DAYS, WEEK_DAYS))
 
 
-def only(day: Column) -> Column:
+def only(day: str) -> Column:
     """The set, within the day's own block, that holds nothing but that day."""
-    position = F.pmod(F.unix_date(day) - FIRST_MONDAY, F.lit(BLOCK_DAYS))
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    return F.expr(f"shiftleft(1L, {_position(day)})")
 
 
-def before(day: Column) -> Column:
-    """The days of the row's block that come before `day`, which may lie outside the block."""
-    count = F.least(F.greatest(F.unix_date(day) - F.col("block"), F.lit(0)), F.lit(BLOCK_DAYS))
-    return F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), count))
+def before(day: str) -> Column:
+    """The days of the row's block that come before `day`, which may lie outside the block. None, if `day` is null."""
+    return F.expr(_before(day))
 
 
-def without(days: Column, others: Column) -> Column:
-    return days.bitwiseAND(F.bitwise_not(others))
+def since(day: str) -> Column:
+    """The days of the row's block from `day` on. All, if `day` is null."""
+    return F.expr(f"{WHOLE_BLOCK} ^ {_before(day)}")
 
 
 def size(days: Column | str) -> Column:
     return F.bit_count(days).cast("long")
 
 
-def first_day(days: Column) -> Column:
-    """The earliest day of a set that isn't empty."""
-    bits_below_lowest = without(days - 1, days)
-    return F.date_from_unix_date(F.col("block") + F.bit_count(bits_below_lowest))
-
-
-def stretch(days: Column, span: int, blocks_ahead: int) -> Column:
-    """Each day of the set with the `span - 1` days after it: the part in the same block (0) or in the next (1)."""
+def first_day(days: str) -> Column:
+    """The earliest day of a set that isn't empty, found by counting the bits below its lowest."""
+    return F.expr(f"date_from_unix_date(block + bit_count(({days} - 1) & ~{days}))")
 
-    def moved(step: Column) -> Column:
-        if blocks_ahead:
-            return F.call_function("shiftright", days, BLOCK_DAYS - step)
-        return F.call_function("shiftleft", days, step).bitwiseAND(WHOLE_BLOCK)
 
-    steps = F.sequence(F.lit(0), F.lit(span - 1))
-    return F.aggregate(steps, F.lit(0).cast("long"), lambda united, step: united.bitwiseOR(moved(step)))
+def stretch(days: str, span: int, into_next_block: bool = False) -> Column:
+    """Each day of the set with the `span - 1` days after it: the part in the same block, or the part in the next."""
+    moves = [
+        f"shiftright({days}, {BLOCK_DAYS - step})" if into_next_block else f"shiftleft({days}, {step})"
+        for step in range(span)
+    ]
+    return F.expr(f"({' | '.join(moves)}) & {WHOLE_BLOCK}")
 
 
-def mondays(days: Column) -> Column:
+def mondays(days: str) -> Column:
     """The Monday of each week in which the set has a day."""
-    moved_back = reduce(lambda united, step: united.bitwiseOR(F.shiftright(days, step)), range(1, 7), days)
-    return moved_back.bitwiseAND(sum(1 << monday for monday in range(0, BLOCK_DAYS, 7)))
+    moves = [f"shiftright({days}, {step})" for step in range(WEEK_DAYS)]
+    return F.expr(f"({' | '.join(moves)}) & {ALL_MONDAYS}")
 
 
-def holds_day(days: Column | str) -> Column:
+def holds_day(days: str) -> Column:
     """After `unpack`: whether another day set of the same row holds the row's `fecha` too."""
-    return F.getbit(days, F.col("day_in_block")) == 1
+    return F.expr(f"getbit({days}, day_in_block) = 1")
 
 
-def pack(rows: DataFrame, *keys: str) -> DataFrame:
-    """From rows with a `fecha` to one row per key and `block`, with the `days` on which the key occurs."""
-    day = F.col("fecha")
-    return rows.groupBy(*keys, block_of(day).alias("block")).agg(F.bit_or(only(day)).alias("days"))
+def pack(rows: DataFrame, *keys: str, name: str = "days") -> DataFrame:
+    """From rows with a `fecha` to one row per key and `block`, with the days on which the key occurs."""
+    return rows.groupBy(*keys, F.expr(f"{_block('fecha')} AS block")).agg(F.bit_or(only("fecha")).alias(name))
 
 
 def pack_ranges(rows: DataFrame) -> DataFrame:
     """From rows with a sound range `from_date..to_date` to one row for each `block` it touches, with its `days`."""
-    first, last = F.col("from_date"), F.col("to_date")
-    blocks = F.sequence(block_of(first), F.unix_date(last), F.lit(BLOCK_DAYS))
-    return (
-        rows.withColumn("block", F.explode(blocks))
-        .withColumn("days", without(before(F.date_add(last, 1)), before(first)))
-        .drop("from_date", "to_date")
-    )
+    blocks = f"sequence({_block('from_date')}, unix_date(to_date), {BLOCK_DAYS})"
+    days = f"{_before('to_date + 1')} ^ {_before('from_date')}"
+    return rows.selectExpr("*", f"explode({blocks}) AS block").selectExpr("*", f"{days} AS days")
 
 
-def unite(day_sets: DataFrame, *keys: str) -> DataFrame:
-    """One row per key and `block`, with the union of its `days`."""
-    return day_sets.groupBy(*keys, "block").agg(F.bit_or("days").alias("days"))
+def unite(day_sets: DataFrame, *keys: str, sets: Sequence[str] = ("days",)) -> DataFrame:
+    """One row per key and `block`, with the union of each of the `sets`. A null set counts as empty."""
+    return day_sets.groupBy(*keys, "block").agg(*(F.expr(f"coalesce(bit_or({name}), 0) AS {name}") for name in sets))
 
 
 def unpack(day_sets: DataFrame) -> DataFrame:
     """Repeat each row for every day in its `days`, with that day as `fecha`."""
     return (
-        day_sets.withColumn("day_in_block", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
+        day_sets.selectExpr("*", f"explode(sequence(0, {BLOCK_DAYS - 1})) AS day_in_block")
         .where(holds_day("days"))
-        .withColumn("fecha", F.date_from_unix_date(F.col("block") + F.col("day_in_block")))
+        .selectExpr("*", "date_from_unix_date(block + day_in_block) AS fecha")
     )
 
 
-def sum_by_day(day_sets: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """One row per `fecha` and key, with each value summed over the rows whose `days` hold that day.
+def sum_by_day(day_sets: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per `fecha` and key, with each value summed over the rows whose `days` hold that day; 0 for none."""
+    return _sums(day_sets, keys, {name: name for name in values})
+
 
-    A key's rows are gathered while they are still packed. They are then unpacked and summed within the task, so
-    that only finished sums, and the partial sums of hot keys, cross the network again.
+def count_by_day(day_sets: DataFrame, keys: Sequence[str], subsets: Sequence[str]) -> DataFrame:
+    """Like `sum_by_day`, counting for each named subset of `days` the rows in which it holds the day."""
+    return _sums(day_sets, keys, {name: f"getbit({name}, day_in_block)" for name in subsets})
+
+
+def _sums(day_sets: DataFrame, keys: Sequence[str], terms: Mapping[str, str]) -> DataFrame:
+    """Gathers a key's rows while they are still packed, and then unpacks and sums them within the task.
+
+    Only finished sums, and the partial sums of hot keys, cross the network again.
     """
     days = unpack(gather(day_sets, *keys, "block"))
-    return days.groupBy("fecha", *keys).agg(*(total(value).alias(name) for name, value in values.items()))
+    sums = [F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in terms.items()]
+    return days.groupBy("fecha", *keys).agg(*sums)
 
 
-def count_by_day(day_sets: DataFrame, keys: Sequence[str], subsets: Sequence[str]) -> DataFrame:
-    """Like `sum_by_day`, counting for each named subset of `days` the rows in which it holds the day."""
-    return sum_by_day(day_sets, keys, {name: holds_day(name).cast("int") for name in subsets})
+def _position(day: str) -> str:
+    return f"pmod(unix_date({day}) - {FIRST_MONDAY}, {BLOCK_DAYS})"
+
+
+def _block(day: str) -> str:
+    return f"unix_date({day}) - {_position(day)}"
+
+
+def _before(day: str) -> str:
+    return f"~shiftleft(-1L, least(greatest(unix_date({day}) - block, 0), {BLOCK_DAYS}))"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from musterbook.columns import REQUESTED_TOTAL, REQUESTED_WORKABLE
 from musterbook.functions.dates import each_day
-from musterbook.functions.numbers import or_zero
+from musterbook.functions.rules import is_approved
 from musterbook.operators import day_sets
 from musterbook.operators.intervals import clip_to_period
 from musterbook.operators.schedules import shift_calendar
@@ -17,14 +17,13 @@ from musterbook.sources.tables import Tables
 
 def request_details(staff_requirement: DataFrame) -> DataFrame:
     """One flat row per element of each request's list of details, whatever its status and dates."""
-    return staff_requirement.select(
-        "requirement_id", "facility", F.posexplode("staff_requirement_details").alias("detail_index", "detail")
-    ).select(
+    elements = staff_requirement.selectExpr("*", "posexplode(staff_requirement_details) AS (detail_index, detail)")
+    return elements.selectExpr(
         "requirement_id",
-        F.col("facility").alias("facility_id"),
+        "facility AS facility_id",
         "detail_index",
-        F.col("detail.id").alias("detail_id"),
-        F.col("detail.relationship_type").alias("tipo_contratacion"),
+        "detail.id AS detail_id",
+        "detail.relationship_type AS tipo_contratacion",
         "detail.schedule_id",
         "detail.request_quantity",
         "detail.from_date",
@@ -35,14 +34,16 @@ def request_details(staff_requirement: DataFrame) -> DataFrame:
 
 def approved_details(staff_requirement: DataFrame, run: Run) -> DataFrame:
     """The approved details that cover a day of the period, with their ranges cut to it. Repeats stay."""
-    approved = request_details(staff_requirement).where(F.col("status").isin(*run.approved_statuses))
-    return clip_to_period(approved, run.period).drop("detail_index", "status")
+    return clip_to_period(request_details(staff_requirement).where(is_approved(run.approved_statuses)), run.period)
 
 
 def requirement_days(staff_requirement: DataFrame, run: Run) -> DataFrame:
     """One row per approved detail and day of the period that it covers."""
-    details = approved_details(staff_requirement, run)
-    return details.withColumn("fecha", each_day(F.col("from_date"), F.col("to_date"))).drop("from_date", "to_date")
+    return (
+        approved_details(staff_requirement, run)
+        .withColumn("fecha", each_day(F.col("from_date"), F.col("to_date")))
+        .drop("detail_index", "status", "from_date", "to_date")
+    )
 
 
 def requested_day_sets(tables: Tables, run: Run) -> DataFrame:
@@ -50,18 +51,22 @@ def requested_day_sets(tables: Tables, run: Run) -> DataFrame:
 
     Every day of a detail is in exactly one row. A null or unknown schedule has no workable shifts.
     """
-    calendar = day_sets.pack(shift_calendar(tables.shift_schedule, run.period), "schedule_id", "workable_shifts")
+    calendar = shift_calendar(tables.shift_schedule, run.period)
+    shift_days = day_sets.pack(calendar, "schedule_id", "workable_shifts", name="shift_days")
     return (
         day_sets.pack_ranges(approved_details(tables.staff_requirement, run))
-        .join(calendar.withColumnRenamed("days", "shift_days"), ["schedule_id", "block"], "left")
-        .withColumns(
-            {
-                "days": F.coalesce(F.col("days").bitwiseAND(F.col("shift_days")), "days"),
-                "workable_shifts": or_zero("workable_shifts"),
-            }
+        .join(shift_days, ["schedule_id", "block"], "left")
+        .selectExpr(
+            "detail_id",
+            "facility_id",
+            "tipo_contratacion",
+            "schedule_id",
+            "request_quantity",
+            "coalesce(workable_shifts, 0) AS workable_shifts",
+            "block",
+            "coalesce(days & shift_days, days) AS days",
         )
-        .where(F.col("days") != 0)
-        .drop("shift_days")
+        .where("days != 0")
     )
 
 

@@ -7,6 +7,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.sources.tables import Tables
+
 Facilities = DataFrame | Collection[str]
 Renames = DataFrame | Mapping[str, str]
 
@@ -24,6 +26,11 @@ def keep_facilities(rows: DataFrame, facilities: Facilities) -> DataFrame:
     return rows.where(F.col("facility_id").isin(*facilities))
 
 
+def keep_listed(rows: DataFrame, tables: Tables, facilities: Facilities | None = None) -> DataFrame:
+    """The rows of the given facilities, by default of all that any dashboard lists."""
+    return keep_facilities(rows, tables.dashboard_facility if facilities is None else facilities)
+
+
 def rename_facilities(rows: DataFrame, renames: Renames) -> DataFrame:
     """Replace each former code in `facility_id` by its new code, one step only. `source_code` keeps the original."""
     rows = rows.withColumn("source_code", F.col("facility_id"))
@@ -44,7 +51,10 @@ def dashboards(dashboard_facility: DataFrame) -> DataFrame:
     return dashboard_facility.select("dashboard_id").distinct()
 
 
+def listings(dashboard_facility: DataFrame) -> DataFrame:
+    return dashboard_facility.select("dashboard_id", "facility_id").distinct()
+
+
 def per_dashboard(report: DataFrame, dashboard_facility: DataFrame) -> DataFrame:
     """Repeat each report row once for every dashboard that shows its facility."""
-    listings = dashboard_facility.select("dashboard_id", "facility_id").distinct()
-    return report.join(listings, "facility_id").select("dashboard_id", *report.columns)
+    return report.join(listings(dashboard_facility), "facility_id").select("dashboard_id", *report.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from musterbook.columns import METRICS, REPORT_COLUMNS, REPORT_KEY, REQUESTED_TOTAL, ROSTERED_TOTAL
 from musterbook.functions.numbers import people_present, total, totals
 from musterbook.operators.coverage import coverage_since
+from musterbook.operators.facilities import listings
 from musterbook.settings import Run
 from musterbook.sources.tables import Tables
 from musterbook.workspace import materialized
@@ -156,8 +157,7 @@ def gaps(held_days: DataFrame) -> DataFrame:
 
 def gap_rows(missing: DataFrame, tables: Tables, run: Run) -> DataFrame:
     """Fresh report rows for each dashboard's days in `gaps`. Facilities without a gap are not computed."""
-    listings = tables.dashboard_facility.select("dashboard_id", "facility_id").distinct()
-    wanted = missing.join(listings, "dashboard_id")
+    wanted = missing.join(listings(tables.dashboard_facility), "dashboard_id")
     first_days = wanted.groupBy("facility_id").agg(F.min("gap_start").alias("first_day"))
     return (
         coverage_since(tables, run, first_days)

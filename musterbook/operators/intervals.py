@@ -5,23 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import each_day, overlaps
+from musterbook.functions.dates import each_day
 from musterbook.settings import Period
 
 
-def clip(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Cut each row's `from_date..to_date` to `first..last`, and drop the rows that have no day in there.
+def overlaps(first: str, last: str) -> Column:
+    """Whether `from_date..to_date` shares a day with another range. Never true if one is inverted or lacks a bound."""
+    return F.expr(f"from_date <= to_date AND {first} <= {last} AND from_date <= {last} AND {first} <= to_date")
+
+
+def clip(rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Cut each row's `from_date..to_date` to the range between two columns, and drop the rows with no day in there.
 
     Ranges are clipped before they are expanded, so one that runs until 2099 costs no more than any other.
     """
-    from_date, to_date = F.col("from_date"), F.col("to_date")
-    return rows.where(overlaps(from_date, to_date, first, last)).withColumns(
-        {"from_date": F.greatest(from_date, first), "to_date": F.least(to_date, last)}
+    return rows.where(overlaps(first, last)).selectExpr(
+        "* EXCEPT (from_date, to_date)",
+        f"greatest(from_date, {first}) AS from_date",
+        f"least(to_date, {last}) AS to_date",
     )
 
 
 def clip_to_period(rows: DataFrame, period: Period) -> DataFrame:
-    return clip(rows, F.lit(period.start), F.lit(period.end))
+    return clip(rows, f"DATE '{period.start}'", f"DATE '{period.end}'")
 
 
 def with_run_id(days: DataFrame, key: str) -> DataFrame:

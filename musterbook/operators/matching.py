@@ -31,10 +31,9 @@ def post() -> Column:
 
 
 def slot_candidates(tables: Tables, past: Run, coming: Run) -> DataFrame:
-    """Each coming day and post with open `slots`, with each person who is free then and has `experience` of the post."""
-    groups = materialized(
-        open_slots(tables, coming).where(F.col("open_slots") > 0).select("fecha", post(), F.col("open_slots").alias("slots"))
-    )
+    """Each coming day and post with open `slots`, with everyone who is free then and has `experience` of the post."""
+    groups = open_slots(tables, coming).select("fecha", post(), F.col("open_slots").alias("slots"))
+    groups = materialized(groups.where("slots > 0"))
     worked = attributable(present_day_sets(tables, past)).select("*", post(), F.col("employee_id").alias("person_id"))
     experience = (
         day_sets.unite(worked, "person_id", "post")
@@ -46,7 +45,7 @@ def slot_candidates(tables: Tables, past: Run, coming: Run) -> DataFrame:
     free = (
         experience.join(day_sets.pack(groups, "post"), "post")
         .join(splittable(busy), ["person_id", "block"], "left")
-        .withColumn("days", day_sets.without(F.col("days"), or_zero("busy_days")))
+        .withColumn("days", F.expr("days & ~coalesce(busy_days, 0)"))
     )
     return day_sets.unpack(free).join(groups, SLOT_GROUP).select("fecha", "person_id", "post", "experience", "slots")
 
@@ -55,15 +54,15 @@ def greedy_offers(candidates: DataFrame) -> DataFrame:
     """The candidates that a walk by experience (descending), person and post accepts, day by day.
 
     The walk accepts a candidate whose person has no offer yet and whose group has a slot left. The same result comes
-    from passes that judge all candidates at once. A candidate is sure to be accepted if it is its person's first
+    from passes that weigh all candidates at once. A candidate is sure to be accepted if it is its person's first
     choice and fewer candidates than slots queue ahead of it. It is sure to be turned down if as many first choices as
     slots queue ahead of it. Only the others go into the next pass, and each pass settles at least the best of a day.
     """
     candidates, offers = materialized(candidates), []
     while True:
-        judged = materialized(_judge(candidates))
-        offers.append(judged.where("accepted"))
-        waiting = judged.where(~F.col("accepted"))
+        sifted = materialized(_sift(candidates))
+        offers.append(sifted.where("accepted"))
+        waiting = sifted.where(~F.col("accepted"))
         if waiting.isEmpty():
             return stack(*offers).select("fecha", "person_id", "post.*", "experience")
         taken = splittable(offers[-1].groupBy(*SLOT_GROUP).count())
@@ -74,7 +73,7 @@ def greedy_offers(candidates: DataFrame) -> DataFrame:
         )
 
 
-def _judge(candidates: DataFrame) -> DataFrame:
+def _sift(candidates: DataFrame) -> DataFrame:
     """Drop the candidates that are sure to be turned down, and flag those that are sure to be `accepted`."""
     preference = F.struct((-F.col("experience")).alias("inexperience"), "post")
     favorites = candidates.groupBy("fecha", "person_id").agg(F.min(preference).alias("favorite"))
@@ -87,7 +86,7 @@ def _judge(candidates: DataFrame) -> DataFrame:
     across = Window.partitionBy(*SLOT_GROUP).orderBy(F.desc("experience"), "band")
     within = Window.partitionBy(*band).orderBy("person_id")
     bands = queued.groupBy(*band).agg(F.count("*").alias("all"), F.sum("is_first").alias("firsts"))
-    bands_ahead = bands.select(*band, *((F.sum(name).over(across) - F.col(name)).alias(name) for name in ("all", "firsts")))
+    bands_ahead = bands.withColumns({name: F.sum(name).over(across) - F.col(name) for name in ("all", "firsts")})
     all_ahead = F.col("all") + F.row_number().over(within) - 1
     firsts_ahead = F.col("firsts") + F.sum("is_first").over(within) - F.col("is_first")
     return (

@@ -22,7 +22,7 @@ from musterbook.functions.numbers import or_zero, people_present
 from musterbook.operators import day_sets
 from musterbook.operators.coverage import as_report
 from musterbook.operators.demand import requested_counts, requested_day_sets
-from musterbook.operators.facilities import Facilities, keep_facilities
+from musterbook.operators.facilities import Facilities, keep_listed
 from musterbook.operators.frames import stack
 from musterbook.operators.presence import present_counts, present_day_sets
 from musterbook.operators.roster import booked_day_sets, rostered_counts
@@ -65,7 +65,7 @@ def placeholder_pairs(requested: DataFrame, present: DataFrame) -> DataFrame:
     )
 
 
-def placeholder_coverage(tables: Tables, run: Run, facilities: Facilities) -> DataFrame:
+def placeholder_coverage(tables: Tables, run: Run, facilities: Facilities | None = None) -> DataFrame:
     """The report with each key repeated for every combination of the measure rows that it matches.
 
     Only null and the placeholder match each other, so a key has at most two matches in each of the five measures.
@@ -75,14 +75,14 @@ def placeholder_coverage(tables: Tables, run: Run, facilities: Facilities) -> Da
         rostered_counts(booked_day_sets(tables, run)),
         present_counts(present_day_sets(tables, run)).withColumn("card_rows", F.lit(1)),
     )
-    sums = day_sets.sum_by_day(counts, REPORT_KEY[1:], {name: F.col(name) for name in (*METRICS, *MEASURES)})
+    sums = day_sets.sum_by_day(counts, REPORT_KEY[1:], [*METRICS, "workable_shifts", "request_rows", "card_rows"])
     joined_type = F.coalesce("tipo_contratacion", F.lit(MISSING_TYPE_PLACEHOLDER))
     matching = Window.partitionBy("fecha", "facility_id", "joined_type")
     matches = {
         f"{marker}_match": F.collect_list(F.when(F.col(marker) > 0, F.struct(*metrics))).over(matching)
         for marker, metrics in MEASURES.items()
     }
-    rows = keep_facilities(sums, facilities).withColumn("joined_type", joined_type).withColumns(matches)
+    rows = keep_listed(sums, tables, facilities).withColumn("joined_type", joined_type).withColumns(matches)
     for name in matches:
         rows = rows.withColumn(name, F.explode_outer(name))
     values = {name: or_zero(f"{marker}_match.{name}") for marker, metrics in MEASURES.items() for name in metrics}

@@ -40,12 +40,12 @@ def standing_cards(timecard: DataFrame, period: Period) -> DataFrame:
 
 def worked_cards(timecard: DataFrame, period: Period) -> DataFrame:
     """The `standing_cards` that aren't absences."""
-    return standing_cards(timecard, period).where(F.col("absence_id").isNull())
+    return standing_cards(timecard, period).where("absence_id IS NULL")
 
 
 def attributable(cards: DataFrame) -> DataFrame:
     """The rows that say both who and where."""
-    return cards.where(F.col("employee_id").isNotNull() & F.col("facility_id").isNotNull())
+    return cards.where("employee_id IS NOT NULL AND facility_id IS NOT NULL")
 
 
 def join_assignments(cards: DataFrame, assignments: DataFrame, scatter_by: list[str]) -> DataFrame:
@@ -67,16 +67,14 @@ def classify(cards: DataFrame, employee_schedule: DataFrame, run: Run, scatter_b
     assignments = employee_schedule.select(
         "id", F.col("type").alias("tipo_contratacion"), "provider_id", assignment_is_live(run.time).alias("is_live")
     ).distinct()
-    presence_class = (
-        F.when(F.col("assignment_id").isNull(), "no_shift")
-        .when(F.col("provider_id").isNull(), "shift_no_provider")
-        .otherwise("shift_provider")
-    )
+    presence_class = """
+        CASE WHEN assignment_id IS NULL THEN 'no_shift'
+             WHEN provider_id IS NULL THEN 'shift_no_provider'
+             ELSE 'shift_provider' END"""
     return (
         join_assignments(cards, assignments, scatter_by)
-        .where(F.coalesce("is_live", F.lit(True)))
-        .withColumn("presence_class", presence_class)
-        .drop("is_live")
+        .where("is_live IS NOT FALSE")
+        .selectExpr("* EXCEPT (is_live)", f"{presence_class} AS presence_class")
     )
 
 
@@ -110,8 +108,10 @@ def present_counts(present: DataFrame) -> DataFrame:
 
     Cards without an employee add 0, which still puts their facility and day on the report.
     """
-    located = present.where(F.col("facility_id").isNotNull())
+    located = present.where("facility_id IS NOT NULL")
     people = day_sets.unite(located, "facility_id", "tipo_contratacion", "presence_class", "employee_id")
-    counted_as = F.when(F.col("employee_id").isNotNull(), F.col("presence_class"))
-    counts = [(counted_as == name).cast("int").alias(metric) for name, metric in METRIC_OF_CLASS.items()]
-    return people.select("facility_id", "tipo_contratacion", "block", "days", *counts)
+    counts = [
+        f"int(presence_class = '{name}' AND employee_id IS NOT NULL) AS {metric}"
+        for name, metric in METRIC_OF_CLASS.items()
+    ]
+    return people.selectExpr("facility_id", "tipo_contratacion", "block", "days", *counts)

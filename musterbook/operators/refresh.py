@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from musterbook.columns import REPORT_COLUMNS
 from musterbook.functions.numbers import or_zero
 from musterbook.operators.coverage import coverage_since
-from musterbook.operators.facilities import dashboards, rename_facilities, requesting_facilities
+from musterbook.operators.facilities import dashboards, listings, rename_facilities, requesting_facilities
 from musterbook.operators.skew import splittable
 from musterbook.settings import Run
 from musterbook.sources.snapshot_json import FILE_KEY, LATEST_FILE, dated_file, file_summaries, read_rows
@@ -92,8 +92,7 @@ class ReplaceDates(RefreshMode):
         return run.period.start
 
     def source_codes(self, tables: Tables) -> DataFrame:
-        listings = tables.dashboard_facility.select("dashboard_id", "facility_id").distinct()
-        return listings.withColumn("source_code", F.col("facility_id"))
+        return listings(tables.dashboard_facility).withColumn("source_code", F.col("facility_id"))
 
     def surviving_history(self, history: DataFrame, new_rows: DataFrame) -> DataFrame:
         new_days = splittable(new_rows.select("dashboard_id", "fecha").distinct())
@@ -124,7 +123,7 @@ class TruncateAppend(RefreshMode):
 
     def source_codes(self, tables: Tables) -> DataFrame:
         codes = rename_facilities(requesting_facilities(tables.staff_requirement), tables.facility_alias)
-        return tables.dashboard_facility.select("dashboard_id", "facility_id").distinct().join(codes, "facility_id")
+        return listings(tables.dashboard_facility).join(codes, "facility_id")
 
     def surviving_history(self, history: DataFrame, new_rows: DataFrame) -> DataFrame:
         up_to_mark = history.where(F.col("fecha") <= F.col("data_end"))

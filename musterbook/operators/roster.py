@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.columns import ROSTERED_TOTAL, ROSTERED_WORKABLE
-from musterbook.functions.numbers import or_zero
 from musterbook.functions.rules import detail_link, not_yet_deleted
 from musterbook.operators import day_sets
 from musterbook.operators.demand import approved_details
@@ -29,19 +28,19 @@ def match_details(bookings: DataFrame, staff_requirement: DataFrame, run: Run) -
     """
     details = (
         approved_details(staff_requirement, run)
-        .select(
+        .selectExpr(
             "detail_id",
             "facility_id",
             "tipo_contratacion",
             "schedule_id",
-            F.col("from_date").alias("detail_from"),
-            F.col("to_date").alias("detail_to"),
+            "from_date AS detail_from",
+            "to_date AS detail_to",
         )
         .distinct()
         .select("*", detail_link())
     )
     matches = clip_to_period(bookings, run.period).join(details, "staff_requirement_detail_id")
-    return day_sets.pack_ranges(clip(matches, F.col("detail_from"), F.col("detail_to")))
+    return day_sets.pack_ranges(clip(matches, "detail_from", "detail_to"))
 
 
 def booked_day_sets(tables: Tables, run: Run) -> DataFrame:
@@ -49,33 +48,31 @@ def booked_day_sets(tables: Tables, run: Run) -> DataFrame:
 
     Facility and contract type are the request's. Rows may overlap and repeat. The roster may be a stream.
     """
-    calendar = shift_calendar(tables.shift_schedule, run.period).where(F.col("workable_shifts") > 0)
-    shift_days = day_sets.pack(calendar, "schedule_id").withColumnRenamed("days", "shift_days")
+    calendar = shift_calendar(tables.shift_schedule, run.period).where("workable_shifts > 0")
+    shift_days = day_sets.pack(calendar, "schedule_id", name="shift_days")
     return (
         match_details(live_bookings(tables.roster, run), tables.staff_requirement, run)
         .join(shift_days, ["schedule_id", "block"], "left")
-        .select(
+        .selectExpr(
             "person_id",
             "detail_id",
             "facility_id",
             "tipo_contratacion",
             "block",
             "days",
-            F.col("days").bitwiseAND(or_zero("shift_days")).alias("workable_days"),
+            "days & coalesce(shift_days, 0) AS workable_days",
         )
     )
 
 
 def unite_bookings(booked: DataFrame, *keys: str) -> DataFrame:
     """One row of `booked_day_sets` per key and block, so that a day booked several times counts once."""
-    return booked.groupBy(*keys, "block").agg(
-        F.bit_or("days").alias("days"), F.bit_or("workable_days").alias("workable_days")
-    )
+    return day_sets.unite(booked, *keys, sets=["days", "workable_days"])
 
 
 def due_day_sets(booked: DataFrame) -> DataFrame:
     """`booked_day_sets` with `days` narrowed to the workable ones, on which the person is expected to come."""
-    return booked.drop("days").withColumnRenamed("workable_days", "days").where(F.col("days") != 0)
+    return booked.selectExpr("* EXCEPT (days, workable_days)", "workable_days AS days").where("days != 0")
 
 
 def roster_days(booked: DataFrame) -> DataFrame:
@@ -93,16 +90,11 @@ def roster_days(booked: DataFrame) -> DataFrame:
 
 def rostered_counts(booked: DataFrame) -> DataFrame:
     """What each distinct person adds to the two rostered metrics: a row for their workable days, one for the rest."""
-    workable = F.col("workable_days")
-    by_workable = F.posexplode(F.array(day_sets.without(F.col("days"), workable), workable))
-    return (
-        unite_bookings(booked, "facility_id", "tipo_contratacion", "person_id")
-        .select(
-            "facility_id",
-            "tipo_contratacion",
-            "block",
-            by_workable.alias(ROSTERED_WORKABLE, "days"),
-            F.lit(1).alias(ROSTERED_TOTAL),
-        )
-        .where(F.col("days") != 0)
-    )
+    people = unite_bookings(booked, "facility_id", "tipo_contratacion", "person_id")
+    return people.selectExpr(
+        "facility_id",
+        "tipo_contratacion",
+        "block",
+        f"posexplode(array(days & ~workable_days, workable_days)) AS ({ROSTERED_WORKABLE}, days)",
+        f"1 AS {ROSTERED_TOTAL}",
+    ).where("days != 0")

@@ -22,7 +22,7 @@ from musterbook.columns import REPORT_KEY, REQUESTED_WORKABLE
 from musterbook.functions.numbers import or_zero
 from musterbook.operators import day_sets
 from musterbook.operators.coverage import requested_headcount
-from musterbook.operators.facilities import keep_facilities
+from musterbook.operators.facilities import keep_listed
 from musterbook.operators.frames import stack
 from musterbook.operators.matching import post
 from musterbook.operators.presence import present_day_sets, standing_cards
@@ -65,8 +65,9 @@ def propose_roster(tables: Tables, coming: Run, rules: RotaRules) -> DataFrame:
     """
     if not 1 <= coming.period.days <= MAX_ROSTER_DAYS:
         raise ValueError(f"a roster covers 1 to {MAX_ROSTER_DAYS} days")
-    requested = keep_facilities(requested_headcount(tables, coming), tables.dashboard_facility)
-    demand = materialized(requested.select("fecha", post(), F.col(REQUESTED_WORKABLE).alias("slots")).where("slots > 0"))
+    requested = keep_listed(requested_headcount(tables, coming), tables)
+    demand = requested.select("fecha", post(), F.col(REQUESTED_WORKABLE).alias("slots"))
+    demand = materialized(demand.where("slots > 0"))
     crews = _crews(_workers(tables, coming, rules, demand), demand, coming.period, rules.crew_size)
 
     staff = F.arrow_udf(staff_crews, "array<bigint>")
@@ -100,10 +101,11 @@ def _workers(tables: Tables, coming: Run, rules: RotaRules, demand: DataFrame) -
     """
     start = coming.period.start
     recent = coming.over(start - timedelta(days=max(rules.recent_days, DAYS_BEFORE)), start - timedelta(days=1))
+    due = due_day_sets(booked_day_sets(tables, coming))
     absences = standing_cards(tables.timecard, coming.period).where(F.col("absence_id").isNotNull())
     person = F.col("employee_id").alias("person_id")
     days = stack(
-        day_sets.unpack(due_day_sets(booked_day_sets(tables, coming))).select("person_id", post(), F.col("fecha").alias("booked")),
+        day_sets.unpack(due).select("person_id", post(), F.col("fecha").alias("booked")),
         day_sets.unpack(present_day_sets(tables, recent)).select(person, post(), F.col("fecha").alias("worked")),
         absences.select(person, F.col("fecha").alias("away")),
     )

@@ -17,7 +17,7 @@ def shift_calendar(shift_schedule: DataFrame, period: Period) -> DataFrame:
     Every workable shift of every row that isn't deleted counts, so a repeated row or shift gives more than 1.
     Deleted schedules and those with a faulty cycle have 0 on all days.
     """
-    workable = F.filter("schedule.schedule_shifts", lambda shift: shift["workable"])["cycle_day"]
+    workable = F.expr("filter(schedule.schedule_shifts, shift -> shift.workable).cycle_day")
     # Schedules are a small catalog. One shuffle before they fan out serves all later grouping by schedule.
     cycles = shift_schedule.select(
         F.col("id").alias("schedule_id"),
@@ -25,7 +25,7 @@ def shift_calendar(shift_schedule: DataFrame, period: Period) -> DataFrame:
         "schedule.cycle_days",
         F.when(~is_deleted(), workable).alias("workable_cycle_days"),
     ).repartition("schedule_id")
-    today = cycle_day(F.col("fecha"), F.col("start_date"), F.col("cycle_days"))
+    today = cycle_day("fecha", "start_date", "cycle_days")
     shifts_today = F.array_size("workable_cycle_days") - F.array_size(F.array_remove("workable_cycle_days", today))
     return (
         cycles.withColumn("fecha", each_day_of(period))

@@ -28,12 +28,6 @@ def gather(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumn("key_hash", F.xxhash64(*keys)).hint("rebalance", "key_hash").drop("key_hash")
 
 
-def fill_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan whose rows are costly to process, if it has too few splits to keep the cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows
-
-
 def pairs_within(rows: DataFrame, group: list[str], member: str, tile_members: int = TILE_MEMBERS) -> DataFrame:
     """Pair up the members of each group, for results that consist of such pairs.
 

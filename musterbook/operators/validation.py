@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import overlaps
 from musterbook.functions.numbers import excess, total
-from musterbook.functions.rules import detail_link, is_deleted, not_yet_deleted
+from musterbook.functions.rules import detail_link, is_approved, is_deleted, not_yet_deleted
 from musterbook.operators import day_sets
 from musterbook.operators.demand import request_details
+from musterbook.operators.intervals import overlaps
 from musterbook.operators.roster import unite_bookings
 from musterbook.operators.skew import pairs_within, splittable
 from musterbook.settings import Run
@@ -17,7 +17,7 @@ from musterbook.settings import Run
 
 def check_details(staff_requirement: DataFrame, shift_schedule: DataFrame, run: Run) -> DataFrame:
     """Every approved detail, whatever its dates, with the first `reason` to distrust it; null if it is sound."""
-    details = request_details(staff_requirement).where(F.col("status").isin(*run.approved_statuses))
+    details = request_details(staff_requirement).where(is_approved(run.approved_statuses))
     repeated = details.groupBy("detail_id").agg(F.count("detail_id").alias("uses")).where(F.col("uses") > 1)
     schedules = shift_schedule.select(F.col("id").alias("schedule_id"), F.lit(True).alias("has_schedule")).distinct()
     reason = (
@@ -38,13 +38,13 @@ def check_details(staff_requirement: DataFrame, shift_schedule: DataFrame, run:
 def faulty_bookings(roster: DataFrame, staff_requirement: DataFrame, run: Run) -> DataFrame:
     """The live bookings that can never count as rostered, on any day, each with the first `reason` why."""
     details = request_details(staff_requirement).select(
-        detail_link(), "from_date", "to_date", F.col("status").isin(*run.approved_statuses).alias("approved")
+        detail_link(), "from_date", "to_date", is_approved(run.approved_statuses).alias("approved")
     )
     approved = details.where("approved").drop("approved").toDF("link", "detail_from", "detail_to").distinct()
     counts = (
         (F.col("staff_requirement_detail_id") == F.col("link"))
         & F.col("person_id").isNotNull()
-        & overlaps(F.col("from_date"), F.col("to_date"), F.col("detail_from"), F.col("detail_to"))
+        & overlaps("detail_from", "detail_to")
     )
     known = details.groupBy("staff_requirement_detail_id").agg(F.count_if("approved").alias("approved_details"))
     reason = (

@@ -61,32 +61,30 @@ def rolling_workers(present: DataFrame, period: Period, spans: Sequence[int]) ->
     """
     if not all(1 <= span <= day_sets.BLOCK_DAYS for span in spans):
         raise ValueError(f"spans must be from 1 to {day_sets.BLOCK_DAYS} days")
-    names = {span: f"active_{span}d" for span in spans}
-
-    def stretched_into(offset: int) -> Column:
-        sets = [day_sets.stretch(F.col("days"), span, offset).alias(name) for span, name in names.items()]
-        return F.struct((F.col("block") + offset * day_sets.BLOCK_DAYS).alias("block"), *sets)
-
-    active = (
-        attributable(present)
-        .select("facility_id", "employee_id", F.inline(F.array(stretched_into(0), stretched_into(1))))
-        .groupBy("facility_id", "employee_id", "block")
-        .agg(*(F.bit_or(name).alias(name) for name in names.values()))
-        .withColumn("days", F.col(names[max(spans)]).bitwiseAND(day_sets.before(F.date_add(F.lit(period.end), 1))))
+    names = [f"active_{span}d" for span in spans]
+
+    def stretched(block: Column, into_next_block: bool) -> Column:
+        sets = [day_sets.stretch("days", span, into_next_block).alias(name) for span, name in zip(spans, names)]
+        return F.struct(block.alias("block"), *sets)
+
+    both_blocks = F.array(stretched(F.col("block"), False), stretched(F.col("block") + day_sets.BLOCK_DAYS, True))
+    stretches = attributable(present).select("facility_id", "employee_id", F.inline(both_blocks))
+    active = day_sets.unite(stretches, "facility_id", "employee_id", sets=names).withColumn(
+        "days", F.col(f"active_{max(spans)}d").bitwiseAND(day_sets.before(f"DATE '{period.end}' + 1"))
     )
-    return with_all_days(day_sets.count_by_day(active, ["facility_id"], list(names.values())), "facility_id", period)
+    return with_all_days(day_sets.count_by_day(active, ["facility_id"], names), "facility_id", period)
 
 
 def retention(present: DataFrame, period: Period) -> DataFrame:
     """Per cohort (first week and contract type) and week since: how many of its employees came to work."""
     contract_type = F.col("tipo_contratacion")
-    debut = F.struct(day_sets.first_day(F.col("days")).alias("day"), contract_type.isNull(), contract_type)
+    debut = F.struct(day_sets.first_day("days").alias("day"), contract_type.isNull(), contract_type)
     employees = (
         present.where(F.col("employee_id").isNotNull())
         .groupBy("employee_id", "block")
         .agg(F.bit_or("days").alias("days"), F.min(debut).alias("debut"))
         .withColumn("debut", F.min("debut").over(Window.partitionBy("employee_id")))
-        .withColumn("days", day_sets.mondays(F.col("days")))
+        .withColumn("days", day_sets.mondays("days"))
     )
     cohorts = (
         day_sets.unpack(employees)
@@ -135,14 +133,15 @@ def worker_sketches(present: DataFrame) -> DataFrame:
 
 def estimate_workers(sketches: DataFrame) -> DataFrame:
     """Distinct workers per facility and month from `worker_sketches`. Null stands for all facilities or months."""
-    day_of_month = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("fecha"))
+    level = ["facility_id", "month_start"]
+    united = F.hll_union_agg("sketch")
     months = sketches.groupBy("facility_id", month_start("fecha").alias("month_start")).agg(
-        F.hll_union_agg("sketch").alias("sketch"), F.bit_or(day_of_month).alias("days_of_month")
+        united.alias("sketch"), F.expr("bit_or(shiftleft(1L, day(fecha))) AS days_of_month")
     )
     # Facilities share their days, so these are united; months don't, so theirs are added.
-    across_facilities = months.groupingSets(
-        [["facility_id", "month_start"], ["month_start"]], "facility_id", "month_start"
-    ).agg(F.hll_union_agg("sketch").alias("sketch"), F.bit_count(F.bit_or("days_of_month")).alias("days_covered"))
-    return across_facilities.groupingSets(
-        [["facility_id", "month_start"], ["facility_id"]], "facility_id", "month_start"
-    ).agg(F.sum("days_covered").alias("days_covered"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("workers"))
+    return (
+        months.groupingSets([level, ["month_start"]], *level)
+        .agg(united.alias("sketch"), F.bit_count(F.bit_or("days_of_month")).alias("days_covered"))
+        .groupingSets([level, ["facility_id"]], *level)
+        .agg(F.sum("days_covered").alias("days_covered"), F.hll_sketch_estimate(united).alias("workers"))
+    )

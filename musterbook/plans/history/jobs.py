@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators import history
-from musterbook.operators.coverage import listed_coverage
+from musterbook.operators.coverage import coverage
 from musterbook.operators.facilities import per_dashboard
 from musterbook.settings import DEFAULT_RUN, Run
 from musterbook.sources import snapshot_json
@@ -78,7 +78,7 @@ def history_reconciliation(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     """Compare what each dashboard shows with a fresh computation, to decide which days need republishing."""
     tables = Tables.from_folder(spark, data_dir)
     shown = _current(spark, data_dir).where(F.col("fecha").between(run.period.start, run.period.end))
-    return history.reconcile(shown, per_dashboard(listed_coverage(tables, run), tables.dashboard_facility))
+    return history.reconcile(shown, per_dashboard(coverage(tables, run), tables.dashboard_facility))
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:

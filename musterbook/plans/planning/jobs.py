@@ -13,7 +13,9 @@ from musterbook.settings import DEFAULT_RUN, PLANNING_DAYS, Run
 from musterbook.sources.tables import Tables
 
 
-def forward_coverage(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, days: int = PLANNING_DAYS) -> DataFrame:
+def forward_coverage(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, days: int = PLANNING_DAYS
+) -> DataFrame:
     """For the coming weeks: people requested against people already rostered, and the slots still to fill."""
     return bookings.open_slots(Tables.from_folder(spark, data_dir), run.ahead(days))
 

@@ -70,7 +70,7 @@ class Refresh:
         merged = materialized(merge_history(tables, run, mode, plan, new_rows))
         results = materialized(outcomes(run, mode, plan, merged))
 
-        documents = results.where("published").select("dashboard_id", F.col("merged_rows").alias("row_count"), "data_end")
+        documents = results.where("published").selectExpr("dashboard_id", "merged_rows AS row_count", "data_end")
         payloads = folders_at(spark, f"{output_dir}/payloads")
         publication = Publication(documents, merged, mode.row_order(), run.day, payloads)
         return cls(run, results, publication, snapshots, output_dir)

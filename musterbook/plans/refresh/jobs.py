@@ -131,7 +131,7 @@ def coverage_table_lookback(
 ) -> DataFrame:
     """Load the report table as it could be known a week ago, then refresh it with a look-back for late cards.
 
-    Only the cards differ between the two steps: both judge soft deletes at the run time.
+    Only the cards differ between the two steps: both take soft deletes as of the run time.
     """
     tables = Tables.from_folder(spark, data_dir)
     table = CoverageTable(spark, f"{output_folder(spark, output_dir, 'coverage_table_lookback')}/coverage")

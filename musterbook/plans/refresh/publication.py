@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.json_values import report_row_json
 from musterbook.functions.numbers import or_zero
-from musterbook.operators.coverage import listed_coverage
+from musterbook.operators.coverage import coverage
 from musterbook.operators.facilities import dashboards, per_dashboard
 from musterbook.operators.refresh import snapshot_order
 from musterbook.settings import Run
@@ -42,7 +42,7 @@ class Publication:
     @classmethod
     def from_sources(cls, tables: Tables, run: Run, payloads: DashboardFolders) -> Publication:
         """Every dashboard with its rows for the whole period, regardless of any history."""
-        rows = materialized(per_dashboard(listed_coverage(tables, run), tables.dashboard_facility))
+        rows = materialized(per_dashboard(coverage(tables, run), tables.dashboard_facility))
         sizes = rows.groupBy("dashboard_id").agg(F.count("*").alias("row_count"), F.max("fecha").alias("data_end"))
         documents = (
             dashboards(tables.dashboard_facility)

@@ -55,8 +55,7 @@ def coverage_report_placeholder(
 
     It equals `coverage_report` except on days on which a facility has both a null type and a real 'N/A'.
     """
-    tables = Tables.from_folder(spark, data_dir)
-    return placeholders.placeholder_coverage(tables, run, tables.dashboard_facility if facilities is None else facilities)
+    return placeholders.placeholder_coverage(Tables.from_folder(spark, data_dir), run, facilities)
 
 
 def requirement_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

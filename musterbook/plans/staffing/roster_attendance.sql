@@ -1,7 +1,8 @@
 -- uses: roster_days, present_cards, flat_cards
 WITH due AS (SELECT person_id, fecha, facility_id, true AS is_due FROM roster_days WHERE workable),
 came AS (
-    SELECT employee_id AS person_id, fecha, facility_id, true AS has_come FROM present_cards WHERE employee_id IS NOT NULL
+    SELECT employee_id AS person_id, fecha, facility_id, true AS has_come FROM present_cards
+    WHERE employee_id IS NOT NULL
 ), excused AS (
     SELECT employee_id AS person_id, fecha, true AS is_excused FROM flat_cards
     WHERE absence_id IS NOT NULL AND NOT is_deleted

@@ -12,7 +12,8 @@ WITH demanded AS (
     GROUP BY ALL
 )
 SELECT detail_id, sum(demand)::BIGINT AS requested_days, sum(supply)::BIGINT AS rostered_days,
-       sum(greatest(demand - supply, 0))::BIGINT AS open_days, sum(greatest(supply - demand, 0))::BIGINT AS surplus_days,
+       sum(greatest(demand - supply, 0))::BIGINT AS open_days,
+       sum(greatest(supply - demand, 0))::BIGINT AS surplus_days,
        min(fecha) FILTER (demand > supply) AS first_open_day
 FROM days
 GROUP BY ALL

@@ -12,6 +12,7 @@ instants AS (
     WHERE punched_at <= instant AND instant < left_at AND instant::DATE IN (FROM period_days)
     GROUP BY ALL
 )
-SELECT facility_id, instant::DATE AS fecha, max(on_site) AS peak, first(instant ORDER BY on_site DESC, instant) AS peak_at
+SELECT facility_id, instant::DATE AS fecha, max(on_site) AS peak,
+       first(instant ORDER BY on_site DESC, instant) AS peak_at
 FROM counts
 GROUP BY ALL

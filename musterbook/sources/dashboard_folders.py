@@ -20,7 +20,6 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from musterbook.sources import paths
 
@@ -66,9 +65,10 @@ class DashboardFolders:
                 for index, part in enumerate(wanted):
                     yield batch.slice(index, 1).append_column("content", pa.array([self._part(**part)], pa.binary()))
 
-        files = _by_dashboard(dashboards).mapInArrow(list_files, f"{dashboards.schema.toDDL()}, files map<string,bigint>")
         parts = (
-            files.select(*dashboards.columns, F.explode("files").alias("file_name", "size"))
+            _by_dashboard(dashboards)
+            .mapInArrow(list_files, f"{dashboards.schema.toDDL()}, files map<string, bigint>")
+            .select(*dashboards.columns, F.explode("files").alias("file_name", "size"))
             .withColumn("parts", F.expr(f"size DIV {part_bytes} + 1") if part_bytes else F.lit(1))
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
         )
@@ -169,7 +169,7 @@ def folders_at(spark: SparkSession, root: str) -> DashboardFolders:
 
 
 def _by_dashboard(rows: DataFrame, *finer_keys: str) -> DataFrame:
-    """Share the dashboards out over all cores. Spark would judge these rows by their size and use a single task."""
+    """Share the dashboards out over all cores. Spark would go by the size of these rows and use a single task."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "dashboard_id", *finer_keys)
 
 

@@ -53,10 +53,10 @@ class OwnFolder:
     def hand_over(self, name: str, destination: str) -> None:
         """Move the subfolder `name`, if there is one, into the folder `destination` under a name that is new there."""
         source = self._target.suffix(f"/{name}")
-        _, parent = _resolve(self._spark, destination)
-        self._filesystem.mkdirs(parent)
-        if self._filesystem.exists(source) and not self._filesystem.rename(source, parent.suffix(f"/{uuid.uuid4().hex}")):
-            raise OSError(f"could not move {source} to {destination}")
+        _, target = _resolve(self._spark, f"{destination}/{uuid.uuid4().hex}")
+        make_folder(self._spark, destination)
+        if self._filesystem.exists(source) and not self._filesystem.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
 
     def remove(self) -> None:
         """Remove the markers first, so that a half-removed folder is never taken for a complete one."""

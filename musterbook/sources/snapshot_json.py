@@ -7,7 +7,6 @@ the task that read it, and never raises on bad content. A very large file may co
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from musterbook.columns import METRICS, REPORT_KEY
 from musterbook.functions.dates import iso_day
 from musterbook.functions.json_values import metric_value
-from musterbook.operators.skew import fill_cores
 
 # A folder holds one dated file per run and a copy of the newest under a fixed name.
 LATEST_FILE = "data.json"
@@ -28,7 +26,8 @@ DAY_FIELDS = "fecha: string"
 KEY_FIELDS = ", ".join(f"{name}: string" for name in REPORT_KEY)
 ROW_FIELDS = ", ".join([KEY_FIELDS, *(f"{name}: variant" for name in METRICS)])
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+IS_BARE = r"startswith(trim(LEADING ' \t\r\n' FROM content), '[')"
 
 
 def dated_file(day: date) -> str:
@@ -54,24 +53,22 @@ def file_elements(files: DataFrame, fields: str = ROW_FIELDS) -> DataFrame:
     `element` holds the raw `fields`, and `fecha` the element's day if that is a real date. `row_index` is null
     exactly on the rows that stand for an empty or unreadable file.
     """
+    if "part" not in files.columns:
+        files = _fill_cores(files).withColumn("part", F.lit(0))
     row = f"struct<{fields}>"
     # An element that is no object fails the typed parse, and only then is the file parsed again without types.
-    document = F.coalesce(_document(row), _document("variant").try_cast(_document_type(row)))
+    document = f"coalesce({_document(row)}, try_cast({_document('variant')} AS {_document_type(row)}))"
     # The parse sits in a generator, through which Spark can't push later filters: each would parse the file again.
-    parse = F.inline(F.array(F.struct(document.alias("document"), _is_bare().alias("is_bare"))))
-    if "part" not in files.columns:
-        files = fill_cores(files, *FILE_KEY).withColumn("part", F.lit(0))
-    parsed = files.select(*FILE_KEY, "part", parse)
-    shape = F.when(F.col("document").isNull(), "unreadable").when(F.col("is_bare"), "bare").otherwise("wrapped")
+    parsed = files.selectExpr(*FILE_KEY, "part", f"inline(array(struct({document} AS document, {IS_BARE} AS is_bare)))")
     headers = parsed.select(
         *FILE_KEY,
         "part",
         file_day().alias("file_day"),
-        shape.alias("shape"),
+        F.expr("CASE WHEN document IS NULL THEN 'unreadable' WHEN is_bare THEN 'bare' ELSE 'wrapped' END AS shape"),
         iso_day(F.col("document.data_end")).alias("data_end"),
         "document.rows",
     )
-    elements = headers.select("*", F.posexplode_outer("rows").alias("row_index", "element")).drop("rows")
+    elements = headers.selectExpr("* EXCEPT (rows)", "posexplode_outer(rows) AS (row_index, element)")
     return elements.withColumn("fecha", iso_day(F.col("element.fecha")))
 
 
@@ -85,7 +82,7 @@ def read_rows(files: DataFrame) -> DataFrame:
         "fecha",
         "element.facility_id",
         "element.tipo_contratacion",
-        *(metric_value(F.col("element")[name]).alias(name) for name in METRICS),
+        *(metric_value(f"element.{name}").alias(name) for name in METRICS),
         "data_end",
         "part",
     )
@@ -119,31 +116,32 @@ def file_summaries(files: DataFrame) -> DataFrame:
     )
 
 
-def _is_bare() -> Column:
-    return F.expr(r"startswith(trim(LEADING ' \t\r\n' FROM content), '[')")
+def _fill_cores(files: DataFrame) -> DataFrame:
+    """Snapshots compress so well that a scan may have too few splits to keep the cores busy. If so, spread it."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, *FILE_KEY) if files.rdd.getNumPartitions() * 2 <= cores else files
 
 
 def _document_type(element: str) -> str:
     return f"struct<rows: array<{element}>, data_end: string>"
 
 
-def _document(element: str) -> Column:
-    """The content, bare or wrapped, as a value of `_document_type`; null unless it has a list of such elements."""
-    bare = F.struct(_whole_content(f"array<{element}>").alias("rows"), F.lit(None).cast("string").alias("data_end"))
-    document = F.when(_is_bare(), bare).otherwise(_whole_content(_document_type(element)))
-    return _only_if(document, lambda parsed: parsed["rows"].isNotNull())
+def _document(element: str) -> str:
+    """SQL for the content, bare or wrapped, as a `_document_type`; null unless it has a list of such elements."""
+    bare = f"struct({_whole_content(f'array<{element}>')} AS rows, string(NULL) AS data_end)"
+    return _only_if(f"if({IS_BARE}, {bare}, {_whole_content(_document_type(element))})", "it.rows IS NOT NULL")
 
 
-def _whole_content(data_type: str) -> Column:
-    """The content as the given type; null unless all of it is one JSON value.
+def _whole_content(data_type: str) -> str:
+    """SQL for the content as the given type; null unless all of it is one JSON value.
 
     `from_json` stops after the first complete value and would accept junk behind it. So the content is parsed as
     the first of two list items, and counts only if the parser also arrives at the second.
     """
-    items = F.from_json(F.concat(F.lit("["), "content", F.lit(",null]")), f"array<{data_type}>", STRICT_JSON)
-    return F.get(_only_if(items, lambda parsed: (F.array_size(parsed) == 2) & F.get(parsed, 1).isNull()), 0)
+    items = f"from_json('[' || content || ',null]', 'array<{data_type}>', {STRICT_JSON})"
+    return f"get({_only_if(items, 'array_size(it) = 2 AND get(it, 1) IS NULL')}, 0)"
 
 
-def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
-    """`when(test(value), value)`, except that `value` is computed once."""
-    return F.get(F.filter(F.array(value), test), 0)
+def _only_if(value: str, test: str) -> str:
+    """SQL for the value if the test holds for `it`, else null. Unlike a CASE, this computes the value once."""
+    return f"get(filter(array({value}), it -> {test}), 0)"

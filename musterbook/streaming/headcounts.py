@@ -21,7 +21,7 @@ from musterbook.columns import (
 from musterbook.functions.numbers import or_zero
 from musterbook.operators import day_sets
 from musterbook.operators.coverage import as_report, requested_headcount
-from musterbook.operators.facilities import keep_facilities
+from musterbook.operators.facilities import keep_listed
 from musterbook.operators.frames import stack
 from musterbook.operators.presence import present_deliveries
 from musterbook.operators.roster import booked_day_sets
@@ -34,6 +34,8 @@ from musterbook.streaming.job import StreamJob
 # The metrics that count distinct people. In the state, a metric is its position in this tuple.
 HEADCOUNTS = ROSTERED_METRICS + PRESENT_METRICS
 
+PRESENCE_SCHEMA = f"{REPORT_KEY_SCHEMA}, {columns_of('bigint', PRESENT_METRICS)}"
+
 
 class LivePresence(StreamJob):
     """Keeps `counts`, stored by day, equal to `coverage.present_headcount` of all cards that have arrived."""
@@ -44,7 +46,7 @@ class LivePresence(StreamJob):
     def __init__(self, spark: SparkSession, path: str, run: Run) -> None:
         super().__init__(spark, path)
         self.run = run
-        self.counts = StoredTable(spark, f"{path}/presence", f"{REPORT_KEY_SCHEMA}, {columns_of('bigint', PRESENT_METRICS)}")
+        self.counts = StoredTable(spark, f"{path}/presence", PRESENCE_SCHEMA)
 
     def changes(self, tables: Tables) -> DataFrame:
         return _count_people(_people_present(tables, self.run), PRESENT_METRICS)
@@ -69,12 +71,12 @@ class LiveCoverage(StreamJob):
 
     def prepare(self, tables: Tables) -> None:
         """Set the requested metrics of the stored report, and keep the others."""
-        requested = keep_facilities(requested_headcount(tables, self.run), tables.dashboard_facility)
+        requested = keep_listed(requested_headcount(tables, self.run), tables)
         self.report.rewrite(lambda stored: as_report(_greatest_values(stored.drop(*REQUESTED_METRICS), requested)))
 
     def changes(self, tables: Tables) -> DataFrame:
         people = stack(_people_rostered(tables, self.run), _people_present(tables, self.run))
-        return _count_people(keep_facilities(people, tables.dashboard_facility), HEADCOUNTS)
+        return _count_people(keep_listed(people, tables), HEADCOUNTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.report.merge(batch, lambda stored, counts: as_report(_greatest_values(stored, counts)))

@@ -55,9 +55,8 @@ class MissingCards(StreamJob):
             self.carded.replace_partitions(cards.distinct().withColumn("batch_id", F.lit(batch_id)))
             # Entries that are open have met all earlier cards. Only the days of new bookings need those again.
             earlier_cards = on_days(self.carded.read(), [day for day, booked in has_bookings.items() if booked])
-            self.entries.rewrite(
-                lambda stored: _settle(on_days(stored, has_bookings), events.where("is_due"), stack(cards, earlier_cards))
-            )
+            due, all_cards = events.where("is_due"), stack(cards, earlier_cards)
+            self.entries.rewrite(lambda stored: _settle(on_days(stored, has_bookings), due, all_cards))
 
     def result(self) -> DataFrame:
         """One row per person, day and facility that is still open, with the number of `details` behind it."""

@@ -42,9 +42,9 @@ def test_packed_ranges_unpack_to_their_days(spark, ranges):
 @given(st.lists(DAYS, min_size=1, max_size=80))
 def test_size_first_day_and_mondays(spark, days):
     sets = packed(spark, days)
-    size, first = sets.agg(F.sum(day_sets.size("days")), F.min(day_sets.first_day(F.col("days")))).first()
+    size, first = sets.agg(F.sum(day_sets.size("days")), F.min(day_sets.first_day("days"))).first()
     assert (size, first) == (len(set(days)), min(days))
-    weeks = sets.withColumn("days", day_sets.mondays(F.col("days")))
+    weeks = sets.withColumn("days", day_sets.mondays("days"))
     assert unpacked(weeks) == {day - timedelta(days=day.weekday()) for day in days}
 
 
@@ -54,7 +54,7 @@ def test_stretching_carries_over_into_the_next_block(spark, days, span):
     parts = [
         packed(spark, days).select(
             (F.col("block") + ahead * day_sets.BLOCK_DAYS).alias("block"),
-            day_sets.stretch(F.col("days"), span, ahead).alias("days"),
+            day_sets.stretch("days", span, into_next_block=bool(ahead)).alias("days"),
         )
         for ahead in (0, 1)
     ]

@@ -23,7 +23,9 @@ from tests.compare import assert_same_rows, defined_rows, rows_of
 def crowded_dir(tmp_path_factory) -> str:
     """Too many people for a sketch to hold exactly, workforces that overlap by degrees, and one worker everywhere."""
     dice = Random(0)
-    cards = [card(n // 2, dice.randint(-20, 20), "BIG", loaded_at=at(21, dice.expovariate(0.02))) for n in range(40_000)]
+    cards = [
+        card(n // 2, dice.randint(-20, 20), "BIG", loaded_at=at(21, dice.expovariate(0.02))) for n in range(40_000)
+    ]
     cards += [card(50_000 + 3 * site + n, facility=f"S{site}") for site in range(40) for n in range(40)]
     cards += [card(0, facility=f"{kind}{site}") for kind in "ST" for site in range(40)]
     return write_tables(tmp_path_factory.mktemp("crowded"), timecard=cards)

@@ -38,8 +38,8 @@ def test_offers_equal_those_of_the_walk(spark, data_dir):
     experience, bookings = defaultdict(lambda: defaultdict(set)), defaultdict(list)
     for row in defined_rows("attributable_cards", data_dir):
         experience[row["facility_id"], row["tipo_contratacion"]][row["employee_id"]].add(row["fecha"])
-    live = "SELECT person_id, from_date, to_date FROM roster WHERE from_date <= to_date AND (deleted_at <= ?) IS NOT TRUE"
-    for person, first, last in connect(data_dir).execute(live, [DEFAULT_RUN.time]).fetchall():
+    live = connect(data_dir).table("roster").filter(f"deleted_at IS NULL OR deleted_at > '{DEFAULT_RUN.time}'")
+    for person, first, last in live.filter("from_date <= to_date").select("person_id, from_date, to_date").fetchall():
         bookings[person].append((first, last))
     candidates = [
         (day, person, facility, contract, len(days), slots)
@@ -62,7 +62,8 @@ def test_offers_equal_those_of_the_walk_when_everyone_competes(spark):
         for key in dice.sample(list(slots), 5)
     ]
     rows = frame(spark, "fecha person_id facility_id tipo_contratacion experience slots", candidates)
-    assert Counter(rows_of(greedy_offers(rows.select("fecha", "person_id", post(), "experience", "slots")))) == walk(candidates)
+    offers = greedy_offers(rows.select("fecha", "person_id", post(), "experience", "slots"))
+    assert Counter(rows_of(offers)) == walk(candidates)
 
 
 def test_a_proposal_accounts_for_every_slot_and_keeps_the_rules(spark, data_dir):
@@ -80,8 +81,8 @@ def test_a_proposal_accounts_for_every_slot_and_keeps_the_rules(spark, data_dir)
     shifts = {(row.person_id, row.fecha) for row in filled}
     assert len(shifts) == len(filled)
     assert len({(row.person_id, *row[1:3]) for row in filled}) == len({row.person_id for row in filled})
-    cards = defined_rows("flat_cards", data_dir)
-    assert not shifts & {(row["employee_id"], row["fecha"]) for row in cards if row["absence_id"] and not row["is_deleted"]}
+    absences = [row for row in defined_rows("flat_cards", data_dir) if row["absence_id"] and not row["is_deleted"]]
+    assert not shifts & {(row["employee_id"], row["fecha"]) for row in absences}
 
     working = shifts | {(row["employee_id"], row["fecha"]) for row in defined_rows("present_cards", data_dir)}
     for row in filled:
@@ -102,7 +103,9 @@ def one_post(tmp_path, people: int, daily_slots: int, extra_cards=(), **tables)
 
 
 def test_with_enough_people_all_slots_are_filled_evenly_and_by_the_right_type(spark, tmp_path):
-    others = [card(90, day=20, assignment=2), card(91, day=20, assignment=1, facility="B"), card(92, day=1, assignment=1)]
+    other_type, other_place = card(90, day=20, assignment=2), card(91, day=20, assignment=1, facility="B")
+    long_gone = card(92, day=1, assignment=1)
+    others = [other_type, other_place, long_gone]
     data = one_post(tmp_path, people=9, daily_slots=5, extra_cards=others, roster=[booking(8, first=32, last=32)])
     proposal = roster_proposal(spark, data)
     loads = dict(proposal.groupBy("person_id").count().collect())

@@ -59,20 +59,23 @@ def contents(root: Path | str) -> dict[str, str]:
 
 def outline(content: str) -> list[tuple]:
     """Day of month, contract type and requested total: the history has 1 there and a computed row has 0."""
-    return [(int(row["fecha"][-2:]), row["tipo_contratacion"], row[REQUESTED_TOTAL]) for row in json.loads(content)["rows"]]
+    rows = json.loads(content)["rows"]
+    return [(int(row["fecha"][-2:]), row["tipo_contratacion"], row[REQUESTED_TOTAL]) for row in rows]
 
 
 def test_replace_dates_publishes_every_dashboard_that_does_not_fail(spark, data_dir, tmp_path):
     store = make_store(tmp_path / "store with spaces")
     before = contents(store)
-    result = refresh_dashboards(Tables.from_folder(spark, data_dir), DEFAULT_RUN, REPLACE_DATES, f"{tmp_path}/out", store)
+    tables = Tables.from_folder(spark, data_dir)
+    result = refresh_dashboards(tables, DEFAULT_RUN, REPLACE_DATES, f"{tmp_path}/out", store)
     after = contents(store)
 
     published = (BEHIND, CURRENT, IDLE, BARE)
     changed = {name for name in after if after[name] != before.get(name)}
     assert changed == {f"{dashboard}/{name}" for dashboard in published for name in (TODAY, "data.json")}
     assert all(after[f"{dashboard}/{TODAY}"] == after[f"{dashboard}/data.json"] for dashboard in published)
-    assert outline(after[f"{BEHIND}/{TODAY}"]) == [(28, None, 1), (28, "Z", 1), (29, None, 1), (30, None, 0), (31, None, 0)]
+    kept, computed = [(28, None, 1), (28, "Z", 1), (29, None, 1)], [(30, None, 0), (31, None, 0)]
+    assert outline(after[f"{BEHIND}/{TODAY}"]) == kept + computed
     assert json.loads(after[f"{CURRENT}/{TODAY}"]) == {"rows": [figure(20, value=2.5)], "data_end": "2026-04-02"}
     assert after[f"{IDLE}/{TODAY}"] == '{"rows":[],"data_end":"2026-03-31"}'
 
@@ -130,9 +133,7 @@ def test_a_payload_is_exactly_the_compact_json_of_its_rows(spark, tmp_path):
     types = ["", 'Q"\\\n}', "ESTÁGIO", None, "None", "Z", "😀"]
     details = [detail(contract=name, quantity=20_000_000) for name in types]
     data = write_tables(tmp_path, staff_requirement=[request(*details)], dashboard_facility=[listing()])
-    expected = [
-        figure(2, contract=name, value=0.0) | {REQUESTED_TOTAL: 2e7} for name in sorted(types, key=lambda name: str(name))
-    ]
+    expected = [figure(2, contract=name, value=0.0) | {REQUESTED_TOTAL: 2e7} for name in sorted(types, key=str)]
     payload = jobs.dashboard_payload(spark, data).first().payload
     assert payload == json.dumps(expected, ensure_ascii=False, separators=(",", ":"))
     assert tuple(json.loads(payload)[0]) == REPORT_COLUMNS
@@ -142,7 +143,8 @@ def test_a_payload_is_exactly_the_compact_json_of_its_rows(spark, tmp_path):
 def test_a_list_that_many_tasks_encode_stays_in_order(spark, tmp_path):
     rows = spark.range(0, 120_000, numPartitions=5).withColumn("dashboard_id", F.least(F.col("id"), F.lit(3)))
     dashboards = spark.range(5).toDF("dashboard_id")
-    folders_at(spark, str(tmp_path)).write_lists(dashboards, "list.json", rows, F.col("id").cast("string"), [-F.col("id")])
+    folders = folders_at(spark, str(tmp_path))
+    folders.write_lists(dashboards, "list.json", rows, F.col("id").cast("string"), [-F.col("id")])
     lists = {name: json.loads(text) for name, text in contents(tmp_path).items()}
     assert [lists[f"{n}/list.json"] for n in range(5)] == [[0], [1], [2], list(range(119_999, 2, -1)), []]
 

@@ -76,7 +76,8 @@ def test_a_batch_that_is_stored_but_not_committed_takes_effect_once(spark, tmp_p
 
 def test_the_report_follows_each_batch_and_other_days_stay_untouched(spark, tmp_path, tables):
     def stored():
-        return [row[1:] for row in rows_of(job.result(), "fecha", REQUESTED_TOTAL, ROSTERED_TOTAL, PRESENT_WITHOUT_SHIFT)]
+        rows = rows_of(job.result(), "fecha", REQUESTED_TOTAL, ROSTERED_TOTAL, PRESENT_WITHOUT_SHIFT)
+        return [row[1:] for row in rows]
 
     job = LiveCoverage(spark, f"{tmp_path}/job", DEFAULT_RUN)
     job.prepare(tables)
