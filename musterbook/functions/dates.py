@@ -32,7 +32,12 @@ def falls_in(moment: Column, period: Period) -> Column:
 
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Wall-clock seconds as a decimal that is exact to the microsecond, so that sums don't depend on row order."""
-    return (later - earlier).cast("decimal(20,6)")
+    return (later - earlier).cast("decimal(18,6)")
+
+
+def as_hours(seconds: Column) -> Column:
+    """Exact seconds as hours. Whole microseconds are divided, so that the result is rounded only once."""
+    return (seconds * 1_000_000).cast("double") / (SECONDS_PER_HOUR * 1_000_000)
 
 
 def week_start(day: Column | str) -> Column:

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from musterbook.columns import METRICS, REPORT_KEY
 
-DECIMAL_TEXT = r"\A *[+-]?(\d+(\.\d*)?|\.\d+) *\z"
+NUMBER_TEXT = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)(E-?\d+)? *\z"
 
 
-def metric_value(variant: str) -> Column:
-    """A JSON value as a double. Old snapshots quote their numbers; whatever isn't a number counts as 0.
-
-    Only a real JSON number may have an exponent. The type is looked up only for the few values that show one.
-    """
-    text = f"try_cast({variant} AS string)"
-    is_number = f"{text} RLIKE r'{DECIMAL_TEXT}' OR contains({text}, 'E') AND schema_of_variant({variant}) != 'STRING'"
-    return F.expr(f"coalesce(CASE WHEN {is_number} THEN try_cast({variant} AS double) END, 0)")
+def metric_value(text: str) -> Column:
+    """The text of a parsed metric as a double. Old snapshots quote their numbers; what isn't a number counts as 0."""
+    return F.expr(f"coalesce(CASE WHEN {text} RLIKE r'{NUMBER_TEXT}' THEN try_cast({text} AS double) END, 0)")
 
 
 def metric_json(metric: str) -> Column:

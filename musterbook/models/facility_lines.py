@@ -23,10 +23,11 @@ def attendance_yield(gaps: DataFrame) -> DataFrame:
     """Per facility: the least-squares line of present on rostered. It is null if rostered never varies."""
     moments = gaps.groupBy("facility_id").agg(*(value.alias(name) for name, value in _moments(F.sum).items()))
     slope = F.try_divide("sxy", "sxx")
+    explained = F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy"))
     fit = {
         "slope": slope,
         "intercept": F.col("mean_y") - slope * F.col("mean_x"),
-        "r_squared": F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy")),
+        "r_squared": F.when(explained > 1, 1.0).otherwise(explained),
     }
     return moments.select(
         "facility_id",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.numbers import or_zero, total
-from musterbook.workspace import materialized
+from musterbook.workspace import cached, materialized
 
 MISSED_OUTCOMES = ("excused", "no_show")
 RECENT_DAYS = 5
@@ -20,7 +20,6 @@ PRIOR_MISSED, PRIOR_ATTENDED = 1, 7
 
 TRAITS = ("record", "recent_misses", "missed_last", "is_new", "weekday")
 REGULARIZATION = 1e-3
-COEFFICIENT_DIGITS = 5
 
 
 def predict_no_shows(outcomes: DataFrame, first_predicted_day: date) -> DataFrame:
@@ -31,16 +30,19 @@ def predict_no_shows(outcomes: DataFrame, first_predicted_day: date) -> DataFram
     """
     days = materialized(_with_traits(outcomes))
     is_training = F.col("fecha") < first_predicted_day
-    # The traits take few values, so their distinct combinations stand for any number of person-days.
-    cases = materialized(days.where(is_training).groupBy("label", *TRAITS).count())
-    due, missed = cases.agg(total("count"), total(F.col("count") * F.col("label"))).first()
-    base_rate = F.lit(missed / due if due else 0.5)
+    # The traits take few values, so some thousand weighted combinations stand for any number of person-days. They are
+    # put in a fixed order, on which the last digits of the fit depend.
+    combinations = days.where(is_training).groupBy("label", *TRAITS).count()
+    with cached(combinations.repartition(1).sortWithinPartitions("label", *TRAITS)) as cases:
+        due, missed = cases.agg(total("count"), total(F.col("count") * F.col("label"))).first()
+        base_rate = F.lit(missed / due if due else 0.5)
+        probability = _fit(cases) if 0 < missed < due else base_rate
     return days.where(~is_training).select(
         "person_id",
         "fecha",
         (F.col("label") == 1).alias("missed"),
         base_rate.alias("base_rate"),
-        (_fit(cases) if 0 < missed < due else base_rate).alias("probability"),
+        probability.alias("probability"),
     )
 
 
@@ -72,9 +74,8 @@ def _fit(cases: DataFrame) -> Column:
     """Train on weighted cases and return the model as a plain column expression."""
     weekdays = [F.col("weekday") == day for day in range(1, 7)]
     inputs = [value.cast("double") for value in (*(F.col(name) for name in TRAITS if name != "weekday"), *weekdays)]
-    learner = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-9)
+    learner = LogisticRegression(weightCol="count", regParam=REGULARIZATION)
     model = learner.fit(cases.withColumn("features", array_to_vector(F.array(*inputs))))
-    # The last digits depend on the order in which tasks finish; without them, runs agree exactly.
-    intercept, *weights = (round(float(value), COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients))
-    score = sum((weight * value for weight, value in zip(weights, inputs)), F.lit(intercept))
+    weights = model.coefficients.toArray().tolist()
+    score = sum((weight * value for weight, value in zip(weights, inputs)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-score))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,7 +14,10 @@ from musterbook.workspace import cached, materialized
 
 SHARES = tuple(f"share_{day}" for day in ("mon", "tue", "wed", "thu", "fri", "sat", "sun"))
 PROFILES_PER_TASK = 200_000
-SEEDS = range(10)
+
+# The best of this many fits is kept. Further seeds stand in for fits that leave a cluster empty.
+FITS = 3
+SEEDS = range(20)
 
 
 def week_profiles(gaps: DataFrame) -> DataFrame:
@@ -38,8 +43,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     arranged = distinct.repartition(size // PROFILES_PER_TASK + 1, *SHARES).sortWithinPartitions(*SHARES)
     learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-9)
     with cached(arranged.withColumn("features", array_to_vector(shape))) as points:
-        for seed in SEEDS:
-            model = learner.setSeed(seed).fit(points)
-            if min(model.summary.clusterSizes) > 0:
-                return model.transform(profiles.withColumn("features", array_to_vector(shape))).drop("features")
-    raise RuntimeError(f"k-means left a cluster empty with each of {len(SEEDS)} seeds")
+        models = (learner.setSeed(seed).fit(points) for seed in SEEDS)
+        usable = (model for model in models if min(model.summary.clusterSizes) > 0)
+        best = min(islice(usable, FITS), key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles.withColumn("features", array_to_vector(shape))).drop("features")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import SECONDS_PER_HOUR, WEEK_DAYS, midnight, month_start, seconds_between
+from musterbook.functions.dates import SECONDS_PER_HOUR, WEEK_DAYS, as_hours, midnight, month_start, seconds_between
 from musterbook.functions.numbers import or_zero
 from musterbook.functions.rules import assignment_is_live, is_deleted
 from musterbook.operators.facilities import rename_facilities
@@ -112,7 +112,7 @@ def shortest_lookback(present: DataFrame, target_share: float) -> DataFrame:
 
 def load_delays(timecard: DataFrame) -> DataFrame:
     """Per facility: the hours from a card's time to its arrival. Quantiles are within 0.1% of their true rank."""
-    hours = seconds_between(F.col("applied_for"), F.col("loaded_at")).cast("double") / SECONDS_PER_HOUR
+    hours = as_hours(seconds_between(F.col("applied_for"), F.col("loaded_at")))
     delays = flat_cards(timecard).where(F.col("applied_for").isNotNull()).withColumn("hours", hours)
     quantiles = F.percentile_approx("hours", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return delays.groupBy("facility_id").agg(

@@ -24,10 +24,9 @@ from musterbook.operators.facilities import (
 from musterbook.operators.frames import stack
 from musterbook.operators.presence import present_counts, present_day_sets
 from musterbook.operators.roster import booked_day_sets, rostered_counts
-from musterbook.operators.skew import splittable
+from musterbook.operators.skew import lookup_table, splittable
 from musterbook.settings import Run
 from musterbook.sources.tables import Tables
-from musterbook.workspace import materialized
 
 
 def tally(*counts: DataFrame) -> DataFrame:
@@ -85,9 +84,9 @@ def coverage_since(tables: Tables, run: Run, first_days: DataFrame) -> DataFrame
     """`coverage` of each facility in `first_days` (one row per `facility_id`) from its own `first_day` on.
 
     Cards of other days are dropped right after the scan, so one facility that is months behind doesn't make the
-    run count months for all the others. The first days are stored so that Spark can broadcast them if they are few.
+    run count months for all the others.
     """
-    wanted = materialized(first_days.select("facility_id", "first_day"))
+    wanted = lookup_table(first_days.select("facility_id", "first_day"))
     is_wanted = (card_facility() == F.col("facility_id")) & (card_day() >= F.col("first_day"))
     recent = tables.replace(timecard=tables.timecard.join(wanted, is_wanted, "left_semi"))
 

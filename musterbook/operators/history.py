@@ -13,9 +13,9 @@ from musterbook.columns import METRICS, REPORT_COLUMNS, REPORT_KEY, REQUESTED_TO
 from musterbook.functions.numbers import people_present, total, totals
 from musterbook.operators.coverage import coverage_since
 from musterbook.operators.facilities import listings
+from musterbook.operators.skew import lookup_table
 from musterbook.settings import Run
 from musterbook.sources.tables import Tables
-from musterbook.workspace import materialized
 
 FIGURE_KEY = ("dashboard_id", *REPORT_KEY)
 MERGED_COLUMNS = ("dashboard_id", "file_day", "row_index", *REPORT_COLUMNS)
@@ -24,9 +24,7 @@ MERGED_COLUMNS = ("dashboard_id", "file_day", "row_index", *REPORT_COLUMNS)
 def check_files(elements: DataFrame) -> DataFrame:
     """One row per file of `snapshot_json.file_elements`, with its faults counted and whether it is `sound`."""
     is_good = F.col("fecha").isNotNull()
-    lacks_totals = F.coalesce(
-        *(F.col("element")[name].try_cast("string") for name in (REQUESTED_TOTAL, ROSTERED_TOTAL))
-    ).isNull()
+    lacks_totals = F.coalesce(f"element.{REQUESTED_TOTAL}", f"element.{ROSTERED_TOTAL}").isNull()
     file = ("dashboard_id", "file_name", "shape", "data_end")
     keys = elements.groupBy(*file, "fecha", "element.facility_id", "element.tipo_contratacion").agg(
         F.count("row_index").alias("copies"), F.count_if(is_good & lacks_totals).alias("old_copies")
@@ -57,7 +55,7 @@ def truncate_append(published: DataFrame) -> DataFrame:
     later_files = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     cuts = _file_ranges(published).select("dashboard_id", "file_day", F.min("first_day").over(later_files).alias("cut"))
     return (
-        published.join(cuts, ["dashboard_id", "file_day"])
+        published.join(lookup_table(cuts), ["dashboard_id", "file_day"])
         .where(F.col("cut").isNull() | (F.col("fecha") < F.col("cut")))
         .select(*MERGED_COLUMNS)
     )
@@ -106,7 +104,7 @@ def restatements(published: DataFrame) -> DataFrame:
     sides = pairs.where(F.col("previous_day").isNotNull()).withColumn(
         "file_day", F.explode(F.array("previous_day", "later_day"))
     )
-    compared = published.join(sides, ["dashboard_id", "file_day"]).where(
+    compared = published.join(lookup_table(sides), ["dashboard_id", "file_day"]).where(
         F.col("fecha").between(F.col("first_day"), F.col("last_day"))
     )
     keys = ["dashboard_id", "later_day", "previous_day", *REPORT_KEY]
@@ -182,13 +180,8 @@ def _figures_by_file(published: DataFrame) -> DataFrame:
 
 
 def _file_ranges(published: DataFrame) -> DataFrame:
-    """The first and last day of each file.
-
-    It is stored so that the planner knows it to be the small side of a join. Spark sizes parsed rows by their
-    compressed files, and would otherwise broadcast those.
-    """
     files = published.groupBy("dashboard_id", "file_day")
-    return materialized(files.agg(F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day")))
+    return files.agg(F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day"))
 
 
 def _differences(rows: DataFrame, keys: list[str], is_later: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import SECONDS_PER_HOUR, each_day, midnight, seconds_between
+from musterbook.functions.dates import as_hours, each_day, midnight, seconds_between
 from musterbook.functions.numbers import total
 from musterbook.operators.presence import attributable, worked_cards
 from musterbook.settings import Period
@@ -52,7 +52,7 @@ def hours_worked(punches: DataFrame) -> DataFrame:
         F.count_if(F.col("stints") > 0).alias("employees"),
         F.sum("stints").alias("stints"),
         F.sum(F.col("punches") - 2 * F.col("stints")).alias("unpaired_punches"),
-        (total("seconds").cast("double") / SECONDS_PER_HOUR).alias("worked_hours"),
+        as_hours(total("seconds")).alias("worked_hours"),
     )
 
 

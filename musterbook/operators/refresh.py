@@ -140,7 +140,8 @@ MODES = {mode.name: mode for mode in (REPLACE_DATES, TRUNCATE_APPEND)}
 
 def plan_refresh(tables: Tables, run: Run, mode: RefreshMode) -> DataFrame:
     """One row per dashboard: its `source_file` and `mark`, and the `decision` to `fail`, `skip` or `compute`."""
-    chosen = mode.choose_history(_candidates(tables, run, mode))
+    # Both sides of the join are grouped by dashboard already, and Spark's estimate of parsed files is far too low.
+    chosen = mode.choose_history(_candidates(tables, run, mode)).hint("merge")
     is_usable = F.col("cause").isNull()
     mark = F.when(is_usable, F.coalesce("mark", F.lit(mode.first_mark(run))))
     last_day = F.lit(run.period.end)

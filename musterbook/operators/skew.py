@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.workspace import materialized
+
+MAX_BROADCAST_ROWS = 1_000_000
 MORE_THAN_ANY_SHUFFLE = 1 << 24
 TILE_MEMBERS = 256
 
@@ -19,6 +22,16 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MORE_THAN_ANY_SHUFFLE)
 
 
+def lookup_table(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Store and count the narrow side of a join. It is broadcast if it is small enough, and else shuffled.
+
+    For joins in which Spark's estimates mislead. It sizes parsed snapshot rows by their compressed files and would
+    broadcast those; and it takes any result of a join for huge, and would shuffle all timecards to meet it.
+    """
+    stored = materialized(rows)
+    return stored.hint("broadcast" if stored.count() <= max_broadcast_rows else "merge")
+
+
 def gather(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring rows with equal keys into the same task, but cut a hot key into as many tasks as its size asks for.
 

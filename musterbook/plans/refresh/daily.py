@@ -16,7 +16,7 @@ from musterbook.settings import Run
 from musterbook.sources.dashboard_folders import DashboardFolders, folders_at
 from musterbook.sources.stored_tables import StoredTable
 from musterbook.sources.tables import Tables
-from musterbook.workspace import materialized
+from musterbook.workspace import cached, materialized
 
 logger = logging.getLogger(__name__)
 
@@ -60,15 +60,10 @@ class Refresh:
         spark = tables.dashboard_facility.sparkSession
         snapshots = folders_at(spark, store_dir or f"{output_dir}/snapshots")
         if store_dir:
-            files = snapshots.read(dashboards(tables.dashboard_facility), mode.history_files(run))
-            tables = tables.replace(snapshot_file=files)
-
-        plan = materialized(plan_refresh(tables, run, mode))
-        # As a literal, the first missing day becomes a filter on the scans.
-        first_missing = plan.agg(F.min("dt_start")).first()[0] or run.period.end
-        new_rows = materialized(missing_rows(tables, run.since(first_missing), mode, plan))
-        merged = materialized(merge_history(tables, run, mode, plan, new_rows))
-        results = materialized(outcomes(run, mode, plan, merged))
+            with cached(snapshots.read(dashboards(tables.dashboard_facility), mode.history_files(run))) as files:
+                merged, results = _compute(tables.replace(snapshot_file=files), run, mode)
+        else:
+            merged, results = _compute(tables, run, mode)
 
         documents = results.where("published").selectExpr("dashboard_id", "merged_rows AS row_count", "data_end")
         payloads = folders_at(spark, f"{output_dir}/payloads")
@@ -94,7 +89,8 @@ class Refresh:
     def _record(self, name: str, rows: DataFrame) -> None:
         """Keep one record per run day and mode; a repeated run replaces its own."""
         rows = rows.withColumn("run_day", F.lit(self.run.day))
-        table = StoredTable(rows.sparkSession, f"{self.output_dir}/{name}", rows.schema, ("run_day", "mode"))
+        path = f"{self.output_dir}/{name}"
+        table = StoredTable(rows.sparkSession, path, rows.schema, ("run_day", "mode"), shuffle_writes=False)
         table.replace_partitions(rows)
 
 
@@ -109,3 +105,13 @@ def refresh_dashboards(
     The files of a dashboard that fails stay as they are; see `RefreshResult.failed`.
     """
     return Refresh.prepare(tables, run, mode, output_dir, store_dir).complete()
+
+
+def _compute(tables: Tables, run: Run, mode: RefreshMode) -> tuple[DataFrame, DataFrame]:
+    """The rows to publish and each dashboard's outcome, both stored, so that they no longer depend on the history."""
+    plan = materialized(plan_refresh(tables, run, mode))
+    # As a literal, the first missing day becomes a filter on the scans.
+    first_missing = plan.agg(F.min("dt_start")).first()[0] or run.period.end
+    new_rows = materialized(missing_rows(tables, run.since(first_missing), mode, plan))
+    merged = materialized(merge_history(tables, run, mode, plan, new_rows))
+    return merged, materialized(outcomes(run, mode, plan, merged))

@@ -65,16 +65,25 @@ def refresh_truncate_append(
 
 
 def refresh_run_log(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output_dir: str | None = None, mode: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    output_dir: str | None = None,
+    mode: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the daily refresh in both modes, or in the one given, and return each dashboard's outcome and row counts.
 
-    Each mode starts from the same history and publishes to `<output_dir>/<mode>`.
+    Each mode starts from the same history and publishes to `<output_dir>/<mode>`. Failed dashboards are logged as a
+    warning; with `strict` they also raise `DashboardsFailed`, once all others are finished.
     """
     tables = Tables.from_folder(spark, data_dir)
     folder = output_folder(spark, output_dir, "refresh_run_log")
-    names = [mode] if mode else list(MODES)
-    return stack(*(refresh_dashboards(tables, run, MODES[name], f"{folder}/{name}").log for name in names))
+    results = [refresh_dashboards(tables, run, MODES[name], f"{folder}/{name}") for name in ([mode] if mode else MODES)]
+    if strict:
+        for result in results:
+            result.raise_for_failures()
+    return stack(*(result.log for result in results))
 
 
 def refresh_restart(

@@ -39,9 +39,12 @@ class CoverageTable:
         """Add the days after the table's last, and restate its last `lookback_days` days to take in late cards."""
         if lookback_days < 0:
             raise ValueError("a negative look-back would leave days out")
-        first_day = high_water_mark(self.read(), run) + timedelta(days=1 - lookback_days)
-        new_rows = listed_coverage(tables, run.since(first_day))
-        self._table.replace_partitions(new_rows.withColumn("refreshed", F.lit(True)))
+
+        def new_rows(stored: DataFrame) -> DataFrame:
+            first_day = high_water_mark(stored, run) + timedelta(days=1 - lookback_days)
+            return listed_coverage(tables, run.since(first_day)).withColumn("refreshed", F.lit(True))
+
+        self._table.rewrite(new_rows)
 
 
 class SnapshotSeries:

@@ -85,7 +85,8 @@ class DashboardFolders:
             for row in rows:
                 self._replace(row.dashboard_id, row.file_name, [row.content])
 
-        files.select("dashboard_id", "file_name", F.col("content").cast("binary")).foreachPartition(write_each)
+        encoded = files.select("dashboard_id", "file_name", F.col("content").cast("binary"))
+        _by_dashboard(encoded, "file_name").foreachPartition(write_each)
 
     def write_lists(
         self, dashboards: DataFrame, file_name: str, rows: DataFrame, item: Column, order: Sequence[Column | str]

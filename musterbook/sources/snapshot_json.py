@@ -7,12 +7,13 @@ the task that read it, and never raises on bad content. A very large file may co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.columns import METRICS, REPORT_KEY
+from musterbook.columns import METRICS, REPORT_COLUMNS
 from musterbook.functions.dates import iso_day
 from musterbook.functions.json_values import metric_value
 
@@ -22,9 +23,7 @@ DATED_FILE_PATTERN = r"\Adata_(.{10})\.json\z"
 
 FILE_KEY = ("dashboard_id", "file_name")
 
-DAY_FIELDS = "fecha: string"
-KEY_FIELDS = ", ".join(f"{name}: string" for name in REPORT_KEY)
-ROW_FIELDS = ", ".join([KEY_FIELDS, *(f"{name}: variant" for name in METRICS)])
+DAY_FIELDS = ("fecha",)
 
 STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 IS_BARE = r"startswith(trim(LEADING ' \t\r\n' FROM content), '[')"
@@ -47,17 +46,15 @@ def latest_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name") == LATEST_FILE)
 
 
-def file_elements(files: DataFrame, fields: str = ROW_FIELDS) -> DataFrame:
+def file_elements(files: DataFrame, fields: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
     """One row per list element, with its file's `shape` and `data_end`; a file without elements gives one row too.
 
-    `element` holds the raw `fields`, and `fecha` the element's day if that is a real date. `row_index` is null
+    `element` holds the `fields` as text, and `fecha` the element's day if that is a real date. `row_index` is null
     exactly on the rows that stand for an empty or unreadable file.
     """
     if "part" not in files.columns:
-        files = _fill_cores(files).withColumn("part", F.lit(0))
-    row = f"struct<{fields}>"
-    # An element that is no object fails the typed parse, and only then is the file parsed again without types.
-    document = f"coalesce({_document(row)}, try_cast({_document('variant')} AS {_document_type(row)}))"
+        files = files.withColumn("part", F.lit(0))
+    document = f"coalesce({_usual_document(fields)}, {_unusual_document(fields)})"
     # The parse sits in a generator, through which Spark can't push later filters: each would parse the file again.
     parsed = files.selectExpr(*FILE_KEY, "part", f"inline(array(struct({document} AS document, {IS_BARE} AS is_bare)))")
     headers = parsed.select(
@@ -116,20 +113,35 @@ def file_summaries(files: DataFrame) -> DataFrame:
     )
 
 
-def _fill_cores(files: DataFrame) -> DataFrame:
-    """Snapshots compress so well that a scan may have too few splits to keep the cores busy. If so, spread it."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, *FILE_KEY) if files.rdd.getNumPartitions() * 2 <= cores else files
+def _usual_document(fields: Sequence[str]) -> str:
+    """SQL for the fast parse, which reads all fields straight as text.
 
+    It gives null for a file with an element that is no object, or with a metric that has an exponent: as text, a
+    real JSON number, which may have one, can't be told from a quoted number, which may not.
+    """
+    document = _document(f"struct<{', '.join(f'{name}: string' for name in fields)}>")
+    has_exponent = " OR ".join(f"contains(item.{name}, 'E')" for name in fields if name in METRICS) or "false"
+    return _only_if(document, f"exists(it.rows, item -> {has_exponent}) IS NOT TRUE")
+
+
+def _unusual_document(fields: Sequence[str]) -> str:
+    """SQL for the slow parse of what `_usual_document` leaves, which sees the type of every value."""
+
+    def as_text(name: str) -> str:
+        text = f"try_variant_get(item, '$.{name}', 'string')"
+        is_quoted = f"schema_of_variant(try_variant_get(item, '$.{name}')) = 'STRING'"
+        return f"if({is_quoted} AND contains({text}, 'E'), '', {text})" if name in METRICS else text
 
-def _document_type(element: str) -> str:
-    return f"struct<rows: array<{element}>, data_end: string>"
+    row = ", ".join(f"{as_text(name)} AS {name}" for name in fields)
+    converted = f"struct(transform(doc.rows, item -> struct({row})) AS rows, doc.data_end AS data_end)"
+    return f"get(transform(array_compact(array({_document('variant')})), doc -> {converted}), 0)"
 
 
 def _document(element: str) -> str:
-    """SQL for the content, bare or wrapped, as a `_document_type`; null unless it has a list of such elements."""
+    """SQL for the content, bare or wrapped, as `rows` and `data_end`; null unless it lists such elements."""
     bare = f"struct({_whole_content(f'array<{element}>')} AS rows, string(NULL) AS data_end)"
-    return _only_if(f"if({IS_BARE}, {bare}, {_whole_content(_document_type(element))})", "it.rows IS NOT NULL")
+    wrapped = _whole_content(f"struct<rows: array<{element}>, data_end: string>")
+    return _only_if(f"if({IS_BARE}, {bare}, {wrapped})", "it.rows IS NOT NULL")
 
 
 def _whole_content(data_type: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -40,9 +41,7 @@ class StoredTable:
         """The rows stored at this moment; none if nothing was written yet."""
         if not paths.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
-        # By default Spark starts a task for each partition folder merely to list it.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        with self._settings(self.spark):
             return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
     def create(self, rows: DataFrame) -> None:
@@ -64,6 +63,9 @@ class StoredTable:
         Spark swaps partitions one by one, so a stop in mid-swap would lose rows that can't be computed again. The
         new rows therefore go to a journal first, and the next rewrite finishes whatever an earlier one left undone.
         """
+        if not paths.exists(self.spark, self.path):
+            self.replace_partitions(new_rows(self.read()))
+            return
         self._finish_journal()
         entry = paths.OwnFolder(self.spark, f"{self.path}/{JOURNAL}")
         new_rows(self.read()).select(*self.columns).write.parquet(entry.path)
@@ -96,11 +98,19 @@ class StoredTable:
         if self.partition_by and self.shuffle_writes:
             # A partition gets one file, or several of the advisory size if it is large.
             rows = rows.hint("rebalance", *self.partition_by)
-        # Opening a file costs the same however small it is, so small partitions are still written side by side.
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+        with self._settings(rows.sparkSession):
             writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*self.partition_by).parquet(self.path)
 
+    def _settings(self, session: SparkSession) -> AbstractContextManager[None]:
+        settings = {
+            # By default Spark starts a task for each partition folder merely to list it.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(session.sparkContext.defaultParallelism),
+            # Opening a file costs the same however small it is, so small partitions are still written side by side.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        }
+        return session_settings(session, settings)
+
 
 def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write `rows` as a new table and return them as read from there."""

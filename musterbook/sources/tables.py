@@ -22,7 +22,12 @@ class Tables:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Tables:
         """Tables kept as `<data_dir>/<name>.parquet`, each a file or a folder of files."""
-        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
+
+        def open_table(name: str) -> DataFrame:
+            rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+            return _fill_cores(rows) if name == "snapshot_file" else rows
+
+        return cls(open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
@@ -79,3 +84,9 @@ class Tables:
     def facility_alias(self) -> DataFrame:
         """Renamed facility codes, one row per former code."""
         return self.table("facility_alias")
+
+
+def _fill_cores(files: DataFrame) -> DataFrame:
+    """Snapshots compress so well that a scan may have too few splits to parse them on all cores. If so, spread it."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "dashboard_id", "file_name") if files.rdd.getNumPartitions() * 2 <= cores else files

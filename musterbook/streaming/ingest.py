@@ -48,7 +48,8 @@ class TimecardIngest(StreamJob):
             .when(F.col("employee_id").isNull(), "no_employee")
             .when(F.col("facility_id").isNull(), "no_facility")
         )
-        unseen = batch.distinct().subtract(earlier.select(*batch.columns))
+        is_repeat = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in batch.columns))
+        unseen = batch.distinct().alias("new").join(earlier.alias("old"), is_repeat, "left_anti")
         with cached(unseen.withColumns({"reason": reason, "batch_id": F.lit(batch_id)})) as deliveries:
             self.landed.replace_partitions(deliveries.where(F.col("reason").isNull()))
             self.quarantine.replace_partitions(deliveries.where(F.col("reason").isNotNull()))

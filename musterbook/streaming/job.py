@@ -17,6 +17,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Counting the state's rows for the progress report costs a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -63,10 +65,18 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self.apply)
         )
-        with session_settings(self.spark, STATE_SETTINGS):
+        with session_settings(self.spark, self._settings()):
             return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
+    def _settings(self) -> dict[str, str]:
+        """Every shuffle partition is a state store to commit, so a single machine gets no more than it has cores."""
+        context = self.spark.sparkContext
+        if context.master.startswith("local"):
+            return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        return STATE_SETTINGS
+
     def _arriving(self, table: str, folder: str, max_batch_bytes: int | None) -> DataFrame:
         paths.make_folder(self.spark, folder)
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+        # By default Spark ignores a file that is dated a week before the newest one, however recently it landed.
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
         return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.rules import is_deleted
-from musterbook.operators.frames import stack
 from musterbook.sources.stored_tables import StoredTable
 from musterbook.sources.tables import Tables
 from musterbook.streaming.job import StreamJob
 
 SLOT = ("employee_id", "fecha", "slot")
 SLOT_SCHEMA = """
-    employee_id bigint, fecha date, slot bigint, first_punch timestamp_ntz, last_punch timestamp_ntz, punches bigint"""
+    employee_id bigint, fecha date, slot bigint, first_punch timestamp_ntz, last_punch timestamp_ntz,
+    punches bigint, batch_id bigint"""
 
 
 class PunchSessions(StreamJob):
@@ -23,7 +23,8 @@ class PunchSessions(StreamJob):
 
     Spark's session windows need a watermark, and a late punch may join two sessions of any age. So each day is cut
     into `slots` no longer than the gap. No session can break inside a slot, so its first punch, last punch and count
-    say all there is to know, and a late punch changes one row. `result` chains the slots into sessions.
+    say all there is to know, and a late punch changes one slot. Each batch adds the new state of the slots that it
+    changed, and `result` chains the newest states into sessions.
     """
 
     streams = ("timecard",)
@@ -32,7 +33,7 @@ class PunchSessions(StreamJob):
     def __init__(self, spark: SparkSession, path: str, gap_hours: int = 11) -> None:
         super().__init__(spark, path)
         self.gap_hours = gap_hours
-        self.slots = StoredTable(spark, f"{path}/slots", SLOT_SCHEMA)
+        self.slots = StoredTable(spark, f"{path}/slots", SLOT_SCHEMA, ("batch_id",), shuffle_writes=False)
 
     def changes(self, tables: Tables) -> DataFrame:
         punch = F.col("punched_at")
@@ -47,14 +48,14 @@ class PunchSessions(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.slots.merge(batch, _widest_slots)
+        self.slots.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
         """One row per employee and session, those still open included."""
         in_order = Window.partitionBy("employee_id").orderBy("first_punch")
         pause = F.col("first_punch") - F.lag("last_punch").over(in_order)
         return (
-            self.slots.read()
+            _newest_states(self.slots.read().repartition("employee_id"))
             .withColumn("is_after_break", pause > timedelta(hours=self.gap_hours))
             .withColumn("session", F.count_if("is_after_break").over(in_order))
             .groupBy("employee_id", "session")
@@ -67,14 +68,10 @@ class PunchSessions(StreamJob):
         )
 
 
-def _widest_slots(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """A change is the slot's whole new state, which can only have grown."""
-    return (
-        stack(stored, changes)
-        .groupBy(*SLOT)
-        .agg(
-            F.min("first_punch").alias("first_punch"),
-            F.max("last_punch").alias("last_punch"),
-            F.max("punches").alias("punches"),
-        )
+def _newest_states(slots: DataFrame) -> DataFrame:
+    """A slot can only grow, so its newest state is its widest."""
+    return slots.groupBy(*SLOT).agg(
+        F.min("first_punch").alias("first_punch"),
+        F.max("last_punch").alias("last_punch"),
+        F.max("punches").alias("punches"),
     )

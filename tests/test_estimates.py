@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import timedelta
 from itertools import combinations, product
 from random import Random
 
@@ -56,7 +57,7 @@ def test_delay_quantiles_lie_near_their_true_rank(spark, data_dir):
     delays = defaultdict(list)
     for row in defined_rows("flat_cards", data_dir):
         if row["applied_for"]:
-            delays[row["facility_id"]].append((row["loaded_at"] - row["applied_for"]).total_seconds() / 3600)
+            delays[row["facility_id"]].append((row["loaded_at"] - row["applied_for"]) / timedelta(hours=1))
 
     estimates = approx_load_delay_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(delays)

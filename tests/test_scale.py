@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.presence import join_assignments
-from musterbook.operators.skew import gather, pairs_within, splittable
+from musterbook.operators.skew import gather, lookup_table, pairs_within, splittable
 from musterbook.plans.catalog import all_jobs
 from musterbook.sources import snapshot_json
 from musterbook.sources.tables import Tables
@@ -67,6 +67,11 @@ def test_a_join_to_an_aggregate_splits_its_hot_key_only_if_marked(large):
     assert share_of_largest_task(rows.join(splittable(sizes), "key")) < 0.1
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, plan_of, limit, join):
+    assert join in plan_of(spark.range(3).join(lookup_table(spark.range(10), limit), "id"))
+
+
 def test_cards_without_an_assignment_are_scattered_and_never_match(large):
     large.conf.set("spark.sql.adaptive.enabled", "false")
     cards = a_third_hot(large, hot_key=None).toDF("timecard_id", "assignment_id")
