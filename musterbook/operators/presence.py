@@ -10,6 +10,7 @@ from musterbook.functions.dates import falls_in
 from musterbook.functions.rules import assignment_is_live, card_day, card_facility, is_deleted
 from musterbook.operators import day_sets
 from musterbook.settings import Period, Run
+from musterbook.sources.schemas import CARD_DAY_PARTITION
 from musterbook.sources.tables import Tables
 
 
@@ -30,6 +31,9 @@ def flat_cards(timecard: DataFrame) -> DataFrame:
 
 
 def period_cards(timecard: DataFrame, period: Period) -> DataFrame:
+    """The flat cards whose day is in the period. If the table is partitioned by day, no other day is read."""
+    if CARD_DAY_PARTITION in timecard.columns:
+        timecard = timecard.where(F.col(CARD_DAY_PARTITION).between(period.start, period.end))
     return flat_cards(timecard).where(falls_in(F.col("applied_for"), period))
 
 

@@ -12,6 +12,9 @@ def columns_of(data_type: str, names: Iterable[str]) -> str:
 REPORT_KEY_SCHEMA = "fecha date, facility_id string, tipo_contratacion string"
 REPORT_SCHEMA = f"{REPORT_KEY_SCHEMA}, {columns_of('double', METRICS)}"
 
+# `timecard` may be partitioned by this further column, which must then hold the date of `applied_for`.
+CARD_DAY_PARTITION = "applied_day"
+
 # The source tables.
 SCHEMAS = {
     "timecard": """

@@ -25,7 +25,8 @@ FILE_KEY = ("dashboard_id", "file_name")
 
 DAY_FIELDS = ("fecha",)
 
-STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damaged')"""
 IS_BARE = r"startswith(trim(LEADING ' \t\r\n' FROM content), '[')"
 
 
@@ -148,10 +149,13 @@ def _whole_content(data_type: str) -> str:
     """SQL for the content as the given type; null unless all of it is one JSON value.
 
     `from_json` stops after the first complete value and would accept junk behind it. So the content is parsed as
-    the first of two list items, and counts only if the parser also arrives at the second.
+    the first of two list items, and counts only if the parser also arrives at the second. It also carries on after
+    some errors, which only its corrupt-record field gives away.
     """
-    items = f"from_json('[' || content || ',null]', 'array<{data_type}>', {STRICT_JSON})"
-    return f"get({_only_if(items, 'array_size(it) = 2 AND get(it, 1) IS NULL')}, 0)"
+    schema = f"items array<{data_type}>, damaged string"
+    parsed = f"""from_json('{{"items":[' || content || ',null]}}', '{schema}', {STRICT_JSON})"""
+    is_whole = "it.damaged IS NULL AND array_size(it.items) = 2 AND get(it.items, 1) IS NULL"
+    return f"get({_only_if(parsed, is_whole)}.items, 0)"
 
 
 def _only_if(value: str, test: str) -> str:

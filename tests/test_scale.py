@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from musterbook.operators.presence import join_assignments
 from musterbook.operators.skew import gather, lookup_table, pairs_within, splittable
 from musterbook.plans.catalog import all_jobs
+from musterbook.settings import DEFAULT_RUN
 from musterbook.sources import snapshot_json
 from musterbook.sources.tables import Tables
-from tests.builders import frame
+from tests.builders import card, frame, march, write_rows
 from tests.compare import rows_of
 
 JOBS = all_jobs()
@@ -98,6 +99,16 @@ def test_the_report_scans_only_the_cards_and_fields_that_it_needs(large, sample_
     assert "In(facility, [A,B])" in plan
 
 
+def test_cards_stored_by_day_are_read_only_for_the_days_of_the_period(spark, tmp_path):
+    cards = tmp_path / "timecard.parquet"
+    write_rows(cards / "applied_day=2026-03-31/part.parquet", "timecard", [card(day=31)])
+    write_rows(tmp_path / "employee_schedule.parquet", "employee_schedule", [])
+    # A made-up broken file, which would fail any job that opened it.
+    (cards / "applied_day=2026-03-30").mkdir()
+    (cards / "applied_day=2026-03-30/part.parquet").write_text("not Parquet")
+    assert JOBS["presence"](spark, str(tmp_path), DEFAULT_RUN.since(march(31))).count() == 1
+
+
 @pytest.mark.parametrize("name", ["worst_covered_facilities", "timecard_audit_sample"])
 def test_top_rows_are_chosen_before_the_shuffle(large, sample_dir, plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[name](large, sample_dir)))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+from random import Random
+
+from pyspark.sql import functions as F
 
 from musterbook.columns import PRESENT_WITHOUT_SHIFT
 from musterbook.plans.history import jobs
@@ -64,6 +67,32 @@ def test_a_file_is_readable_only_if_all_of_it_is_json_with_a_list(spark):
     assert dict(zip(SHAPES, (shape for _, shape in shapes))) == SHAPES
 
 
+def test_randomly_damaged_files_are_readable_exactly_when_python_can_read_them(spark):
+    dice = Random(0)
+    rows = [{"fecha": "2026-03-01", "facility_id": "Ñ", PRESENT_WITHOUT_SHIFT: 1.5, "x": [{}]}, {"fecha": "2026-03-02"}]
+    intact = [json.dumps(rows), wrapped(*rows, data_end=2), json.dumps({"data_end": "2026-03-02", "rows": rows})]
+    splinters = ["", "", "null", *'{}[]",:\\\t 0e-']
+
+    def damage(text):
+        for _ in range(dice.randint(1, 3)):
+            place = dice.randrange(len(text))
+            text = text[:place] + dice.choice(splinters) + text[place + dice.randint(0, 2) :]
+        return text
+
+    def elements(text):
+        try:
+            document = json.loads(text)
+        except ValueError:
+            return None
+        found = document.get("rows") if isinstance(document, dict) else document
+        return len(found) if isinstance(found, list) else None
+
+    texts = [damage(dice.choice(intact)) for _ in range(60_000)]
+    readable = snapshot_json.file_elements(files(spark, texts)).where("shape != 'unreadable'")
+    counts = dict(readable.groupBy("dashboard_id").agg(F.count("row_index")).collect())
+    assert [text for n, text in enumerate(texts) if counts.get(n) != elements(text)] == []
+
+
 def test_numbers_read_alike_however_they_are_written(spark):
     contents = [f'[{{"fecha":"2026-03-01","{PRESENT_WITHOUT_SHIFT}":{text}}}]' for text in METRIC_SPELLINGS]
     values = rows_of(snapshot_json.read_rows(files(spark, contents)), "dashboard_id", PRESENT_WITHOUT_SHIFT)
