@@ -65,7 +65,7 @@ def crossed_contract_types(booked: DataFrame, present: DataFrame) -> DataFrame:
 
 def weekly_absences(timecard: DataFrame, period: Period) -> DataFrame:
     """Per facility and week: the employee-days with a card, and those on which any card is an absence."""
-    day = day_sets.only(F.col("fecha"))
+    day = day_sets.only("fecha")
     employee_weeks = (
         attributable(standing_cards(timecard, period))
         .groupBy("facility_id", week_start("fecha").alias("week_start"), "employee_id")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from musterbook.session import session_settings
@@ -119,10 +119,12 @@ def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Dat
     return table.read()
 
 
-def days_of(rows: DataFrame) -> list:
+def days_of(rows: DataFrame) -> list[date]:
     """The distinct days of `rows`, to prune partitions with. The calendar bounds their number."""
     return [row.fecha for row in rows.select("fecha").distinct().collect()]
 
 
-def on_days(rows: DataFrame, days: Collection) -> DataFrame:
-    return rows.where(F.col("fecha").isin(*days))
+def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    """The rows of the given days. These go in as text, because `lit` fails on stray dates such as the year 1."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return rows.where(f"fecha IN ({literals})" if days else "false")

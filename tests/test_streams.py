@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from datetime import date, datetime
 from pathlib import Path
 from random import Random
 
@@ -120,6 +122,17 @@ def test_an_older_snapshot_never_overwrites_a_newer_and_a_broken_one_is_set_asid
     assert rows_of(job.quarantine.read(), "file_name", "reason") == [("data_2026-03-10.json", "unreadable_file")]
 
 
+def test_a_repeat_is_recognized_on_any_date_and_in_a_file_of_any_age(spark, tmp_path, tables):
+    job = TimecardIngest(spark, f"{tmp_path}/job")
+    strays = [card(applied_for=datetime.min), card(applied_for=datetime.max)]
+    deliver(job, tables, timecard=strays)
+    old_file = tmp_path / "job/landing/timecard/old.parquet"
+    builders.write_rows(old_file, "timecard", [*strays, card()])
+    os.utime(old_file, (86_400, 86_400))
+    deliver(job, tables)
+    assert rows_of(job.result(), "fecha", "deliveries") == [(date.min, 1), (march(2), 1), (date.max, 1)]
+
+
 def test_a_running_query_cuts_a_backlog_into_batches_and_picks_up_new_files(spark, tmp_path, tables):
     job, repeated = TimecardIngest(spark, f"{tmp_path}/job"), card(1)
     land(job, timecard=[repeated])
