@@ -29,7 +29,8 @@ from musterbook.settings import Run
 from musterbook.sources.schemas import REPORT_KEY_SCHEMA, REPORT_SCHEMA, columns_of
 from musterbook.sources.stored_tables import StoredTable
 from musterbook.sources.tables import Tables
-from musterbook.streaming.job import StreamJob
+from musterbook.streaming.job import StreamJob, first_sightings
+from musterbook.workspace import cached
 
 # The metrics that count distinct people. In the state, a metric is its position in this tuple.
 HEADCOUNTS = ROSTERED_METRICS + PRESENT_METRICS
@@ -51,7 +52,7 @@ class LivePresence(StreamJob):
     def changes(self, tables: Tables) -> DataFrame:
         return _count_people(_people_present(tables, self.run), PRESENT_METRICS)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int, tables: Tables) -> None:
         self.counts.merge(batch, _greatest_values)
 
     def result(self) -> DataFrame:
@@ -76,10 +77,15 @@ class LiveCoverage(StreamJob):
 
     def changes(self, tables: Tables) -> DataFrame:
         people = stack(_people_rostered(tables, self.run), _people_present(tables, self.run))
-        return _count_people(keep_listed(people, tables), HEADCOUNTS)
+        return _count_people(people, HEADCOUNTS)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.report.merge(batch, lambda stored, counts: as_report(_greatest_values(stored, counts)))
+    def apply(self, batch: DataFrame, batch_id: int, tables: Tables) -> None:
+        with cached(batch):
+            # The state is committed as the batch is read, and a join with an empty list might not read it at all.
+            batch.count()
+            # The list applies only here, to the counts, because a stateful stream can't split a hot facility's join.
+            listed = keep_listed(batch, tables)
+            self.report.merge(listed, lambda stored, counts: as_report(_greatest_values(stored, counts)))
 
     def result(self) -> DataFrame:
         return self.report.read()
@@ -104,7 +110,7 @@ def _count_people(people: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
     counts = [
         F.count(F.when(F.col("metric") == HEADCOUNTS.index(name), F.col("person_id"))).alias(name) for name in metrics
     ]
-    return people.dropDuplicates().groupBy(*REPORT_KEY).agg(*counts)
+    return first_sightings(people).groupBy(*REPORT_KEY).agg(*counts)
 
 
 def _greatest_values(stored: DataFrame, changes: DataFrame) -> DataFrame:

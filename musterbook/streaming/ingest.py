@@ -35,7 +35,7 @@ class TimecardIngest(StreamJob):
     def changes(self, tables: Tables) -> DataFrame:
         return flat_cards(tables.timecard).drop("punches")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int, tables: Tables) -> None:
         first, last, days = batch.agg(F.min("loaded_at"), F.max("loaded_at"), F.collect_set("fecha")).first()
         if first is None:
             return

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,8 +45,8 @@ class StreamJob(ABC):
         """The streaming rows to store, from tables of which those named in `streams` are streams."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of `changes`."""
+    def apply(self, batch: DataFrame, batch_id: int, tables: Tables) -> None:
+        """Store one batch of `changes`, with the static `tables` at hand."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -63,7 +65,7 @@ class StreamJob(ABC):
             self.changes(tables.replace(**arriving))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id, tables))
         )
         with session_settings(self.spark, self._settings()):
             return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
@@ -80,3 +82,17 @@ class StreamJob(ABC):
         # By default Spark ignores a file that is dated a week before the newest one, however recently it landed.
         reader = self.spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
         return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first appears.
+
+    On a stream `dropDuplicates` doesn't combine before its shuffle, so all copies of a hot row would meet in one task.
+    Each task therefore folds the copies within its own Arrow batches first.
+    """
+
+    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(fold, stream.schema).dropDuplicates()

@@ -46,7 +46,7 @@ class MissingCards(StreamJob):
             cards.select(F.col("employee_id").alias("person_id"), "fecha", F.lit(False).alias("is_due")),
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int, tables: Tables) -> None:
         with cached(batch) as events:
             has_bookings = dict(events.groupBy("fecha").agg(F.some("is_due")).collect())
             if not has_bookings:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.rules import is_deleted
 from musterbook.sources.stored_tables import StoredTable
 from musterbook.sources.tables import Tables
-from musterbook.streaming.job import StreamJob
+from musterbook.streaming.job import StreamJob, first_sightings
 
 SLOT = ("employee_id", "fecha", "slot")
 SLOT_SCHEMA = """
@@ -37,17 +37,15 @@ class PunchSessions(StreamJob):
 
     def changes(self, tables: Tables) -> DataFrame:
         punch = F.col("punched_at")
+        cards = tables.timecard.where(~is_deleted())
         return (
-            tables.timecard.where(~is_deleted())
-            .select("employee_id", F.explode("punches.punched_at").alias("punched_at"))
-            .dropna()
-            .dropDuplicates()
+            first_sightings(cards.select("employee_id", F.explode("punches.punched_at").alias("punched_at")).dropna())
             .withColumns({"fecha": punch.cast("date"), "slot": F.floor(F.hour(punch) / self.gap_hours)})
             .groupBy(*SLOT)
             .agg(F.min(punch).alias("first_punch"), F.max(punch).alias("last_punch"), F.count("*").alias("punches"))
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int, tables: Tables) -> None:
         self.slots.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:

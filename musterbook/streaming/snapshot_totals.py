@@ -37,7 +37,7 @@ class SnapshotTotals(StreamJob):
     def changes(self, tables: Tables) -> DataFrame:
         return snapshot_json.dated_files(tables.snapshot_file)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int, tables: Tables) -> None:
         self.quarantine.replace_partitions(snapshot_json.rejects(batch).withColumn("batch_id", F.lit(batch_id)))
         publications = (
             snapshot_json.read_rows(batch)

@@ -64,8 +64,8 @@ def test_a_batch_that_is_stored_but_not_committed_takes_effect_once(spark, tmp_p
     job.prepare(static)
     deliver(job, static, **{table: rows[::2] for table, rows in shuffled.items()})
 
-    def store_and_stop(batch, batch_id, apply=job.apply):
-        apply(batch, batch_id)
+    def store_and_stop(*arguments, apply=job.apply):
+        apply(*arguments)
         raise InterruptedError("stopped before the commit")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before the commit"):
