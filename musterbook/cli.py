@@ -77,9 +77,11 @@ def _refresh(args: argparse.Namespace) -> None:
 
 
 def _follow(args: argparse.Namespace) -> None:
-    spark = build_session(f"musterbook {args.job}")
     job_type = STREAM_JOBS[args.job]
     options = {"run": _run_of(args)} if "run" in inspect.signature(job_type).parameters else {}
+    if options and not args.end:
+        raise SystemExit(f"{args.job} needs --end: rows of later days are passed over for good")
+    spark = build_session(f"musterbook {args.job}")
     job = job_type(spark, args.output, **options)
     tables = Tables.from_folder(spark, args.data)
     job.prepare(tables)

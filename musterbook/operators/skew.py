@@ -54,8 +54,9 @@ def pairs_within(rows: DataFrame, group: list[str], member: str, tile_members: i
     members = rows.join(splittable(tiling), group)
     home_tile = F.pmod(F.xxhash64(member), F.col("tiles"))
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    # Pairs outnumber their members by far, so a fixed task count keeps Spark from merging the small inputs.
+    # Pairs outnumber their members by far. A fixed task count and join keep Spark from going by the small inputs.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = members.select(*group, home_tile.alias("tile"), item.alias("a")).repartition(tasks, *group, "tile")
     right = members.select(*group, every_tile.alias("tile"), item.alias("b"))
-    return left.join(right, [*group, "tile"]).where(F.col("a")[member] < F.col("b")[member]).drop("tile")
+    pairs = left.hint("shuffle_hash").join(right, [*group, "tile"])
+    return pairs.where(F.col("a")[member] < F.col("b")[member]).drop("tile")

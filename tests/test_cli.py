@@ -32,7 +32,9 @@ def test_run_refuses_a_parameter_that_the_job_does_not_have():
 
 def test_follow_takes_in_what_has_landed_since_the_last_call(spark, tmp_path, empty_dir):
     folders = ["--data", empty_dir, "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/job"]
+    with pytest.raises(SystemExit, match="needs --end"):
+        cli.main(["follow", "presence", *folders])
     for employee in (1, 2):
         write_rows(tmp_path / f"landing/timecard/{employee}.parquet", "timecard", [card(employee)])
-        assert cli.main(["follow", "presence", *folders, "--run-time", "2026-04-01"]) == 0
+        assert cli.main(["follow", "presence", *folders, "--end", "2026-12-31"]) == 0
         assert spark.read.parquet(f"{tmp_path}/job/presence").first()[PRESENT_WITHOUT_SHIFT] == employee

@@ -82,7 +82,10 @@ def test_cards_without_an_assignment_are_scattered_and_never_match(large):
     assert joined.where("matched").isEmpty()
 
 
-def test_the_pairs_of_a_large_group_are_complete_and_shared_out(large):
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "10m"])
+def test_the_pairs_of_a_large_group_are_complete_and_shared_out(large, broadcast_threshold):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     groups = {"large": range(120), "small": range(2), "single": range(1)}
     rows = frame(large, "name member", [(name, member) for name in groups for member in groups[name]])
     pairs = pairs_within(rows, ["name"], "member", tile_members=4)
