@@ -6,7 +6,6 @@ Those that write tables do so below `output_dir`, by default a new folder under
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from musterbook.operators import card_audits, placeholders, validation
 from musterbook.operators.coverage import present_headcount, requested_headcount
@@ -17,7 +16,7 @@ from musterbook.operators.roster import booked_day_sets
 from musterbook.settings import DEFAULT_RUN, Run
 from musterbook.sources.stored_tables import store
 from musterbook.sources.tables import Tables
-from musterbook.workspace import output_folder
+from musterbook.workspace import cached, output_folder
 
 
 def requirement_validate(
@@ -26,10 +25,9 @@ def requirement_validate(
     """Store the sound approved details as a flat table, and quarantine and return the others with their reason."""
     tables = Tables.from_folder(spark, data_dir)
     folder = output_folder(spark, output_dir, "requirement_validate")
-    checked = validation.check_details(tables.staff_requirement, tables.shift_schedule, run)
-    is_sound = F.col("reason").isNull()
-    store(checked.where(is_sound).drop("reason"), f"{folder}/details")
-    quarantine = store(checked.where(~is_sound), f"{folder}/quarantine")
+    with cached(validation.check_details(tables.staff_requirement, tables.shift_schedule, run)) as checked:
+        store(checked.where("reason IS NULL").drop("reason"), f"{folder}/details")
+        quarantine = store(checked.where("reason IS NOT NULL"), f"{folder}/quarantine")
     return quarantine.select("requirement_id", "facility_id", "detail_index", "detail_id", "reason")
 
 

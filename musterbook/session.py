@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even if the aggregation that follows then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Day sets unpack to many times their shuffled size, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # One job generates more classes than the default cache of 100 holds, so loops would recompile them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the plan itself.

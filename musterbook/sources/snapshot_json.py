@@ -55,7 +55,7 @@ def file_elements(files: DataFrame, fields: Sequence[str] = REPORT_COLUMNS) -> D
     """
     if "part" not in files.columns:
         files = files.withColumn("part", F.lit(0))
-    document = f"coalesce({_usual_document(fields)}, {_unusual_document(fields)})"
+    document = _document_as_text(fields)
     # The parse sits in a generator, through which Spark can't push later filters: each would parse the file again.
     parsed = files.selectExpr(*FILE_KEY, "part", f"inline(array(struct({document} AS document, {IS_BARE} AS is_bare)))")
     headers = parsed.select(
@@ -114,19 +114,23 @@ def file_summaries(files: DataFrame) -> DataFrame:
     )
 
 
-def _usual_document(fields: Sequence[str]) -> str:
-    """SQL for the fast parse, which reads all fields straight as text.
+def _document_as_text(fields: Sequence[str]) -> str:
+    """SQL for the parsed content, with the given fields of each row as text.
 
-    It gives null for a file with an element that is no object, or with a metric that has an exponent: as text, a
-    real JSON number, which may have one, can't be told from a quoted number, which may not.
+    Reading them straight as text is fastest, but fails on an element that is no object, and can't tell a JSON number,
+    which may have an exponent, from a quoted one, which may not. Only such files are parsed again, with types. That
+    in turn refuses a row that names a field twice, in which case the first reading stands.
     """
-    document = _document(f"struct<{', '.join(f'{name}: string' for name in fields)}>")
-    has_exponent = " OR ".join(f"contains(item.{name}, 'E')" for name in fields if name in METRICS) or "false"
-    return _only_if(document, f"exists(it.rows, item -> {has_exponent}) IS NOT TRUE")
+    straight = _document(f"struct<{', '.join(f'{name}: string' for name in fields)}>")
+    has_exponent = " OR ".join(f"contains(item.{name}, 'E')" for name in fields if name in METRICS)
+    if not has_exponent:
+        return f"coalesce({straight}, {_typed_document(fields)})"
+    unambiguous = _only_if(straight, f"exists(it.rows, item -> {has_exponent}) IS NOT TRUE")
+    return f"coalesce({unambiguous}, {_typed_document(fields)}, {straight})"
 
 
-def _unusual_document(fields: Sequence[str]) -> str:
-    """SQL for the slow parse of what `_usual_document` leaves, which sees the type of every value."""
+def _typed_document(fields: Sequence[str]) -> str:
+    """SQL for the slower parse, which sees the type of every value before it turns it into text."""
 
     def as_text(name: str) -> str:
         text = f"try_variant_get(item, '$.{name}', 'string')"

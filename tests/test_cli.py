@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from musterbook import cli
 from musterbook.columns import PRESENT_WITHOUT_SHIFT
-from musterbook.plans.catalog import all_jobs
+from musterbook.plans.catalog import all_jobs, purpose
 from tests.builders import card, figure, write_rows, write_tables
 
 
@@ -16,6 +17,11 @@ def test_list_names_every_job(capsys):
     assert listed == list(all_jobs())
 
 
+def test_the_documentation_names_every_job_with_its_purpose():
+    documented = (Path(__file__).parents[1] / "docs/jobs.md").read_text("utf-8")
+    assert [name for name, job in all_jobs().items() if f"| `{name}` | {purpose(job)} |" not in documented] == []
+
+
 def test_run_passes_on_period_and_parameters_and_saves_the_result(spark, tmp_path):
     data = write_tables(tmp_path, timecard=[card(day=day, facility=code) for day in (1, 2, 3) for code in "AB"])
     options = ["--run-time", "2026-03-03T12:00", "--start", "2026-03-02", "--set", 'facilities=["B"]']

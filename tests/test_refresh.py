@@ -129,6 +129,14 @@ def test_the_command_continues_from_yesterday_and_signals_failures(spark, data_d
     assert rows_of(log, "history_rows", "new_rows", "merged_rows") == [(0, 2, 2), (2, 1, 3)]
 
 
+def test_a_strict_run_finishes_both_modes_before_it_raises(spark, data_dir, tmp_path):
+    with pytest.raises(DashboardsFailed):
+        jobs.refresh_run_log(spark, data_dir, output_dir=f"{tmp_path}/out", strict=True)
+    for mode in (REPLACE_DATES, TRUNCATE_APPEND):
+        assert (tmp_path / f"out/{mode.name}/snapshots/{BEHIND}/data.json").exists()
+        assert spark.read.parquet(f"{tmp_path}/out/{mode.name}/run_log").count() == 5
+
+
 def test_a_payload_is_exactly_the_compact_json_of_its_rows(spark, tmp_path):
     types = ["", 'Q"\\\n}', "ESTÁGIO", None, "None", "Z", "😀"]
     details = [detail(contract=name, quantity=20_000_000) for name in types]
@@ -172,6 +180,15 @@ def test_a_large_snapshot_reads_the_same_in_parts_as_whole(spark, tmp_path, part
     assert [row[REQUESTED_TOTAL] for row in in_order.collect()] == list(range(1, 32)) * 4
 
 
+def test_a_task_that_fails_in_mid_write_leaves_the_old_file(spark, tmp_path):
+    files = frame(spark, "dashboard_id file_name content", [(1, "data.json", "[]")])
+    folders = folders_at(spark, str(tmp_path))
+    folders.write(files)
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        folders.copy(files, "data.json", folders, "missing.json", around=(F.lit('{"rows":'), F.lit("}")))
+    assert contents(tmp_path / "1") == {"data.json": "[]"}
+
+
 def test_a_file_name_cannot_lead_out_of_its_folder(spark, tmp_path):
     files = frame(spark, "dashboard_id file_name content", [(1, "../2/data.json", "[]")])
     with pytest.raises(Exception, match="not the name of a file"):

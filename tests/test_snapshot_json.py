@@ -42,6 +42,7 @@ METRIC_SPELLINGS = {
     "0.8e1": 8,
     "1E20": 1e20,
     "1e-7": 1e-7,
+    '1E20,"twice":1,"twice":2': 1e20,
     '"8"': 8,
     '"\\u0038"': 8,
     '" -2.5 "': -2.5,
