@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.session import session_settings
 from musterbook.sources.paths import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Without this, shuffle files stay on disk until the garbage collector happens to find their plan.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
@@ -47,6 +51,23 @@ def materialized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step return its rows `materialized`, and free the scratch tables and shuffles that it needed on the way.
+
+    The step's first argument is a DataFrame. A chain of such steps holds the disk space of one step at a time.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        outer = _scope.get([])
+        with scratch_scope(), session_settings(rows.sparkSession, RELEASE_SHUFFLES):
+            result = materialized(step(rows, *args, **kwargs))
+            outer.append(_scope.get().pop())
+        return result
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Their lineage stays, so a lost part is recomputed."""
