@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.batches import ranges, rows_of, run_heads, sliced, structs, text_function
-from musterbook.llm.documents import KEY, MISSING_ID, keyed_texts, text_bytes, unused_name, with_fields, with_findings
+from musterbook.llm.documents import KEY, MISSING_ID, keyed_texts, set_aside, text_bytes, with_fields, with_findings
 from musterbook.llm.shard_index import ShardIndex
 from musterbook.llm.spans import SPANS, Spans
 from musterbook.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
@@ -74,9 +74,8 @@ def mark_contamination(
 
 def without_contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows that `mark_contamination`, with these options, finds clean. They are returned unchanged."""
-    row = unused_name()
-    marked = mark_contamination(documents.select("doc_id", "text", F.struct("*").alias(row)), benchmark, **options)
-    return marked.where(~F.col("contaminated")).select(f"{row}.*")
+    marked = mark_contamination(set_aside(documents), benchmark, **options)
+    return marked.where(~F.col("contaminated")).select("original.*")
 
 
 def longest_matches(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -32,6 +32,11 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(doc.alias("doc"), variant.alias("variant"), text_bytes().alias("text"))
 
 
+def set_aside(documents: DataFrame) -> DataFrame:
+    """Just `doc_id` and `text`, with all columns in the struct `original`, where no result column can replace them."""
+    return documents.select("doc_id", "text", F.struct("*").alias("original"))
+
+
 def with_fields(documents: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     name = unused_name()
@@ -41,11 +46,10 @@ def with_fields(documents: DataFrame, fields: Column) -> DataFrame:
 
 def with_findings(documents: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """Add the struct that `fields` makes of a document's row in `findings`, or of null if its key has none."""
-    name = unused_name()
-    found, (doc, variant) = F.col(name), _key()
-    packed = splittable(findings.select(F.struct("*").alias(name)))
-    joined = documents.join(packed, (doc == found["doc"]) & (variant == found["variant"]), "left")
-    return with_fields(joined, fields(found)).drop(name)
+    found, names = unused_name(), [unused_name() for _ in KEY]
+    packed = splittable(findings.select(*KEY, F.struct("*")).toDF(*names, found))
+    joined = documents.withColumns(dict(zip(names, _key()))).join(packed, names, "left")
+    return with_fields(joined, fields(F.col(found))).drop(found, *names)
 
 
 def one_row_per_key(documents: DataFrame, keys: DataFrame) -> DataFrame:

@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.llm.batches import run_heads
+from musterbook.llm.documents import unused_name
 from musterbook.workspace import materialized
 
 
 def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in order: each task gets one range of them, and later tasks get later ranges."""
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    """The rows in order: later tasks get later ranges. Even rows that tie are shared out, by where they come from."""
+    origin = unused_name()
+    ranged = rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(*columns, origin)
+    return ranged.drop(origin).sortWithinPartitions(*columns)
 
 
 def running_totals(

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from musterbook.llm import byte_bpe
 from musterbook.llm.corpus import RANK_FILE, WORD_PIECE_FILE, is_held_out, read_table, tokenizer_file
 from musterbook.llm.decontamination import mark_contamination
-from musterbook.llm.documents import text_bytes
+from musterbook.llm.documents import text_bytes, text_words
 from musterbook.llm.language_id import fit_language_model, identify_languages
+from musterbook.llm.near_dedup import mark_near_duplicates
 from musterbook.llm.quality_classifier import fit_quality_model, score_quality
 from musterbook.llm.quality_rules import BASE_RULES, apply_rules
 from musterbook.llm.sharding import assign_shards, with_text_metadata
+from musterbook.llm.substring_dedup import remove_repeated_passages
+from musterbook.llm.suffix_dedup import remove_repeated_bytes
 from musterbook.llm.token_counts import Vocabulary, count_tokens
 from musterbook.workspace import materialized
 
@@ -72,6 +75,17 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that the corpus has twice."""
+    return remove_repeated_bytes(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _count("removed_spans").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of every document's words are verbatim benchmark text, and from which items."""
     return mark_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
@@ -84,6 +98,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one to keep."""
+    return mark_near_duplicates(_texts(spark, data_dir)).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages that an earlier one has."""
+    kept_words = F.array_join(text_words("kept_text"), " ")
+    cleaned = remove_repeated_passages(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, whether it fails a base rule (length, repeated phrases), and the rules' verdict."""
     return apply_rules(_texts(spark, data_dir)).select(

@@ -52,6 +52,13 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     return Words(values, np.searchsorted(starts, text_bounds), starts)
 
 
+def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A signed 64-bit hash of each slice, one by one. For slices that overlap heavily there is `RangeHasher`."""
+    view = memoryview(values)
+    hashes = (xxhash.xxh3_64_intdigest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
+    return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A permutation of the 64-bit numbers in which every bit depends on all others."""
     values = values.astype(np.uint64) + np.uint64(GOLDEN_RATIO)
