@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.numbers import or_zero
 from musterbook.operators.skew import splittable
-from musterbook.workspace import materialized
+from musterbook.workspace import materialized, stored
 
 
+@stored
 def follow_renames(aliases: DataFrame) -> DataFrame:
     """For each unique `old_code`: the `final_code` that its chain of renames ends in, and the `hops` to get there.
 
@@ -41,6 +42,7 @@ def follow_renames(aliases: DataFrame) -> DataFrame:
     )
 
 
+@stored
 def connected_components(links: DataFrame) -> DataFrame:
     """From undirected links `a, b` to one row per linked `node`, with a member of its `component` as the label.
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Without this, shuffle files stay on disk until the garbage collector happens to find their plan.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+Step = TypeVar("Step", bound=Callable[..., DataFrame | tuple[DataFrame, ...]])
+
+
+@dataclass
+class _ScratchTable:
+    folder: OwnFolder
+    rows: DataFrame | None = None
+
+
+_scope: ContextVar[list[_ScratchTable]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,32 +49,42 @@ def output_folder(spark: SparkSession, given: str | None, job: str) -> str:
     return given.rstrip("/") if given else f"{shared_folder(spark)}/musterbook/{job}-{uuid.uuid4().hex}"
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, into a scratch table in the shared folder, and return them without their lineage.
 
     Unlike a checkpoint, a table tells the planner its true size. Estimates would be multiplied by every join of a
     loop, and would then neither allow a broadcast nor be safe grounds for one.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/musterbook/scratch")
-    _scope.get([]).append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    table = _ScratchTable(OwnFolder(spark, f"{shared_folder(spark)}/musterbook/scratch"))
+    _scope.get([]).append(table)
+    rows.write.partitionBy(*partition_by).parquet(table.folder.path)
+    table.rows = spark.read.schema(rows.schema).parquet(table.folder.path)
+    return table.rows
 
 
-def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def stored(step: Step) -> Step:
     """Make a step return its rows `materialized`, and free the scratch tables and shuffles that it needed on the way.
 
-    The step's first argument is a DataFrame. A chain of such steps holds the disk space of one step at a time.
+    The step takes a DataFrame first, and returns one or a tuple of them. A chain of such steps holds the disk space
+    of one step at a time.
     """
 
     @wraps(step)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+    def run(rows: DataFrame, *args, **kwargs):
         outer = _scope.get([])
+
+        def keep(result: DataFrame) -> DataFrame:
+            inner = _scope.get()
+            if not any(table.rows is result for table in inner):
+                result = materialized(result)
+            outer.extend(table for table in inner if table.rows is result)
+            inner[:] = [table for table in inner if table.rows is not result]
+            return result
+
         with scratch_scope(), session_settings(rows.sparkSession, RELEASE_SHUFFLES):
-            result = materialized(step(rows, *args, **kwargs))
-            outer.append(_scope.get().pop())
-        return result
+            results = step(rows, *args, **kwargs)
+            return tuple(map(keep, results)) if isinstance(results, tuple) else keep(results)
 
     return run
 
@@ -83,11 +104,11 @@ def scratch_scope() -> Iterator[None]:
 
     Outside such a block scratch tables stay, because a DataFrame that was handed out may still need them.
     """
-    folders: list[OwnFolder] = []
-    token = _scope.set(folders)
+    tables: list[_ScratchTable] = []
+    token = _scope.set(tables)
     try:
         yield
     finally:
         _scope.reset(token)
-        for folder in folders:
-            folder.remove()
+        for table in tables:
+            table.folder.remove()

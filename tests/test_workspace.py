@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from musterbook.session import session_settings
-from musterbook.workspace import materialized, scratch_scope, shared_folder
+from musterbook.workspace import materialized, scratch_scope, shared_folder, stored
 
 
 def cluster_session(settings: dict[str, str]) -> Mock:
@@ -20,10 +20,26 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
-def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
-    def first_file(rows):
-        return Path(urlparse(rows.inputFiles()[0]).path)
+def first_file(rows):
+    return Path(urlparse(rows.inputFiles()[0]).path)
+
+
+def test_a_stored_step_keeps_only_its_results(spark):
+    made = []
+
+    @stored
+    def step(rows):
+        made.extend(materialized(rows) for _ in range(2))
+        return made[0], made[1].where("id > 0")
 
+    with scratch_scope():
+        same, filtered = step(spark.range(3))
+        assert same is made[0] and (same.count(), filtered.count()) == (3, 2)
+        assert not first_file(made[1]).exists()
+    assert not first_file(same).exists() and not first_file(filtered).exists()
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     outside = first_file(materialized(spark.range(3)))
     with scratch_scope():
         inside = first_file(materialized(spark.range(3)))
