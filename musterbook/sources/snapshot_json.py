@@ -7,6 +7,7 @@ the task that read it, and never raises on bad content. A very large file may co
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -29,6 +30,12 @@ STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damaged')"""
 IS_BARE = r"startswith(trim(LEADING ' \t\r\n' FROM content), '[')"
 
+# A name that no file contains, so that none can pass for the text that is put around it.
+UNGUESSABLE = f"n{uuid.uuid4().hex}"
+# What is inside a JSON string, and a character with which no other JSON value begins.
+STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+QUOTED = "~"
+
 
 def dated_file(day: date) -> str:
     return f"data_{day.isoformat()}.json"
@@ -72,7 +79,11 @@ def file_elements(files: DataFrame, fields: Sequence[str] = REPORT_COLUMNS) -> D
 
 def read_rows(files: DataFrame) -> DataFrame:
     """The well-dated rows of all readable files, with the report's columns. Old and new layouts read alike."""
-    elements = file_elements(files)
+    return good_rows(file_elements(files))
+
+
+def good_rows(elements: DataFrame) -> DataFrame:
+    """`read_rows`, from the `file_elements` of the files."""
     return elements.where(F.col("fecha").isNotNull()).select(
         *FILE_KEY,
         "row_index",
@@ -100,17 +111,18 @@ def rejects(files: DataFrame) -> DataFrame:
 
 def file_summaries(files: DataFrame) -> DataFrame:
     """One row per file with its `shape`, its `data_end`, and the number and last day of its well-dated rows."""
+    return summarize(file_elements(files, DAY_FIELDS))
+
+
+def summarize(elements: DataFrame) -> DataFrame:
+    """`file_summaries`, from the `file_elements` of the files."""
     is_readable = F.every(F.col("shape") != "unreadable")
     shape = F.when(~is_readable, "unreadable").when(F.some(F.col("shape") == "bare"), "bare").otherwise("wrapped")
-    return (
-        file_elements(files, DAY_FIELDS)
-        .groupBy(*FILE_KEY)
-        .agg(
-            shape.alias("shape"),
-            F.when(is_readable, F.max("data_end")).alias("data_end"),
-            F.when(is_readable, F.count("fecha")).otherwise(0).alias("good_rows"),
-            F.when(is_readable, F.max("fecha")).alias("max_fecha"),
-        )
+    return elements.groupBy(*FILE_KEY).agg(
+        shape.alias("shape"),
+        F.when(is_readable, F.max("data_end")).alias("data_end"),
+        F.when(is_readable, F.count("fecha")).otherwise(0).alias("good_rows"),
+        F.when(is_readable, F.max("fecha")).alias("max_fecha"),
     )
 
 
@@ -118,48 +130,58 @@ def _document_as_text(fields: Sequence[str]) -> str:
     """SQL for the parsed content, with the given fields of each row as text.
 
     Reading them straight as text is fastest, but fails on an element that is no object, and can't tell a JSON number,
-    which may have an exponent, from a quoted one, which may not. Only such files are parsed again, with types. That
-    in turn refuses a row that names a field twice, in which case the first reading stands.
+    which may have an exponent, from a quoted one, which may not. Only such files are parsed again, more carefully.
     """
-    straight = _document(f"struct<{', '.join(f'{name}: string' for name in fields)}>")
-    has_exponent = " OR ".join(f"contains(item.{name}, 'E')" for name in fields if name in METRICS)
-    if not has_exponent:
-        return f"coalesce({straight}, {_typed_document(fields)})"
-    unambiguous = _only_if(straight, f"exists(it.rows, item -> {has_exponent}) IS NOT TRUE")
-    return f"coalesce({unambiguous}, {_typed_document(fields)}, {straight})"
-
-
-def _typed_document(fields: Sequence[str]) -> str:
-    """SQL for the slower parse, which sees the type of every value before it turns it into text."""
+    row = ", ".join(f"{name}: string" for name in fields)
+    straight = _document("content", f"struct<{row}>", f'{{"fecha":"{UNGUESSABLE}"}}')
+    if has_exponent := " OR ".join(f"contains(item.{name}, 'E')" for name in fields if name in METRICS):
+        straight = _only_if(straight, f"exists(it.rows, item -> {has_exponent}) IS NOT TRUE")
+    return f"coalesce({straight}, {_careful_document(fields)})"
 
-    def as_text(name: str) -> str:
-        text = f"try_variant_get(item, '$.{name}', 'string')"
-        is_quoted = f"schema_of_variant(try_variant_get(item, '$.{name}')) = 'STRING'"
-        return f"if({is_quoted} AND contains({text}, 'E'), '', {text})" if name in METRICS else text
 
-    row = ", ".join(f"{as_text(name)} AS {name}" for name in fields)
-    converted = f"struct(transform(doc.rows, item -> struct({row})) AS rows, doc.data_end AS data_end)"
-    return f"get(transform(array_compact(array({_document('variant')})), doc -> {converted}), 0)"
+def _careful_document(fields: Sequence[str]) -> str:
+    """SQL for the slower parse, which takes the elements one by one and knows which values were quoted.
 
+    It first puts a mark at the start of every JSON string, keys included. The mark survives being read as text.
+    """
 
-def _document(element: str) -> str:
-    """SQL for the content, bare or wrapped, as `rows` and `data_end`; null unless it lists such elements."""
-    bare = f"struct({_whole_content(f'array<{element}>')} AS rows, string(NULL) AS data_end)"
-    wrapped = _whole_content(f"struct<rows: array<{element}>, data_end: string>")
+    def as_text(name: str) -> str:
+        value = f"item.`{QUOTED}{name}`"
+        unmarked = f"""regexp_replace({value}, r'"{QUOTED}{STRING_BODY}"', '"$1"')"""
+        inside = f"if(contains({value}, 'E'), '', substr({value}, 2))" if name in METRICS else f"substr({value}, 2)"
+        return f"if(startswith({value}, '{QUOTED}'), {inside}, {unmarked}) AS {name}"
+
+    marked = f"""regexp_replace(content, r'"{STRING_BODY}"', '"{QUOTED}$1"')"""
+    document = _document(marked, "string", f'"{UNGUESSABLE}"', QUOTED)
+    schema = ", ".join(f"`{QUOTED}{name}` string" for name in fields)
+    items = f"transform(doc.rows, text -> from_json(if(startswith(text, '{{'), text, NULL), '{schema}'))"
+    rows = f"transform({items}, item -> struct({', '.join(map(as_text, fields))}))"
+    return f"get(transform(array_compact(array({document})), doc -> struct({rows} AS rows, doc.data_end AS data_end)), 0)"
+
+
+def _document(text: str, element: str, last_element: str, key_prefix: str = "") -> str:
+    """SQL for a text, bare or wrapped, as `rows` and `data_end`; null unless it lists elements of the given type."""
+    rows = f"array<{element}>"
+    bare = f"struct({_whole_text(text, rows, f'[{last_element}]')} AS rows, string(NULL) AS data_end)"
+    wrapper = f"struct<`{key_prefix}rows`: {rows}, `{key_prefix}data_end`: string>"
+    wrapped = _whole_text(text, wrapper, f'{{"{key_prefix}data_end":"{UNGUESSABLE}"}}')
+    if key_prefix:
+        renamed = f"struct(doc.`{key_prefix}rows` AS rows, substr(doc.`{key_prefix}data_end`, 2) AS data_end)"
+        wrapped = f"get(transform(array({wrapped}), doc -> {renamed}), 0)"
     return _only_if(f"if({IS_BARE}, {bare}, {wrapped})", "it.rows IS NOT NULL")
 
 
-def _whole_content(data_type: str) -> str:
-    """SQL for the content as the given type; null unless all of it is one JSON value.
+def _whole_text(text: str, data_type: str, end_marker: str) -> str:
+    """SQL for a text as the given type; null unless all of it is one JSON value.
 
-    `from_json` stops after the first complete value and would accept junk behind it. So the content is parsed as
-    the first of two list items, and counts only if the parser also arrives at the second. It also carries on after
-    some errors, which only its corrupt-record field gives away.
+    `from_json` stops after the first complete value and would accept junk behind it. So the text is parsed as the
+    first of two list items, and counts only if the second is the `end_marker`, a value that holds `UNGUESSABLE`.
+    The parser also carries on after some errors, which only its corrupt-record field gives away.
     """
-    schema = f"items array<{data_type}>, damaged string"
-    parsed = f"""from_json('{{"items":[' || content || ',null]}}', '{schema}', {STRICT_JSON})"""
-    is_whole = "it.damaged IS NULL AND array_size(it.items) = 2 AND get(it.items, 1) IS NULL"
-    return f"get({_only_if(parsed, is_whole)}.items, 0)"
+    schema, items = f"{UNGUESSABLE} array<{data_type}>, damaged string", f"it.{UNGUESSABLE}"
+    parsed = f"""from_json('{{"{UNGUESSABLE}":[' || {text} || ',{end_marker}]}}', '{schema}', {STRICT_JSON})"""
+    is_whole = f"it.damaged IS NULL AND array_size({items}) = 2 AND contains(string(get({items}, 1)), '{UNGUESSABLE}')"
+    return f"get({_only_if(parsed, is_whole)}.{UNGUESSABLE}, 0)"
 
 
 def _only_if(value: str, test: str) -> str:

@@ -19,6 +19,10 @@ SHAPES = {
     '{"rows":[{"fecha":"x","fecha":"2026-03-01"}]}': "wrapped",
     "\t[ ] ": "bare",
     "[[],3]": "bare",
+    '[{"fecha":"2026-03-01","x":1,"x":2},7]': "bare",
+    '[{"fecha":"2026-03-01"}],null]} junk': "unreadable",
+    '[]],"items":[[]': "unreadable",
+    '{"rows":[]},null],"more":[1': "unreadable",
     "": "unreadable",
     "null": "unreadable",
     '"[]"': "unreadable",
@@ -49,6 +53,7 @@ METRIC_SPELLINGS = {
     '"+3"': 3,
     '"1e2"': 0,
     '"1.0E20"': 0,
+    '"1E3","twice":1,"twice":2': 0,
     '"8\\n"': 0,
     '"8d"': 0,
     '"Infinity"': 0,
@@ -100,6 +105,13 @@ def test_numbers_read_alike_however_they_are_written(spark):
     assert dict(zip(METRIC_SPELLINGS, (value for _, value in values))) == METRIC_SPELLINGS
 
 
+def test_an_element_that_is_no_object_changes_nothing_about_the_others(spark):
+    rows = [figure(2, '~"\\', "~", value="2.5"), figure(3, "x" * 9 + '\\"' * 50_000, 7), figure(4, {"a": ["~b"]})]
+    both = files(spark, [wrapped(*rows, data_end=4), wrapped(*rows, json.dumps(figure(5)), data_end=4)])
+    plain, mixed = (rows_of(snapshot_json.read_rows(both.where(f"dashboard_id = {n}"))) for n in range(2))
+    assert len(plain) == 3 and [row[1:] for row in mixed] == [row[1:] for row in plain]
+
+
 def test_bad_rows_and_files_are_quarantined_and_good_rows_keep_their_position(spark, tmp_path):
     rows = [7, {"fecha": "2026-02-30"}, figure(2)]
     data = write_tables(tmp_path, snapshot_file=[snapshot(1, 3, json.dumps(rows)), snapshot(2, None, "[")])
