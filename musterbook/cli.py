@@ -1,4 +1,4 @@
-"""The command line: `python -m musterbook list | run | refresh | follow`."""
+"""The command line: `python -m musterbook list | run | refresh | refresh-folder | follow`."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime
 
 from musterbook.operators.refresh import MODES, REPLACE_DATES
 from musterbook.plans.catalog import AREAS, all_jobs, jobs_of, purpose
-from musterbook.plans.refresh.daily import DashboardsFailed, refresh_dashboards
+from musterbook.plans.refresh.daily import DashboardsFailed, refresh_dashboards, refresh_folder
 from musterbook.session import build_session
 from musterbook.settings import REPORTING_START, Run
 from musterbook.sources.tables import Tables
@@ -76,6 +76,12 @@ def _refresh(args: argparse.Namespace) -> None:
     refresh_dashboards(tables, _run_of(args), MODES[args.mode], args.output, args.store).raise_for_failures()
 
 
+def _refresh_folder(args: argparse.Namespace) -> None:
+    tables = Tables.from_folder(build_session("musterbook refresh"), args.data)
+    dashboard = args.folder, args.facility, dict(args.rename)
+    refresh_folder(tables, _run_of(args), MODES[args.mode], args.output, *dashboard).raise_for_failures()
+
+
 def _follow(args: argparse.Namespace) -> None:
     job_type = STREAM_JOBS[args.job]
     options = {"run": _run_of(args)} if "run" in inspect.signature(job_type).parameters else {}
@@ -123,12 +129,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--result", help="new folder to save the result in, instead of showing its first rows")
     run.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet", help="format of --result")
 
-    refresh = commands.add_parser("refresh", parents=[sources], help="bring all dashboards up to date")
+    refreshing = argparse.ArgumentParser(add_help=False, parents=[sources])
+    refreshing.add_argument("--mode", choices=MODES, default=REPLACE_DATES.name)
+    refreshing.add_argument("--output", required=True, help="folder for payloads, the run log and error records")
+
+    refresh = commands.add_parser("refresh", parents=[refreshing], help="bring all dashboards up to date")
     refresh.set_defaults(command=_refresh)
-    refresh.add_argument("--mode", choices=MODES, default=REPLACE_DATES.name)
-    refresh.add_argument("--output", required=True, help="folder for payloads, the run log and error records")
     refresh.add_argument("--store", help="the dashboards' snapshot folders, to read history from and publish to")
 
+    single = commands.add_parser("refresh-folder", parents=[refreshing], help="bring one snapshot folder up to date")
+    single.set_defaults(command=_refresh_folder)
+    single.add_argument("folder", help="the folder that holds data.json and the dated snapshots")
+    single.add_argument("--facility", action="append", required=True, metavar="CODE", help="a facility to show")
+    single.add_argument("--rename", action="append", nargs=2, default=[], metavar=("OLD", "NEW"), help="a former code")
+
     follow = commands.add_parser("follow", parents=[sources], help="run a stream job on arriving files")
     follow.set_defaults(command=_follow)
     follow.add_argument("job", choices=STREAM_JOBS)

@@ -6,23 +6,26 @@ and summed in one aggregation, so no measure is joined to another and a null con
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.columns import METRICS, REPORT_KEY
 from musterbook.functions.rules import card_day, card_facility
 from musterbook.operators import day_sets
-from musterbook.operators.demand import requested_counts, requested_day_sets
+from musterbook.operators.demand import approved_details, requested_counts, requested_day_sets
 from musterbook.operators.facilities import (
     Facilities,
     Renames,
+    codes_leading_to,
     keep_facilities,
     keep_listed,
     rename_facilities,
     requesting_facilities,
 )
 from musterbook.operators.frames import stack
-from musterbook.operators.presence import present_counts, present_day_sets
+from musterbook.operators.presence import present_counts, present_day_sets, worked_cards
 from musterbook.operators.roster import booked_day_sets, rostered_counts
 from musterbook.operators.skew import lookup_table, splittable
 from musterbook.settings import Run
@@ -68,6 +71,7 @@ def active_coverage(
 
     Rows aren't added together, so a key occurs once for each `source_code` that leads to it.
     """
+    tables = _sources_of(tables, facilities, renames)
     active = keep_facilities(coverage(tables, run), requesting_facilities(tables.staff_requirement))
     return keep_listed(_renamed(active, tables, renames), tables, facilities)
 
@@ -76,6 +80,7 @@ def merged_code_coverage(
     tables: Tables, run: Run, renames: Renames | None = None, facilities: Facilities | None = None
 ) -> DataFrame:
     """`listed_coverage` with codes renamed before counting, so that someone seen under two of them counts once."""
+    tables = _sources_of(tables, facilities, renames)
     parts = requested_day_sets(tables, run), booked_day_sets(tables, run), present_day_sets(tables, run)
     return keep_listed(_report(*(_renamed(part, tables, renames) for part in parts)), tables, facilities)
 
@@ -101,6 +106,16 @@ def coverage_since(tables: Tables, run: Run, first_days: DataFrame) -> DataFrame
     )
 
 
+def reaching_back(tables: Tables, run: Run, first_day: date) -> Run:
+    """The run for all days from `first_day` on, even before its period. Days before any request or card are left out."""
+    wanted = run.over(first_day, run.period.end)
+    if first_day >= run.period.start:
+        return wanted
+    requests = approved_details(tables.staff_requirement, wanted).select("from_date")
+    earliest = requests.union(worked_cards(tables.timecard, wanted.period).select("fecha")).agg(F.min("from_date"))
+    return wanted.since(earliest.first()[0] or run.period.start)
+
+
 def as_report(counts: DataFrame) -> DataFrame:
     """The report's columns in their published order and types: metrics are doubles."""
     return counts.selectExpr(*REPORT_KEY, *(f"double({name}) AS {name}" for name in METRICS))
@@ -110,5 +125,19 @@ def _report(requested: DataFrame, booked: DataFrame, present: DataFrame) -> Data
     return as_report(tally(requested_counts(requested), rostered_counts(booked), present_counts(present)))
 
 
+def _sources_of(tables: Tables, facilities: Facilities | None, renames: Renames | None) -> Tables:
+    """The tables without the requests and cards of codes that no rename leads into a given list of facilities."""
+    if facilities is None:
+        return tables
+    codes = codes_leading_to(tables.spark, facilities, tables.facility_alias if renames is None else renames)
+    places = {"staff_requirement": F.col("facility"), "timecard": card_facility()}
+    if not isinstance(codes, DataFrame):
+        return tables.replace(**{name: tables.table(name).where(code.isin(codes)) for name, code in places.items()})
+    wanted, listed = lookup_table(codes), F.col("facility_id")
+    return tables.replace(
+        **{name: tables.table(name).join(wanted, code == listed, "left_semi") for name, code in places.items()}
+    )
+
+
 def _renamed(rows: DataFrame, tables: Tables, renames: Renames | None) -> DataFrame:
     return rename_facilities(rows, tables.facility_alias if renames is None else renames)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.sources.tables import Tables
@@ -21,9 +22,7 @@ def keep_facilities(rows: DataFrame, facilities: Facilities) -> DataFrame:
     """
     if isinstance(facilities, DataFrame):
         return rows.join(facilities.select("facility_id").distinct(), "facility_id").select(*rows.columns)
-    if isinstance(facilities, str):
-        raise TypeError("facilities must be a collection of codes, not a single code")
-    return rows.where(F.col("facility_id").isin(*facilities))
+    return rows.where(F.col("facility_id").isin(_codes(facilities)))
 
 
 def keep_listed(rows: DataFrame, tables: Tables, facilities: Facilities | None = None) -> DataFrame:
@@ -42,6 +41,28 @@ def rename_facilities(rows: DataFrame, renames: Renames) -> DataFrame:
     return rows.withColumn("facility_id", F.coalesce("new_code", "facility_id")).drop("old_code", "new_code")
 
 
+def codes_leading_to(spark: SparkSession, facilities: Facilities, renames: Renames) -> Facilities:
+    """The facilities, and the former codes that are renamed to one of them."""
+    if not isinstance(facilities, DataFrame) and not isinstance(renames, DataFrame):
+        return {*_codes(facilities), *(old for old, new in renames.items() if new in facilities)}
+    listed = facility_table(spark, facilities)
+    former = rename_table(spark, renames).join(listed.toDF("new_code"), "new_code", "left_semi")
+    return listed.union(former.select("old_code")).distinct()
+
+
+def facility_table(spark: SparkSession, facilities: Facilities) -> DataFrame:
+    if isinstance(facilities, DataFrame):
+        return facilities.select("facility_id")
+    return spark.createDataFrame(pa.table({"facility_id": pa.array(_codes(facilities), pa.string())}))
+
+
+def rename_table(spark: SparkSession, renames: Renames) -> DataFrame:
+    if isinstance(renames, DataFrame):
+        return renames.select("old_code", "new_code")
+    old_codes, new_codes = (pa.array(list(codes), pa.string()) for codes in (renames, renames.values()))
+    return spark.createDataFrame(pa.table({"old_code": old_codes, "new_code": new_codes}))
+
+
 def requesting_facilities(staff_requirement: DataFrame) -> DataFrame:
     """The codes under which any request was ever filed, whatever its details."""
     return staff_requirement.select(F.col("facility").alias("facility_id")).dropna().distinct()
@@ -58,3 +79,9 @@ def listings(dashboard_facility: DataFrame) -> DataFrame:
 def per_dashboard(report: DataFrame, dashboard_facility: DataFrame) -> DataFrame:
     """Repeat each report row once for every dashboard that shows its facility."""
     return report.join(listings(dashboard_facility), "facility_id").select("dashboard_id", *report.columns)
+
+
+def _codes(facilities: Collection[str]) -> list[str]:
+    if isinstance(facilities, str):
+        raise TypeError("facilities must be a collection of codes, not a single code")
+    return list(facilities)

@@ -8,6 +8,7 @@ and can't hold up the others. The two modes differ only in the rules of `Refresh
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from musterbook.columns import REPORT_COLUMNS
 from musterbook.functions.numbers import or_zero
-from musterbook.operators.coverage import coverage_since
+from musterbook.operators.coverage import coverage_since, reaching_back
 from musterbook.operators.facilities import dashboards, listings, rename_facilities, requesting_facilities
 from musterbook.operators.skew import splittable
-from musterbook.settings import Run
-from musterbook.sources.snapshot_json import FILE_KEY, LATEST_FILE, dated_file, file_summaries, read_rows
+from musterbook.settings import REPORTING_START, Run
+from musterbook.sources import snapshot_json
+from musterbook.sources.snapshot_json import FILE_KEY, LATEST_FILE, dated_file
 from musterbook.sources.tables import Tables
+from musterbook.workspace import materialized
 
 # A dated file serves as history for this many days.
 HISTORY_SEARCH_DAYS = 7
@@ -41,26 +44,31 @@ def snapshot_order() -> list[Column]:
 class RefreshMode(ABC):
     name: str
     publishes_unchanged: bool
+    skips_empty_files: bool
 
     def history_files(self, run: Run) -> list[str]:
         """The names that may hold history. The run day's own file never does, so a run can be repeated."""
         return [dated_file(run.day - timedelta(days=age)) for age in range(1, HISTORY_SEARCH_DAYS + 1)]
 
     @abstractmethod
-    def choose_history(self, candidates: DataFrame) -> DataFrame:
+    def choose_history(self, summaries: DataFrame) -> DataFrame:
         """The summary of at most one file per dashboard, with its `mark` and the `cause` if it can't be used."""
 
     @abstractmethod
     def first_mark(self, run: Run) -> date:
         """The mark of a dashboard without history."""
 
+    @abstractmethod
+    def earliest_day(self, run: Run) -> date:
+        """How far back a dashboard is caught up, however old its mark is."""
+
     @abstractmethod
     def source_codes(self, tables: Tables) -> DataFrame:
         """For each dashboard and `facility_id` it shows, the `source_code` under which the sources know it."""
 
     @abstractmethod
     def surviving_history(self, history: DataFrame, new_rows: DataFrame) -> DataFrame:
-        """The history rows that are published along with the new ones."""
+        """The history rows, each with its dashboard's `mark`, that are published along with the new ones."""
 
     @abstractmethod
     def row_order(self) -> list[Column]:
@@ -72,25 +80,22 @@ class ReplaceDates(RefreshMode):
 
     name = "replace_dates"
     publishes_unchanged = True
+    skips_empty_files = True
 
     def history_files(self, run: Run) -> list[str]:
         return [*super().history_files(run), LATEST_FILE]
 
-    def choose_history(self, candidates: DataFrame) -> DataFrame:
+    def choose_history(self, summaries: DataFrame) -> DataFrame:
         is_unreadable = F.col("shape") == "unreadable"
-        summaries = file_summaries(candidates).where(is_unreadable | (F.col("good_rows") > 0))
-        choice = F.struct(
-            "file_name",
-            "good_rows",
-            F.coalesce("data_end", "max_fecha").alias("mark"),
-            F.when(is_unreadable, "unreadable").alias("cause"),
-        )
-        # Dated names sort by their day and after the latest copy's name, so the greatest name is the preferred one.
-        return summaries.groupBy("dashboard_id").agg(F.max(choice).alias("choice")).select("dashboard_id", "choice.*")
+        telling = summaries.where(is_unreadable | (F.col("good_rows") > 0))
+        return _preferred(telling, F.coalesce("data_end", "max_fecha"), F.when(is_unreadable, "unreadable"))
 
     def first_mark(self, run: Run) -> date:
         return run.period.start
 
+    def earliest_day(self, run: Run) -> date:
+        return date.min
+
     def source_codes(self, tables: Tables) -> DataFrame:
         return listings(tables.dashboard_facility).withColumn("source_code", F.col("facility_id"))
 
@@ -107,26 +112,28 @@ class TruncateAppend(RefreshMode):
 
     name = "truncate_append"
     publishes_unchanged = False
+    skips_empty_files = False
 
-    def choose_history(self, candidates: DataFrame) -> DataFrame:
-        newest = candidates.groupBy("dashboard_id").agg(F.max("file_name").alias("file_name"))
+    def choose_history(self, summaries: DataFrame) -> DataFrame:
         cause = (
             F.when(F.col("shape") == "unreadable", "unreadable")
             .when(F.col("shape") == "bare", "bare_list")
             .when(F.col("data_end").isNull(), "no_valid_data_end")
         )
-        summaries = file_summaries(candidates.join(newest, list(FILE_KEY), "left_semi"))
-        return summaries.select(*FILE_KEY, "good_rows", F.col("data_end").alias("mark"), cause.alias("cause"))
+        return _preferred(summaries, F.col("data_end"), cause)
 
     def first_mark(self, run: Run) -> date:
         return run.day - timedelta(days=COLD_START_DAYS)
 
+    def earliest_day(self, run: Run) -> date:
+        return min(run.period.start, REPORTING_START)
+
     def source_codes(self, tables: Tables) -> DataFrame:
         codes = rename_facilities(requesting_facilities(tables.staff_requirement), tables.facility_alias)
         return listings(tables.dashboard_facility).join(codes, "facility_id")
 
     def surviving_history(self, history: DataFrame, new_rows: DataFrame) -> DataFrame:
-        up_to_mark = history.where(F.col("fecha") <= F.col("data_end"))
+        up_to_mark = history.where(F.col("fecha") <= F.col("mark"))
         return up_to_mark.join(splittable(dashboards(new_rows)), "dashboard_id", "left_semi")
 
     def row_order(self) -> list[Column]:
@@ -138,10 +145,32 @@ TRUNCATE_APPEND = TruncateAppend()
 MODES = {mode.name: mode for mode in (REPLACE_DATES, TRUNCATE_APPEND)}
 
 
-def plan_refresh(tables: Tables, run: Run, mode: RefreshMode) -> DataFrame:
-    """One row per dashboard: its `source_file` and `mark`, and the `decision` to `fail`, `skip` or `compute`."""
+def read_history(files: DataFrame, run: Run, mode: RefreshMode, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored `file_elements` of the files that decide each dashboard's history. No file is parsed twice.
+
+    The preferred file comes first, and the others only for dashboards that have to look further. `fetch` adds the
+    `content` to rows of `files`, if they don't have it yet.
+    """
+    candidates = _candidates(files, run, mode)
+    preferred = candidates.groupBy("dashboard_id").agg(F.max("file_name").alias("file_name"))
+    history = materialized(snapshot_json.file_elements(fetch(candidates.join(preferred, list(FILE_KEY), "left_semi"))))
+    if not mode.skips_empty_files:
+        return history
+    empty = snapshot_json.summarize(history).where("shape != 'unreadable' AND good_rows = 0")
+    others = candidates.join(empty.select("dashboard_id", F.col("file_name").alias("tried")), "dashboard_id")
+    older = others.where(F.col("file_name") < F.col("tried")).drop("tried")
+    return history.union(materialized(snapshot_json.file_elements(fetch(older))))
+
+
+def plan_refresh(tables: Tables, run: Run, mode: RefreshMode, history: DataFrame | None = None) -> DataFrame:
+    """One row per dashboard: its `source_file` and `mark`, and the `decision` to `fail`, `skip` or `compute`.
+
+    Without the result of `read_history`, just the days are parsed from the `snapshot_file` table.
+    """
+    if history is None:
+        history = snapshot_json.file_elements(_candidates(tables.snapshot_file, run, mode), snapshot_json.DAY_FIELDS)
     # Both sides of the join are grouped by dashboard already, and Spark's estimate of parsed files is far too low.
-    chosen = mode.choose_history(_candidates(tables, run, mode)).hint("merge")
+    chosen = mode.choose_history(snapshot_json.summarize(history)).hint("merge")
     is_usable = F.col("cause").isNull()
     mark = F.when(is_usable, F.coalesce("mark", F.lit(mode.first_mark(run))))
     last_day = F.lit(run.period.end)
@@ -166,6 +195,9 @@ def plan_refresh(tables: Tables, run: Run, mode: RefreshMode) -> DataFrame:
 def missing_rows(tables: Tables, run: Run, mode: RefreshMode, plan: DataFrame) -> DataFrame:
     """Each dashboard's report rows for its missing days. A facility is computed once, however many show it."""
     behind = plan.where(F.col("decision") == "compute").select("dashboard_id", "dt_start")
+    # As a literal, the first missing day becomes a filter on the scans.
+    first_missing = behind.agg(F.min("dt_start")).first()[0] or run.period.end
+    run = reaching_back(tables, run, max(first_missing, mode.earliest_day(run)))
     wanted = mode.source_codes(tables).join(behind, "dashboard_id")
     first_days = wanted.groupBy(F.col("source_code").alias("facility_id")).agg(F.min("dt_start").alias("first_day"))
     return (
@@ -177,11 +209,11 @@ def missing_rows(tables: Tables, run: Run, mode: RefreshMode, plan: DataFrame) -
     )
 
 
-def merge_history(tables: Tables, run: Run, mode: RefreshMode, plan: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The rows of every snapshot to publish. `is_new` tells the computed ones from the history."""
-    sources = plan.where(F.col("history_rows") > 0).select("dashboard_id", F.col("source_file").alias("file_name"))
-    history = read_rows(_candidates(tables, run, mode).join(sources, list(FILE_KEY), "left_semi"))
-    kept = mode.surviving_history(history, new_rows).select("dashboard_id", *REPORT_COLUMNS, "part", "row_index")
+def merge_history(history: DataFrame, mode: RefreshMode, plan: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The rows of every snapshot to publish. `is_new` tells the computed ones from those of `read_history`."""
+    sources = plan.where(F.col("history_rows") > 0).selectExpr("dashboard_id", "source_file AS file_name", "mark")
+    old_rows = snapshot_json.good_rows(history).join(sources, list(FILE_KEY))
+    kept = mode.surviving_history(old_rows, new_rows).select("dashboard_id", *REPORT_COLUMNS, "part", "row_index")
     return kept.unionByName(new_rows, allowMissingColumns=True).withColumn("is_new", F.col("row_index").isNull())
 
 
@@ -209,5 +241,11 @@ def outcomes(run: Run, mode: RefreshMode, plan: DataFrame, merged: DataFrame) ->
     )
 
 
-def _candidates(tables: Tables, run: Run, mode: RefreshMode) -> DataFrame:
-    return tables.snapshot_file.where(F.col("file_name").isin(*mode.history_files(run)))
+def _candidates(files: DataFrame, run: Run, mode: RefreshMode) -> DataFrame:
+    return files.where(F.col("file_name").isin(*mode.history_files(run)))
+
+
+def _preferred(summaries: DataFrame, mark: Column, cause: Column) -> DataFrame:
+    """Dated names sort by their day and after the latest copy's name, so the greatest name is the preferred one."""
+    choice = F.struct("file_name", "good_rows", mark.alias("mark"), cause.alias("cause"))
+    return summaries.groupBy("dashboard_id").agg(F.max(choice).alias("choice")).select("dashboard_id", "choice.*")

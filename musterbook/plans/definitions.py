@@ -2,7 +2,8 @@
 
 Each states a job's result in the most direct way, in DuckDB's dialect, for the default run and over the source
 tables as views. They are never used to compute a result; the tests hold every job against its definition.
-A line `-- uses: a, b` makes other definitions available under their names.
+A line `-- uses: a, b` makes other definitions available under their names, and a line `-- swaps: a for b`
+puts the definition `b` in the place of `a` throughout the statement.
 """
 
 from __future__ import annotations
@@ -12,12 +13,21 @@ from functools import cache
 from pathlib import Path
 
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+SWAPS = re.compile(r"^-- swaps: (\w+) for (\w+)$", re.MULTILINE)
 
 
 def sql_definition(name: str) -> str:
     """The definition as one self-contained statement."""
-    steps = ",\n".join(f"{step} AS (\n{_definitions()[step]})" for step in _with_dependencies(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return sql_statement(_definitions()[name])
+
+
+def sql_statement(text: str) -> str:
+    """SQL that uses definitions, as one self-contained statement."""
+    sources = {**_definitions(), "result": text}
+    swaps = [swap for name in _with_dependencies("result", sources) for swap in SWAPS.findall(sources[name])]
+    sources |= {old: sources[new] for old, new in swaps}
+    steps = ",\n".join(f"{name} AS (\n{sources[name]})" for name in _with_dependencies("result", sources))
+    return f"WITH {steps}\nSELECT * FROM result"
 
 
 def has_sql_definition(name: str) -> bool:
@@ -29,6 +39,6 @@ def _definitions() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _with_dependencies(name: str) -> list[str]:
-    used = [other for line in USES.findall(_definitions()[name]) for other in line.split(", ")]
-    return list(dict.fromkeys([*(step for other in used for step in _with_dependencies(other)), name]))
+def _with_dependencies(name: str, sources: dict[str, str]) -> list[str]:
+    used = [other for line in USES.findall(sources[name]) for other in line.split(", ")]
+    return list(dict.fromkeys([*(step for other in used for step in _with_dependencies(other, sources)), name]))

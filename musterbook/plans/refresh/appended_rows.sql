@@ -4,4 +4,4 @@ SELECT dashboard_id, coverage_report_active.*
 FROM coverage_report_active
 JOIN (SELECT DISTINCT * FROM dashboard_facility) USING (facility_id)
 JOIN append_marks USING (dashboard_id)
-WHERE fecha > mark
+WHERE fecha > mark AND fecha >= DATE '2026-01-01'

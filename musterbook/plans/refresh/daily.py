@@ -1,22 +1,23 @@
-"""The daily refresh of all dashboards, from choosing their history to writing the run log."""
+"""The daily refresh of dashboards, from choosing their history to recording what became of them."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.columns import REPORT_COLUMNS
-from musterbook.operators.facilities import dashboards
-from musterbook.operators.refresh import RefreshMode, merge_history, missing_rows, outcomes, plan_refresh
+from musterbook.operators.facilities import Facilities, Renames, dashboards, facility_table, rename_table
+from musterbook.operators.frames import stack
+from musterbook.operators.refresh import RefreshMode, merge_history, missing_rows, outcomes, plan_refresh, read_history
 from musterbook.plans.refresh.publication import Publication
+from musterbook.plans.refresh.records import RunRecords
 from musterbook.settings import Run
-from musterbook.sources.dashboard_folders import DashboardFolders, folders_at
-from musterbook.sources.stored_tables import StoredTable
+from musterbook.sources.dashboard_folders import DashboardFolders, FlatFolder, folders_at
 from musterbook.sources.tables import Tables
-from musterbook.workspace import cached, materialized
+from musterbook.workspace import materialized, stored
 
 logger = logging.getLogger(__name__)
 
@@ -47,71 +48,94 @@ class RefreshResult:
 class Refresh:
     """A refresh that is fully computed but has changed no file yet."""
 
-    run: Run
     outcomes: DataFrame
     publication: Publication
     snapshots: DashboardFolders
-    output_dir: str
 
     @classmethod
     def prepare(
-        cls, tables: Tables, run: Run, mode: RefreshMode, output_dir: str, store_dir: str | None = None
+        cls,
+        tables: Tables,
+        run: Run,
+        mode: RefreshMode,
+        output_dir: str,
+        store_dir: str | None = None,
+        layout: type[DashboardFolders] = DashboardFolders,
     ) -> Refresh:
-        spark = tables.dashboard_facility.sparkSession
-        snapshots = folders_at(spark, store_dir or f"{output_dir}/snapshots")
+        snapshots = folders_at(tables.spark, store_dir or f"{output_dir}/snapshots", layout)
         if store_dir:
-            with cached(snapshots.read(dashboards(tables.dashboard_facility), mode.history_files(run))) as files:
-                merged, results = _compute(tables.replace(snapshot_file=files), run, mode)
+            files = snapshots.listing(dashboards(tables.dashboard_facility), mode.history_files(run))
+            merged, results = _compute(files, tables, run, mode, snapshots)
         else:
-            merged, results = _compute(tables, run, mode)
+            merged, results = _compute(tables.snapshot_file, tables, run, mode)
 
         documents = results.where("published").selectExpr("dashboard_id", "merged_rows AS row_count", "data_end")
-        payloads = folders_at(spark, f"{output_dir}/payloads")
-        publication = Publication(documents, merged, mode.row_order(), run.day, payloads)
-        return cls(run, results, publication, snapshots, output_dir)
+        payloads = folders_at(tables.spark, f"{output_dir}/payloads", layout)
+        return cls(results, Publication(documents, merged, mode.row_order(), run.day, payloads), snapshots)
 
-    def complete(self) -> RefreshResult:
+    def complete(self, records: RunRecords) -> RefreshResult:
         """Publish, and then record what became of each dashboard."""
         self.publication.publish(self.snapshots)
-
-        log = self.outcomes.drop("source_file", "cause")
-        errors = self.outcomes.where(F.col("status") == "failed").withColumnRenamed("source_file", "file_name")
-        self._record("run_log", log)
-        self._record("last_errors", errors.select("dashboard_id", "mode", "file_name", "cause"))
-
-        statuses = dict(log.groupBy("status").count().collect())
+        statuses = dict(self.outcomes.groupBy("status").count().collect())
+        records.finished(self.outcomes, statuses.get("failed", 0))
         logger.log(logging.WARNING if "failed" in statuses else logging.INFO, "dashboards by status: %s", statuses)
-        rows = self.publication.rows.join(self.publication.documents, "dashboard_id")
-        return RefreshResult(
-            rows.select("dashboard_id", *REPORT_COLUMNS, "data_end"), log, statuses, f"{self.output_dir}/last_errors"
-        )
 
-    def _record(self, name: str, rows: DataFrame) -> None:
-        """Keep one record per run day and mode; a repeated run replaces its own."""
-        rows = rows.withColumn("run_day", F.lit(self.run.day))
-        path = f"{self.output_dir}/{name}"
-        table = StoredTable(rows.sparkSession, path, rows.schema, ("run_day", "mode"), shuffle_writes=False)
-        table.replace_partitions(rows)
+        rows = self.publication.rows.join(self.publication.documents, "dashboard_id")
+        published = rows.select("dashboard_id", *REPORT_COLUMNS, "data_end")
+        return RefreshResult(published, self.outcomes.drop("source_file", "cause"), statuses, records.last_errors.path)
 
 
 def refresh_dashboards(
     tables: Tables, run: Run, mode: RefreshMode, output_dir: str, store_dir: str | None = None
 ) -> RefreshResult:
-    """Bring every dashboard up to the end of the run's period.
+    """Bring every dashboard from its mark up to the end of the run's period.
 
     With a `store_dir`, history is read from the dashboards' folders there and new snapshots are added to them.
-    Without, it is read from the `snapshot_file` table and they go to `<output_dir>/snapshots`. Payloads, the run log
-    and the error records always go to `output_dir`. A run that was stopped at any point is simply started again.
-    The files of a dashboard that fails stay as they are; see `RefreshResult.failed`.
+    Without, it is read from the `snapshot_file` table and they go to `<output_dir>/snapshots`. Payloads and the
+    `RunRecords` always go to `output_dir`. A run that was stopped at any point is simply started again.
+
+    The files of a dashboard that fails stay as they are; see `RefreshResult.failed`. An error that ends the whole
+    job, such as a missing table, is recorded with its trace and then raised.
     """
-    return Refresh.prepare(tables, run, mode, output_dir, store_dir).complete()
+    records = RunRecords(tables.spark, output_dir, run.day, mode.name)
+    with records.watching():
+        return Refresh.prepare(tables, run, mode, output_dir, store_dir).complete(records)
+
+
+def refresh_folder(
+    tables: Tables,
+    run: Run,
+    mode: RefreshMode,
+    output_dir: str,
+    folder: str,
+    facilities: Facilities,
+    renames: Renames | None = None,
+) -> RefreshResult:
+    """`refresh_dashboards` for one dashboard that shows `facilities` and keeps its snapshots directly in `folder`.
+
+    No dashboard or alias table is read. The `renames` are used by the mode that renames codes.
+    """
+    records = RunRecords(tables.spark, output_dir, run.day, mode.name)
+    with records.watching():
+        own = tables.replace(
+            dashboard_facility=_single_dashboard(tables.spark, facilities),
+            facility_alias=rename_table(tables.spark, {} if renames is None else renames),
+        )
+        return Refresh.prepare(own, run, mode, output_dir, folder, FlatFolder).complete(records)
+
+
+def _single_dashboard(spark: SparkSession, facilities: Facilities) -> DataFrame:
+    """The listings of dashboard 0. One without a facility makes it exist even if the list is empty."""
+    listed = facility_table(spark, facilities).withColumn("dashboard_id", F.lit(0))
+    return stack(FlatFolder.dashboard(spark), listed)
 
 
-def _compute(tables: Tables, run: Run, mode: RefreshMode) -> tuple[DataFrame, DataFrame]:
+@stored
+def _compute(
+    files: DataFrame, tables: Tables, run: Run, mode: RefreshMode, store: DashboardFolders | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows to publish and each dashboard's outcome, both stored, so that they no longer depend on the history."""
-    plan = materialized(plan_refresh(tables, run, mode))
-    # As a literal, the first missing day becomes a filter on the scans.
-    first_missing = plan.agg(F.min("dt_start")).first()[0] or run.period.end
-    new_rows = materialized(missing_rows(tables, run.since(first_missing), mode, plan))
-    merged = materialized(merge_history(tables, run, mode, plan, new_rows))
-    return merged, materialized(outcomes(run, mode, plan, merged))
+    history = read_history(files, run, mode, store.contents if store else lambda chosen: chosen)
+    plan = materialized(plan_refresh(tables, run, mode, history))
+    merged = materialized(merge_history(history, mode, plan, materialized(missing_rows(tables, run, mode, plan))))
+    return merged, outcomes(run, mode, plan, merged)

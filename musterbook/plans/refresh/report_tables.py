@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.coverage import listed_coverage
+from musterbook.operators.coverage import listed_coverage, reaching_back
 from musterbook.settings import Run
 from musterbook.sources.schemas import REPORT_SCHEMA
 from musterbook.sources.stored_tables import StoredTable
@@ -41,8 +41,10 @@ class CoverageTable:
             raise ValueError("a negative look-back would leave days out")
 
         def new_rows(stored: DataFrame) -> DataFrame:
-            first_day = high_water_mark(stored, run) + timedelta(days=1 - lookback_days)
-            return listed_coverage(tables, run.since(first_day)).withColumn("refreshed", F.lit(True))
+            first_missing = high_water_mark(stored, run) + timedelta(days=1)
+            first_restated = max(first_missing - timedelta(days=lookback_days), run.period.start)
+            days = reaching_back(tables, run, min(first_missing, first_restated))
+            return listed_coverage(tables, days).withColumn("refreshed", F.lit(True))
 
         self._table.rewrite(new_rows)
 
@@ -69,7 +71,7 @@ class SnapshotSeries:
     def refresh(self, tables: Tables, run: Run) -> None:
         """Publish the days that are missing. A repeated run ignores what it published before and replaces it."""
         history = self.latest().where(F.col("run_day") < run.day)
-        missing = run.since(high_water_mark(history, run) + timedelta(days=1))
+        missing = reaching_back(tables, run, high_water_mark(history, run) + timedelta(days=1))
         new_rows = listed_coverage(tables, missing).withColumn("run_day", F.lit(run.day))
-        self._dated.replace_partitions(history.unionByName(new_rows).withColumn("snapshot_day", F.lit(run.day)))
-        self._latest.replace_partitions(self.snapshot(run.day).where(F.col("run_day") == run.day))
+        self._dated.replace_partition(history.unionByName(new_rows), run.day)
+        self._latest.replace_partition(self.snapshot(run.day).where(F.col("run_day") == run.day), run.day)

@@ -1,3 +1,4 @@
 -- The days of the reporting period.
+-- uses: first_day
 SELECT CAST(day AS DATE) AS fecha
-FROM generate_series(DATE '2026-01-01', DATE '2026-03-31', INTERVAL 1 DAY) AS days(day)
+FROM generate_series((FROM first_day), DATE '2026-03-31', INTERVAL 1 DAY) AS days(day)

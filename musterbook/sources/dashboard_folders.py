@@ -6,13 +6,12 @@ which must count as damage here. So the tasks list, read and write the files the
 
 from __future__ import annotations
 
-import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,14 +21,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.sources import paths
+from musterbook.sources.row_borders import read_part, row_borders
 
 DRAFTS = "_drafts"
 COPY_BLOCK_BYTES = 8 << 20
 PART_BYTES = 16 << 20
-SEARCH_BYTES = 64 << 10
-
-# What stands between two published rows. Its bare quotes can't occur inside a JSON string.
-ROW_SEPARATOR = re.compile(rb'\},\s*\{\s*"fecha":')
 
 # Executors get this module with each task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,35 +43,45 @@ class DashboardFolders:
     def read(
         self, dashboards: DataFrame, file_names: Sequence[str] | None = None, part_bytes: int | None = PART_BYTES
     ) -> DataFrame:
-        """Repeat each row of `dashboards` for every file in its folder, adding `file_name`, `part` and `content`.
+        """The `contents` of the files in the `listing`. They are read when the result is computed, not before."""
+        return self.contents(self.listing(dashboards, file_names), part_bytes)
 
-        With `file_names` only those are looked for. A snapshot larger than `part_bytes` comes as several parts, read
-        by different tasks, each a document of its own with a stretch of the rows. Files are read when the result is
-        computed, not before.
-        """
+    def listing(self, dashboards: DataFrame, file_names: Sequence[str] | None = None) -> DataFrame:
+        """Repeat each row of `dashboards` for every `file_name` in its folder, or for those of `file_names`."""
 
         def list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [self._sizes(dashboard_id, file_names) for dashboard_id in batch["dashboard_id"].to_pylist()]
-                yield batch.append_column("files", pa.array(found, pa.map_(pa.string(), pa.int64())))
+                found = [self._names(dashboard_id, file_names) for dashboard_id in batch["dashboard_id"].to_pylist()]
+                yield batch.append_column("files", pa.array(found, pa.list_(pa.string())))
+
+        listed = _by_dashboard(dashboards).mapInArrow(list_files, f"{dashboards.schema.toDDL()}, files array<string>")
+        return listed.select(*dashboards.columns, F.explode("files").alias("file_name"))
+
+    def contents(self, files: DataFrame, part_bytes: int | None = PART_BYTES) -> DataFrame:
+        """Add `part` and `content` to rows of `dashboard_id` and `file_name`.
+
+        A snapshot larger than `part_bytes` comes as several parts, read by different tasks. Each is the whole
+        document with only a stretch of its rows, so the parts say together exactly what the file says.
+        """
+
+        def find_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                named = batch.select(["dashboard_id", "file_name"]).to_pylist()
+                parts = [self._parts(**file, part_bytes=part_bytes) for file in named]
+                yield batch.append_column("parts", pa.array(parts, pa.list_(pa.list_(pa.int64()))))
 
         def read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                wanted = batch.select(["dashboard_id", "file_name", "size", "part", "parts"]).to_pylist()
-                for index, part in enumerate(wanted):
+                for index, part in enumerate(batch.select(["dashboard_id", "file_name", "borders"]).to_pylist()):
                     yield batch.slice(index, 1).append_column("content", pa.array([self._part(**part)], pa.binary()))
 
-        parts = (
-            _by_dashboard(dashboards)
-            .mapInArrow(list_files, f"{dashboards.schema.toDDL()}, files map<string, bigint>")
-            .select(*dashboards.columns, F.explode("files").alias("file_name", "size"))
-            .withColumn("parts", F.expr(f"size DIV {part_bytes} + 1") if part_bytes else F.lit(1))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
+        parts = files.mapInArrow(find_parts, f"{files.schema.toDDL()}, parts array<array<bigint>>").select(
+            *files.columns, F.posexplode("parts").alias("part", "borders")
         )
         return (
             _by_dashboard(parts, "file_name", "part")
             .mapInArrow(read_parts, f"{parts.schema.toDDL()}, content binary")
-            .select(*dashboards.columns, "file_name", "part", F.col("content").cast("string"))
+            .select(*files.columns, "part", F.col("content").cast("string"))
         )
 
     def write(self, files: DataFrame) -> None:
@@ -133,40 +139,67 @@ class DashboardFolders:
     def _location(self) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(self.uri)
 
-    def _sizes(self, dashboard_id: int, file_names: Sequence[str] | None) -> list[tuple[str, int]]:
-        filesystem, root = self._location
-        folder = f"{root}/{dashboard_id}"
+    def _folder(self, dashboard_id: int) -> str:
+        return f"{self._location[1]}/{dashboard_id}"
+
+    def _drafts(self) -> str:
+        return f"{self._location[1]}/{DRAFTS}"
+
+    def _open(self, dashboard_id: int, file_name: str) -> pa.NativeFile:
+        return self._location[0].open_input_file(f"{self._folder(dashboard_id)}/{file_name}")
+
+    def _names(self, dashboard_id: int, file_names: Sequence[str] | None) -> list[str]:
+        folder = self._folder(dashboard_id)
         everything = fs.FileSelector(folder, allow_not_found=True)
         wanted = everything if file_names is None else [f"{folder}/{name}" for name in file_names]
-        return [(entry.base_name, entry.size) for entry in filesystem.get_file_info(wanted) if entry.is_file]
+        return [entry.base_name for entry in self._location[0].get_file_info(wanted) if entry.is_file]
 
-    def _part(self, dashboard_id: int, file_name: str, size: int, part: int, parts: int) -> bytes:
-        filesystem, root = self._location
-        with filesystem.open_input_file(f"{root}/{dashboard_id}/{file_name}") as file:
-            return file.read() if parts == 1 else _rows_between(file, size * part // parts, size * (part + 1) // parts)
+    def _parts(self, dashboard_id: int, file_name: str, part_bytes: int | None) -> list[list[int]]:
+        """The borders that `read_part` needs for each part. A file that is read whole is one part without any."""
+        with self._open(dashboard_id, file_name) as file:
+            borders = row_borders(file, part_bytes) if part_bytes and file.size() > part_bytes else []
+        return [[borders[0], start, end, borders[-1]] for start, end in pairwise(borders)] or [[]]
+
+    def _part(self, dashboard_id: int, file_name: str, borders: list[int]) -> bytes:
+        with self._open(dashboard_id, file_name) as file:
+            return read_part(file, *borders) if borders else file.read()
 
     def _blocks(self, dashboard_id: int, file_name: str) -> Iterator[bytes]:
-        filesystem, root = self._location
-        with filesystem.open_input_stream(f"{root}/{dashboard_id}/{file_name}", compression=None) as stream:
-            while block := stream.read(COPY_BLOCK_BYTES):
+        with self._open(dashboard_id, file_name) as file:
+            while block := file.read(COPY_BLOCK_BYTES):
                 yield block
 
     def _replace(self, dashboard_id: int, file_name: str, blocks: Iterable[bytes]) -> None:
         if "/" in file_name or not file_name.strip("."):
             raise ValueError(f"{file_name!r} is not the name of a file in the folder of dashboard {dashboard_id}")
-        filesystem, root = self._location
-        filesystem.create_dir(f"{root}/{DRAFTS}")
-        filesystem.create_dir(f"{root}/{dashboard_id}")
-        draft = f"{root}/{DRAFTS}/{uuid.uuid4().hex}"
+        filesystem, folder = self._location[0], self._folder(dashboard_id)
+        filesystem.create_dir(self._drafts())
+        filesystem.create_dir(folder)
+        draft = f"{self._drafts()}/.{uuid.uuid4().hex}"
         with filesystem.open_output_stream(draft, compression=None) as stream:
             for block in blocks:
                 stream.write(block)
-        filesystem.move(draft, f"{root}/{dashboard_id}/{file_name}")
+        filesystem.move(draft, f"{folder}/{file_name}")
+
+
+class FlatFolder(DashboardFolders):
+    """The files of a single dashboard, directly in the root. Its drafts lie there too, under hidden names."""
+
+    @staticmethod
+    def dashboard(spark: SparkSession) -> DataFrame:
+        """The one row that stands for the folder's dashboard."""
+        return spark.range(1, numPartitions=1).toDF("dashboard_id")
+
+    def _folder(self, dashboard_id: int) -> str:
+        return self._location[1]
 
+    def _drafts(self) -> str:
+        return self._location[1]
 
-def folders_at(spark: SparkSession, root: str) -> DashboardFolders:
+
+def folders_at(spark: SparkSession, root: str, layout: type[DashboardFolders] = DashboardFolders) -> DashboardFolders:
     """The dashboard folders under a path that is written as for any Spark reader."""
-    return DashboardFolders(paths.qualified_uri(spark, root).replace("s3a://", "s3://", 1))
+    return layout(paths.qualified_uri(spark, root).replace("s3a://", "s3://", 1))
 
 
 def _by_dashboard(rows: DataFrame, *finer_keys: str) -> DataFrame:
@@ -174,28 +207,6 @@ def _by_dashboard(rows: DataFrame, *finer_keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "dashboard_id", *finer_keys)
 
 
-def _rows_between(file: pa.NativeFile, start: int, end: int) -> bytes:
-    """The rows that begin between two offsets of a snapshot, inside the file's own opening and closing text.
-
-    Every byte of the file is in some part, so damage anywhere makes at least one part unreadable.
-    """
-    size = file.size()
-    opening = b"".join(file.read_at(SEARCH_BYTES, 0).partition(b"[")[:2])
-    closing = b"".join(file.read_at(SEARCH_BYTES, max(size - SEARCH_BYTES, 0)).rpartition(b"]")[1:])
-    first, last = (_next_row_separator(file, start) + 1 if start else 0), _next_row_separator(file, end)
-    if first > last:
-        return opening + closing
-    return (opening if first else b"") + file.read_at(last - first, first) + (closing if last < size else b"")
-
-
-def _next_row_separator(file: pa.NativeFile, offset: int) -> int:
-    """The position of the first comma between two rows after the offset, or the file's size if there is none."""
-    for window in range(offset, file.size(), SEARCH_BYTES // 2):
-        if found := ROW_SEPARATOR.search(file.read_at(SEARCH_BYTES, window)):
-            return window + found.start() + 1
-    return file.size()
-
-
 def _join_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the texts that one dashboard has in one batch with commas. A chunk takes the position of its first text."""
     for batch in batches:

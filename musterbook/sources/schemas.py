@@ -38,4 +38,7 @@ SCHEMAS = {
     "dashboard_facility": "dashboard_id bigint, facility_id string",
     "snapshot_file": "dashboard_id bigint, file_name string, content string",
     "facility_alias": "old_code string, new_code string",
+    "planned_leave": """
+        leave_id bigint, person_id bigint, from_date date, to_date date, status string, created_at timestamp_ntz""",
+    "work_time_limit": "contract_type string, max_days_per_week int, max_consecutive_days int",
 }

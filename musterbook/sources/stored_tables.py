@@ -57,6 +57,17 @@ class StoredTable:
             raise ValueError(f"{self.path} has no partitions to replace")
         self._write(rows, "overwrite")
 
+    def replace_partition(self, rows: DataFrame, *values: object) -> None:
+        """Make `rows` the content of the partition with these plain values, even if there are no rows."""
+        if not values or len(values) != len(self.partition_by):
+            raise ValueError(f"a partition of {self.path} has one value for each of {self.partition_by}")
+        content = rows.select(*(name for name in self.columns if name not in self.partition_by))
+        content.write.mode("overwrite").parquet(self.partition_path(*values))
+
+    def partition_path(self, *values: object) -> str:
+        """The folder for these values of the first partition columns."""
+        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
+
     def rewrite(self, new_rows: Callable[[DataFrame], DataFrame]) -> None:
         """Replace partitions by rows that are computed from the stored ones.
 
@@ -78,10 +89,11 @@ class StoredTable:
 
         `combine` must be idempotent, because changes are merged again after a stop.
         """
+        day = self.partition_by[0]
         with cached(changes):
-            days = days_of(changes)
+            days = days_of(changes, day)
             if days:
-                self.rewrite(lambda stored: combine(on_days(stored, days), changes))
+                self.rewrite(lambda stored: combine(on_days(stored, days, day), changes))
 
     def _finish_journal(self) -> None:
         for name in paths.names_in(self.spark, f"{self.path}/{JOURNAL}"):
@@ -119,12 +131,12 @@ def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Dat
     return table.read()
 
 
-def days_of(rows: DataFrame) -> list[date]:
+def days_of(rows: DataFrame, column: str = "fecha") -> list[date]:
     """The distinct days of `rows`, to prune partitions with. The calendar bounds their number."""
-    return [row.fecha for row in rows.select("fecha").distinct().collect()]
+    return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
+def on_days(rows: DataFrame, days: Collection[date], column: str = "fecha") -> DataFrame:
     """The rows of the given days. These go in as text, because `lit` fails on stray dates such as the year 1."""
     literals = ", ".join(f"DATE '{day}'" for day in days)
-    return rows.where(f"fecha IN ({literals})" if days else "false")
+    return rows.where(f"{column} IN ({literals})" if days else "false")

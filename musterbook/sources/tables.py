@@ -14,9 +14,10 @@ from musterbook.sources.schemas import SCHEMAS
 
 
 class Tables:
-    """The eight source tables. Each is opened when it is first used, so a job needs only those that it reads."""
+    """The source tables. Each is opened when it is first used, so a job needs only those that it reads."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+        self.spark = spark
         self.table = cache(open_table)
 
     @classmethod
@@ -27,19 +28,19 @@ class Tables:
             rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
             return _fill_cores(rows) if name == "snapshot_file" else rows
 
-        return cls(open_table)
+        return cls(spark, open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
         """Tables or views registered as `<database>.<name>`."""
-        return cls(lambda name: spark.table(f"{database}.{name}"))
+        return cls(spark, lambda name: spark.table(f"{database}.{name}"))
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables with some swapped for other DataFrames, which may be streams."""
         unknown = frames.keys() - SCHEMAS.keys()
         if unknown:
             raise ValueError(f"not source tables: {sorted(unknown)}")
-        return Tables(lambda name: frames[name] if name in frames else self.table(name))
+        return Tables(self.spark, lambda name: frames[name] if name in frames else self.table(name))
 
     def loaded_by(self, moment: datetime) -> Tables:
         """The same tables without the timecards that arrived after `moment`, as a run at that time saw them."""
@@ -85,6 +86,16 @@ class Tables:
         """Renamed facility codes, one row per former code."""
         return self.table("facility_alias")
 
+    @property
+    def planned_leave(self) -> DataFrame:
+        """People's requests to be away for a range of days, granted or not."""
+        return self.table("planned_leave")
+
+    @property
+    def work_time_limit(self) -> DataFrame:
+        """How many days each contract type may work in a week and in a row."""
+        return self.table("work_time_limit")
+
 
 def _fill_cores(files: DataFrame) -> DataFrame:
     """Snapshots compress so well that a scan may have too few splits to parse them on all cores. If so, spread it."""

@@ -66,6 +66,15 @@ COLUMNS = {
     "dashboard_facility": {"dashboard_id": ID, "facility_id": TEXT},
     "snapshot_file": {"dashboard_id": ID, "file_name": TEXT, "content": TEXT},
     "facility_alias": {"old_code": TEXT, "new_code": TEXT},
+    "planned_leave": {
+        "leave_id": ID,
+        "person_id": ID,
+        "from_date": DAY,
+        "to_date": DAY,
+        "status": TEXT,
+        "created_at": TIME,
+    },
+    "work_time_limit": {"contract_type": TEXT, "max_days_per_week": pa.int32(), "max_consecutive_days": pa.int32()},
 }
 
 _next_id = count(1000)
@@ -77,7 +86,7 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write all eight tables, empty unless given, and return their folder."""
+    """Write all source tables, empty unless given, and return their folder."""
     for table in COLUMNS:
         write_rows(folder / "tables" / f"{table}.parquet", table, rows.get(table, []))
     return str(folder / "tables")
@@ -161,6 +170,15 @@ def alias(old_code, new_code) -> dict:
     return {"old_code": old_code, "new_code": new_code}
 
 
+def leave(person=1, first=32, last=32, status="GRANTED") -> dict:
+    days = {"from_date": march(first), "to_date": march(last)}
+    return {"leave_id": next(_next_id), "person_id": person, "status": status, **days}
+
+
+def limit(contract="PERMANENT", per_week=5, in_a_row=6) -> dict:
+    return {"contract_type": contract, "max_days_per_week": per_week, "max_consecutive_days": in_a_row}
+
+
 def figure(day, facility="A", contract=None, value=1.0) -> dict:
     """A published row with the same value in all seven metrics."""
     key = {"fecha": march(day).isoformat(), "facility_id": facility, "tipo_contratacion": contract}

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from musterbook.plans.catalog import all_jobs
 from musterbook.session import build_session
 from tests.builders import write_tables
+from tests.compare import rows_of
 from tests.messy_tables import messy_tables
 
 
@@ -45,3 +47,13 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def job_rows(spark: SparkSession, tmp_path: Path):
+    """Runs a job, with any options, on tables of just the given rows, and returns its rows in sorted order."""
+
+    def run(name: str, options: dict | None = None, **tables: list[dict]) -> list[tuple]:
+        return rows_of(all_jobs()[name](spark, write_tables(tmp_path, **tables), **(options or {})))
+
+    return run

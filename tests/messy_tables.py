@@ -71,6 +71,11 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             for name in dice.sample(names, dice.randint(0, 6))
         ],
         "facility_alias": [{"old_code": old, "new_code": new} for old, new in renames.items()],
+        "planned_leave": dice.with_repeats(_leave, 40),
+        "work_time_limit": [
+            {"contract_type": name, "max_days_per_week": dice.randint(2, 7), "max_consecutive_days": dice.randint(2, 9)}
+            for name in ("PERMANENT", "None", "ESTÁGIO", "UNUSED")
+        ],
     }
 
 
@@ -136,6 +141,14 @@ def _booking(dice: Dice) -> dict:
     }
 
 
+def _leave(dice: Dice) -> dict:
+    return dice.dates() | {
+        "leave_id": dice.randint(1, 30),
+        "person_id": dice.maybe(dice.randint(4, 30)),
+        "status": dice.pick("GRANTED", "GRANTED", "granted", "REQUESTED"),
+    }
+
+
 def _schedule(dice: Dice) -> dict:
     shifts = dice.some(lambda: {"cycle_day": dice.pick(-1, 0, 1, 1, 2, 3), "workable": dice.pick(True, True, False)}, 8)
     return {

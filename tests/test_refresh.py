@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import json
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from musterbook import cli
-from musterbook.columns import METRICS, REPORT_COLUMNS, REQUESTED_TOTAL
+from musterbook.columns import METRICS, REPORT_COLUMNS, REQUESTED_TOTAL, ROSTERED_TOTAL
 from musterbook.operators.refresh import REPLACE_DATES, TRUNCATE_APPEND
 from musterbook.plans.refresh import jobs
-from musterbook.plans.refresh.daily import DashboardsFailed, Refresh, refresh_dashboards
+from musterbook.plans.refresh.daily import DashboardsFailed, Refresh, refresh_dashboards, refresh_folder
+from musterbook.plans.refresh.records import RunRecords
 from musterbook.settings import DEFAULT_RUN
-from musterbook.sources.dashboard_folders import folders_at
+from musterbook.sources.dashboard_folders import PART_BYTES, folders_at
+from musterbook.sources.row_borders import read_part, row_borders
 from musterbook.sources.snapshot_json import file_summaries, read_rows
 from musterbook.sources.tables import Tables
-from tests.builders import alias, card, detail, figure, frame, listing, request, snapshot, wrapped, write_tables
+from tests.builders import alias, card, detail, figure, frame, listing, march, request, snapshot, wrapped, write_tables
 from tests.compare import assert_same_rows, rows_of
 
 TODAY = "data_2026-04-01.json"
@@ -166,6 +173,11 @@ def test_a_large_snapshot_reads_the_same_in_parts_as_whole(spark, tmp_path, part
         json.dumps(rows, ensure_ascii=False, separators=(",", ":")),
         json.dumps({"data_end": "2026-03-31", "rows": rows}, indent=2),
         json.dumps(rows, sort_keys=True),
+        json.dumps({"tags": [], "rows": rows, "data_end": "2026-03-31", "notes": []}),
+        json.dumps({"before": rows[:3], "nested": {"rows": rows[:3]}, "rows": rows, "after": rows[:3]}),
+        json.dumps([{"first": rows[:2]} | row for row in rows]),
+        whole.replace("}, {", "},, {", 1),
+        whole.replace("}],", "},],"),
         whole[:-300],
         whole.replace(": 17,", ": 17", 1),
     ]
@@ -176,8 +188,95 @@ def test_a_large_snapshot_reads_the_same_in_parts_as_whole(spark, tmp_path, part
 
     assert parts.count() > 4 * len(texts)
     assert_same_rows(file_summaries(parts), file_summaries(files))
-    in_order = read_rows(parts).where("dashboard_id < 4").orderBy("dashboard_id", "part", "row_index")
-    assert [row[REQUESTED_TOTAL] for row in in_order.collect()] == list(range(1, 32)) * 4
+    in_order = read_rows(parts).where("dashboard_id < 7").orderBy("dashboard_id", "part", "row_index")
+    assert [row[REQUESTED_TOTAL] for row in in_order.collect()] == list(range(1, 32)) * 7
+
+
+TEXTS = st.text('[]{},:"\\a', max_size=4)
+VALUES = st.recursive(TEXTS | st.just(1), lambda inner: st.lists(inner) | st.dictionaries(TEXTS, inner), max_leaves=5)
+
+
+@settings(deadline=None, max_examples=300)
+@given(VALUES, st.lists(VALUES, min_size=3), VALUES, st.integers(1, 9), st.integers(0, 200), st.sampled_from('],"\\ '))
+def test_parts_are_valid_exactly_if_the_file_is_and_hold_its_rows(before, rows, after, scan_bytes, place, splinter):
+    def rows_in(*texts):
+        try:
+            return [row for text in texts for row in json.loads(text)["rows"]]
+        except (ValueError, KeyError, TypeError):
+            return None
+
+    intact = json.dumps({"before": before, "rows": rows, "after": after}).replace('"rows"', '"r\\u006fws"')
+    for text in (intact, intact[:place] + splinter + intact[place:]):
+        file = pa.BufferReader(text.encode())
+        borders = row_borders(file, 1, scan_bytes)
+        parts = [read_part(file, borders[0], *ends, borders[-1]) for ends in pairwise(borders)] or [text]
+        assert rows_in(*parts) == rows_in(text)
+        assert text != intact or len(parts) == len(rows)
+
+
+@pytest.mark.parametrize(("mode", "new_rows"), [(REPLACE_DATES, 2), (TRUNCATE_APPEND, 3)])
+def test_a_flat_folder_with_a_very_large_old_snapshot_keeps_all_its_history(spark, data_dir, tmp_path, mode, new_rows):
+    row = {name: value for name, value in figure(20, value="8").items() if name not in (REQUESTED_TOTAL, ROSTERED_TOTAL)}
+    history = [row | {"facility_id": f"F{number:04}", "remark": "x" * 9000} for number in range(2000)]
+    old_file = json.dumps({"tags": [], "rows": history, "data_end": "2026-03-28", "notes": []})
+    assert len(old_file) > PART_BYTES
+    folder = tmp_path / "site"
+    folder.mkdir()
+    (folder / "data_2026-03-29.json").write_text(old_file)
+    tables = Tables.from_folder(spark, data_dir).replace(dashboard_facility=None, facility_alias=None, snapshot_file=None)
+
+    refresh_folder(tables, DEFAULT_RUN, mode, f"{tmp_path}/out", str(folder), ["A"], {"OLD": "A"}).raise_for_failures()
+    after = contents(folder)
+    assert {path.name for path in folder.iterdir()} == {"data_2026-03-29.json", TODAY, "data.json"}
+    assert after["data_2026-03-29.json"] == old_file and after[TODAY] == after["data.json"]
+    published = json.loads(after["data.json"])["rows"]
+    kept = [figure(20, old["facility_id"], value=8) | {REQUESTED_TOTAL: 0, ROSTERED_TOTAL: 0} for old in history]
+    assert published[:2000] == kept and [new["facility_id"] for new in published[2000:]] == ["A"] * new_rows
+    assert json.loads(contents(tmp_path / "out/payloads")["rows.json"]) == published
+
+
+@pytest.mark.parametrize("mode", [REPLACE_DATES, TRUNCATE_APPEND])
+def test_the_command_catches_up_from_a_mark_before_its_start(data_dir, spark, tmp_path, mode):
+    (tmp_path / "site").mkdir()
+    (tmp_path / "site/data_2026-03-28.json").write_text(wrapped(figure(27), data_end=27))
+    options = ["--mode", mode.name, "--run-time", "2026-04-01T12:00", "--start", "2026-03-31", "--facility", "A"]
+    assert cli.main(["refresh-folder", f"{tmp_path}/site", "--data", data_dir, "--output", f"{tmp_path}/out", *options]) == 0
+    assert [day for day, *_ in outline(contents(tmp_path / "site")["data.json"])] == [27, 28, 30, 31]
+
+
+def test_replace_dates_catches_up_from_a_mark_of_any_age(job_rows):
+    ancient = json.dumps({"rows": [figure(1)], "data_end": "0001-01-01"})
+    tables = {"timecard": [card(day=-70), card(day=2)], "snapshot_file": [snapshot(1, None, ancient)]}
+    rows = job_rows("refresh_replace_dates", dashboard_facility=[listing()], **tables)
+    assert [row[1] for row in rows] == [march(-70), march(1), march(2)]
+
+
+def test_the_last_errors_follow_a_crash_a_failure_and_a_repair(spark, data_dir, tmp_path):
+    store, tables = make_store(tmp_path / "store"), Tables.from_folder(spark, data_dir)
+    records = RunRecords(spark, f"{tmp_path}/out", DEFAULT_RUN.day, REPLACE_DATES.name)
+    before, arguments = contents(store), (DEFAULT_RUN, REPLACE_DATES, f"{tmp_path}/out", store)
+    nowhere = Tables.from_folder(spark, f"{tmp_path}/nowhere")
+
+    with pytest.raises(AnalysisException, match="timecard"):
+        refresh_dashboards(Tables(spark, lambda name: (nowhere if name == "timecard" else tables).table(name)), *arguments)
+    [crash] = records.last_errors.read().collect()
+    assert "timecard" in crash.cause and "Traceback" in crash.trace and contents(store) == before
+
+    refresh_dashboards(tables, *arguments)
+    assert rows_of(records.last_errors.read(), "dashboard_id", "cause") == [(BROKEN, "unreadable")]
+    Path(store, f"{BROKEN}/data_2026-03-31.json").write_text(wrapped(figure(30), data_end=30))
+    refresh_dashboards(tables, *arguments)
+    assert records.last_errors.read().isEmpty()
+
+    log = records.attempts.read()
+    whole_job = rows_of(log.where("dashboard_id IS NULL"), "attempt", "status", "last_errors")
+    assert whole_job == [(1, "crashed", 1), (2, "some_failed", 1), (3, "finished", 0)] and log.count() == 3 + 2 * 5
+
+
+def test_a_crash_that_cannot_be_recorded_is_still_raised(spark, tmp_path):
+    (tmp_path / "out").write_text("a file where the output folder should be")
+    with pytest.raises(AnalysisException, match="nowhere"):
+        refresh_dashboards(Tables.from_folder(spark, f"{tmp_path}/nowhere"), DEFAULT_RUN, REPLACE_DATES, f"{tmp_path}/out")
 
 
 def test_a_task_that_fails_in_mid_write_leaves_the_old_file(spark, tmp_path):
