@@ -4,86 +4,92 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import midnight, month_start
-from musterbook.operators.frames import stack
+from musterbook.functions.dates import month_start
 from musterbook.operators.presence import flat_cards
 from musterbook.sources import paths
-from musterbook.sources.stored_tables import StoredTable
+from musterbook.sources.stored_tables import StoredTable, days_of, on_days
 from musterbook.workspace import materialized, scratch_scope
 
 SCHEMA = """
     timecard_id bigint, employee_id bigint, applied_for timestamp_ntz, facility_id string, absence_id bigint,
-    assignment_id bigint, loaded_at timestamp_ntz, is_deleted boolean, is_superseded boolean, load_month date"""
+    assignment_id bigint, loaded_at timestamp_ntz, is_deleted boolean, is_superseded boolean, load_day date"""
 
 # Of two deliveries of a card, the one that is greater in these columns wins. Null is lowest.
 PRECEDENCE = ("loaded_at", "is_deleted", "absence_id", "assignment_id", "employee_id", "applied_for", "facility_id")
 
 
 class CardTable:
-    """Stored by the month of arrival, so that a batch rewrites only its own month and those whose cards it corrects.
+    """Stored by the day of arrival, so that a correction rewrites only the day on which its card first came.
 
     Deleted and superseded cards stay as flagged rows. That is what keeps a replayed batch from reviving them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, SCHEMA, ("load_month",), shuffle_writes=False)
+        self._table = StoredTable(spark, path, SCHEMA, ("load_day",))
         self._finished = f"{path}/_finished_months"
 
     def current(self) -> DataFrame:
         """The winning delivery of each card, unless that is a deletion."""
         is_current = ~F.col("is_superseded") & ~F.col("is_deleted")
-        return self._table.read().where(is_current).drop("is_deleted", "is_superseded", "load_month")
+        return self._table.read().where(is_current).drop("is_deleted", "is_superseded", "load_day")
 
     def catch_up(self, timecard: DataFrame) -> list[date]:
         """Apply the months that aren't finished yet, oldest first, and return them.
 
-        The newest month may still be receiving cards, so it counts as finished only once a later one has begun.
+        The source is read once, into a scratch table stored by month. The newest month may still be receiving cards,
+        so it counts as finished only once a later one has begun.
         """
         spark = self._table.spark
-        months = sorted(row[0] for row in timecard.select(_load_month()).distinct().collect())
-        finished = paths.names_in(spark, self._finished)
-        pending = [month for month in months if month.isoformat() not in finished]
-        for month in pending:
-            self.apply_month(timecard, month)
-            if month != months[-1]:
-                paths.touch(spark, f"{self._finished}/{month.isoformat()}")
+        deliveries = _deliveries(timecard)
+        unfinished = deliveries.where(~F.col("load_month").cast("string").isin(paths.names_in(spark, self._finished)))
+        with scratch_scope():
+            staged = materialized(unfinished, partition_by=["load_month"])
+            pending = sorted(days_of(staged, "load_month"))
+            for month in pending:
+                self._apply(staged, month)
+                if month != pending[-1]:
+                    paths.touch(spark, f"{self._finished}/{month.isoformat()}")
         return pending
 
     def apply_month(self, timecard: DataFrame, month: date) -> None:
         """Insert, update and delete cards as all deliveries of one month say. Months may come in any order."""
-        arrival, first_day = F.col("loaded_at"), F.lit(month)
-        in_month = (arrival >= midnight(first_day)) & (arrival < midnight(F.add_months(first_day, 1)))
+        self._apply(_deliveries(timecard), month)
+
+    def _apply(self, deliveries: DataFrame, month: date) -> None:
+        """Of a card that is current in another month too, the delivery of the earlier month loses.
+
+        Earlier days are flagged before the month's own are written. A stop in between is mended by the replay.
+        """
         with scratch_scope():
-            batch = materialized(_winners(flat_cards(timecard).where(in_month))).withColumn("load_month", first_day)
-            self._table.rewrite(lambda stored: _affected_months(stored, batch, month))
+            batch = materialized(_winners(on_days(deliveries, [month], "load_month")))
+            self._table.rewrite(lambda stored: _superseded_days(stored.where(F.col("load_day") < month), batch))
+            later = self._table.read().where(month_start("load_day") > month)
+            self._table.replace_partitions(_flagged(batch.withColumn("is_superseded", F.lit(False)), later))
 
 
-def _load_month() -> Column:
-    return month_start(F.col("loaded_at").cast("date"))
+def _deliveries(timecard: DataFrame) -> DataFrame:
+    load_day = F.col("loaded_at").cast("date")
+    cards = flat_cards(timecard).select("timecard_id", *PRECEDENCE)
+    return cards.withColumns({"load_day": load_day, "load_month": month_start(load_day)})
 
 
 def _winners(deliveries: DataFrame) -> DataFrame:
     """Each card's winning delivery. Every task drops its own losers before the shuffle."""
     best_first = Window.partitionBy("timecard_id").orderBy(*map(F.desc_nulls_last, PRECEDENCE))
-    ranked = deliveries.select("timecard_id", *PRECEDENCE, F.row_number().over(best_first).alias("place"))
+    ranked = deliveries.withColumn("place", F.row_number().over(best_first))
     return ranked.where("place = 1").drop("place")
 
 
-def _affected_months(stored: DataFrame, batch: DataFrame, month: date) -> DataFrame:
-    """The batch's month, and each earlier month in which it supersedes a card, with their flags brought up to date."""
-    others = stored.where(F.col("load_month") != month)
-    # Of a card that is current in another month, the delivery of the earlier of the two months loses.
-    losers = materialized(
-        others.where("NOT is_superseded")
-        .join(batch, "timecard_id", "left_semi")
-        .select("timecard_id", F.least("load_month", F.lit(month)).alias("load_month"), F.lit(True).alias("has_lost"))
-    )
-    months = [row.load_month for row in losers.select("load_month").distinct().collect()]
-    return (
-        stack(others.where(F.col("load_month").isin(months)), batch)
-        .join(losers, ["timecard_id", "load_month"], "left")
-        .withColumn("is_superseded", F.coalesce("has_lost", "is_superseded", F.lit(False)))
-    )
+def _superseded_days(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """The earlier days on which the batch supersedes a card, with their flags brought up to date."""
+    current = earlier.where("NOT is_superseded").select("timecard_id", "load_day")
+    losers = materialized(current.join(batch, "timecard_id", "left_semi"))
+    return _flagged(on_days(earlier, days_of(losers, "load_day"), "load_day"), losers)
+
+
+def _flagged(cards: DataFrame, superseded: DataFrame) -> DataFrame:
+    marks = superseded.select("timecard_id", F.lit(True).alias("has_lost")).distinct()
+    return cards.join(marks, "timecard_id", "left").withColumn("is_superseded", F.coalesce("has_lost", "is_superseded"))

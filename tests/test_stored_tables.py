@@ -65,9 +65,9 @@ def test_cards_are_corrected_deleted_and_revived_and_replays_change_nothing(spar
     table = CardTable(spark, f"{tmp_path}/cards")
 
     assert table.catch_up(tables.loaded_by(february).timecard) == [date(2026, 1, 1), date(2026, 2, 1)]
-    settled = data_files(tmp_path / "cards/load_month=2026-01-01")
+    settled = data_files(tmp_path / "cards/load_day=2026-01-19")
     assert table.catch_up(tables.timecard) == [date(2026, 2, 1), date(2026, 3, 1)]
-    assert data_files(tmp_path / "cards/load_month=2026-01-01") == settled
+    assert data_files(tmp_path / "cards/load_day=2026-01-19") == settled
     assert rows_of(table.current(), "timecard_id", "assignment_id") == [(2, 5), (3, 7)]
 
     for month in (date(2026, 2, 1), date(2026, 1, 1)):
@@ -75,6 +75,32 @@ def test_cards_are_corrected_deleted_and_revived_and_replays_change_nothing(spar
         assert rows_of(table.current(), "timecard_id", "assignment_id") == [(2, 5), (3, 7)]
 
 
+def test_the_source_is_read_once_and_a_correction_rewrites_only_one_day(spark, tmp_path):
+    deliveries = [card(timecard_id=day, loaded_at=at(day, 0)) for day in (-40, -39, -10)]
+    correction = card(timecard_id=-40, loaded_at=at(5, 0), assignment=5)
+    tables = Tables.from_folder(spark, write_tables(tmp_path, timecard=[*deliveries, correction]))
+    table, rows_read = CardTable(spark, f"{tmp_path}/cards"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert len(table.catch_up(tables.loaded_by(at(0, 0)).timecard.mapInArrow(counting, tables.timecard.schema))) == 2
+    assert rows_read.value == len(deliveries)
+    other_day = data_files(tmp_path / f"cards/load_day={march(-39)}")
+    table.catch_up(tables.timecard)
+    assert data_files(tmp_path / f"cards/load_day={march(-39)}") == other_day
+    assert rows_of(table.current(), "timecard_id", "assignment_id") == [(-40, 5), (-39, None), (-10, None)]
+
+
+def test_a_repeated_run_without_rows_withdraws_what_it_had_published(spark, tmp_path, late_cards):
+    series = SnapshotSeries(spark, f"{tmp_path}/series")
+    for loaded_by in (at(3, 12), at(0, 0)):
+        series.refresh(late_cards.loaded_by(loaded_by), Run.at(at(3, 12)))
+    assert series.latest().isEmpty() and series.snapshot(march(3)).isEmpty()
+
+
 def test_a_rewrite_that_stops_in_mid_swap_is_finished_by_the_next(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, f"{tmp_path}/table", "fecha date, value bigint")
     table.create(frame(spark, "fecha value", [(march(1), 1), (march(2), 2)]))
