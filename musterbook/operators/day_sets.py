@@ -51,13 +51,11 @@ def first_day(days: str) -> Column:
     return F.expr(f"date_from_unix_date(block + bit_count(({days} - 1) & ~{days}))")
 
 
-def stretch(days: str, span: int, into_next_block: bool = False) -> Column:
-    """Each day of the set with the `span - 1` days after it: the part in the same block, or the part in the next."""
-    moves = [
-        f"shiftright({days}, {BLOCK_DAYS - step})" if into_next_block else f"shiftleft({days}, {step})"
-        for step in range(span)
-    ]
-    return F.expr(f"({' | '.join(moves)}) & {WHOLE_BLOCK}")
+def stretch(days: str, span: int, blocks_ahead: int = 0) -> Column:
+    """Each day of the set with the `span - 1` days after it: the part of that which lies so many blocks ahead."""
+    shifts = [step - blocks_ahead * BLOCK_DAYS for step in range(span)]
+    moves = [f"shift{'left' if by > 0 else 'right'}({days}, {abs(by)})" for by in shifts if abs(by) < BLOCK_DAYS]
+    return F.expr(f"({' | '.join(moves) or '0L'}) & {WHOLE_BLOCK}")
 
 
 def mondays(days: str) -> Column:
@@ -88,6 +86,14 @@ def unite(day_sets: DataFrame, *keys: str, sets: Sequence[str] = ("days",)) -> D
     return day_sets.groupBy(*keys, "block").agg(*(F.expr(f"coalesce(bit_or({name}), 0) AS {name}") for name in sets))
 
 
+def by_week(day_sets: DataFrame) -> DataFrame:
+    """Repeat each row for every week in its `days`, with that week's Monday as `week` and only that week's days."""
+    weeks = day_sets.selectExpr("*", f"explode(sequence(0, {BLOCK_DAYS - 1}, {WEEK_DAYS})) AS monday")
+    own_days = f"days & shiftleft({(1 << WEEK_DAYS) - 1}L, monday) AS days"
+    week = "date_from_unix_date(block + monday) AS week"
+    return weeks.selectExpr("* EXCEPT (days, monday)", own_days, week).where("days != 0")
+
+
 def unpack(day_sets: DataFrame) -> DataFrame:
     """Repeat each row for every day in its `days`, with that day as `fecha`."""
     return (

@@ -99,12 +99,22 @@ def present_cards(tables: Tables, run: Run) -> DataFrame:
 
 
 def present_day_sets(tables: Tables, run: Run) -> DataFrame:
-    """The `days` on which each employee was present, per facility and assignment. Rows may overlap.
+    """The `days` on which each employee was present, per facility and assignment. Rows may overlap."""
+    return pack_and_classify(worked_cards(tables.timecard, run.period), tables.employee_schedule, run)
 
-    The cards are packed before they meet their assignments, so the largest table is shuffled exactly once.
-    """
-    cards = day_sets.pack(worked_cards(tables.timecard, run.period), "employee_id", "facility_id", "assignment_id")
-    return classify(cards, tables.employee_schedule, run, ["employee_id", "facility_id"])
+
+def card_day_sets(tables: Tables, run: Run) -> DataFrame:
+    """`present_day_sets` and, from the same scan, each employee's days away: `is_absence`, without a facility."""
+    is_absence = F.col("absence_id").isNotNull()
+    only_if_worked = {name: F.when(~is_absence, F.col(name)) for name in ("facility_id", "assignment_id")}
+    cards = standing_cards(tables.timecard, run.period).withColumns({"is_absence": is_absence, **only_if_worked})
+    return pack_and_classify(cards, tables.employee_schedule, run, "is_absence")
+
+
+def pack_and_classify(cards: DataFrame, employee_schedule: DataFrame, run: Run, *more_keys: str) -> DataFrame:
+    """Flat cards are packed before they meet their assignments, so the largest table is shuffled exactly once."""
+    packed = day_sets.pack(cards, "employee_id", "facility_id", "assignment_id", *more_keys)
+    return classify(packed, employee_schedule, run, ["employee_id", "facility_id"])
 
 
 def present_counts(present: DataFrame) -> DataFrame:

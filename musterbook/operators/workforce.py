@@ -59,16 +59,16 @@ def rolling_workers(present: DataFrame, period: Period, spans: Sequence[int]) ->
     Each worked day is stretched over the days for which it keeps its employee active. The union of these counts a
     person once, so a plain sum per day is the distinct count and no window holds any employees.
     """
-    if not all(1 <= span <= day_sets.BLOCK_DAYS for span in spans):
-        raise ValueError(f"spans must be from 1 to {day_sets.BLOCK_DAYS} days")
+    if min(spans) < 1:
+        raise ValueError("a span has at least one day")
     names = [f"active_{span}d" for span in spans]
 
-    def stretched(block: Column, into_next_block: bool) -> Column:
-        sets = [day_sets.stretch("days", span, into_next_block).alias(name) for span, name in zip(spans, names)]
-        return F.struct(block.alias("block"), *sets)
+    def stretched(blocks_ahead: int) -> Column:
+        sets = [day_sets.stretch("days", span, blocks_ahead).alias(name) for span, name in zip(spans, names)]
+        return F.struct((F.col("block") + blocks_ahead * day_sets.BLOCK_DAYS).alias("block"), *sets)
 
-    both_blocks = F.array(stretched(F.col("block"), False), stretched(F.col("block") + day_sets.BLOCK_DAYS, True))
-    stretches = attributable(present).select("facility_id", "employee_id", F.inline(both_blocks))
+    blocks = F.array(*map(stretched, range(2 + (max(spans) - 2) // day_sets.BLOCK_DAYS)))
+    stretches = attributable(present).select("facility_id", "employee_id", F.inline(blocks))
     active = day_sets.unite(stretches, "facility_id", "employee_id", sets=names).withColumn(
         "days", F.col(f"active_{max(spans)}d").bitwiseAND(day_sets.before(f"DATE '{period.end}' + 1"))
     )

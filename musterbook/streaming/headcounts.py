@@ -1,12 +1,15 @@
 """The presence counts and the whole coverage report, kept current from arriving cards and bookings.
 
-The state store remembers who has been counted under which key, so a batch costs as much as its own rows. It emits
-the full new count of every key it changes. Counts never fall, so storing the greater value is an idempotent upsert.
+The streams themselves only filter. Each batch is joined and packed into day sets like any table, so adaptive
+execution splits its hot keys. A table of who was counted on which days takes these in by union, and the days that the
+batch touched are counted again from there. Both steps are idempotent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.columns import (
@@ -20,40 +23,62 @@ from musterbook.columns import (
 )
 from musterbook.functions.numbers import or_zero
 from musterbook.operators import day_sets
-from musterbook.operators.coverage import as_report, requested_headcount
+from musterbook.operators.coverage import as_report, requested_headcount, tally
 from musterbook.operators.facilities import keep_listed
 from musterbook.operators.frames import stack
-from musterbook.operators.presence import present_deliveries
+from musterbook.operators.presence import pack_and_classify, worked_cards
 from musterbook.operators.roster import booked_day_sets
 from musterbook.settings import Run
 from musterbook.sources.schemas import REPORT_KEY_SCHEMA, REPORT_SCHEMA, columns_of
-from musterbook.sources.stored_tables import StoredTable
+from musterbook.sources.stored_tables import StoredTable, on_days
 from musterbook.sources.tables import Tables
-from musterbook.streaming.job import StreamJob, first_sightings
-from musterbook.workspace import cached
-
-# The metrics that count distinct people. In the state, a metric is its position in this tuple.
-HEADCOUNTS = ROSTERED_METRICS + PRESENT_METRICS
+from musterbook.streaming.job import StreamJob
+from musterbook.workspace import materialized, scratch_scope
 
 PRESENCE_SCHEMA = f"{REPORT_KEY_SCHEMA}, {columns_of('bigint', PRESENT_METRICS)}"
 
+PERSON_KEY = ("facility_id", "tipo_contratacion", "metric", "person_id", "week")
+PEOPLE_SCHEMA = """
+    facility_id string, tipo_contratacion string, metric string, person_id bigint, block int, days bigint, week date"""
+
+
+class CountedPeople:
+    """The days on which each person counts under a facility, contract type and metric, stored by week."""
+
+    def __init__(self, spark: SparkSession, path: str, metrics: Sequence[str]) -> None:
+        self.table = StoredTable(spark, path, PEOPLE_SCHEMA, ("week",))
+        self._metrics = metrics
+
+    def add(self, people: DataFrame) -> DataFrame:
+        """Take in more day sets, and return the full counts of all days that they touch. Other weeks aren't read."""
+        arrived = materialized(day_sets.by_week(people).select(*self.table.columns))
+        touched = dict(arrived.groupBy("week").agg(F.bit_or("days")).collect())
+        if touched:
+            self.table.rewrite(lambda old: day_sets.unite(stack(on_days(old, touched, "week"), arrived), *PERSON_KEY))
+
+        touched_days = F.coalesce(*(F.when(F.col("week") == week, days) for week, days in touched.items()), F.lit(0))
+        counts = {name: F.expr(f"int(metric = '{name}' AND person_id IS NOT NULL)") for name in self._metrics}
+        weeks = on_days(self.table.read(), touched, "week")
+        return tally(weeks.withColumns({"days": F.col("days").bitwiseAND(touched_days), **counts}).where("days != 0"))
+
 
 class LivePresence(StreamJob):
     """Keeps `counts`, stored by day, equal to `coverage.present_headcount` of all cards that have arrived."""
 
     streams = ("timecard",)
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, run: Run) -> None:
         super().__init__(spark, path)
         self.run = run
+        self.people = CountedPeople(spark, f"{path}/people", PRESENT_METRICS)
         self.counts = StoredTable(spark, f"{path}/presence", PRESENCE_SCHEMA)
 
     def changes(self, tables: Tables) -> DataFrame:
-        return _count_people(_people_present(tables, self.run), PRESENT_METRICS)
+        return worked_cards(tables.timecard, self.run.period).select(_card())
 
     def apply(self, batch: DataFrame, batch_id: int, tables: Tables) -> None:
-        self.counts.merge(batch, _greatest_values)
+        with scratch_scope():
+            self.counts.merge(self.people.add(people_present(batch, tables, self.run)), _greatest_values)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -63,11 +88,11 @@ class LiveCoverage(StreamJob):
     """Keeps `report`, stored by day, equal to the coverage report of all bookings and cards that have arrived."""
 
     streams = ("roster", "timecard")
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, run: Run) -> None:
         super().__init__(spark, path)
         self.run = run
+        self.people = CountedPeople(spark, f"{path}/people", ROSTERED_METRICS + PRESENT_METRICS)
         self.report = StoredTable(spark, f"{path}/coverage", REPORT_SCHEMA)
 
     def prepare(self, tables: Tables) -> None:
@@ -76,44 +101,40 @@ class LiveCoverage(StreamJob):
         self.report.rewrite(lambda stored: as_report(_greatest_values(stored.drop(*REQUESTED_METRICS), requested)))
 
     def changes(self, tables: Tables) -> DataFrame:
-        people = stack(_people_rostered(tables, self.run), _people_present(tables, self.run))
-        return _count_people(people, HEADCOUNTS)
+        booking = F.struct("person_id", "staff_requirement_detail_id", "from_date", "to_date", "deleted_at")
+        cards = worked_cards(tables.timecard, self.run.period)
+        return stack(tables.roster.select(booking.alias("booking")), cards.select(_card()))
 
     def apply(self, batch: DataFrame, batch_id: int, tables: Tables) -> None:
-        with cached(batch):
-            # The state is committed as the batch is read, and a join with an empty list might not read it at all.
-            batch.count()
-            # The list applies only here, to the counts, because a stateful stream can't split a hot facility's join.
-            listed = keep_listed(batch, tables)
+        people = stack(people_rostered(batch, tables, self.run), people_present(batch, tables, self.run))
+        with scratch_scope():
+            listed = keep_listed(self.people.add(people), tables)
             self.report.merge(listed, lambda stored, counts: as_report(_greatest_values(stored, counts)))
 
     def result(self) -> DataFrame:
         return self.report.read()
 
 
-def _people_present(tables: Tables, run: Run) -> DataFrame:
-    metric = F.coalesce(
-        *(F.when(F.col("presence_class") == name, HEADCOUNTS.index(metric)) for name, metric in METRIC_OF_CLASS.items())
-    )
-    located = present_deliveries(tables, run).where(F.col("facility_id").isNotNull())
-    return located.select(*REPORT_KEY, F.col("employee_id").alias("person_id"), metric.alias("metric"))
+def people_present(batch: DataFrame, tables: Tables, run: Run) -> DataFrame:
+    """The day sets of each `card` in a batch, with their `person_id` and `metric`."""
+    cards = batch.where("card.facility_id IS NOT NULL").select("card.*")
+    metric = F.coalesce(*(F.when(F.col("presence_class") == name, metric) for name, metric in METRIC_OF_CLASS.items()))
+    present = pack_and_classify(cards, tables.employee_schedule, run)
+    return present.withColumns({"person_id": F.col("employee_id"), "metric": metric})
 
 
-def _people_rostered(tables: Tables, run: Run) -> DataFrame:
-    total, workable = (F.lit(HEADCOUNTS.index(name)) for name in (ROSTERED_TOTAL, ROSTERED_WORKABLE))
-    metrics = F.when(day_sets.holds_day("workable_days"), F.array(total, workable)).otherwise(F.array(total))
-    days = day_sets.unpack(booked_day_sets(tables, run))
-    return days.select(*REPORT_KEY, "person_id", F.explode(metrics).alias("metric"))
+def people_rostered(batch: DataFrame, tables: Tables, run: Run) -> DataFrame:
+    """The day sets of each `booking` in a batch, with their `person_id` and `metric`."""
+    booked = booked_day_sets(tables.replace(roster=batch.select("booking.*")), run)
+    by_metric = f"stack(2, '{ROSTERED_TOTAL}', days, '{ROSTERED_WORKABLE}', workable_days) AS (metric, days)"
+    return booked.selectExpr("* EXCEPT (days, workable_days)", by_metric)
 
 
-def _count_people(people: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
-    counts = [
-        F.count(F.when(F.col("metric") == HEADCOUNTS.index(name), F.col("person_id"))).alias(name) for name in metrics
-    ]
-    return first_sightings(people).groupBy(*REPORT_KEY).agg(*counts)
+def _card() -> Column:
+    return F.struct("employee_id", "facility_id", "assignment_id", "fecha").alias("card")
 
 
 def _greatest_values(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per key with the greatest value that either side has for each metric, or 0."""
+    """One row per key with the greatest value that either side has for each metric, or 0. Counts never fall."""
     both = stack(stored, changes)
     return both.groupBy(*REPORT_KEY).agg(*(or_zero(F.max(name)).alias(name) for name in both.drop(*REPORT_KEY).columns))

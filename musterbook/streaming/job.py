@@ -3,35 +3,24 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from musterbook.session import session_settings
 from musterbook.sources import paths
 from musterbook.sources.schemas import SCHEMAS
 from musterbook.sources.tables import Tables
 
-# State grows with the person-days of the period, so it is kept on the executors' disks rather than on their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # Counting the state's rows for the progress report costs a lookup with every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """Follows some source tables as streams and keeps its result, and its checkpoint, in the folder `path`.
 
     After a stop Spark delivers the unfinished batch again. `apply` is idempotent, so each row takes effect once.
+    What a job must remember is in its own tables, not in Spark's state store: nothing may be dropped for lateness, so
+    that state could never expire, and it would turn adaptive execution off.
     """
 
     streams: tuple[str, ...]
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -63,36 +52,13 @@ class StreamJob(ABC):
         arriving = {name: self._arriving(name, f"{landing_dir}/{name}", max_batch_bytes) for name in self.streams}
         writer = (
             self.changes(tables.replace(**arriving))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id, tables))
         )
-        with session_settings(self.spark, self._settings()):
-            return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
-
-    def _settings(self) -> dict[str, str]:
-        """Every shuffle partition is a state store to commit, so a single machine gets no more than it has cores."""
-        context = self.spark.sparkContext
-        if context.master.startswith("local"):
-            return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-        return STATE_SETTINGS
+        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def _arriving(self, table: str, folder: str, max_batch_bytes: int | None) -> DataFrame:
         paths.make_folder(self.spark, folder)
         # By default Spark ignores a file that is dated a week before the newest one, however recently it landed.
         reader = self.spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
         return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
-
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first appears.
-
-    On a stream `dropDuplicates` doesn't combine before its shuffle, so all copies of a hot row would meet in one task.
-    Each task therefore folds the copies within its own Arrow batches first.
-    """
-
-    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(fold, stream.schema).dropDuplicates()

@@ -10,50 +10,43 @@ from pyspark.sql import functions as F
 from musterbook.functions.rules import is_deleted
 from musterbook.sources.stored_tables import StoredTable
 from musterbook.sources.tables import Tables
-from musterbook.streaming.job import StreamJob, first_sightings
+from musterbook.streaming.job import StreamJob
 
-SLOT = ("employee_id", "fecha", "slot")
-SLOT_SCHEMA = """
-    employee_id bigint, fecha date, slot bigint, first_punch timestamp_ntz, last_punch timestamp_ntz,
-    punches bigint, batch_id bigint"""
+PUNCH_SCHEMA = "employee_id bigint, punched_at timestamp_ntz, fecha date"
 
 
 class PunchSessions(StreamJob):
     """A session ends where an employee's next punch is more than `gap_hours` away.
 
-    Spark's session windows need a watermark, and a late punch may join two sessions of any age. So each day is cut
-    into `slots` no longer than the gap. No session can break inside a slot, so its first punch, last punch and count
-    say all there is to know, and a late punch changes one slot. Each batch adds the new state of the slots that it
-    changed, and `result` chains the newest states into sessions.
+    Spark's session windows need a watermark, and a late punch may join two sessions of any age. So the distinct
+    `punches` are stored by day, and a batch merges only the days that it touches. `result` cuts each day into slots
+    no longer than the gap. No session can break inside one, so a few rows per employee and day are chained up.
     """
 
     streams = ("timecard",)
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, gap_hours: int = 11) -> None:
         super().__init__(spark, path)
         self.gap_hours = gap_hours
-        self.slots = StoredTable(spark, f"{path}/slots", SLOT_SCHEMA, ("batch_id",), shuffle_writes=False)
+        self.punches = StoredTable(spark, f"{path}/punches", PUNCH_SCHEMA)
 
     def changes(self, tables: Tables) -> DataFrame:
-        punch = F.col("punched_at")
         cards = tables.timecard.where(~is_deleted())
-        return (
-            first_sightings(cards.select("employee_id", F.explode("punches.punched_at").alias("punched_at")).dropna())
-            .withColumns({"fecha": punch.cast("date"), "slot": F.floor(F.hour(punch) / self.gap_hours)})
-            .groupBy(*SLOT)
-            .agg(F.min(punch).alias("first_punch"), F.max(punch).alias("last_punch"), F.count("*").alias("punches"))
-        )
+        punches = cards.select("employee_id", F.explode("punches.punched_at").alias("punched_at")).dropna()
+        return punches.withColumn("fecha", F.col("punched_at").cast("date"))
 
     def apply(self, batch: DataFrame, batch_id: int, tables: Tables) -> None:
-        self.slots.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
+        self.punches.merge(batch, lambda stored, arrived: stored.unionByName(arrived).distinct())
 
     def result(self) -> DataFrame:
         """One row per employee and session, those still open included."""
         in_order = Window.partitionBy("employee_id").orderBy("first_punch")
         pause = F.col("first_punch") - F.lag("last_punch").over(in_order)
+        count = F.count("*").alias("punches")
         return (
-            _newest_states(self.slots.read().repartition("employee_id"))
+            self.punches.read()
+            .groupBy("employee_id", "fecha", F.floor(F.hour("punched_at") / self.gap_hours).alias("slot"))
+            .agg(F.min("punched_at").alias("first_punch"), F.max("punched_at").alias("last_punch"), count)
             .withColumn("is_after_break", pause > timedelta(hours=self.gap_hours))
             .withColumn("session", F.count_if("is_after_break").over(in_order))
             .groupBy("employee_id", "session")
@@ -64,12 +57,3 @@ class PunchSessions(StreamJob):
             )
             .drop("session")
         )
-
-
-def _newest_states(slots: DataFrame) -> DataFrame:
-    """A slot can only grow, so its newest state is its widest."""
-    return slots.groupBy(*SLOT).agg(
-        F.min("first_punch").alias("first_punch"),
-        F.max("last_punch").alias("last_punch"),
-        F.max("punches").alias("punches"),
-    )

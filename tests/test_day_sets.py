@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from musterbook.operators import day_sets
+from musterbook.operators.frames import stack
 from tests.builders import frame
 from tests.compare import rows_of
 
@@ -49,13 +50,13 @@ def test_size_first_day_and_mondays(spark, days):
 
 
 @FEW_EXAMPLES
-@given(st.lists(DAYS, min_size=1, max_size=6), st.sampled_from([1, 2, 28, day_sets.BLOCK_DAYS]))
-def test_stretching_carries_over_into_the_next_block(spark, days, span):
+@given(st.lists(DAYS, min_size=1, max_size=6), st.sampled_from([1, 2, 28, day_sets.BLOCK_DAYS, 90, 127]))
+def test_stretching_carries_over_into_later_blocks(spark, days, span):
     parts = [
         packed(spark, days).select(
             (F.col("block") + ahead * day_sets.BLOCK_DAYS).alias("block"),
-            day_sets.stretch("days", span, into_next_block=bool(ahead)).alias("days"),
+            day_sets.stretch("days", span, blocks_ahead=ahead).alias("days"),
         )
-        for ahead in (0, 1)
+        for ahead in range(3)
     ]
-    assert unpacked(parts[0].union(parts[1])) == {day + timedelta(days=n) for day in days for n in range(span)}
+    assert unpacked(stack(*parts)) == {day + timedelta(days=n) for day in days for n in range(span)}

@@ -109,8 +109,10 @@ def test_a_late_punch_joins_two_sessions(spark, tmp_path, tables):
     job = PunchSessions(spark, f"{tmp_path}/job")
     deliver(job, tables, timecard=[card(punches=[punch(at(7, 15)), punch(at(8, 13))])])
     assert job.result().count() == 2
+    quiet_day = data_files(tmp_path / "job/punches/fecha=2026-03-07")
     deliver(job, tables, timecard=[card(day=1, punches=[punch(at(8, 2)), punch(at(8, 13))])])
     assert rows_of(job.result()) == [(1, at(7, 15), at(8, 13), 3)]
+    assert job.punches.read().count() == 3 and data_files(tmp_path / "job/punches/fecha=2026-03-07") == quiet_day
 
 
 def test_an_older_snapshot_never_overwrites_a_newer_and_a_broken_one_is_set_aside(spark, tmp_path, tables):
