@@ -5,26 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.columns import REQUESTED_WORKABLE
 from musterbook.functions.dates import week_start
+from musterbook.functions.numbers import people_present
 from musterbook.operators import day_sets
+from musterbook.operators.demand import requested_counts, requested_day_sets
+from musterbook.operators.facilities import keep_listed
 from musterbook.operators.frames import stack
-from musterbook.operators.presence import attributable, present_day_sets, standing_cards
+from musterbook.operators.presence import attributable, card_day_sets, present_counts, standing_cards
 from musterbook.operators.roster import booked_day_sets, due_day_sets
+from musterbook.operators.skew import splittable
 from musterbook.settings import Period, Run
 from musterbook.sources.tables import Tables
+from musterbook.workspace import materialized
 
 
 def attendance_outcomes(tables: Tables, run: Run) -> DataFrame:
     """One row per person and day on which they were due or came, with its `outcome` and the facilities involved."""
-    absences = standing_cards(tables.timecard, run.period).where(F.col("absence_id").isNotNull())
-    person = F.col("employee_id").alias("person_id")
-    facts = stack(
-        due_day_sets(booked_day_sets(tables, run)).withColumn("due", F.col("days")),
-        present_day_sets(tables, run).select("*", person, F.col("days").alias("came")),
-        day_sets.pack(absences, "employee_id").select("*", person, F.col("days").alias("excused")),
-    )
-    sets = ["days", "due", "came", "excused"]
-    places = day_sets.unite(facts.where("person_id IS NOT NULL"), "person_id", "facility_id", sets=sets)
+    places = _places(booked_day_sets(tables, run), card_day_sets(tables, run))
     due, came, facility = day_sets.holds_day("due"), day_sets.holds_day("came"), F.col("facility_id")
     outcome = (
         F.when(~F.some(due), F.when(F.some(came), "unplanned"))
@@ -45,6 +43,45 @@ def attendance_outcomes(tables: Tables, run: Run) -> DataFrame:
     )
 
 
+def gap_causes(tables: Tables, run: Run) -> DataFrame:
+    """Per listed facility and day: the head counts that lead from the people `requested` to those `present`.
+
+    Of the requested, some were never booked, and of those due some were `elsewhere`, `excused` or a `no_show`.
+    Others came `unplanned`, or are `overcounted` because they show up under several types or classes.
+    """
+    cards = materialized(card_day_sets(tables, run))
+    places = materialized(_places(booked_day_sets(tables, run), cards))
+    anywhere = day_sets.unite(places, "person_id", sets=["came", "excused"]).toDF("person_id", "block", "seen", "away")
+    causes = {
+        "attended": "due & came",
+        "elsewhere": "due & ~came & seen",
+        "excused": "due & ~seen & away",
+        "no_show": "due & ~seen & ~away",
+        "unplanned": "came & ~due",
+    }
+    people = (
+        places.join(splittable(anywhere), ["person_id", "block"])
+        .selectExpr("facility_id", "block", f"posexplode(array({', '.join(causes.values())})) AS (cause, days)")
+        .where("days != 0")
+        .withColumns({name: (F.col("cause") == number).cast("int") for number, name in enumerate(causes)})
+    )
+    requested = requested_counts(requested_day_sets(tables, run)).withColumnRenamed(REQUESTED_WORKABLE, "requested")
+    present = present_counts(cards.where("NOT is_absence")).withColumn("present", people_present())
+    sums = day_sets.sum_by_day(stack(requested, present, people), ["facility_id"], ["requested", "present", *causes])
+    return keep_listed(sums, tables).selectExpr(
+        "fecha",
+        "facility_id",
+        "requested",
+        "requested - attended - elsewhere - excused - no_show AS unbooked",
+        "elsewhere",
+        "excused",
+        "no_show",
+        "unplanned",
+        "present - attended - unplanned AS overcounted",
+        "present",
+    )
+
+
 def crossed_contract_types(booked: DataFrame, present: DataFrame) -> DataFrame:
     """Per facility: the person-days that are rostered under one contract type and counted present under another.
 
@@ -80,3 +117,13 @@ def weekly_absences(timecard: DataFrame, period: Period) -> DataFrame:
         F.count_if(F.col("absent") > 0).alias("absent_employees"),
         (F.sum("absent") / F.sum("carded")).alias("absence_rate"),
     )
+
+
+def _places(booked: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per person, facility and block: the days on which they were `due`, `came` or were `excused`, and all `days`."""
+    facts = stack(
+        due_day_sets(booked).withColumn("due", F.col("days")),
+        cards.selectExpr("*", "employee_id AS person_id", "if(is_absence, 0, days) AS came", "days ^ came AS excused"),
+    )
+    sets = ["days", "due", "came", "excused"]
+    return day_sets.unite(facts.where("person_id IS NOT NULL"), "person_id", "facility_id", sets=sets)

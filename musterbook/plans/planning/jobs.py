@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.models import facility_lines, no_shows, week_shapes
-from musterbook.operators import bookings, matching, rota
+from musterbook.operators import bookings, compliance, matching, rota
 from musterbook.plans.staffing.jobs import coverage_gaps, roster_attendance
 from musterbook.settings import DEFAULT_RUN, PLANNING_DAYS, Run
 from musterbook.sources.tables import Tables
@@ -34,13 +34,20 @@ def roster_proposal(
     days: int = PLANNING_DAYS,
     rules: rota.RotaRules | None = None,
 ) -> DataFrame:
-    """Propose a roster for the coming weeks that respects rest days, absences, contract types and fair workloads.
+    """Propose a roster for the coming weeks that respects rest days, leave, contract types and fair workloads.
 
     Every requested slot is either given to a person or reported as unfilled.
     """
     return rota.propose_roster(Tables.from_folder(spark, data_dir), run.ahead(days), rules or rota.RotaRules())
 
 
+def roster_compliance(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, days: int = PLANNING_DAYS
+) -> DataFrame:
+    """The booked person-days of the coming weeks that break granted leave or a working-time limit."""
+    return compliance.breaches(Tables.from_folder(spark, data_dir), run, run.ahead(days))
+
+
 def presence_forecast(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, days: int = 14, unsettled_days: int = 7
 ) -> DataFrame:

@@ -19,6 +19,11 @@ def coverage_gaps(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     return staffing.daily_gaps(listed_coverage(Tables.from_folder(spark, data_dir), run))
 
 
+def shortfall_causes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Why fewer or more were present than requested: never booked, elsewhere, excused, no-show or unplanned."""
+    return attendance.gap_causes(Tables.from_folder(spark, data_dir), run)
+
+
 def coverage_rollup(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """All subtotals of the report by week, facility and contract type, in person-days, for dashboard filters."""
     return staffing.subtotals(listed_coverage(Tables.from_folder(spark, data_dir), run))
