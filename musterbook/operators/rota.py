@@ -1,8 +1,9 @@
 """Drawing up a roster for the coming weeks from the approved demand and the people at hand.
 
 Every worker belongs to one post (facility and contract type), so posts can be staffed independently. A large post
-is split into *crews* that share its demand by their size. Only the last step, choosing a crew's people day after day,
-runs in Python, on many crews at a time.
+is split into *crews*, and each day's open slots are shared among them by how many of their people could work. What
+a crew leaves open is offered to all again, until no slot is open on a day when anyone is free. Only choosing a crew's
+people day after day runs in Python, on many crews at a time.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from musterbook.columns import REPORT_KEY, REQUESTED_WORKABLE
 from musterbook.functions.numbers import or_zero
 from musterbook.operators import day_sets
+from musterbook.operators.compliance import leave_day_sets
 from musterbook.operators.coverage import requested_headcount
 from musterbook.operators.facilities import keep_listed
 from musterbook.operators.frames import stack
@@ -30,11 +33,11 @@ from musterbook.operators.roster import booked_day_sets, due_day_sets
 from musterbook.operators.skew import splittable
 from musterbook.settings import Period, Run
 from musterbook.sources.tables import Tables
-from musterbook.workspace import materialized
+from musterbook.workspace import materialized, stored
 
-# A worker's days are bits of one number, starting this many days before the roster so that rest carries over.
+# Days are numbered from the roster's first. So many days before it count too, so that rest carries over.
 DAYS_BEFORE = 6
-MAX_ROSTER_DAYS = 56
+STAFFING = "shifts array<array<int>>, filled array<bigint>, free array<bigint>"
 
 # Executors get this module with each task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,7 +47,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class RotaRules:
     """Nobody works more than `days_in_seven` of any seven consecutive days, or what their contract type allows.
 
-    The people at hand are those booked for the coming weeks or present in the last `recent_days`.
+    The people at hand are those booked for the coming weeks or present in the last `recent_days`. Nobody is given
+    a day of absence or granted leave. `crew_size` only bounds the work of one task.
     """
 
     days_in_seven: int = 6
@@ -63,25 +67,32 @@ def propose_roster(tables: Tables, coming: Run, rules: RotaRules) -> DataFrame:
     A filled slot has its `person_id` and the `status` "kept" if they are booked for it already, else "new". What
     can't be filled is one row per day and post, with the status "unfilled" and its number of `slots`.
     """
-    if not 1 <= coming.period.days <= MAX_ROSTER_DAYS:
-        raise ValueError(f"a roster covers 1 to {MAX_ROSTER_DAYS} days")
+    if not coming.period.days:
+        raise ValueError("a roster covers at least one day")
     requested = keep_listed(requested_headcount(tables, coming), tables)
-    demand = requested.select("fecha", post(), F.col(REQUESTED_WORKABLE).alias("slots"))
-    demand = materialized(demand.where("slots > 0"))
-    crews = _crews(_workers(tables, coming, rules, demand), demand, coming.period, rules.crew_size)
-
-    staff = F.arrow_udf(staff_crews, "array<bigint>")
-    staffed = crews.withColumn("shifts", staff("members", "demand", rules.limit(F.col("post.tipo_contratacion"))))
-    people = materialized(staffed.select("post", F.inline(F.arrays_zip("members", "shifts"))))
-    bit = F.col("offset") + DAYS_BEFORE
+    demand = requested.select("fecha", post(), F.col(REQUESTED_WORKABLE).alias("slots")).where("slots > 0")
+    return _roster(demand, tables, coming, rules)
+
+
+@stored
+def _roster(demand: DataFrame, tables: Tables, coming: Run, rules: RotaRules) -> DataFrame:
+    demand, period = materialized(demand), coming.period
+    crews = _staffed(_crews(_workers(tables, coming, rules, demand), period, rules.crew_size), rules, paced=False)
+    # Every pass but the first, which only paces itself, settles at least the earliest open day of each post.
+    paced = True
+    while not (quotas := materialized(_quotas(crews, demand, period))).isEmpty():
+        crews = _staffed(crews.join(quotas, ["post", "crew"], "left"), rules, paced)
+        paced = False
+
     filled = (
-        people.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(coming.period.days - 1))))
-        .where(F.getbit("shifts", bit) == 1)
+        crews.select("post", F.inline(F.arrays_zip("members", "shifts")))
+        .withColumn("day", F.explode("shifts"))
+        .where("day >= 0")
         .select(
-            F.date_add(F.lit(coming.period.start), "offset").alias("fecha"),
+            F.date_add(F.lit(period.start), "day").alias("fecha"),
             "post",
             "members.person_id",
-            F.when(F.getbit("members.booked", bit) == 1, "kept").otherwise("new").alias("status"),
+            F.when(F.array_contains("members.booked", F.col("day")), "kept").otherwise("new").alias("status"),
             F.lit(1).cast("long").alias("slots"),
         )
     )
@@ -108,86 +119,119 @@ def _workers(tables: Tables, coming: Run, rules: RotaRules, demand: DataFrame) -
         day_sets.unpack(due).select("person_id", post(), F.col("fecha").alias("booked")),
         day_sets.unpack(present_day_sets(tables, recent)).select(person, post(), F.col("fecha").alias("worked")),
         absences.select(person, F.col("fecha").alias("away")),
+        day_sets.unpack(leave_day_sets(tables.planned_leave, coming.period)).selectExpr("person_id", "fecha AS away"),
     )
 
-    def bits(name: str) -> Column:
-        position = F.date_diff(name, F.lit(start)) + DAYS_BEFORE
-        bit = F.when(position >= 0, F.call_function("shiftleft", F.lit(1).cast("long"), position))
-        return or_zero(F.bit_or(bit)).alias(name)
-
-    in_demand = splittable(demand.select("post", F.lit(True).alias("in_demand")).distinct())
-    tie = F.struct(F.bit_count("booked"), "days_present", "post", "booked")
-    return (
-        days.where(F.col("person_id").isNotNull())
-        .groupBy("person_id", "post")
-        .agg(bits("booked"), bits("worked"), bits("away"), F.count("worked").alias("days_present"))
-        .join(in_demand, "post", "left")
+    def numbers(name: str) -> Column:
+        day = F.date_diff(name, F.lit(start))
+        return F.sort_array(F.collect_set(F.when(day >= -DAYS_BEFORE, day))).alias(name)
+
+    days = materialized(days.where(F.col("person_id").isNotNull()))
+    in_demand = splittable(demand.select("post").distinct())
+    tie = F.struct(F.size("booked"), "days_present", "post", "booked")
+    homes = (
+        days.groupBy("person_id", "post")
+        .agg(numbers("booked"), F.count("worked").alias("days_present"))
+        .join(in_demand, "post")
         .groupBy("person_id")
-        .agg(
-            F.max(F.when(F.col("in_demand"), tie)).alias("home"),
-            F.bit_or("worked").alias("worked"),
-            F.bit_or("away").alias("away"),
-        )
-        .where(F.col("home").isNotNull())
-        .select("person_id", "home.post", "worked", "home.booked", "away")
+        .agg(F.max(tie).alias("home"))
     )
+    calendars = days.groupBy("person_id").agg(numbers("worked"), numbers("away"))
+    return homes.join(calendars, "person_id").select("person_id", "home.post", "worked", "home.booked", "away")
 
 
-def _crews(workers: DataFrame, demand: DataFrame, period: Period, crew_size: int) -> DataFrame:
-    """One row per crew of about `crew_size` people at most, with its `members` and its `demand` on each day."""
+def _crews(workers: DataFrame, period: Period, crew_size: int) -> DataFrame:
+    """One row per `crew` of about `crew_size` people at most, with its `members` and the `shifts` they just worked."""
     workers = materialized(workers)
     sizes = splittable(workers.groupBy("post").agg(F.count("*").alias("staff")))
-    crews = (
+    nobody = F.array_repeat(F.lit(0).cast("long"), period.days)
+    return (
         splittable(workers.join(sizes, "post"))
-        .groupBy("post", "staff", F.pmod(F.xxhash64("person_id"), F.ceil(F.col("staff") / crew_size)).alias("crew"))
+        .groupBy("post", F.pmod(F.xxhash64("person_id"), F.ceil(F.col("staff") / crew_size)).alias("crew"))
         .agg(F.sort_array(F.collect_list(F.struct("person_id", "worked", "booked", "away"))).alias("members"))
-        .withColumn("staff_through", F.sum(F.array_size("members")).over(Window.partitionBy("post").orderBy("crew")))
+        .withColumns({"shifts": F.col("members.worked"), "filled": nobody, "quota": nobody})
     )
-    by_day = demand.groupBy("post").agg(F.map_from_entries(F.collect_list(F.struct("fecha", "slots"))).alias("slots"))
 
-    def share(day: Column) -> Column:
-        # The shares are differences of rounded-down running totals, so they add up exactly. The day's own offset
-        # passes the odd slots around among the crews.
-        def slots_for(people: Column) -> Column:
-            scaled = people * or_zero(F.try_element_at("slots", day)) + F.pmod(F.xxhash64(day), F.col("staff"))
-            return F.call_function("div", scaled, F.col("staff"))
 
-        return slots_for(F.col("staff_through")) - slots_for(F.col("staff_through") - F.array_size("members"))
+def _quotas(crews: DataFrame, demand: DataFrame, period: Period) -> DataFrame:
+    """For each crew that could fill an open slot: its `quota` of each day's open slots."""
+    days = crews.select("post", "crew", F.posexplode(F.arrays_zip("filled", "free")).alias("day", "counts"))
+    days = days.select("*", "counts.*", F.date_add(F.lit(period.start), "day").alias("fecha"))
+    whole_post = Window.partitionBy("post", "fecha")
+    totals = {
+        "all_free": F.sum("free").over(whole_post),
+        "free_through": F.sum("free").over(whole_post.orderBy("crew")),
+        "open": F.col("slots") - F.sum("filled").over(whole_post),
+    }
+
+    # The shares are differences of rounded-down running totals, so they add up exactly. The day's own offset passes
+    # the odd slots around among the crews.
+    def slots_for(people: Column) -> Column:
+        scaled = people * F.least("open", "all_free") + F.pmod(F.xxhash64("fecha"), F.col("all_free"))
+        return F.call_function("div", scaled, F.col("all_free"))
+
+    share = slots_for(F.col("free_through")) - slots_for(F.col("free_through") - F.col("free"))
+    every_day = F.sequence(F.lit(0), F.lit(period.days - 1))
+    return (
+        days.join(demand, ["post", "fecha"])
+        .withColumns(totals)
+        .where("open > 0 AND free > 0")
+        .groupBy("post", "crew")
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", share))).alias("quota"))
+        .withColumn("quota", F.transform(every_day, lambda day: or_zero(F.try_element_at("quota", day))))
+    )
 
-    days = F.sequence(F.lit(period.start), F.lit(period.end))
-    return crews.join(by_day, "post").select("post", "members", F.transform(days, share).alias("demand"))
 
+def _staffed(crews: DataFrame, rules: RotaRules, paced: bool) -> DataFrame:
+    """The crews with more `shifts`, as far as their `quota` goes, and how many are `filled` in and `free` each day."""
+    quota = F.coalesce("quota", F.transform("filled", lambda count: count * 0))
+    limit = rules.limit(F.col("post.tipo_contratacion"))
+    staffing = F.arrow_udf(staff_crews, STAFFING)("members.booked", "members.away", "shifts", quota, limit, F.lit(paced))
+    return materialized(crews.withColumn("staffing", staffing).select("post", "crew", "members", "staffing.*"))
 
-def staff_crews(members: pa.Array, demand: pa.Array, days_in_seven: pa.Array) -> pa.Array:
-    """For each member of each crew, the bits of the days they work.
 
-    Each day's slots go to those who may work and have had the fewest shifts; among equals, to those booked for it.
-    """
-    sizes = members.value_lengths().to_numpy()
-    crew = np.repeat(np.arange(len(sizes)), sizes)
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    limit = days_in_seven.to_numpy()
-    quota = _paced(demand.flatten().to_numpy().reshape(len(sizes), -1), sizes, limit)
-
-    positions = np.arange(DAYS_BEFORE + quota.shape[1])
-    works, booked, away = (
-        (members.flatten().field(name).to_numpy()[:, None] >> positions & 1).astype(bool)
-        for name in ("worked", "booked", "away")
-    )
-    place = np.arange(len(crew)) - offsets[crew]
-    load = np.zeros(len(crew), dtype=int)
-    for day in positions[DAYS_BEFORE:]:
-        last_week = works[:, day - DAYS_BEFORE : day].sum(axis=1)
-        may_work = (last_week < limit[crew]) & ~away[:, day]
-        queue = np.lexsort((last_week, ~booked[:, day], load, ~may_work, crew))
-        works[queue, day] = may_work[queue] & (place < quota[crew, day - DAYS_BEFORE])
-        load += works[:, day]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), works @ (1 << positions))
+def staff_crews(
+    booked: pa.Array, away: pa.Array, shifts: pa.Array, quota: pa.Array, days_in_seven: pa.Array, paced: pa.Array
+) -> pa.Array:
+    """Each day's slots go to those who may work and have the fewest shifts; among equals, to those booked for it."""
+    sizes, limit = shifts.value_lengths().to_numpy(), days_in_seven.to_numpy()
+    crew, offsets = np.repeat(np.arange(len(sizes)), sizes), np.append(0, np.cumsum(sizes))
+    slots = quota.flatten().to_numpy().reshape(len(sizes), -1)
+    if paced[0].as_py():
+        slots = _paced(slots, sizes, limit)
+    days = DAYS_BEFORE + np.arange(slots.shape[1])
+    works, is_booked, is_away = (_calendar(lists.flatten(), len(days)) for lists in (shifts, booked, away))
+
+    def may_work(day: int) -> np.ndarray:
+        weeks = sliding_window_view(works[:, day - DAYS_BEFORE : day + DAYS_BEFORE + 1], DAYS_BEFORE + 1, axis=1)
+        return (weeks.sum(axis=2).max(axis=1) < limit[crew]) & ~is_away[:, day] & ~works[:, day]
+
+    place, load = np.arange(len(crew)) - offsets[crew], works[:, days].sum(axis=1)
+    for day in days:
+        is_free, last_week = may_work(day), works[:, day - DAYS_BEFORE : day].sum(axis=1)
+        queue = np.lexsort((last_week, ~is_booked[:, day], load, ~is_free, crew))
+        chosen = queue[is_free[queue] & (place < slots[crew, day - DAYS_BEFORE])]
+        works[chosen, day] = True
+        load[chosen] += 1
+
+    def per_day(flags: np.ndarray) -> pa.Array:
+        return pa.array(np.add.reduceat(flags, offsets[:-1], dtype=np.int64).tolist())
+
+    worked = pa.array([(np.flatnonzero(row) - DAYS_BEFORE).tolist() for row in works], pa.list_(pa.int32()))
+    counts = per_day(works[:, days]), per_day(np.column_stack([may_work(day) for day in days]))
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, worked), *counts], ["shifts", "filled", "free"])
+
+
+def _calendar(day_lists: pa.Array, days: int) -> np.ndarray:
+    """One row of flags for each list of day numbers, from `DAYS_BEFORE` before the roster through its last day."""
+    flags = np.zeros((len(day_lists), DAYS_BEFORE + days), bool)
+    rows = np.repeat(np.arange(len(day_lists)), day_lists.value_lengths().to_numpy())
+    flags[rows, DAYS_BEFORE + day_lists.flatten().to_numpy()] = True
+    return flags
 
 
 def _paced(demand: np.ndarray, sizes: np.ndarray, limit: np.ndarray) -> np.ndarray:
     """Scale down each week that asks for more than a crew may work, so that its people don't all rest on one day."""
-    wanted = np.minimum(demand, sizes[:, None])
-    week_starts = np.arange(0, wanted.shape[1], 7)
-    weekly = np.add.reduceat(wanted, week_starts, axis=1)[:, np.arange(wanted.shape[1]) // 7]
-    return np.minimum(wanted, np.ceil(wanted * (sizes * limit)[:, None] / np.maximum(weekly, 1)))
+    week_starts = np.arange(0, demand.shape[1], 7)
+    weekly = np.add.reduceat(demand, week_starts, axis=1)[:, np.arange(demand.shape[1]) // 7]
+    return np.minimum(demand, np.ceil(demand * (sizes * limit)[:, None] / np.maximum(weekly, 1)))

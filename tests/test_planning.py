@@ -122,6 +122,23 @@ def test_a_large_post_is_filled_by_its_crews_together(spark, tmp_path):
     assert len(loads) == 300 and max(loads) - min(loads) <= 2
 
 
+@pytest.mark.parametrize("crew_size", [7, 500, 1000])
+def test_no_slot_stays_open_while_someone_in_another_crew_is_free(spark, tmp_path, crew_size):
+    absences = [card(person, day=40, absence=1) for person in range(150)]
+    on_leave = [builders.leave(person, 40, 40) for person in range(150, 300)]
+    data = one_post(tmp_path, people=600, daily_slots=300, extra_cards=absences, planned_leave=on_leave)
+    proposal = roster_proposal(spark, data, rules=RotaRules(crew_size=crew_size))
+    assert rows_of(proposal.groupBy("status").count()) == [("new", 28 * 300)]
+    assert rows_of(proposal.where("fecha = '2026-04-09'"), "person_id") == [(person,) for person in range(300, 600)]
+
+
+def test_a_roster_may_cover_a_quarter(spark, tmp_path):
+    requests = [builders.request(detail(first=32, last=200, quantity=2))]
+    data = one_post(tmp_path, people=3, daily_slots=0)
+    builders.write_rows(tmp_path / "tables/staff_requirement.parquet", "staff_requirement", requests)
+    assert rows_of(roster_proposal(spark, data, days=90).groupBy("person_id").count()) == [(0, 60), (1, 60), (2, 60)]
+
+
 def test_a_shortage_is_spread_over_the_week(spark, tmp_path):
     proposal = roster_proposal(spark, one_post(tmp_path, people=14, daily_slots=20))
     assert rows_of(proposal.where("status = 'unfilled'"), "slots") == [(8,)] * 28
