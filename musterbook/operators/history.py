@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from musterbook.columns import METRICS, REPORT_COLUMNS, REPORT_KEY, REQUESTED_TOTAL, ROSTERED_TOTAL
 from musterbook.functions.numbers import people_present, total, totals
-from musterbook.operators.coverage import coverage_since
+from musterbook.operators.coverage import coverage_since, reaching_back
 from musterbook.operators.facilities import listings
 from musterbook.operators.skew import lookup_table
 from musterbook.settings import Run
@@ -80,12 +80,8 @@ def versions(published: DataFrame) -> DataFrame:
 
 
 def figures_as_of(published: DataFrame) -> DataFrame:
-    """Every figure as the newest of the given files that holds it has it, with that `file_day`."""
-    return (
-        _figures_by_file(published)
-        .groupBy(*FIGURE_KEY)
-        .agg(F.max("file_day").alias("file_day"), *(F.max_by(name, "file_day").alias(name) for name in METRICS))
-    )
+    """Every day's figures as the newest file that holds the day has them. A key which that file dropped is gone."""
+    return _figures_by_file(replace_dates(published))
 
 
 def restatements(published: DataFrame) -> DataFrame:
@@ -154,7 +150,11 @@ def gaps(held_days: DataFrame) -> DataFrame:
 
 
 def gap_rows(missing: DataFrame, tables: Tables, run: Run) -> DataFrame:
-    """Fresh report rows for each dashboard's days in `gaps`. Facilities without a gap are not computed."""
+    """Fresh report rows for each dashboard's days in `gaps`. Facilities without a gap are not computed.
+
+    Gaps before the period's start are filled too. Days after its end are not, because they aren't over yet.
+    """
+    run = reaching_back(tables, run, missing.agg(F.min("gap_start")).first()[0] or run.period.end)
     wanted = missing.join(listings(tables.dashboard_facility), "dashboard_id")
     first_days = wanted.groupBy("facility_id").agg(F.min("gap_start").alias("first_day"))
     return (

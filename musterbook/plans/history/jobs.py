@@ -17,7 +17,7 @@ from musterbook.settings import DEFAULT_RUN, Run
 from musterbook.sources import snapshot_json
 from musterbook.sources.stored_tables import BY_DAY, store
 from musterbook.sources.tables import Tables
-from musterbook.workspace import materialized, output_folder
+from musterbook.workspace import materialized, output_folder, scratch_scope
 
 
 def snapshot_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,8 +41,9 @@ def merge_replace_dates(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def merge_truncate_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consolidate the dated snapshots into a table stored by day; each file cuts off all from its first day on."""
-    merged = history.truncate_append(_published(spark, data_dir))
-    return store(merged, f"{output_folder(spark, output_dir, 'merge_truncate_append')}/history", BY_DAY)
+    with scratch_scope():
+        merged = history.truncate_append(materialized(_published(spark, data_dir)))
+        return store(merged, f"{output_folder(spark, output_dir, 'merge_truncate_append')}/history", BY_DAY)
 
 
 def history_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,13 +53,13 @@ def history_versions(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def history_as_of(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, days_ago: int = 3) -> DataFrame:
-    """Every figure as it was last published up to an earlier day, to answer a question about what was shown then."""
+    """Every day's figures as last published up to an earlier day, to answer a question about what was shown then."""
     return history.figures_as_of(_published(spark, data_dir, until=run.earlier(days_ago).day))
 
 
 def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed in already published days from each snapshot to the next."""
-    return history.restatements(_published(spark, data_dir))
+    return history.restatements(materialized(_published(spark, data_dir)))
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
