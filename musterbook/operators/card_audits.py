@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import SECONDS_PER_HOUR, WEEK_DAYS, as_hours, midnight, month_start, seconds_between
+from musterbook.functions.dates import SECONDS_PER_HOUR, WEEK_DAYS, as_hours, instant, midnight, month_start, seconds_between
 from musterbook.functions.numbers import or_zero
 from musterbook.functions.rules import assignment_is_live, is_deleted
 from musterbook.operators.facilities import rename_facilities
@@ -14,6 +16,7 @@ from musterbook.operators.presence import attributable, flat_cards, join_assignm
 from musterbook.operators.skew import splittable
 from musterbook.settings import Run
 from musterbook.sources.tables import Tables
+from musterbook.workspace import materialized
 
 # The refresh runs at noon, this many hours after the start of the last day that it publishes.
 DEADLINE_HOURS = 36
@@ -92,14 +95,28 @@ def late_arrivals(present: DataFrame) -> DataFrame:
     )
 
 
-def shortest_lookback(present: DataFrame, target_share: float) -> DataFrame:
-    """Per facility: the fewest days that each refresh must restate to end up with `target_share` of its person-days."""
-    histogram = _first_cards(present).groupBy("facility_id", "days_late").count()
-    facility = Window.partitionBy("facility_id")
-    share = F.sum("count").over(facility.orderBy("days_late")) / F.sum("count").over(facility)
+def shortest_lookback(present: DataFrame, now: datetime, target_share: float) -> DataFrame:
+    """Per facility: the fewest days that each refresh must restate to end up with `target_share` of its person-days.
+
+    The late cards of recent days can't have come yet. So what a delay costs is measured only on the days that are
+    old enough to show it, and these losses are multiplied (the product-limit estimate for truncated data).
+    """
+    waited = seconds_between(midnight(F.col("fecha")), instant(now)) - DEADLINE_HOURS * SECONDS_PER_HOUR
+    age = F.floor(waited.cast("double") / (24 * SECONDS_PER_HOUR))
+    cards = _first_cards(present).withColumn("age", age).where("days_late <= age")
+    # A card bears on every delay from its own up to its day's age.
+    events = cards.selectExpr("facility_id", "stack(2, days_late, 1, age + 1, -1) AS (days_late, change)")
+    histogram = events.groupBy("facility_id", "days_late").agg(
+        F.count_if(F.col("change") > 0).alias("count"), F.sum("change").alias("change")
+    )
+    by_delay = Window.partitionBy("facility_id").orderBy("days_late")
+    longer_delays = by_delay.rowsBetween(1, Window.unboundedFollowing)
+    share = F.coalesce(F.product(1 - F.col("count") / F.col("comparable")).over(longer_delays), F.lit(1))
     is_enough = F.col("share") >= target_share
     return (
-        histogram.withColumn("share", share)
+        histogram.withColumn("comparable", F.sum("change").over(by_delay))
+        .where("count > 0")
+        .withColumn("share", F.round(share, 12))
         .groupBy("facility_id")
         .agg(
             F.sum("count").alias("person_days"),
@@ -125,15 +142,15 @@ def load_delays(timecard: DataFrame) -> DataFrame:
 
 def double_counts(present: DataFrame) -> DataFrame:
     """The employee-days of `present_deliveries` that fall into several `cells` (facility, type and class)."""
-    cards = attributable(present)
-    employee_day = ["employee_id", "fecha"]
+    employee_day, cell = ["employee_id", "fecha"], ["facility_id", "tipo_contratacion", "presence_class"]
+    cards = materialized(attributable(present).select(*employee_day, *cell, "timecard_id"))
     # Five distinct counts copy every row five times, so the many days with a single card are dropped first.
     several = cards.groupBy(*employee_day).count().where(F.col("count") > 1)
     return (
         cards.join(splittable(several), employee_day, "left_semi")
         .groupBy(*employee_day)
         .agg(
-            F.count_distinct(F.struct("facility_id", "tipo_contratacion", "presence_class")).alias("cells"),
+            F.count_distinct(F.struct(*cell)).alias("cells"),
             F.count_distinct("facility_id").alias("facilities"),
             F.count_distinct(F.struct("tipo_contratacion")).alias("contract_types"),
             F.count_distinct("presence_class").alias("classes"),

@@ -83,7 +83,8 @@ def lookback_recommendation(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, target_share: float = 0.99
 ) -> DataFrame:
     """The shortest look-back with which the daily refresh would catch nearly all of each facility's presence."""
-    return card_audits.shortest_lookback(present_deliveries(Tables.from_folder(spark, data_dir), run), target_share)
+    present = present_deliveries(Tables.from_folder(spark, data_dir), run)
+    return card_audits.shortest_lookback(present, run.time, target_share)
 
 
 def approx_load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
