@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.graphs import connected_components
 from musterbook.operators.presence import attributable
-from musterbook.operators.skew import pairs_within, splittable
-from musterbook.workspace import materialized
+from musterbook.operators.skew import pairs_within, splittable, tiled_join
+from musterbook.workspace import materialized, stored
 
 
 def workforces(present: DataFrame) -> DataFrame:
@@ -53,12 +53,10 @@ def similar_workforces(present: DataFrame) -> DataFrame:
 
     delegates = splittable(codes.groupBy("team", "workers").agg(F.min("facility_id").alias("facility_id")))
     code = codes.select("team", F.struct("facility_id", "workers"))
-    relatives = (
-        _similar_teams(members.join(delegates, "facility_id").drop("facility_id"))
-        .join(code.toDF("smaller", "one"), "smaller")
-        .join(code.toDF("larger", "other"), "larger")
-        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "similarity")
-    )
+    pairs = _similar_teams(members.join(delegates, "facility_id").drop("facility_id"))
+    for team, name in (("smaller", "one"), ("larger", "other")):
+        pairs = tiled_join(code.toDF(team, name), pairs, [team])
+    relatives = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "similarity")
     return twins.unionByName(relatives).select(
         F.col("a.facility_id").alias("facility_a"),
         F.col("b.facility_id").alias("facility_b"),
@@ -68,6 +66,7 @@ def similar_workforces(present: DataFrame) -> DataFrame:
     )
 
 
+@stored
 def _similar_teams(members: DataFrame) -> DataFrame:
     """From rows of `team, workers, employee_id` to the pairs of teams with a similarity of at least a half.
 
@@ -95,9 +94,10 @@ def _similar_teams(members: DataFrame) -> DataFrame:
         .select("employee_id", F.explode(F.array(_size_class(), _size_class() + 1)), "team", "workers")
         .toDF("employee_id", "size_class", "smaller", "smaller_size")
     )
-    targets = shared.select("employee_id", _size_class(), "team", "workers")
+    keys = ["employee_id", "size_class"]
+    targets = shared.select("employee_id", _size_class(), "team", "workers").toDF(*keys, "larger", "larger_size")
     candidates = (
-        probes.join(targets.toDF("employee_id", "size_class", "larger", "larger_size"), ["employee_id", "size_class"])
+        tiled_join(materialized(probes), targets, keys)
         .where("smaller_size < larger_size OR (smaller_size = larger_size AND smaller < larger)")
         .where("larger_size <= 2 * smaller_size")
         .select("smaller", "larger", (F.col("smaller_size") + F.col("larger_size")).alias("both_sizes"))

@@ -52,11 +52,25 @@ def pairs_within(rows: DataFrame, group: list[str], member: str, tile_members: i
     sizes = rows.groupBy(*group).count().where(F.col("count") > 1)
     tiling = sizes.select(*group, F.ceil(F.col("count") / tile_members).alias("tiles"))
     members = rows.join(splittable(tiling), group)
+    left, right = (members.select(*group, "tiles", item.alias(side)) for side in "ab")
+    return _join_tiles(left, right, group, F.col("a")[member]).where(F.col("a")[member] < F.col("b")[member])
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_members: int = TILE_MEMBERS) -> DataFrame:
+    """An inner join for keys that many rows of both sides share, cut into tiles of `left` like `pairs_within`.
+
+    Adaptive execution goes by the size of a join's inputs, so it never splits a key that is hot only in its output.
+    """
+    tiling = splittable(left.groupBy(*keys).agg(F.ceil(F.count("*") / tile_members).alias("tiles")))
+    return _join_tiles(left.join(tiling, keys), right.join(tiling, keys), keys, F.struct(*left.columns))
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str], member: Column) -> DataFrame:
+    """Deal each left row to one of its key's `tiles`, by `member`, and let each right row meet all of them."""
     home_tile = F.pmod(F.xxhash64(member), F.col("tiles"))
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
     # Pairs outnumber their members by far. A fixed task count and join keep Spark from going by the small inputs.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = members.select(*group, home_tile.alias("tile"), item.alias("a")).repartition(tasks, *group, "tile")
-    right = members.select(*group, every_tile.alias("tile"), item.alias("b"))
-    pairs = left.hint("shuffle_hash").join(right, [*group, "tile"])
-    return pairs.where(F.col("a")[member] < F.col("b")[member]).drop("tile")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.withColumn("tile", home_tile).drop("tiles").repartition(tasks, *keys, "tile")
+    right = right.withColumn("tile", every_tile).drop("tiles")
+    return left.hint("shuffle_hash").join(right, [*keys, "tile"]).drop("tile")

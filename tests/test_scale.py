@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.presence import join_assignments
-from musterbook.operators.skew import gather, lookup_table, pairs_within, splittable
+from musterbook.operators.skew import gather, lookup_table, pairs_within, splittable, tiled_join
 from musterbook.plans.catalog import all_jobs
 from musterbook.settings import DEFAULT_RUN
 from musterbook.sources import snapshot_json
 from musterbook.sources.tables import Tables
-from tests.builders import card, frame, march, write_rows
+from musterbook.streaming.headcounts import people_present, people_rostered
+from tests.builders import assignment, card, detail, frame, march, request, schedule, write_rows, write_tables
 from tests.compare import rows_of
 
 JOBS = all_jobs()
@@ -94,6 +95,45 @@ def test_the_pairs_of_a_large_group_are_complete_and_shared_out(large, broadcast
     assert share_of_largest_task(pairs) < 0.25
 
 
+def test_a_key_that_is_hot_only_in_the_output_of_a_join_is_shared_out(large):
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    left, right = (large.range(200).selectExpr(f"id AS {side}", "if(id < 190, 0, id) AS key") for side in "ab")
+    joined = tiled_join(left, right, ["key"], tile_members=4)
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    assert share_of_largest_task(joined) < 0.25
+
+
+def test_a_stream_batch_spreads_a_hot_assignment_and_a_hot_detail(large, tmp_path, plan_of):
+    static = {
+        "employee_schedule": [assignment(number) for number in range(3000)],
+        "staff_requirement": [request(detail(number, schedule=number)) for number in range(3000)],
+        "shift_schedule": [schedule(0)],
+    }
+    tables = Tables.from_folder(large, write_tables(tmp_path, **static))
+    batch = a_third_hot(large).selectExpr("id", "key % 3000 AS key", "DATE '2026-03-02' AS day")
+    batch = batch.selectExpr(
+        "struct(id AS employee_id, 'A' AS facility_id, key AS assignment_id, day AS fecha) AS card",
+        """struct(id AS person_id, string(key) AS staff_requirement_detail_id, day AS from_date, day AS to_date,
+                  CAST(NULL AS timestamp_ntz) AS deleted_at) AS booking""",
+    )
+    for people in (people_present(batch, tables, DEFAULT_RUN), people_rostered(batch, tables, DEFAULT_RUN)):
+        assert not re.findall("Broadcast|Python|Arrow", plan_of(people))
+        assert share_of_largest_task(people) < 0.1
+
+
+@pytest.mark.parametrize("renames", [None, {"OLD": "A"}])
+@pytest.mark.parametrize("name", ["coverage_report_active", "facility_recode_merged"])
+def test_a_facility_list_filters_the_sources_before_their_first_shuffle(large, sample_dir, plan_of, name, renames):
+    plan = plan_of(JOBS[name](large, sample_dir, facilities=["A", "B"], renames=renames))
+    first_stages = [part for part in plan.split("Exchange") if re.search("(timecard|requirement).parquet", part)]
+    assert len(first_stages) >= 3
+    assert all(re.search(r"LeftSemi|facility\S* IN \(|\) IN \(", stage) for stage in first_stages)
+
+
+def test_attendance_scans_the_cards_once(large, sample_dir, plan_of):
+    assert plan_of(JOBS["roster_attendance"](large, sample_dir)).count("timecard.parquet") == 1
+
+
 def test_the_report_scans_only_the_cards_and_fields_that_it_needs(large, sample_dir, plan_of):
     plan = plan_of(JOBS["coverage_report"](large, sample_dir, facilities=["A", "B"]))
     (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "timecard.parquet" in line]
