@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import islice
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,9 +15,9 @@ from musterbook.workspace import cached, materialized
 SHARES = tuple(f"share_{day}" for day in ("mon", "tue", "wed", "thu", "fri", "sat", "sun"))
 PROFILES_PER_TASK = 200_000
 
-# The best of this many fits is kept. Further seeds stand in for fits that leave a cluster empty.
+# The best of this many fits is kept. Each runs until its centers stand still, which they always do in the end.
 FITS = 3
-SEEDS = range(20)
+UNTIL_CONVERGED = 2**31 - 1
 
 
 def week_profiles(gaps: DataFrame) -> DataFrame:
@@ -41,9 +41,22 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
     # The seeding samples by partition and position, so both are made to depend on the values alone.
     arranged = distinct.repartition(size // PROFILES_PER_TASK + 1, *SHARES).sortWithinPartitions(*SHARES)
-    learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-9)
+    learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=UNTIL_CONVERGED, tol=1e-9)
     with cached(arranged.withColumn("features", array_to_vector(shape))) as points:
-        models = (learner.setSeed(seed).fit(points) for seed in SEEDS)
-        usable = (model for model in models if min(model.summary.clusterSizes) > 0)
-        best = min(islice(usable, FITS), key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles.withColumn("features", array_to_vector(shape))).drop("features")
+        fits = [learner.setSeed(seed).fit(points) for seed in range(FITS)]
+        best = min(fits, key=lambda fit: (-sum(map(bool, fit.summary.clusterSizes)), fit.summary.trainingCost))
+        used = {cluster for cluster, members in enumerate(best.summary.clusterSizes) if members}
+    labelled = best.transform(profiles.withColumn("features", array_to_vector(shape))).drop("features")
+    return reduce(split_off_outlier, sorted(set(range(clusters)) - used), labelled)
+
+
+def split_off_outlier(labelled: DataFrame, cluster: int) -> DataFrame:
+    """Fill an empty cluster with the profile that lies farthest from the mean of a cluster with several profiles."""
+    shape = F.array(*SHARES)
+    means = labelled.groupBy("cluster_id").agg(
+        F.array(*map(F.avg, SHARES)).alias("mean"), (F.min(shape) < F.max(shape)).alias("has_several")
+    )
+    distance = sum((F.col(name) - F.col("mean")[day]) ** 2 for day, name in enumerate(SHARES))
+    candidates = labelled.join(means.where("has_several"), "cluster_id")
+    outlier = candidates.agg(F.max_by(shape, F.struct(distance, shape))).first()[0]
+    return labelled.withColumn("cluster_id", F.when(shape == F.lit(outlier), cluster).otherwise(F.col("cluster_id")))

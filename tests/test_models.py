@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from musterbook.models.facility_lines import attendance_yield, forecast_presence
 from musterbook.models.no_shows import predict_no_shows
-from musterbook.models.week_shapes import SHARES, cluster_profiles, week_profiles
+from musterbook.models.week_shapes import SHARES, cluster_profiles, split_off_outlier, week_profiles
 from musterbook.plans.planning import jobs
 from tests.builders import frame, march
 from tests.compare import defined_rows, defined_table, rows_of
@@ -114,3 +114,10 @@ def test_few_distinct_profiles_get_a_cluster_each(spark):
     gaps = frame(spark, "facility_id fecha present", [*days, ("other", march(4), 5), ("closed", march(4), 0)])
     clusters = dict(cluster_profiles(week_profiles(gaps), 4).drop(*SHARES).collect())
     assert clusters == {"small": 1, "large": 1, "other": 0}
+
+
+def test_an_empty_cluster_takes_the_outlier_of_a_cluster_that_can_spare_it(spark):
+    mondays = {"A": (0.1, 0), "B": (0.1, 0), "C": (0.2, 0), "D": (0.6, 0), "E": (0.6, 0), "ALONE": (1.0, 1)}
+    rows = [(code, share, 1 - share, *[0.0] * 5, cluster) for code, (share, cluster) in mondays.items()]
+    filled = split_off_outlier(frame(spark, f"facility_id {' '.join(SHARES)} cluster_id", rows), 2)
+    assert dict(rows_of(filled, "facility_id", "cluster_id")) == {"A": 0, "B": 0, "C": 0, "D": 2, "E": 2, "ALONE": 1}
