@@ -7,7 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import SECONDS_PER_HOUR, WEEK_DAYS, as_hours, instant, midnight, month_start, seconds_between
+from musterbook.functions.dates import (
+    SECONDS_PER_HOUR,
+    WEEK_DAYS,
+    as_hours,
+    instant,
+    midnight,
+    month_start,
+    seconds_between,
+)
 from musterbook.functions.numbers import or_zero
 from musterbook.functions.rules import assignment_is_live, is_deleted
 from musterbook.operators.facilities import rename_facilities

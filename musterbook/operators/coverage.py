@@ -107,7 +107,7 @@ def coverage_since(tables: Tables, run: Run, first_days: DataFrame) -> DataFrame
 
 
 def reaching_back(tables: Tables, run: Run, first_day: date) -> Run:
-    """The run for all days from `first_day` on, even before its period. Days before any request or card are left out."""
+    """The run from `first_day` on, even before its period, but from no earlier than any request or card."""
     wanted = run.over(first_day, run.period.end)
     if first_day >= run.period.start:
         return wanted

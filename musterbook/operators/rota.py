@@ -186,7 +186,8 @@ def _staffed(crews: DataFrame, rules: RotaRules, paced: bool) -> DataFrame:
     """The crews with more `shifts`, as far as their `quota` goes, and how many are `filled` in and `free` each day."""
     quota = F.coalesce("quota", F.transform("filled", lambda count: count * 0))
     limit = rules.limit(F.col("post.tipo_contratacion"))
-    staffing = F.arrow_udf(staff_crews, STAFFING)("members.booked", "members.away", "shifts", quota, limit, F.lit(paced))
+    staff = F.arrow_udf(staff_crews, STAFFING)
+    staffing = staff("members.booked", "members.away", "shifts", quota, limit, F.lit(paced))
     return materialized(crews.withColumn("staffing", staffing).select("post", "crew", "members", "staffing.*"))
 
 
@@ -219,7 +220,8 @@ def staff_crews(
 
     worked = pa.array([(np.flatnonzero(row) - DAYS_BEFORE).tolist() for row in works], pa.list_(pa.int32()))
     counts = per_day(works[:, days]), per_day(np.column_stack([may_work(day) for day in days]))
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, worked), *counts], ["shifts", "filled", "free"])
+    by_crew = pa.ListArray.from_arrays(offsets, worked)
+    return pa.StructArray.from_arrays([by_crew, *counts], ["shifts", "filled", "free"])
 
 
 def _calendar(day_lists: pa.Array, days: int) -> np.ndarray:

@@ -5,7 +5,8 @@ WITH due AS (
     FROM (SELECT DATE '2026-04-01' + range::INTEGER AS fecha FROM range(28)) days
     JOIN request_details d ON approved AND fecha BETWEEN d.from_date AND d.to_date
     JOIN roster b ON b.staff_requirement_detail_id = d.detail_id::VARCHAR AND fecha BETWEEN b.from_date AND b.to_date
-    JOIN workable_cycle_days w ON w.schedule_id = d.schedule_id AND w.cycle_day = 1 + (fecha - w.start_date) % w.cycle_days
+    JOIN workable_cycle_days w
+      ON w.schedule_id = d.schedule_id AND w.cycle_day = 1 + (fecha - w.start_date) % w.cycle_days
     LEFT JOIN work_time_limit ON contract_type = tipo_contratacion
     WHERE person_id IS NOT NULL AND (deleted_at IS NULL OR deleted_at > TIMESTAMP '2026-04-01 12:00:00')
     GROUP BY ALL

@@ -38,7 +38,7 @@ def row_borders(file: pa.NativeFile, part_bytes: int, scan_bytes: int = SCAN_BYT
         commas = np.flatnonzero((characters == ord(",")) & (depths == list_depth))
         is_relevant[commas[1:]] = np.diff(offsets[commas] // part_bytes) > 0
 
-        for offset, character, depth in zip(*(values[is_relevant].tolist() for values in (offsets, characters, depths))):
+        for offset, character, depth in np.column_stack([offsets, characters, depths])[is_relevant].tolist():
             if depth < list_depth:
                 member_start = offset
             elif character == ord("["):

@@ -156,7 +156,8 @@ def _careful_document(fields: Sequence[str]) -> str:
     schema = ", ".join(f"`{QUOTED}{name}` string" for name in fields)
     items = f"transform(doc.rows, text -> from_json(if(startswith(text, '{{'), text, NULL), '{schema}'))"
     rows = f"transform({items}, item -> struct({', '.join(map(as_text, fields))}))"
-    return f"get(transform(array_compact(array({document})), doc -> struct({rows} AS rows, doc.data_end AS data_end)), 0)"
+    converted = f"struct({rows} AS rows, doc.data_end AS data_end)"
+    return f"get(transform(array_compact(array({document})), doc -> {converted}), 0)"
 
 
 def _document(text: str, element: str, last_element: str, key_prefix: str = "") -> str:

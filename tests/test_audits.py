@@ -82,8 +82,8 @@ def test_each_card_row_gets_the_first_outcome_that_applies(job_rows):
         *(card(employee, assignment=2) for employee in (1, 1, 2)),
     ]
     assignments = [assignment(1, deleted_at=DEFAULT_RUN.time), assignment(2, is_deleted=True), assignment(2)]
-    rows = job_rows("timecard_funnel", timecard=cards, employee_schedule=assignments, dashboard_facility=[listing()] * 2)
-    assert rows == [
+    tables = {"timecard": cards, "employee_schedule": assignments, "dashboard_facility": [listing()] * 2}
+    assert job_rows("timecard_funnel", **tables) == [
         (None, "no_day", 1, 1),
         (march(2), "absence", 1, 1),
         (march(2), "assignment_deleted", 1, 1),

@@ -38,7 +38,8 @@ def test_what_is_published_is_read_back_under_each_dashboard(job_rows):
         "dashboard_facility": [listing(1), listing(2), listing(2), listing(3, "NOWHERE")],
     }
     own = [(march(2), "A", None, 0, 0, 0, 0, 0, 0, 1), (march(5), "A", " ESTÁGIO", 0, 0, 0, 0, 1, 0, 0)]
-    assert job_rows("snapshot_publish", **tables) == [(dashboard, *row, march(5)) for dashboard in (1, 2) for row in own]
+    rows = job_rows("snapshot_publish", **tables)
+    assert rows == [(dashboard, *row, march(5)) for dashboard in (1, 2) for row in own]
 
 
 def test_each_fault_of_a_file_is_counted(job_rows):
@@ -109,7 +110,8 @@ def test_gaps_lie_between_held_days_and_older_files_may_hold_some(job_rows):
         snapshot(1, 5, wrapped(figure(1), figure(2), figure(2, "B"), figure(4), data_end=4)),
         snapshot(2, 9, wrapped(figure(7), data_end=7)),
     ]
-    assert job_rows("history_gaps", snapshot_file=files) == [(1, march(2), march(4), 3, 2), (1, march(7), march(7), 1, 0)]
+    rows = job_rows("history_gaps", snapshot_file=files)
+    assert rows == [(1, march(2), march(4), 3, 2), (1, march(7), march(7), 1, 0)]
 
 
 def test_gaps_are_filled_even_before_the_start_of_the_period(job_rows):

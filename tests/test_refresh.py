@@ -216,14 +216,15 @@ def test_parts_are_valid_exactly_if_the_file_is_and_hold_its_rows(before, rows,
 
 @pytest.mark.parametrize(("mode", "new_rows"), [(REPLACE_DATES, 2), (TRUNCATE_APPEND, 3)])
 def test_a_flat_folder_with_a_very_large_old_snapshot_keeps_all_its_history(spark, data_dir, tmp_path, mode, new_rows):
-    row = {name: value for name, value in figure(20, value="8").items() if name not in (REQUESTED_TOTAL, ROSTERED_TOTAL)}
+    row = {name: value for name, value in figure(20, value="8").items() if not name.endswith("_total")}
     history = [row | {"facility_id": f"F{number:04}", "remark": "x" * 9000} for number in range(2000)]
     old_file = json.dumps({"tags": [], "rows": history, "data_end": "2026-03-28", "notes": []})
     assert len(old_file) > PART_BYTES
     folder = tmp_path / "site"
     folder.mkdir()
     (folder / "data_2026-03-29.json").write_text(old_file)
-    tables = Tables.from_folder(spark, data_dir).replace(dashboard_facility=None, facility_alias=None, snapshot_file=None)
+    unneeded = dict.fromkeys(["dashboard_facility", "facility_alias", "snapshot_file"])
+    tables = Tables.from_folder(spark, data_dir).replace(**unneeded)
 
     refresh_folder(tables, DEFAULT_RUN, mode, f"{tmp_path}/out", str(folder), ["A"], {"OLD": "A"}).raise_for_failures()
     after = contents(folder)
@@ -240,7 +241,8 @@ def test_the_command_catches_up_from_a_mark_before_its_start(data_dir, spark, tm
     (tmp_path / "site").mkdir()
     (tmp_path / "site/data_2026-03-28.json").write_text(wrapped(figure(27), data_end=27))
     options = ["--mode", mode.name, "--run-time", "2026-04-01T12:00", "--start", "2026-03-31", "--facility", "A"]
-    assert cli.main(["refresh-folder", f"{tmp_path}/site", "--data", data_dir, "--output", f"{tmp_path}/out", *options]) == 0
+    command = ["refresh-folder", f"{tmp_path}/site", "--data", data_dir, "--output", f"{tmp_path}/out"]
+    assert cli.main([*command, *options]) == 0
     assert [day for day, *_ in outline(contents(tmp_path / "site")["data.json"])] == [27, 28, 30, 31]
 
 
@@ -256,9 +258,10 @@ def test_the_last_errors_follow_a_crash_a_failure_and_a_repair(spark, data_dir,
     records = RunRecords(spark, f"{tmp_path}/out", DEFAULT_RUN.day, REPLACE_DATES.name)
     before, arguments = contents(store), (DEFAULT_RUN, REPLACE_DATES, f"{tmp_path}/out", store)
     nowhere = Tables.from_folder(spark, f"{tmp_path}/nowhere")
+    without_cards = Tables(spark, lambda name: (nowhere if name == "timecard" else tables).table(name))
 
     with pytest.raises(AnalysisException, match="timecard"):
-        refresh_dashboards(Tables(spark, lambda name: (nowhere if name == "timecard" else tables).table(name)), *arguments)
+        refresh_dashboards(without_cards, *arguments)
     [crash] = records.last_errors.read().collect()
     assert "timecard" in crash.cause and "Traceback" in crash.trace and contents(store) == before
 
@@ -275,8 +278,9 @@ def test_the_last_errors_follow_a_crash_a_failure_and_a_repair(spark, data_dir,
 
 def test_a_crash_that_cannot_be_recorded_is_still_raised(spark, tmp_path):
     (tmp_path / "out").write_text("a file where the output folder should be")
+    nowhere = Tables.from_folder(spark, f"{tmp_path}/nowhere")
     with pytest.raises(AnalysisException, match="nowhere"):
-        refresh_dashboards(Tables.from_folder(spark, f"{tmp_path}/nowhere"), DEFAULT_RUN, REPLACE_DATES, f"{tmp_path}/out")
+        refresh_dashboards(nowhere, DEFAULT_RUN, REPLACE_DATES, f"{tmp_path}/out")
 
 
 def test_a_task_that_fails_in_mid_write_leaves_the_old_file(spark, tmp_path):

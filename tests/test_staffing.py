@@ -187,4 +187,8 @@ def test_bookings_are_held_against_leave_and_the_strictest_limit_of_the_day(job_
         roster=[booking(1, "1", 32, 32), booking(2, "2", 37, 42), booking(2, "1", 42, 42), booking(3, "2", 32, 34)],
         planned_leave=[leave(3, 34, 40), leave(3, 34, 34), leave(3, 32, 32, "REQUESTED"), leave(3, 33, 32)],
     )
-    assert rows == [(1, march(32), False, 3, 6, 4, 3), (2, march(42), False, 6, 5, 6, 3), (3, march(34), True, 3, 5, 3, 6)]
+    assert rows == [
+        (1, march(32), False, 3, 6, 4, 3),
+        (2, march(42), False, 6, 5, 6, 3),
+        (3, march(34), True, 3, 5, 3, 6),
+    ]
