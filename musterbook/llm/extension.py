@@ -4,8 +4,9 @@ A *site* is a stretch `start..end` of a document around the anchor at `position`
 it, each of which contains the anchor. A site is `settled` if the whole stretch is already known to repeat. The
 others are compared with every site of the same anchor, by sorting their flanks rather than by pairing them.
 
-Sites are sorted by anchor and compared a batch at a time, so an anchor may be as frequent as it likes. Only the
-first and last anchor of a batch can go on in another; their windows are matched by hash in a second step.
+Sites are compared a batch at a time, so an anchor may be as frequent as it likes. When they are sorted by anchor and
+left flank, a window can have a match in another batch only if its left part agrees with the batch's first or last
+site. Those windows are sorted and compared again by their right flanks, and the few that then remain are grouped.
 """
 
 from __future__ import annotations
@@ -18,18 +19,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.batches import binaries, bounds_of, flat, ranges, run_heads, sliced
+from musterbook.llm.batches import binaries, bounds_of, flat, lists, ranges, run_heads, sliced
 from musterbook.llm.documents import KEY
 from musterbook.llm.ordering import sorted_by
-from musterbook.llm.words import RangeHasher, mixed, slice_hashes
+from musterbook.llm.words import slice_hashes
+from musterbook.operators.frames import stack
 from musterbook.operators.skew import splittable
 from musterbook.workspace import stored
 
 BATCH_SITES = 10_000
-SPAN_COLUMNS = (*KEY, "start", "end")
+FLANKED = "anchor long, doc long, variant long, position long, left binary, right binary"
 
 
 @dataclass(frozen=True)
@@ -43,39 +45,53 @@ class MatchRule:
     symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     dtype: type
 
+    @property
+    def slack(self) -> int:
+        """The symbols of a window outside its anchor. A *split* says how many of them are on the left."""
+        return self.window - self.anchor
+
+    def nearest(self, flank: str, count: Column) -> Column:
+        return F.substring(flank, 1, count * np.dtype(self.dtype).itemsize).alias(flank)
+
 
 @stored
 def repeated_spans(sites: DataFrame, texts: DataFrame, rule: MatchRule) -> DataFrame:
     """For each document key with a repeat, `spans` that together cover its repeated windows. They may overlap."""
-    found = _extended(sites.where(~F.col("settled")), texts, rule)
-    at_borders = found.where(F.col("window").isNotNull())
-    twice = at_borders.groupBy("window").agg(F.min("doc").alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    across_batches = at_borders.join(splittable(twice), "window")
-    if rule.earlier_only:
-        across_batches = across_batches.where(F.col("doc") > F.col("earliest"))
-    return (
-        sites.where("settled")
-        .select(*SPAN_COLUMNS)
-        .union(found.where(F.col("window").isNull()).select(*SPAN_COLUMNS))
-        .union(across_batches.select(*SPAN_COLUMNS))
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    )
+    by_left = _compared(_with_flanks(sites.where(~F.col("settled")), texts, rule), "left", rule)
+    flanks = rule.nearest("left", F.array_max("splits")), rule.nearest("right", rule.slack - F.array_min("splits"))
+    by_right = _compared(by_left.where(F.size("splits") > 0).select("anchor", *KEY, "position", *flanks), "right", rule)
+    matches = stack(sites.where("settled"), by_left, by_right, _matching_windows(by_right, rule))
+    return matches.dropna(subset="start").groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-@stored
-def _extended(sites: DataFrame, texts: DataFrame, rule: MatchRule) -> DataFrame:
-    """The spans that are matched within a batch, and each `window` that may have its match in another."""
+def _with_flanks(sites: DataFrame, texts: DataFrame, rule: MatchRule) -> DataFrame:
     wanted = sites.groupBy(*KEY).agg(F.collect_set(F.struct("start", "position", "end")).alias("sites"))
-    flanked = texts.join(splittable(wanted), list(KEY)).mapInArrow(
-        partial(_read_flanks, rule), "anchor long, doc long, variant long, position long, left binary, right binary"
-    )
-    return sorted_by(flanked, "anchor", "doc").mapInArrow(
-        lambda batches: (_extend_batch(rule, batch) for batch in batches),
-        "doc long, variant long, start long, end long, window long",
+    return texts.join(splittable(wanted), list(KEY)).mapInArrow(partial(_read_flanks, rule), FLANKED)
+
+
+@stored
+def _compared(flanked: DataFrame, side: str, rule: MatchRule) -> DataFrame:
+    """Add the `start..end` that a site's batch repeats, and the `splits` of the windows that another batch may have.
+
+    Sites with neither are left out.
+    """
+    return sorted_by(flanked, "anchor", side).mapInArrow(
+        lambda batches: (_compare_batch(rule, side, batch) for batch in batches),
+        f"{FLANKED}, start long, end long, splits array<int>",
     )
 
 
+def _matching_windows(compared: DataFrame, rule: MatchRule) -> DataFrame:
+    """The repeats among the windows that are left in `splits`."""
+    split = F.col("split")
+    window = F.xxhash64("anchor", split, rule.nearest("left", split), rule.nearest("right", rule.slack - split))
+    windows = compared.withColumn("split", F.explode("splits"))
+    windows = windows.select(*KEY, (F.col("position") - split).alias("start"), window.alias("window"))
+    twice = windows.groupBy("window").agg(F.min("doc").alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    repeats = windows.join(splittable(twice), "window").withColumn("end", F.col("start") + rule.window)
+    return repeats.where(F.col("doc") > F.col("earliest")) if rule.earlier_only else repeats
+
+
 def _read_flanks(rule: MatchRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each site's anchor as a hash, and the symbols to its left and right, nearest first."""
     for batch in sliced(batches):
@@ -99,64 +115,63 @@ def _read_flanks(rule: MatchRule, batches: Iterator[pa.RecordBatch]) -> Iterator
             )
 
 
-def _extend_batch(rule: MatchRule, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """For each way to share a window's other symbols between the two sides, group the sites that agree that far."""
-    anchors, docs, positions = (batch[name].to_numpy() for name in ("anchor", "doc", "position"))
-    slack = rule.window - rule.anchor
-    at_border = (anchors == anchors[0]) | (anchors == anchors[-1])
-    left, right = (_Flanks(anchors, batch[side], rule.dtype, slack, at_border) for side in ("left", "right"))
-
-    least, most = np.full(len(batch), slack), np.full(len(batch), -1)
-    passed_on = []
-    for before in range(slack + 1):
-        after = slack - before
-        sites = np.flatnonzero((left.lengths >= before) & (right.lengths >= after))
-        windows = left.classes(sites, before) * (len(batch) + 1) + right.classes(sites, after)
+def _compare_batch(rule: MatchRule, side: str, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """For each split, group the sites that agree that far on both sides. The batch comes sorted by its `side`."""
+    order = _sorting(batch, "anchor", "doc")
+    batch = batch.take(order)
+    docs, positions = batch["doc"].to_numpy(), batch["position"].to_numpy()
+    flanks = {name: _Flanks(batch, name, rule) for name in ("left", "right")}
+    like_a_border = np.maximum(*(flanks[side].common_with(site) for site in (order.argmin(), order.argmax())))
+
+    is_repeated, is_passed_on = np.zeros((2, len(batch), rule.slack + 1), bool)
+    for split in range(rule.slack + 1):
+        needed = {"left": split, "right": rule.slack - split}
+        sites = np.flatnonzero(np.logical_and(*(flanks[name].lengths >= needed[name] for name in flanks)))
+        left, right = (flanks[name].classes(sites, needed[name]) for name in flanks)
+        windows = left * (len(batch) + 1) + right
         _, first, window_of, copies = np.unique(windows, return_index=True, return_inverse=True, return_counts=True)
         earliest = sites[first[window_of]]
         repeats = docs[sites] > docs[earliest] if rule.earlier_only else copies[window_of] > 1
-        matched = sites[repeats]
-        least[matched], most[matched] = np.minimum(least[matched], before), before
-
-        unsure = sites[at_border[sites] & (~repeats | (sites == earliest))]
-        digests = mixed(anchors[unsure] + left.hashes(unsure, before)).view(np.int64) + right.hashes(unsure, after)
-        passed_on.append((unsure, positions[unsure] - before, digests))
-
-    matched = np.flatnonzero(most >= 0)
-    unsure, starts, digests = map(np.concatenate, zip(*passed_on))
-    return pa.record_batch(
-        {
-            **{name: batch[name].take(np.append(matched, unsure)) for name in KEY},
-            "start": np.append((positions - most)[matched], starts),
-            "end": np.append((positions - least)[matched], starts) + rule.window,
-            "window": pa.concat_arrays([pa.nulls(len(matched), pa.int64()), pa.array(digests)]),
-        }
-    )
+        is_repeated[sites, split] = repeats
+        is_passed_on[sites, split] = (like_a_border[sites] >= needed[side]) & (~repeats | (sites == earliest))
+
+    no_repeat, n_splits = ~is_repeated.any(axis=1), is_passed_on.sum(axis=1)
+    columns = {
+        **{name: batch[name] for name in ("anchor", *KEY, "position")},
+        **{name: pc.if_else(n_splits > 0, batch[name], None) for name in flanks},
+        "start": pa.array(positions - rule.slack + is_repeated[:, ::-1].argmax(axis=1), mask=no_repeat),
+        "end": pa.array(positions + rule.window - is_repeated.argmax(axis=1), mask=no_repeat),
+        "splits": lists(is_passed_on.nonzero()[1].astype(np.int32), bounds_of(n_splits)),
+    }
+    return pa.record_batch(columns).filter(~no_repeat | (n_splits > 0))
 
 
 class _Flanks:
     """One side of the sites of a batch. In sorted order, sites that agree on their nearest symbols are neighbors."""
 
-    def __init__(self, anchors: np.ndarray, flanks: pa.Array, dtype: type, slack: int, hashed: np.ndarray) -> None:
-        symbols, bounds = flat(flanks, dtype)
-        self.lengths = np.diff(bounds)
-        keys = pa.record_batch({"anchor": anchors, "flank": flanks})
-        order = pc.sort_indices(keys, [("anchor", "ascending"), ("flank", "ascending")]).to_numpy()
-        self._places = np.argsort(order)
+    def __init__(self, batch: pa.RecordBatch, side: str, rule: MatchRule) -> None:
+        symbols, bounds = flat(batch[side], rule.dtype)
+        order = _sorting(batch, "anchor", side)
+        self.lengths, self._places = np.diff(bounds), np.argsort(order)
 
-        rows = sliding_window_view(np.append(symbols, np.zeros(slack + 1, dtype)), slack + 1)[bounds[order]]
+        padded = np.append(symbols, np.zeros(rule.slack + 1, rule.dtype))
+        rows = sliding_window_view(padded, rule.slack + 1)[bounds[order]]
         equal = rows == np.roll(rows, 1, axis=0)
         equal[:, -1] = False
-        shorter = np.minimum(self.lengths[order], np.roll(self.lengths[order], 1))
-        self._common = np.where(run_heads(anchors), -1, np.minimum(equal.argmin(axis=1), shorter))
-
-        hashed_symbols, hashed_bounds = flat(flanks.filter(hashed), dtype)
-        self._hasher, self._hashed_starts = RangeHasher(mixed(hashed_symbols)), hashed_bounds[np.cumsum(hashed) - 1]
+        common = np.minimum.reduce([equal.argmin(axis=1), self.lengths[order], np.roll(self.lengths[order], 1)])
+        self._common_with_previous = np.where(run_heads(batch["anchor"].to_numpy()[order]), -1, common)
 
     def classes(self, sites: np.ndarray, length: int) -> np.ndarray:
         """Numbers that are equal for sites with the same anchor and the same `length` nearest symbols."""
-        return np.cumsum(self._common < length)[self._places[sites]]
+        return np.cumsum(self._common_with_previous < length)[self._places[sites]]
+
+    def common_with(self, site: int) -> np.ndarray:
+        """On how many nearest symbols each site agrees with this one; -1 if its anchor differs."""
+        place = self._places[site]
+        before = np.minimum.accumulate(self._common_with_previous[place:0:-1])[::-1]
+        after = np.minimum.accumulate(self._common_with_previous[place + 1 :])
+        return np.concatenate([before, [self.lengths[site]], after])[self._places]
+
 
-    def hashes(self, sites: np.ndarray, length: int) -> np.ndarray:
-        """Hashes of the `length` nearest symbols, for sites that were marked as `hashed`."""
-        return self._hasher(self._hashed_starts[sites], self._hashed_starts[sites] + length)
+def _sorting(batch: pa.RecordBatch, *columns: str) -> np.ndarray:
+    return pc.sort_indices(batch, [(name, "ascending") for name in columns]).to_numpy()
