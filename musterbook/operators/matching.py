@@ -18,13 +18,10 @@ from musterbook.operators.roster import live_bookings
 from musterbook.operators.skew import splittable
 from musterbook.settings import Run
 from musterbook.sources.tables import Tables
-from musterbook.workspace import materialized
+from musterbook.workspace import materialized, stored
 
 SLOT_GROUP = ["fecha", "post"]
 
-# A slot group's queue is cut into bands of equal experience and at most 2 ** 16 person ids.
-BAND_BITS = 16
-
 
 def post() -> Column:
     return F.struct("facility_id", "tipo_contratacion").alias("post")
@@ -50,6 +47,7 @@ def slot_candidates(tables: Tables, past: Run, coming: Run) -> DataFrame:
     return day_sets.unpack(free).join(groups, SLOT_GROUP).select("fecha", "person_id", "post", "experience", "slots")
 
 
+@stored
 def greedy_offers(candidates: DataFrame) -> DataFrame:
     """The candidates that a walk by experience (descending), person and post accepts, day by day.
 
@@ -77,11 +75,13 @@ def _sift(candidates: DataFrame) -> DataFrame:
     """Drop the candidates that are sure to be turned down, and flag those that are sure to be `accepted`."""
     preference = F.struct((-F.col("experience")).alias("inexperience"), "post")
     favorites = candidates.groupBy("fecha", "person_id").agg(F.min(preference).alias("favorite"))
-    queued = candidates.join(splittable(favorites), ["fecha", "person_id"]).withColumns(
-        {"is_first": (preference == F.col("favorite")).cast("int"), "band": F.shiftright("person_id", BAND_BITS)}
-    )
+    queued = candidates.join(splittable(favorites), ["fecha", "person_id"])
+    queued = queued.withColumn("is_first", (preference == F.col("favorite")).cast("int")).drop("favorite")
 
     # Places are counted within a band and then across the bands, so no task sorts the whole queue of a large post.
+    # The bands are ranges of equal size, however the ids are spread.
+    ranged = queued.repartitionByRange(*SLOT_GROUP, F.desc("experience"), "person_id")
+    queued = materialized(ranged.withColumn("band", F.spark_partition_id()))
     band = [*SLOT_GROUP, "experience", "band"]
     across = Window.partitionBy(*SLOT_GROUP).orderBy(F.desc("experience"), "band")
     within = Window.partitionBy(*band).orderBy("person_id")
