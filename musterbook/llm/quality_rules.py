@@ -14,7 +14,6 @@ from musterbook.llm.documents import WORD_PATTERN, text_words, with_fields
 REPEAT_WINDOW = 8
 SYMBOL = r"[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣◦▪]\s"
-ELLIPSIS_ENDINGS = ("...", "…")
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -85,7 +84,8 @@ def apply_rules(
 
 def _measures(words: Column, lines: Column, stop_words: Collection[str]) -> Column:
     def trails_off(line: Column) -> Column:
-        return F.exists(F.lit(list(ELLIPSIS_ENDINGS)), lambda ending: F.rtrim(line, F.lit(" \t\r")).endswith(ending))
+        trimmed = F.rtrim(line, F.lit(" \t\r"))
+        return trimmed.endswith("...") | trimmed.endswith("…")
 
     measures = {
         "n_words": F.size(words),
@@ -117,7 +117,7 @@ def _repeated_words(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def words_covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))

@@ -3,7 +3,8 @@ WITH texts AS (
     FROM documents),
 windows AS (
     SELECT row, doc_id, unnest(range(1, len(words) - 48)) AS place,
-           unnest([md5(array_to_string(words[first : first + 49], ' ')) FOR first IN range(1, len(words) - 48)]) AS phrase
+           unnest([md5(array_to_string(words[first : first + 49], ' '))
+                   FOR first IN range(1, len(words) - 48)]) AS phrase
     FROM texts),
 removed AS (
     SELECT DISTINCT row, unnest(range(place, place + 50)) AS place

@@ -77,7 +77,8 @@ class ShardIndex:
             middle = (low[active] + high[active]) // 2
             places, start, length = self._suffixes[middle], starts[active], lengths[active]
             common = self._common_words(places, start, length)
-            is_before = np.where(common == length, past_equal, self._text[places + common] < self._items[start + common])
+            is_smaller = self._text[places + common] < self._items[start + common]
+            is_before = np.where(common == length, past_equal, is_smaller)
             low[active[is_before]] = middle[is_before] + 1
             high[active[~is_before]] = middle[~is_before]
         return low

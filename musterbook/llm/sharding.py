@@ -33,8 +33,8 @@ def with_text_metadata(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     size = F.length(text_bytes()).cast("long") + 1
     lines = size - F.octet_length(F.replace(text, F.lit("\n")))
-    dimensions = (F.log(size), F.log(size / lines), size / (F.length(text) + 1))
-    return documents.withColumns({"size": size, "text_hash": F.xxhash64(text), **dict(zip(TEXT_DIMENSIONS, dimensions))})
+    dimensions = dict(zip(TEXT_DIMENSIONS, (F.log(size), F.log(size / lines), size / (F.length(text) + 1))))
+    return documents.withColumns({"size": size, "text_hash": F.xxhash64(text), **dimensions})
 
 
 def assign_shards(

@@ -43,8 +43,8 @@ def results(marked: DataFrame, *added: str) -> list[Row]:
 
 def assert_same(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
     found, expected = Counter(found), Counter(expected)
-    differences = [[[str(value)[:60] for value in row] for row in side] for side in (found - expected, expected - found)]
-    assert differences == [[], []]
+    differences = found - expected, expected - found
+    assert [[[str(value)[:60] for value in row] for row in side] for side in differences] == [[], []]
 
 
 def prose(rng: random.Random, words: int, syllables: str = "ka lo mi ren sut ba ne ti or ul") -> str:

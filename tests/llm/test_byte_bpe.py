@@ -24,7 +24,8 @@ def test_safe_cuts_change_no_token(encoding, text, part_chars):
 
 @pytest.mark.parametrize("part_chars", [8, 1 << 16])
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, encoding, part_chars):
-    rows = [*odd_documents(), (1, "it's   they'll\n\n 123456 " * 9), (2, "z" * 3000), (3, " " * 500 + "x \n" + "-" * 99)]
+    hard_to_cut = ["it's   they'll\n\n 123456 " * 9, "z" * 3000, " " * 500 + "x \n" + "-" * 99]
+    rows = [*odd_documents(), *enumerate(hard_to_cut)]
     found = results(decode(encode(documents(spark, rows), encoding, part_chars), encoding), "token_ids", "decoded")
     assert_same(
         ((row.doc_id, tuple(row.token_ids), bytes(row.decoded)) for row in found),
@@ -39,7 +40,8 @@ def test_a_run_too_long_for_the_librarys_matcher(spark, encoding):
 
 def test_decoding_gives_raw_bytes_and_null_for_invalid_ids(spark, encoding):
     half_a_character = encoding.encode_single_token(b"\xc3")
-    ids = table(spark, [([half_a_character],), ([],), (None,), ([None],), ([-1],), ([10**6],)], token_ids=pa.list_(pa.int32()))
+    lists = [[half_a_character], [], None, [None], [-1], [10**6]]
+    ids = table(spark, list(zip(lists)), token_ids=pa.list_(pa.int32()))
     assert [row.decoded for row in decode(ids, encoding).collect()] == [b"\xc3", b"", None, None, None, None]
 
 

@@ -52,7 +52,7 @@ def test_the_suffix_array_is_sorted(symbols):
 def test_hits_match_brute_force_in_any_number_of_blocks(spark, block_bytes):
     rng = random.Random(1)
     stitched, question = patchwork(rng, 150, ["a", "B,", "é", "É", "7"], 30, " "), prose(rng, 13)
-    odd_items = [(None, "x"), (2, "日本語 \U0001f600"), (10, question), (10, question), (9, question), (3, None), (4, "?!")]
+    odd_items = [(None, "x"), (2, "日本語 \U0001f600"), *[(10, question)] * 2, (9, question), (3, None), (4, "?!")]
     at_the_limit = [(2000, f"{question.upper()} {'z ' * 247}"), (2001, f"{question.replace(' ', '-')} {'z ' * 248}")]
     split = [(2002, " ".join(question.split()[:6])), (2003, " ".join(question.split()[6:]))]
     rows, items = [*stitched[20:], *at_the_limit, *split, *odd_documents()], [*stitched[:20], *odd_items]

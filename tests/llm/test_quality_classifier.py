@@ -65,7 +65,7 @@ def test_lines_are_labelled_and_weighted_by_length(spark, model):
     text = f"{good_text(rng, 8)}\n \n{junk_text(rng, 8)}"
     row = score_quality(documents(spark, [(1, text)]), model).first()
     assert [line.number for line in row.lines] == [*range(8), *range(9, 17)]
-    assert [line.length for line in row.lines] == [len("".join(line.split())) for line in text.split("\n") if line != " "]
+    assert [line.length for line in row.lines] == [len(line) for line in text.replace(" ", "").split()]
     assert all(line.p_good > 0.9 for line in row.lines[:6]) and all(line.p_good < 0.1 for line in row.lines[10:])
     assert row.score == pytest.approx(np.average([x.p_good for x in row.lines], weights=[x.length for x in row.lines]))
 

@@ -37,8 +37,10 @@ def test_running_totals_continue_across_tasks_and_batches(spark, small_batches):
 def test_shards_are_balanced_and_only_the_hot_text_is_divided(spark, small_batches):
     rng = random.Random(1)
     hot = prose(rng, 40)
-    texts = [prose(rng, rng.randint(1, 60), "ka lé mi\\n ren").replace("\\n", "\n") for _ in range(700)] * 2 + [hot] * 700
-    shards = by_shard(results(assign_shards(with_text_metadata(documents(spark, [*enumerate(texts)])), shards=5), *ADDED))
+    others = [prose(rng, rng.randint(1, 60), "ka lé mi. ren").replace(".", "\n") for _ in range(700)]
+    texts = others * 2 + [hot] * 700
+    described = with_text_metadata(documents(spark, list(enumerate(texts))))
+    shards = by_shard(results(assign_shards(described, shards=5), *ADDED))
     sizes = [sum(row.size for row in shards[shard]) for shard in range(5)]
     assert sum(sizes) == sum(len(text.encode()) + 1 for text in texts) and max(sizes) < 1.03 * min(sizes)
     homes = {(row.text, shard) for shard, members in shards.items() for row in members if row.text != hot}

@@ -31,7 +31,8 @@ def assert_matches_brute_force(spark, rows, window, **options):
 
 
 def sorted_suffixes(spark, strings, depth):
-    ranked = suffix_ranks(table(spark, list(enumerate(strings)), string=pa.int64(), symbols=pa.list_(pa.int64())), depth)
+    numbered = table(spark, list(enumerate(strings)), string=pa.int64(), symbols=pa.list_(pa.int64()))
+    ranked = suffix_ranks(numbered, depth)
     return sorted((rank, strings[r.string][at:], r.string) for r in ranked.collect() for at, rank in enumerate(r.ranks))
 
 
