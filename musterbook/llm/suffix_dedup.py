@@ -73,10 +73,11 @@ def _sections(texts: DataFrame, winnowing: Winnowing, section_bytes: int) -> Dat
 def _strings_of_repeated_phrases(texts: DataFrame, winnowing: Winnowing, section_bytes: int) -> DataFrame:
     """The runs of phrases that each occur more than once in the corpus, if they have room for a core."""
     sections = _sections(texts, winnowing, section_bytes)
-    sliced = (F.slice(name, F.col("first") + 1, "count").alias(name) for name in PHRASE_FIELDS)
-    strings = sections.join(_runs_of_repeated_phrases(sections), "section").select(*KEY, "origin", *sliced)
-    with_cores = strings.where(F.size(F.filter("core", _core_fits)) > 0)
-    return with_cores.withColumn("string", F.monotonically_increasing_id())
+    runs = sections.join(_runs_of_repeated_phrases(sections), "section")
+    in_run = {name: F.slice(name, F.col("first") + 1, "count") for name in PHRASE_FIELDS}
+    cores = F.filter(in_run["core"], lambda core, place: _core_fits(core, place, F.col("count")))
+    strings = runs.where(F.size(cores) > 0).withColumns(in_run).select(*KEY, "origin", *PHRASE_FIELDS)
+    return strings.withColumn("string", F.monotonically_increasing_id())
 
 
 @stored
@@ -97,7 +98,7 @@ def _compare_adjacent(strings: DataFrame) -> DataFrame:
     """
     place = F.col("place")
     suffixes = strings.select("*", F.posexplode("ranks").alias("place", "rank"))
-    suffixes = suffixes.where(_core_fits(F.col("core")[place], place)).select(
+    suffixes = suffixes.where(_core_fits(F.col("core")[place], place, F.size("symbols"))).select(
         *KEY,
         "rank",
         (F.col("origin").cast("long") + F.col("offset")[place]).alias("position"),
@@ -120,8 +121,8 @@ def _compare_adjacent(strings: DataFrame) -> DataFrame:
     return sites.where(F.col("settled").isNotNull())
 
 
-def _core_fits(core: Column, place: Column) -> Column:
-    return (core > 0) & (place + core <= F.size("symbols"))
+def _core_fits(core: Column, place: Column, phrases: Column) -> Column:
+    return (core > 0) & (place + core <= phrases)
 
 
 def _cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
