@@ -44,10 +44,11 @@ def mark_contamination(
     """Add `n_words`, `n_hit`, `hit_spans` (in words), `item_ids` (sorted strings) and `contaminated`.
 
     A word is hit if it lies in a verbatim match of `window` consecutive words of an item, or of a whole shorter item.
-    A document is contaminated if any of its words are hit, and at least `min_share` of them.
+    A document of any length is contaminated if any of its words are hit, and at least `min_share` of them.
 
     A null or empty text has no words, matches nothing and is clean; so is everything if the benchmark is empty.
     Repeated documents get equal results. A repeated `item_id` is listed once; a null one hits words but isn't listed.
+    An empty table gives no rows, and input columns named like a result are replaced.
     """
     blocks = _Blocks(benchmark, block_bytes)
 

@@ -80,6 +80,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     from 0. `lang_pred` is the language with the most letters (on a tie the commoner one), and `score` its share of
     all letters. Letters of a script that no language was seen in count for none. A text that is null or has no letter
     is `und` with the score 0, and so is every text if the model saw no language.
+    Repeated rows get equal results, an empty table gives none, and input columns named like a result are replaced.
     """
     if not 0 <= switch_penalty <= MAX_SWITCH_PENALTY:
         raise ValueError(f"switch_penalty must be between 0 and {MAX_SWITCH_PENALTY}")

@@ -59,6 +59,7 @@ def score_quality(documents: DataFrame, model: ChainCrf, threshold: float = THRE
 
     `lines` has, for each line with a word, its `number` from 0, its `length` and the probability `p_good`. The score
     is the mean of these probabilities, weighted by length. A text that is null or has no word scores 0.
+    Repeated rows get equal results, an empty table gives none, and input columns named like a result are replaced.
     """
 
     def scores(texts: pa.Array) -> pa.Array:

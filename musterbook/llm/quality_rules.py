@@ -71,6 +71,7 @@ def apply_rules(
     `word_chars`, `n_symbols`, `n_stop_words`, `n_repeat_words` (words inside any 8-word window that the text has
     twice), `n_lines`, `n_dup_lines` (equal to an earlier one), `n_bullet_lines` and `n_ellipsis_lines`.
     A null or empty text measures 0 throughout, so by default it fails as `too_short`.
+    Repeated rows get equal results, an empty table gives none, and input columns named like a result are replaced.
     """
 
     def verdict(measures: Column) -> Column:

@@ -51,6 +51,7 @@ def assign_shards(
     null or not finite lies below all others, and a null or negative size counts as 0. Rows with the same `group` and
     dimensions stay together, unless they outweigh both a twentieth of a shard and the largest row: then they are
     divided by `doc_id`. Rows that also have the same id always stay together. With few rows, shards may be empty.
+    An empty table gives no rows, and input columns named like a result are replaced.
     """
     if (target_bytes is None) == (shards is None):
         raise ValueError("give either target_bytes or shards")

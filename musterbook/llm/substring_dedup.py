@@ -53,7 +53,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     of the text is unchanged. Words are compared by 64-bit hashes.
 
     A null text stays null, with no words. Rows with the same id take nothing from each other, so repeated rows get
-    equal results. A null id counts as larger than all others.
+    equal results. A null id counts as larger than all others. Texts of any length are searched whole.
+    An empty table gives no rows, and input columns named like a result are replaced.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

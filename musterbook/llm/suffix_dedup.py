@@ -37,6 +37,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW, section_by
 
     A null text is empty. Ids play no part, so a repeated row is a second occurrence. A text of any length is handled
     in overlapping sections with `section_bytes` window starts each, which doesn't change the result.
+    An empty table gives no rows, and input columns named like a result are replaced.
     """
     if window < 2:
         raise ValueError("window must be at least 2")

@@ -104,6 +104,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A word that the greedy pieces can't spell is one unknown token. No word is too long, case is kept, and a null or
     empty text has zero of each.
+    Repeated rows get equal results, an empty table gives none, and input columns named like a result are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(LongestMatchAutomaton.build(vocabulary)))
 
