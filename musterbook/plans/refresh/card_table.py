@@ -59,14 +59,15 @@ class CardTable:
         self._apply(_deliveries(timecard), month)
 
     def _apply(self, deliveries: DataFrame, month: date) -> None:
-        """Of a card that is current in another month too, the delivery of the earlier month loses.
+        """Of a card that is current on another day too, the delivery of the earlier day loses.
 
         Earlier days are flagged before the month's own are written. A stop in between is mended by the replay.
         """
         with scratch_scope():
             batch = materialized(_winners(on_days(deliveries, [month], "load_month")))
-            self._table.rewrite(lambda stored: _superseded_days(stored.where(F.col("load_day") < month), batch))
-            later = self._table.read().where(month_start("load_day") > month)
+            is_later = month_start("load_day") > month
+            self._table.rewrite(lambda stored: _superseded_days(stored.where(~is_later), batch))
+            later = self._table.read().where(is_later)
             self._table.replace_partitions(_flagged(batch.withColumn("is_superseded", F.lit(False)), later))
 
 
@@ -86,7 +87,8 @@ def _winners(deliveries: DataFrame) -> DataFrame:
 def _superseded_days(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     """The earlier days on which the batch supersedes a card, with their flags brought up to date."""
     current = earlier.where("NOT is_superseded").select("timecard_id", "load_day")
-    losers = materialized(current.join(batch, "timecard_id", "left_semi"))
+    winners = batch.selectExpr("timecard_id", "load_day AS winning_day")
+    losers = materialized(current.join(winners, "timecard_id").where("load_day < winning_day"))
     return _flagged(on_days(earlier, days_of(losers, "load_day"), "load_day"), losers)
 
 

@@ -94,6 +94,15 @@ def test_the_source_is_read_once_and_a_correction_rewrites_only_one_day(spark, t
     assert rows_of(table.current(), "timecard_id", "assignment_id") == [(-40, 5), (-39, None), (-10, None)]
 
 
+def test_a_correction_within_the_open_month_supersedes_the_only_card_of_a_day(spark, tmp_path):
+    deliveries = [card(timecard_id=1, loaded_at=at(3, 0)), card(timecard_id=1, loaded_at=at(20, 0), assignment=5)]
+    tables = Tables.from_folder(spark, write_tables(tmp_path, timecard=deliveries))
+    table = CardTable(spark, f"{tmp_path}/cards")
+    for day in (3, 20):
+        table.catch_up(tables.loaded_by(at(day, 0)).timecard)
+    assert rows_of(table.current(), "timecard_id", "assignment_id") == [(1, 5)]
+
+
 def test_a_repeated_run_without_rows_withdraws_what_it_had_published(spark, tmp_path, late_cards):
     series = SnapshotSeries(spark, f"{tmp_path}/series")
     for loaded_by in (at(3, 12), at(0, 0)):
