@@ -77,7 +77,7 @@ class Refresh:
         """Publish, and then record what became of each dashboard."""
         self.publication.publish(self.snapshots)
         statuses = dict(self.outcomes.groupBy("status").count().collect())
-        records.finished(self.outcomes, statuses.get("failed", 0))
+        records.finished(self.outcomes, "failed" in statuses)
         logger.log(logging.WARNING if "failed" in statuses else logging.INFO, "dashboards by status: %s", statuses)
 
         rows = self.publication.rows.join(self.publication.documents, "dashboard_id")

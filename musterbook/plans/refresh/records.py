@@ -25,8 +25,7 @@ logger = logging.getLogger(__name__)
 RUN_LOG_SCHEMA = """
     dashboard_id bigint, status string, history_rows bigint, new_rows bigint, published boolean, merged_rows bigint,
     data_end date, run_day date, mode string"""
-ATTEMPTS_SCHEMA = """
-    dashboard_id bigint, status string, last_errors bigint, cause string, run_day date, mode string, attempt int"""
+ATTEMPTS_SCHEMA = "dashboard_id bigint, status string, cause string, run_day date, mode string, attempt int"
 ERRORS_SCHEMA = "dashboard_id bigint, file_name string, cause string, trace string, run_day date, mode string"
 
 
@@ -40,13 +39,11 @@ class RunRecords:
         self.last_errors = table("last_errors", ERRORS_SCHEMA, "mode")
         self._spark, self._run_day, self._mode = spark, run_day, mode
 
-    def finished(self, outcomes: DataFrame, failures: int) -> None:
+    def finished(self, outcomes: DataFrame, any_failed: bool) -> None:
         """Record an attempt that came to its end, from `refresh.outcomes`."""
-        has_failed = F.col("status") == "failed"
-        errors = outcomes.where(has_failed).withColumnRenamed("source_file", "file_name")
-        cause = F.concat("source_file", F.lit(": "), "cause")
-        dashboards = outcomes.withColumns({"last_errors": has_failed.cast("long"), "cause": cause})
-        job = self._job_row("some_failed" if failures else "finished", failures)
+        errors = outcomes.where(F.col("status") == "failed").withColumnRenamed("source_file", "file_name")
+        dashboards = outcomes.withColumn("cause", F.concat("source_file", F.lit(": "), "cause"))
+        job = self._job_row("some_failed" if any_failed else "finished")
         self.run_log.replace_partition(outcomes, self._run_day, self._mode)
         self._record_attempt(stack(job, dashboards), errors.withColumn("trace", F.lit(None).cast("string")))
 
@@ -58,18 +55,17 @@ class RunRecords:
         except Exception as error:
             cause, trace = f"{type(error).__name__}: {error}", traceback.format_exc()
             try:
-                job = self._job_row("crashed", 1, cause)
+                job = self._job_row("crashed", cause)
                 details = {"file_name": F.lit(None).cast("string"), "trace": F.lit(trace)}
                 self._record_attempt(job, job.withColumns(details))
             except Exception:
                 logger.exception("the refresh crashed, and that could not be recorded")
             raise
 
-    def _job_row(self, status: str, errors: int, cause: str | None = None) -> DataFrame:
+    def _job_row(self, status: str, cause: str | None = None) -> DataFrame:
         return self._spark.range(1, numPartitions=1).select(
             F.lit(None).cast("long").alias("dashboard_id"),
             F.lit(status).alias("status"),
-            F.lit(errors).cast("long").alias("last_errors"),
             F.lit(cause).cast("string").alias("cause"),
         )
 

@@ -272,8 +272,8 @@ def test_the_last_errors_follow_a_crash_a_failure_and_a_repair(spark, data_dir,
     assert records.last_errors.read().isEmpty()
 
     log = records.attempts.read()
-    whole_job = rows_of(log.where("dashboard_id IS NULL"), "attempt", "status", "last_errors")
-    assert whole_job == [(1, "crashed", 1), (2, "some_failed", 1), (3, "finished", 0)] and log.count() == 3 + 2 * 5
+    whole_job = rows_of(log.where("dashboard_id IS NULL"), "attempt", "status")
+    assert whole_job == [(1, "crashed"), (2, "some_failed"), (3, "finished")] and log.count() == 3 + 2 * 5
 
 
 def test_a_crash_that_cannot_be_recorded_is_still_raised(spark, tmp_path):
