@@ -114,13 +114,13 @@ def _components(nodes: DataFrame, texts: DataFrame, settings: NearDuplicates) ->
     sets = _shingle_sets(nodes.join(members, "node", "left_semi"), texts, settings)
     tiled = _with_tiles(members, settings)
     within_tiles = tiled.select("node", F.col("node").alias("component"), F.array("leader", "tile").alias("task"))
-    labels = _closure(_verified_links(within_tiles, sets, settings))
+    labels = connected_components(_verified_links(within_tiles, sets, settings))
 
     doubtful = _doubtful_nodes(_with_components(tiled.where(F.col("tiles") > 1), labels))
     if doubtful.isEmpty():
         return labels
     across_tiles = _outsiders_with_all(_neighborhoods(_prefix_buckets(doubtful, sets, settings)), settings)
-    merges = _closure(_verified_links(across_tiles, sets, settings))
+    merges = connected_components(_verified_links(across_tiles, sets, settings))
     known = labels.union(doubtful.select("node", "component")).distinct()
     merged = known.join(merges.toDF("component", "merged"), "component", "left")
     return merged.select("node", F.coalesce("merged", "component").alias("component"))
@@ -142,6 +142,7 @@ def _shingle_sets(nodes: DataFrame, texts: DataFrame, settings: NearDuplicates)
     return own_texts.select("node", sets_of("text").alias("shingles"))
 
 
+@stored
 def _with_tiles(members: DataFrame, settings: NearDuplicates) -> DataFrame:
     """Add the number of `tiles` that the members of each leader fill, and deal each member to a `tile`."""
     tiles = members.groupBy("leader").agg(F.ceil(F.sum("places") / settings.tile_places).alias("tiles"))
@@ -193,8 +194,8 @@ def _outsiders_with_all(members: DataFrame, settings: NearDuplicates) -> DataFra
     """One `task` for each tile of a neighborhood and each tile of its outsiders: those not in its largest component."""
     sizes = members.groupBy("leader", "component").count()
     largest = splittable(sizes.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("main")))
-    outsiders = members.join(largest, "leader").where(F.col("component") != F.col("main")).drop("main")
-    everyone, outsiders = (stored(_with_tiles)(side, settings) for side in (members, outsiders))
+    outsiders = splittable(members.join(largest, "leader")).where(F.col("component") != F.col("main")).drop("main")
+    everyone, outsiders = (_with_tiles(side, settings) for side in (members, outsiders))
 
     def meeting(side: DataFrame, other: DataFrame) -> DataFrame:
         counts = splittable(other.select("leader", F.col("tiles").alias("other_tiles")).distinct())
@@ -206,10 +207,5 @@ def _outsiders_with_all(members: DataFrame, settings: NearDuplicates) -> DataFra
     return hosts.union(guests).toDF("node", "component", "task").distinct()
 
 
-@stored
-def _closure(links: DataFrame) -> DataFrame:
-    return connected_components(links)
-
-
 def _with_components(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
