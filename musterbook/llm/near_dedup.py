@@ -116,10 +116,10 @@ def _components(nodes: DataFrame, texts: DataFrame, settings: NearDuplicates) ->
     within_tiles = tiled.select("node", F.col("node").alias("component"), F.array("leader", "tile").alias("task"))
     labels = connected_components(_verified_links(within_tiles, sets, settings))
 
-    doubtful = _doubtful_nodes(_with_components(tiled.where(F.col("tiles") > 1), labels))
+    doubtful = _mixed_neighborhoods(_with_components(tiled.where(F.col("tiles") > 1), labels))
     if doubtful.isEmpty():
         return labels
-    across_tiles = _outsiders_with_all(_neighborhoods(_prefix_buckets(doubtful, sets, settings)), settings)
+    across_tiles = _outsiders_with_all(_narrowed(doubtful, sets, settings), settings)
     merges = connected_components(_verified_links(across_tiles, sets, settings))
     known = labels.union(doubtful.select("node", "component")).distinct()
     merged = known.join(merges.toDF("component", "merged"), "component", "left")
@@ -163,11 +163,18 @@ def _verified_links(members: DataFrame, sets: DataFrame, settings: NearDuplicate
 
 
 @stored
-def _doubtful_nodes(members: DataFrame) -> DataFrame:
+def _mixed_neighborhoods(members: DataFrame) -> DataFrame:
     """The members of those neighborhoods that don't yet lie within one component."""
     spread = members.groupBy("leader").agg((F.min("component") < F.max("component")).alias("mixed"))
-    mixed = members.join(splittable(spread.where("mixed")), "leader", "left_semi")
-    return mixed.select("node", "places", "component").distinct()
+    return members.join(splittable(spread.where("mixed")), "leader", "left_semi")
+
+
+@stored
+def _narrowed(members: DataFrame, sets: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """Smaller neighborhoods with all the links of these. Two tiles are cheaper to compare as they are."""
+    node, is_small = ["node", "places", "component"], F.col("tiles") <= 2
+    filtered = _neighborhoods(_prefix_buckets(members.where(~is_small).select(node).distinct(), sets, settings))
+    return filtered.unionByName(members.where(is_small).select("leader", *node)).distinct()
 
 
 @stored
