@@ -60,7 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `token_ids` and `n_tokens` (none for a null text), and whether the ids decode to it."""
     encoding = byte_bpe.load_encoding(tokenizer_file(RANK_FILE))
-    return byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), encoding), encoding).select(
+    return byte_bpe.round_trip(docs.select("doc_id", "text"), encoding).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -19,8 +19,11 @@ SLICE_BYTES = 2 << 20
 def text_function(kernel: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function of texts as bytes, and of further columns. `kernel` gets them in slices of bounded size."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in _slices(columns[0])])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in _slices(columns[0]):
+                yield kernel(*(column[part] for column in columns))
 
     # Marked so that the optimizer doesn't copy the call into every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()
@@ -51,7 +54,8 @@ def flat(rows: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray
 
 def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of `flat`."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+    offsets = bounds.astype(np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 

@@ -13,8 +13,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.batches import bounds_of, decoded, lists, text_function
-from musterbook.llm.documents import text_bytes
+from musterbook.llm.batches import bounds_of, decoded, lists, structs, text_function
+from musterbook.llm.documents import text_bytes, with_fields
 
 # The published split pattern of the 50k byte-level vocabularies. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,14 +35,11 @@ def encode(documents: DataFrame, encoding: tiktoken.Encoding, part_chars: int =
 
     A long text is encoded in parts of about `part_chars`, cut where that can't change a token. A null or empty text
     has no ids. The name of a special token is ordinary text.
+    Repeated rows get equal results, an empty table gives none, and input columns named like a result are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(encoding)
-
-    def token_ids(texts: pa.Array) -> pa.Array:
-        ids = [_encode_text(shared.value, text, part_chars) for text in decoded(texts)]
-        return lists(np.concatenate([np.zeros(0, np.int32), *ids]), bounds_of([len(row) for row in ids]))
-
-    return documents.withColumn("token_ids", text_function(token_ids, "array<int>")(text_bytes()))
+    token_ids = text_function(lambda texts: _encode_batch(shared.value, texts, part_chars), "array<int>")
+    return documents.withColumn("token_ids", token_ids(text_bytes()))
 
 
 def decode(rows: DataFrame, encoding: tiktoken.Encoding) -> DataFrame:
@@ -52,12 +49,24 @@ def decode(rows: DataFrame, encoding: tiktoken.Encoding) -> DataFrame:
     """
     shared = rows.sparkSession.sparkContext.broadcast(encoding)
 
-    def raw_bytes(token_ids: pa.Array) -> pa.Array:
-        return pa.array([_decode_ids(shared.value, ids.values) for ids in token_ids], pa.binary())
+    def raw_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for token_ids in batches:
+            yield _decode_batch(shared.value, token_ids)
 
     return rows.withColumn("decoded", F.arrow_udf(raw_bytes, "binary")("token_ids"))
 
 
+def round_trip(documents: DataFrame, encoding: tiktoken.Encoding, part_chars: int = PART_CHARS) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task where the two steps would each take their own."""
+    shared = documents.sparkSession.sparkContext.broadcast(encoding)
+
+    def both(texts: pa.Array) -> pa.Array:
+        token_ids = _encode_batch(shared.value, texts, part_chars)
+        return structs(token_ids=token_ids, decoded=_decode_batch(shared.value, token_ids))
+
+    return with_fields(documents, text_function(both, "token_ids array<int>, decoded binary")(text_bytes()))
+
+
 def safe_parts(text: str, part_chars: int) -> Iterator[str]:
     """Cut a text at the first safe place after every `part_chars` characters."""
     start = 0
@@ -67,6 +76,15 @@ def safe_parts(text: str, part_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
+def _encode_batch(encoding: tiktoken.Encoding, texts: pa.Array, part_chars: int) -> pa.Array:
+    ids = [_encode_text(encoding, text, part_chars) for text in decoded(texts)]
+    return lists(np.concatenate([np.zeros(0, np.int32), *ids]), bounds_of([len(row) for row in ids]))
+
+
+def _decode_batch(encoding: tiktoken.Encoding, token_ids: pa.Array) -> pa.Array:
+    return pa.array([_decode_ids(encoding, ids.values) for ids in token_ids], pa.binary())
+
+
 def _encode_text(encoding: tiktoken.Encoding, text: str, part_chars: int) -> np.ndarray:
     def encode_part(part: str) -> list[int]:
         if len(part) <= 2 * part_chars:

@@ -67,7 +67,7 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 8) -> Dat
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded to byte-level BPE ids, and the ids decoded again."""
     encoding = byte_bpe.load_encoding(tokenizer_file(RANK_FILE, tokenizer_dir))
-    return byte_bpe.decode(byte_bpe.encode(_texts(spark, data_dir), encoding), encoding).select(
+    return byte_bpe.round_trip(_texts(spark, data_dir), encoding).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
