@@ -3,7 +3,9 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`, `labels` and
-`benchmark`. All but the last return the columns that they were given. An empty table stays empty.
+`benchmark`. All but the last return the columns that they were given, whatever extra ones there are and however these
+are named. Texts of any length are judged whole, and an empty table stays empty. Repeated rows share their fate,
+except that the near-duplicate stage keeps only one.
 """
 
 from __future__ import annotations

@@ -51,9 +51,11 @@ class NearDuplicates:
 def mark_near_duplicates(documents: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Add `n_shingles`, `component_id` (the smallest `doc_id` reachable over links) and `kept` (it is the row's own).
 
-    A text that is null or has no word has no shingles and is linked with nothing. A similarity exactly at the limit
-    links. Repeated rows get equal results, and rows that share only their id are judged apart. A null id is larger
-    than all others: a component without any id has a null `component_id`, and its rows are kept.
+    Texts of any length are compared whole. One that is null or has no word has no shingles and is linked with
+    nothing. A similarity exactly at the limit links. Repeated rows get equal results, and rows that share only their
+    id are judged apart. A null id is larger than all others: a component without any id has a null `component_id`,
+    and its rows are kept.
+    An empty table gives no rows, and input columns named like a result are replaced.
     """
 
     def fields(found: Column) -> Column:
