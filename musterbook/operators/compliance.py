@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import week_start
@@ -26,17 +26,22 @@ def leave_day_sets(planned_leave: DataFrame, period: Period) -> DataFrame:
     return day_sets.unite(day_sets.pack_ranges(clip_to_period(granted, period)), "person_id")
 
 
+def with_limits(rows: DataFrame, work_time_limit: DataFrame, contract_type: Column) -> DataFrame:
+    """Add the columns of `DEFAULT_LIMITS`, with the values that hold for each row's `contract_type`."""
+    joined = rows.join(work_time_limit, contract_type == F.col("contract_type"), "left")
+    return joined.drop("contract_type").fillna(DEFAULT_LIMITS)
+
+
 def breaches(tables: Tables, past: Run, coming: Run) -> DataFrame:
     """The days of `coming` on which a person is due although on leave, or beyond a limit of that day's contract types.
 
     Workdays are the days due, on leave or not, and the days of `past` with presence. The windows hold one row per
     person and day, however many bookings and cards are behind it.
     """
-    has_type = F.col("tipo_contratacion") == F.col("contract_type")
-    due = due_day_sets(booked_day_sets(tables, coming)).join(tables.work_time_limit, has_type, "left")
+    due = with_limits(due_day_sets(booked_day_sets(tables, coming)), tables.work_time_limit, F.col("tipo_contratacion"))
     came = present_day_sets(tables, past).withColumnRenamed("employee_id", "person_id").where("person_id IS NOT NULL")
     facts = stack(
-        day_sets.unite(due.fillna(DEFAULT_LIMITS), "person_id", *DEFAULT_LIMITS),
+        day_sets.unite(due, "person_id", *DEFAULT_LIMITS),
         day_sets.unite(came, "person_id"),
         leave_day_sets(tables.planned_leave, coming.period).withColumn("on_leave", F.lit(True)),
     )

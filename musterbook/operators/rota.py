@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from musterbook.columns import REPORT_KEY, REQUESTED_WORKABLE
 from musterbook.functions.numbers import or_zero
 from musterbook.operators import day_sets
-from musterbook.operators.compliance import leave_day_sets
+from musterbook.operators.compliance import DEFAULT_LIMITS, leave_day_sets, with_limits
 from musterbook.operators.coverage import requested_headcount
 from musterbook.operators.facilities import keep_listed
 from musterbook.operators.frames import stack
@@ -45,8 +45,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class RotaRules:
-    """Nobody works more than `days_in_seven` of any seven consecutive days, or what their contract type allows.
+    """House rules, which hold on top of the weekly and consecutive limits in `work_time_limit`.
 
+    Nobody works more than `days_in_seven` of any seven consecutive days, or their contract type's own number, and
+    never all seven.
     The people at hand are those booked for the coming weeks or present in the last `recent_days`. Nobody is given
     a day of absence or granted leave. `crew_size` only bounds the work of one task.
     """
@@ -77,11 +79,12 @@ def propose_roster(tables: Tables, coming: Run, rules: RotaRules) -> DataFrame:
 @stored
 def _roster(demand: DataFrame, tables: Tables, coming: Run, rules: RotaRules) -> DataFrame:
     demand, period = materialized(demand), coming.period
-    crews = _staffed(_crews(_workers(tables, coming, rules, demand), period, rules.crew_size), rules, paced=False)
+    crews = _crews(_workers(tables, coming, rules, demand), period, rules.crew_size)
+    crews = _staffed(_with_all_limits(crews, tables.work_time_limit, rules), period, paced=False)
     # Every pass but the first, which only paces itself, settles at least the earliest open day of each post.
     paced = True
     while not (quotas := materialized(_quotas(crews, demand, period))).isEmpty():
-        crews = _staffed(crews.join(quotas, ["post", "crew"], "left"), rules, paced)
+        crews = _staffed(crews.join(quotas, ["post", "crew"], "left"), period, paced)
         paced = False
 
     filled = (
@@ -153,6 +156,13 @@ def _crews(workers: DataFrame, period: Period, crew_size: int) -> DataFrame:
     )
 
 
+def _with_all_limits(crews: DataFrame, work_time_limit: DataFrame, rules: RotaRules) -> DataFrame:
+    """Add the `limits` of each crew's contract type: those of the table, and `days_in_seven`."""
+    contract_type = F.col("post.tipo_contratacion")
+    limits = F.struct(*DEFAULT_LIMITS, F.least(rules.limit(contract_type), F.lit(DAYS_BEFORE)).alias("days_in_seven"))
+    return with_limits(crews, work_time_limit, contract_type).select(*crews.columns, limits.alias("limits"))
+
+
 def _quotas(crews: DataFrame, demand: DataFrame, period: Period) -> DataFrame:
     """For each crew that could fill an open slot: its `quota` of each day's open slots."""
     days = crews.select("post", "crew", F.posexplode(F.arrays_zip("filled", "free")).alias("day", "counts"))
@@ -182,30 +192,38 @@ def _quotas(crews: DataFrame, demand: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _staffed(crews: DataFrame, rules: RotaRules, paced: bool) -> DataFrame:
+def _staffed(crews: DataFrame, period: Period, paced: bool) -> DataFrame:
     """The crews with more `shifts`, as far as their `quota` goes, and how many are `filled` in and `free` each day."""
     quota = F.coalesce("quota", F.transform("filled", lambda count: count * 0))
-    limit = rules.limit(F.col("post.tipo_contratacion"))
-    staff = F.arrow_udf(staff_crews, STAFFING)
-    staffing = staff("members.booked", "members.away", "shifts", quota, limit, F.lit(paced))
-    return materialized(crews.withColumn("staffing", staffing).select("post", "crew", "members", "staffing.*"))
+    staff, first_weekday = F.arrow_udf(staff_crews, STAFFING), F.lit(period.start.weekday())
+    staffing = staff("members.booked", "members.away", "shifts", quota, "limits", first_weekday, F.lit(paced))
+    staffed = crews.withColumn("staffing", staffing)
+    return materialized(staffed.select("post", "crew", "members", "limits", "staffing.*"))
 
 
 def staff_crews(
-    booked: pa.Array, away: pa.Array, shifts: pa.Array, quota: pa.Array, days_in_seven: pa.Array, paced: pa.Array
+    booked: pa.Array,
+    away: pa.Array,
+    shifts: pa.Array,
+    quota: pa.Array,
+    limits: pa.Array,
+    first_weekday: pa.Array,
+    paced: pa.Array,
 ) -> pa.Array:
     """Each day's slots go to those who may work and have the fewest shifts; among equals, to those booked for it."""
-    sizes, limit = shifts.value_lengths().to_numpy(), days_in_seven.to_numpy()
+    sizes = shifts.value_lengths().to_numpy()
+    per_week, in_a_row, in_seven = (limits.field(name).to_numpy() for name in (*DEFAULT_LIMITS, "days_in_seven"))
     crew, offsets = np.repeat(np.arange(len(sizes)), sizes), np.append(0, np.cumsum(sizes))
     slots = quota.flatten().to_numpy().reshape(len(sizes), -1)
     if paced[0].as_py():
-        slots = _paced(slots, sizes, limit)
+        slots = _paced(slots, sizes, np.minimum(per_week, in_seven))
     days = DAYS_BEFORE + np.arange(slots.shape[1])
     works, is_booked, is_away = (_calendar(lists.flatten(), len(days)) for lists in (shifts, booked, away))
 
     def may_work(day: int) -> np.ndarray:
-        weeks = sliding_window_view(works[:, day - DAYS_BEFORE : day + DAYS_BEFORE + 1], DAYS_BEFORE + 1, axis=1)
-        return (weeks.sum(axis=2).max(axis=1) < limit[crew]) & ~is_away[:, day] & ~works[:, day]
+        week, run, seven = _workdays_around(works, day, (first_weekday[0].as_py() + day - DAYS_BEFORE) % 7)
+        has_room = (week < per_week[crew]) & (run < in_a_row[crew]) & (seven < in_seven[crew])
+        return has_room & ~is_away[:, day] & ~works[:, day]
 
     place, load = np.arange(len(crew)) - offsets[crew], works[:, days].sum(axis=1)
     for day in days:
@@ -224,6 +242,17 @@ def staff_crews(
     return pa.StructArray.from_arrays([by_crew, *counts], ["shifts", "filled", "free"])
 
 
+def _workdays_around(works: np.ndarray, day: int, weekday: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Everyone's workdays in the week of a free `day`, in the runs it would join, and in the fullest seven with it."""
+    before, after = works[:, day - DAYS_BEFORE : day][:, ::-1], works[:, day + 1 : day + DAYS_BEFORE + 1]
+    sevens = sliding_window_view(works[:, day - DAYS_BEFORE : day + DAYS_BEFORE + 1], 7, axis=1)
+    return (
+        works[:, day - weekday : day - weekday + 7].sum(axis=1),
+        sum(np.logical_and.accumulate(side, axis=1).sum(axis=1) for side in (before, after)),
+        sevens.sum(axis=2).max(axis=1),
+    )
+
+
 def _calendar(day_lists: pa.Array, days: int) -> np.ndarray:
     """One row of flags for each list of day numbers, from `DAYS_BEFORE` before the roster through its last day."""
     flags = np.zeros((len(day_lists), DAYS_BEFORE + days), bool)

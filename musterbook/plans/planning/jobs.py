@@ -34,7 +34,7 @@ def roster_proposal(
     days: int = PLANNING_DAYS,
     rules: rota.RotaRules | None = None,
 ) -> DataFrame:
-    """Propose a roster for the coming weeks that respects rest days, leave, contract types and fair workloads.
+    """Propose a roster for the coming weeks that respects working-time limits, leave, contract types and fair loads.
 
     Every requested slot is either given to a person or reported as unfilled.
     """

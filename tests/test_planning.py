@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import count
 from random import Random
 
 import pytest
@@ -90,6 +91,22 @@ def test_a_proposal_accounts_for_every_slot_and_keeps_the_rules(spark, data_dir)
         assert last_seven <= rules.days_in_seven_by_type.get(row.tipo_contratacion, rules.days_in_seven)
 
 
+def test_a_proposal_keeps_the_work_time_limits_of_each_contract_type(spark, data_dir):
+    filled = roster_proposal(spark, data_dir).where("status != 'unfilled'").collect()
+    limits = {name: days for name, *days in connect(data_dir).sql("FROM work_time_limit").fetchall()}
+    working = {(row.person_id, row.fecha) for row in filled}
+    working |= {(row["employee_id"], row["fecha"]) for row in defined_rows("present_cards", data_dir)}
+
+    def worked(shift, days_back: int) -> bool:
+        return (shift.person_id, shift.fecha - timedelta(days=days_back)) in working
+
+    assert filled
+    for shift in filled:
+        per_week, in_a_row = limits.get(shift.tipo_contratacion, (5, 6))
+        assert sum(worked(shift, back) for back in range(shift.fecha.isoweekday())) <= per_week
+        assert next(back for back in count() if not worked(shift, back)) <= in_a_row
+
+
 def one_post(tmp_path, people: int, daily_slots: int, extra_cards=(), **tables) -> str:
     return write_tables(
         tmp_path,
@@ -139,6 +156,15 @@ def test_a_roster_may_cover_a_quarter(spark, tmp_path):
     assert rows_of(roster_proposal(spark, data, days=90).groupBy("person_id").count()) == [(0, 60), (1, 60), (2, 60)]
 
 
+def test_days_just_worked_count_against_the_limits_of_the_first_week(spark, tmp_path):
+    monday_and_tuesday = [card(0, day=day, assignment=1) for day in (30, 31)]
+    limits = [builders.limit(per_week=4, in_a_row=3)]
+    data = one_post(tmp_path, people=1, daily_slots=1, extra_cards=monday_and_tuesday, work_time_limit=limits)
+    shifts = roster_proposal(spark, data, days=12).where("status = 'new'")
+    assert rows_of(shifts, "fecha") == [(march(day),) for day in (32, 34, 37, 38, 39, 41)]
+
+
 def test_a_shortage_is_spread_over_the_week(spark, tmp_path):
-    proposal = roster_proposal(spark, one_post(tmp_path, people=14, daily_slots=20))
+    six_days = [builders.limit(per_week=6)]
+    proposal = roster_proposal(spark, one_post(tmp_path, people=14, daily_slots=20, work_time_limit=six_days))
     assert rows_of(proposal.where("status = 'unfilled'"), "slots") == [(8,)] * 28
