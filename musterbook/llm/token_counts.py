@@ -7,6 +7,7 @@ failure link leads to the node of what is left. No character is read twice.
 
 from __future__ import annotations
 
+import sys
 from collections import deque
 from collections.abc import Iterable
 from pathlib import Path
@@ -18,15 +19,17 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from musterbook.llm.batches import bounds_of, decoded, row_sums, structs, text_function
+from musterbook.llm.batches import flat, row_sums, structs, text_function
 from musterbook.llm.documents import text_bytes, with_fields
 from musterbook.llm.words import split_words
 
 # As word-piece models expect, white space separates words and each punctuation mark or ASCII symbol is a word.
 PUNCTUATION = r"\p{P}!-/:-@\[-`{-~"
-WORD = regex.compile(rf"[^\s{PUNCTUATION}]+|[{PUNCTUATION}]")
+LETTER, MARK, SPACE = range(3)
 
 WORD_START, WORD_REST, NOWHERE = 0, 1, -1
+# Longer words walk the automaton alone, since a step taken side by side only pays if many words take it.
+SIDE_BY_SIDE_CHARS = 256
 
 
 class Vocabulary(NamedTuple):
@@ -99,6 +102,39 @@ class LongestMatchAutomaton(NamedTuple):
         return count if node == WORD_REST else 0
 
 
+class AutomatonArrays(NamedTuple):
+    """An automaton as arrays: its sorted `edges` with their `targets`, its links, and the `kind_of` each code point."""
+
+    edges: np.ndarray
+    targets: np.ndarray
+    failure: np.ndarray
+    popped: np.ndarray
+    kind_of: np.ndarray
+
+    @classmethod
+    def of(cls, automaton: LongestMatchAutomaton) -> AutomatonArrays:
+        nodes = enumerate(automaton.children)
+        edges = sorted((_edge(node, ord(label)), child) for node, own in nodes for label, child in own.items())
+        edges.append((_edge(len(automaton.children), 0), NOWHERE))
+        return cls(*map(np.array, (*zip(*edges), automaton.failure, automaton.popped)), _character_kinds())
+
+    def pieces_in(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """`LongestMatchAutomaton.pieces_in` for many words of `codes` at once. None may end with the last code."""
+        pieces, counts = np.zeros((2, len(starts)), np.int64)
+        words, places, nodes = np.arange(len(starts)), starts, np.full(len(starts), WORD_START)
+        while len(words):
+            wanted = _edge(nodes, codes[places])
+            slots = np.searchsorted(self.edges, wanted)
+            reads = (self.edges[slots] == wanted) & (places < ends)
+            counts = np.where(reads, counts, counts + self.popped[nodes])
+            nodes, places = np.where(reads, self.targets[slots], self.failure[nodes]), places + reads
+            is_spelled = (places == ends) & (nodes == WORD_REST)
+            pieces[words[is_spelled]] = counts[is_spelled]
+            going = np.flatnonzero(~is_spelled & (nodes != NOWHERE))
+            words, places, ends, nodes, counts = (state[going] for state in (words, places, ends, nodes, counts))
+        return pieces
+
+
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `n_words`, `n_tokens` and `n_unknown` for the whole `text`. Only the automaton is broadcast.
 
@@ -106,27 +142,54 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty text has zero of each.
     Repeated rows get equal results, an empty table gives none, and input columns named like a result are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(LongestMatchAutomaton.build(vocabulary)))
+    automaton = LongestMatchAutomaton.build(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast((tuple(automaton), tuple(AutomatonArrays.of(automaton))))
 
     def counts(texts: pa.Array) -> pa.Array:
-        return _count_batch(LongestMatchAutomaton(*shared.value), texts)
+        links, arrays = shared.value
+        return _count_batch(LongestMatchAutomaton(*links), AutomatonArrays(*arrays), texts)
 
     count = text_function(counts, "n_words long, n_tokens long, n_unknown long")
     return with_fields(documents, count(text_bytes()))
 
 
-def _count_batch(automaton: LongestMatchAutomaton, texts: pa.Array) -> pa.Array:
+def _count_batch(automaton: LongestMatchAutomaton, arrays: AutomatonArrays, texts: pa.Array) -> pa.Array:
     """The automaton reads each distinct run between blanks once, and its counts are summed over the occurrences."""
     runs = split_words(texts)
     numbers, distinct = runs.numbered()
-    words = [(run,) if run.isalnum() else WORD.findall(run) for run in decoded(distinct)]
-    bounds = bounds_of([len(run) for run in words])
-    counts = np.array([automaton.pieces_in(word) for run in words for word in run], np.int64)
+    data, run_bounds = flat(distinct)
+    text = np.insert(data, run_bounds[1:], ord(" ")).tobytes().decode(errors="replace")
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    starts, ends = _word_ranges(arrays.kind_of[codes])
+    bounds = np.append(0, np.searchsorted(starts, np.flatnonzero(codes == ord(" "))))
+
+    counts, alone = np.zeros(len(starts), np.int64), ends - starts > SIDE_BY_SIDE_CHARS
+    counts[~alone] = arrays.pieces_in(codes, starts[~alone], ends[~alone])
+    counts[alone] = [automaton.pieces_in(text[start:end]) for start, end in zip(starts[alone], ends[alone])]
     per_word = {"n_words": np.ones_like(counts), "n_tokens": np.maximum(counts, 1), "n_unknown": counts == 0}
     per_run = {name: row_sums(values, bounds) for name, values in per_word.items()}
     return structs(**{name: row_sums(values[numbers], runs.bounds) for name, values in per_run.items()})
 
 
+def _word_ranges(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the words among characters of these kinds, the last of which is a space."""
+    is_mark, is_letter = kinds == MARK, kinds == LETTER
+    firsts, lasts = (np.flatnonzero(is_mark | (is_letter & ~np.roll(is_letter, side))) for side in (1, -1))
+    return firsts, lasts + 1
+
+
+def _character_kinds() -> np.ndarray:
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    kinds = np.full(len(characters), LETTER, np.uint8)
+    for kind, pattern in ((MARK, f"[{PUNCTUATION}]"), (SPACE, r"\s")):
+        kinds[[match.start() for match in regex.finditer(pattern, characters)]] = kind
+    return kinds
+
+
+def _edge(node: int | np.ndarray, code: int | np.ndarray) -> int | np.ndarray:
+    return node * (sys.maxunicode + 1) + code
+
+
 def _trie(vocabulary: Vocabulary) -> tuple[list[dict[str, int]], set[int]]:
     children: list[dict[str, int]] = [{}, {}]
     piece_ends = set()

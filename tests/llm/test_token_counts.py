@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -7,7 +8,7 @@ from tokenizers.models import WordPiece
 from tokenizers.pre_tokenizers import BertPreTokenizer
 
 from musterbook.llm.corpus import WORD_PIECE_FILE, tokenizer_file
-from musterbook.llm.token_counts import LongestMatchAutomaton, Vocabulary, count_tokens
+from musterbook.llm.token_counts import AutomatonArrays, LongestMatchAutomaton, Vocabulary, count_tokens
 from tests.llm.corpora import assert_same, documents, odd_documents, results
 
 ADDED = ("n_words", "n_tokens", "n_unknown")
@@ -33,6 +34,16 @@ def test_the_automaton_counts_what_longest_match_first_builds(beginning, continu
     assert [automaton.pieces_in(word) for word in words] == [greedy_pieces(vocabulary, word) for word in words]
 
 
+@settings(deadline=None, max_examples=60)
+@given(PIECES, PIECES, st.lists(st.text("ab", min_size=1, max_size=14), min_size=30))
+def test_words_walked_side_by_side_count_what_longest_match_first_builds(beginning, continuing, words):
+    vocabulary = Vocabulary(beginning, continuing)
+    arrays = AutomatonArrays.of(LongestMatchAutomaton.build(vocabulary))
+    codes, bounds = np.array([*map(ord, "".join(words) + " ")]), np.cumsum([0, *map(len, words)])
+    pieces = arrays.pieces_in(codes, bounds[:-1], bounds[1:])
+    assert pieces.tolist() == [greedy_pieces(vocabulary, word) for word in words]
+
+
 def test_counts_equal_those_of_a_word_piece_tokenizer(spark):
     vocabulary = Vocabulary.load(tokenizer_file(WORD_PIECE_FILE))
     pieces = ["[UNK]", *vocabulary.beginning, *(f"##{piece}" for piece in vocabulary.continuing)]
