@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -11,12 +11,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from musterbook.session import session_settings
+from musterbook.session import session_settings, unsorted_writes
 from musterbook.sources import paths
 from musterbook.workspace import cached
 
 BY_DAY = ("fecha",)
 JOURNAL, COMPLETE, APPLIED = "_journal", "_COMPLETE", "_APPLIED"
+MAX_OPEN_FILES = 64
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class StoredTable:
     """A folder of Parquet files with a declared schema. It has one writer at a time.
 
     Rows are normally shuffled to their partitions before a write, or each task would open a file in every one of
-    them. Tables whose writes touch only a few partitions turn that off with `shuffle_writes`.
+    them. Where each task has rows of only a few partitions already, `shuffle_writes` turns that off.
     """
 
     spark: SparkSession
@@ -103,7 +104,8 @@ class StoredTable:
                 paths.touch(self.spark, f"{entry}/{APPLIED}")
 
     def _apply(self, entry: str) -> None:
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(entry))
+        with nullcontext() if self.shuffle_writes else unsorted_writes(self.spark, MAX_OPEN_FILES):
+            self.replace_partitions(self.spark.read.schema(self.schema).parquet(entry))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = rows.select(*self.columns)

@@ -3,6 +3,9 @@
 The streams themselves only filter. Each batch is joined and packed into day sets like any table, so adaptive
 execution splits its hot keys. A table of who was counted on which days takes these in by union, and the days that the
 batch touched are counted again from there. Both steps are idempotent.
+
+A merge shuffles its rows once, by ranges of the table's key, and stores them in that order. Rows that are alike then
+lie side by side, which keeps both the files and the next batch's shuffles small.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from musterbook.operators.facilities import keep_listed
 from musterbook.operators.frames import stack
 from musterbook.operators.presence import pack_and_classify, worked_cards
 from musterbook.operators.roster import booked_day_sets
+from musterbook.operators.skew import in_ranges
 from musterbook.settings import Run
 from musterbook.sources.schemas import REPORT_KEY_SCHEMA, REPORT_SCHEMA, columns_of
 from musterbook.sources.stored_tables import StoredTable, on_days
@@ -37,7 +41,7 @@ from musterbook.workspace import materialized, scratch_scope
 
 PRESENCE_SCHEMA = f"{REPORT_KEY_SCHEMA}, {columns_of('bigint', PRESENT_METRICS)}"
 
-PERSON_KEY = ("facility_id", "tipo_contratacion", "metric", "person_id", "week")
+PERSON_KEY = ("week", "facility_id", "tipo_contratacion", "metric", "person_id")
 PEOPLE_SCHEMA = """
     facility_id string, tipo_contratacion string, metric string, person_id bigint, block int, days bigint, week date"""
 
@@ -46,7 +50,7 @@ class CountedPeople:
     """The days on which each person counts under a facility, contract type and metric, stored by week."""
 
     def __init__(self, spark: SparkSession, path: str, metrics: Sequence[str]) -> None:
-        self.table = StoredTable(spark, path, PEOPLE_SCHEMA, ("week",))
+        self.table = StoredTable(spark, path, PEOPLE_SCHEMA, ("week",), shuffle_writes=False)
         self._metrics = metrics
 
     def add(self, people: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ class CountedPeople:
         arrived = materialized(day_sets.by_week(people).select(*self.table.columns))
         touched = dict(arrived.groupBy("week").agg(F.bit_or("days")).collect())
         if touched:
-            self.table.rewrite(lambda old: day_sets.unite(stack(on_days(old, touched, "week"), arrived), *PERSON_KEY))
+            self.table.rewrite(lambda old: _all_days(on_days(old, touched, "week"), arrived))
 
         touched_days = F.coalesce(*(F.when(F.col("week") == week, days) for week, days in touched.items()), F.lit(0))
         counts = {name: F.expr(f"int(metric = '{name}' AND person_id IS NOT NULL)") for name in self._metrics}
@@ -93,12 +97,13 @@ class LiveCoverage(StreamJob):
         super().__init__(spark, path)
         self.run = run
         self.people = CountedPeople(spark, f"{path}/people", ROSTERED_METRICS + PRESENT_METRICS)
-        self.report = StoredTable(spark, f"{path}/coverage", REPORT_SCHEMA)
+        self.report = StoredTable(spark, f"{path}/coverage", REPORT_SCHEMA, shuffle_writes=False)
 
     def prepare(self, tables: Tables) -> None:
         """Set the requested metrics of the stored report, and keep the others."""
-        requested = keep_listed(requested_headcount(tables, self.run), tables)
-        self.report.rewrite(lambda stored: as_report(_greatest_values(stored.drop(*REQUESTED_METRICS), requested)))
+        with scratch_scope():
+            requested = materialized(keep_listed(requested_headcount(tables, self.run), tables))
+            self.report.rewrite(lambda stored: as_report(_greatest_values(stored.drop(*REQUESTED_METRICS), requested)))
 
     def changes(self, tables: Tables) -> DataFrame:
         booking = F.struct("person_id", "staff_requirement_detail_id", "from_date", "to_date", "deleted_at")
@@ -134,7 +139,13 @@ def _card() -> Column:
     return F.struct("employee_id", "facility_id", "assignment_id", "fecha").alias("card")
 
 
+def _all_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One row per person key with the days that either side has."""
+    return day_sets.unite(in_ranges(stack(stored, arrived), *PERSON_KEY), *PERSON_KEY).sortWithinPartitions(*PERSON_KEY)
+
+
 def _greatest_values(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per key with the greatest value that either side has for each metric, or 0. Counts never fall."""
-    both = stack(stored, changes)
-    return both.groupBy(*REPORT_KEY).agg(*(or_zero(F.max(name)).alias(name) for name in both.drop(*REPORT_KEY).columns))
+    both = in_ranges(stack(stored, changes), *REPORT_KEY)
+    greatest = [or_zero(F.max(name)).alias(name) for name in both.drop(*REPORT_KEY).columns]
+    return both.groupBy(*REPORT_KEY).agg(*greatest).sortWithinPartitions(*REPORT_KEY)
