@@ -8,19 +8,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.rules import is_deleted
-from musterbook.sources.stored_tables import StoredTable
+from musterbook.operators.frames import stack
+from musterbook.operators.skew import in_ranges, tasks_for
+from musterbook.sources.stored_tables import StoredTable, days_of, on_days
 from musterbook.sources.tables import Tables
 from musterbook.streaming.job import StreamJob
+from musterbook.workspace import cached
 
-PUNCH_SCHEMA = "employee_id bigint, punched_at timestamp_ntz, fecha date"
+PUNCH_SCHEMA = "employee_id bigint, punched_at timestamp_ntz, fecha date, batch_id bigint"
+PUNCH_KEY = ("fecha", "employee_id", "punched_at")
 
 
 class PunchSessions(StreamJob):
     """A session ends where an employee's next punch is more than `gap_hours` away.
 
     Spark's session windows need a watermark, and a late punch may join two sessions of any age. So the distinct
-    `punches` are stored by day, and a batch merges only the days that it touches. `result` cuts each day into slots
-    no longer than the gap. No session can break inside one, so a few rows per employee and day are chained up.
+    `punches` are stored by day, and a batch writes those that are new to partitions of its own, which it replaces if
+    it runs again. `result` first chains up each day by itself, which leaves a few rows per employee and day.
     """
 
     streams = ("timecard",)
@@ -28,7 +32,7 @@ class PunchSessions(StreamJob):
     def __init__(self, spark: SparkSession, path: str, gap_hours: int = 11) -> None:
         super().__init__(spark, path)
         self.gap_hours = gap_hours
-        self.punches = StoredTable(spark, f"{path}/punches", PUNCH_SCHEMA)
+        self.punches = StoredTable(spark, f"{path}/punches", PUNCH_SCHEMA, ("fecha", "batch_id"), shuffle_writes=False)
 
     def changes(self, tables: Tables) -> DataFrame:
         cards = tables.timecard.where(~is_deleted())
@@ -36,24 +40,38 @@ class PunchSessions(StreamJob):
         return punches.withColumn("fecha", F.col("punched_at").cast("date"))
 
     def apply(self, batch: DataFrame, batch_id: int, tables: Tables) -> None:
-        self.punches.merge(batch, lambda stored, arrived: stored.unionByName(arrived).distinct())
+        with cached(batch) as arrived:
+            days = days_of(arrived)
+            if not days:
+                return
+            earlier = on_days(self.punches.read(), days).where(F.col("batch_id") != batch_id)
+            punches = in_ranges(stack(earlier, arrived), *PUNCH_KEY).groupBy(*PUNCH_KEY)
+            unseen = punches.agg(F.count("batch_id").alias("times_stored")).where("times_stored = 0")
+            self.punches.replace_partitions(unseen.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
         """One row per employee and session, those still open included."""
-        in_order = Window.partitionBy("employee_id").orderBy("first_punch")
-        pause = F.col("first_punch") - F.lag("last_punch").over(in_order)
-        count = F.count("*").alias("punches")
-        return (
-            self.punches.read()
-            .groupBy("employee_id", "fecha", F.floor(F.hour("punched_at") / self.gap_hours).alias("slot"))
-            .agg(F.min("punched_at").alias("first_punch"), F.max("punched_at").alias("last_punch"), count)
-            .withColumn("is_after_break", pause > timedelta(hours=self.gap_hours))
-            .withColumn("session", F.count_if("is_after_break").over(in_order))
-            .groupBy("employee_id", "session")
-            .agg(
-                F.min("first_punch").alias("first_punch"),
-                F.max("last_punch").alias("last_punch"),
-                F.sum("punches").alias("punches"),
-            )
-            .drop("session")
+        punches, gap = self.punches.read(), timedelta(hours=self.gap_hours)
+        tasks = tasks_for(punches)
+        moments = punches.repartition(tasks, "employee_id", "fecha").selectExpr(
+            "employee_id", "fecha", "punched_at AS first_punch", "punched_at AS last_punch", "1 AS punches"
         )
+        within_days = _chain(moments, gap, "employee_id", "fecha").drop("fecha")
+        return _chain(within_days.repartition(tasks, "employee_id"), gap, "employee_id")
+
+
+def _chain(spans: DataFrame, gap: timedelta, *keys: str) -> DataFrame:
+    """Join those of a key's spans `first_punch..last_punch` that are at most `gap` apart. Spans must not overlap."""
+    in_order = Window.partitionBy(*keys).orderBy("first_punch")
+    pause = F.col("first_punch") - F.lag("last_punch").over(in_order)
+    return (
+        spans.withColumn("is_after_break", pause > gap)
+        .withColumn("session", F.count_if("is_after_break").over(in_order))
+        .groupBy(*keys, "session")
+        .agg(
+            F.min("first_punch").alias("first_punch"),
+            F.max("last_punch").alias("last_punch"),
+            F.sum("punches").alias("punches"),
+        )
+        .drop("session")
+    )

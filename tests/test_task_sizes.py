@@ -10,7 +10,8 @@ from musterbook.sources.tables import Tables
 from musterbook.streaming.backfill import backfill
 from musterbook.streaming.headcounts import LiveCoverage
 from musterbook.streaming.job import StreamJob
-from tests.builders import at, card, listing, write_tables
+from musterbook.streaming.sessions import PunchSessions
+from tests.builders import at, card, listing, punch, write_tables
 from tests.compare import rows_of
 from tests.task_log import logged_tasks
 from tests.test_streams import deliver
@@ -54,3 +55,13 @@ def test_a_late_card_shuffles_the_people_of_its_week_once_to_merge_and_once_to_c
         deliver(job, tables, timecard=[card(0), card(PEOPLE)])
     assert rows_of(job.result(), PRESENT_WITHOUT_SHIFT) == [(PEOPLE + 1,)]
     assert sum(task.shuffled for task in tasks) < 2.2 * PEOPLE
+
+
+def test_a_late_punch_is_stored_without_writing_its_day_again(spark, tmp_path, tables):
+    job = PunchSessions(spark, f"{tmp_path}/job")
+    deliver(job, tables, timecard=[card(person, punches=[punch(at(2, 20))]) for person in range(PEOPLE)])
+    with logged_tasks(spark, tmp_path) as tasks:
+        deliver(job, tables, timecard=[card(0, punches=[punch(at(2, hour)) for hour in (9, 20, 31, 31)])])
+    others = [(person, at(2, 20), at(2, 20), 1) for person in range(1, PEOPLE)]
+    assert rows_of(job.result()) == [(0, at(2, 9), at(3, 7), 3), *others]
+    assert sum(task.written for task in tasks) == 2
