@@ -9,7 +9,7 @@ from musterbook.operators import day_sets
 from musterbook.operators.frames import stack
 from musterbook.operators.presence import standing_cards
 from musterbook.operators.roster import booked_day_sets, due_day_sets
-from musterbook.operators.skew import splittable
+from musterbook.operators.skew import splittable, spread
 from musterbook.settings import Run
 from musterbook.sources.stored_tables import StoredTable, on_days
 from musterbook.sources.tables import Tables
@@ -52,7 +52,8 @@ class MissingCards(StreamJob):
             if not has_bookings:
                 return
             cards = events.where(~F.col("is_due")).select(*PERSON_DAY)
-            self.carded.replace_partitions(cards.distinct().withColumn("batch_id", F.lit(batch_id)))
+            carded = spread(cards, *PERSON_DAY).distinct()
+            self.carded.replace_partitions(carded.withColumn("batch_id", F.lit(batch_id)))
             # Entries that are open have met all earlier cards. Only the days of new bookings need those again.
             earlier_cards = on_days(self.carded.read(), [day for day, booked in has_bookings.items() if booked])
             due, all_cards = events.where("is_due"), stack(cards, earlier_cards)
@@ -65,8 +66,9 @@ class MissingCards(StreamJob):
 
 
 def _settle(stored: DataFrame, due: DataFrame, cards: DataFrame) -> DataFrame:
-    entries = stack(stored.where("is_open"), due).groupBy(*ENTRY).agg((F.count("is_open") > 0).alias("was_open"))
-    carded = splittable(cards.select(*PERSON_DAY, F.lit(True).alias("has_card")).distinct())
+    candidates = spread(stack(stored.where("is_open"), due), *ENTRY)
+    entries = candidates.groupBy(*ENTRY).agg((F.count("is_open") > 0).alias("was_open"))
+    carded = splittable(spread(cards, *PERSON_DAY).select(*PERSON_DAY, F.lit(True).alias("has_card")).distinct())
     return (
         entries.join(carded, PERSON_DAY, "left")
         .withColumn("is_open", F.col("has_card").isNull())

@@ -10,10 +10,11 @@ from musterbook.sources.tables import Tables
 from musterbook.streaming.backfill import backfill
 from musterbook.streaming.headcounts import LiveCoverage
 from musterbook.streaming.job import StreamJob
+from musterbook.streaming.missing_cards import MissingCards
 from musterbook.streaming.sessions import PunchSessions
-from tests.builders import at, card, listing, punch, write_tables
+from tests.builders import at, booking, card, detail, listing, march, punch, request, schedule, write_tables
 from tests.compare import rows_of
-from tests.task_log import logged_tasks
+from tests.task_log import Task, logged_tasks
 from tests.test_streams import deliver
 
 PEOPLE = 2000
@@ -41,6 +42,11 @@ def tables(spark, tmp_path) -> Tables:
     return Tables.from_folder(spark, write_tables(tmp_path, timecard=cards, dashboard_facility=[listing()]))
 
 
+def memory_of_large_scans(tasks: list[Task]) -> int:
+    """The most that a task holds which scans rows and passes a good part of all people on to a shuffle."""
+    return max(task.memory for task in tasks if task.scanned and task.shuffled >= PEOPLE / 10)
+
+
 def test_a_backfill_lands_its_rows_without_sorting_them(spark, tmp_path, tables):
     with logged_tasks(spark, tmp_path) as tasks:
         counts = backfill(CardsPerBatch(spark, f"{tmp_path}/job"), tables)
@@ -65,3 +71,14 @@ def test_a_late_punch_is_stored_without_writing_its_day_again(spark, tmp_path, t
     others = [(person, at(2, 20), at(2, 20), 1) for person in range(1, PEOPLE)]
     assert rows_of(job.result()) == [(0, at(2, 9), at(3, 7), 3), *others]
     assert sum(task.written for task in tasks) == 2
+
+
+def test_missing_cards_are_settled_without_holding_a_whole_split(spark, tmp_path):
+    static = {"staff_requirement": [request(detail(first=2, last=2))], "shift_schedule": [schedule()]}
+    tables = Tables.from_folder(spark, write_tables(tmp_path, **static))
+    job = MissingCards(spark, f"{tmp_path}/job", DEFAULT_RUN)
+    deliver(job, tables, roster=[booking(person, first=2, last=2) for person in range(PEOPLE)])
+    with logged_tasks(spark, tmp_path) as tasks:
+        deliver(job, tables, timecard=[card(person) for person in range(1, PEOPLE)])
+    assert rows_of(job.result()) == [(0, march(2), "A", 1)]
+    assert memory_of_large_scans(tasks) == 0
