@@ -75,7 +75,7 @@ class LivePresence(StreamJob):
         super().__init__(spark, path)
         self.run = run
         self.people = CountedPeople(spark, f"{path}/people", PRESENT_METRICS)
-        self.counts = StoredTable(spark, f"{path}/presence", PRESENCE_SCHEMA)
+        self.counts = StoredTable(spark, f"{path}/presence", PRESENCE_SCHEMA, shuffle_writes=False)
 
     def changes(self, tables: Tables) -> DataFrame:
         return worked_cards(tables.timecard, self.run.period).select(_card())

@@ -8,7 +8,7 @@ from musterbook.columns import PRESENT_WITHOUT_SHIFT
 from musterbook.settings import DEFAULT_RUN
 from musterbook.sources.tables import Tables
 from musterbook.streaming.backfill import backfill
-from musterbook.streaming.headcounts import LiveCoverage
+from musterbook.streaming.headcounts import LiveCoverage, LivePresence
 from musterbook.streaming.job import StreamJob
 from musterbook.streaming.missing_cards import MissingCards
 from musterbook.streaming.sessions import PunchSessions
@@ -82,3 +82,13 @@ def test_missing_cards_are_settled_without_holding_a_whole_split(spark, tmp_path
         deliver(job, tables, timecard=[card(person) for person in range(1, PEOPLE)])
     assert rows_of(job.result()) == [(0, march(2), "A", 1)]
     assert memory_of_large_scans(tasks) == 0
+
+
+def test_presence_counts_go_from_the_journal_to_their_table_without_a_shuffle_or_a_sort(spark, tmp_path, tables):
+    job = LivePresence(spark, f"{tmp_path}/job", DEFAULT_RUN)
+    deliver(job, tables, timecard=[card(person) for person in range(PEOPLE)])
+    with logged_tasks(spark, tmp_path) as tasks:
+        deliver(job, tables, timecard=[card(PEOPLE, day=2), card(PEOPLE, day=3)])
+    assert rows_of(job.result(), "fecha", PRESENT_WITHOUT_SHIFT) == [(march(2), PEOPLE + 1), (march(3), 1)]
+    copied = sum(task.written for task in tasks if not task.fetched and not task.memory)
+    assert copied == job.people.table.read().count() + job.counts.read().count()
