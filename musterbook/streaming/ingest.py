@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.dates import instant
 from musterbook.operators.frames import stack
 from musterbook.operators.presence import flat_cards
+from musterbook.operators.skew import spread
 from musterbook.sources.stored_tables import StoredTable, on_days
 from musterbook.sources.tables import Tables
 from musterbook.streaming.job import StreamJob
@@ -48,8 +49,8 @@ class TimecardIngest(StreamJob):
             .when(F.col("employee_id").isNull(), "no_employee")
             .when(F.col("facility_id").isNull(), "no_facility")
         )
-        is_repeat = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in batch.columns))
-        unseen = batch.distinct().alias("new").join(earlier.alias("old"), is_repeat, "left_anti")
+        copies = spread(stack(earlier, batch), *batch.columns).groupBy(*batch.columns)
+        unseen = copies.agg(F.count("batch_id").alias("times_stored")).where("times_stored = 0")
         with cached(unseen.withColumns({"reason": reason, "batch_id": F.lit(batch_id)})) as deliveries:
             self.landed.replace_partitions(deliveries.where(F.col("reason").isNull()))
             self.quarantine.replace_partitions(deliveries.where(F.col("reason").isNotNull()))
@@ -57,7 +58,7 @@ class TimecardIngest(StreamJob):
     def result(self) -> DataFrame:
         """The stored deliveries and their distinct cards, counted per `destination` and day."""
         return (
-            stack(self.landed.read(), self.quarantine.read())
+            spread(stack(self.landed.read(), self.quarantine.read()), "fecha", "timecard_id")
             .groupBy(F.coalesce("reason", F.lit("landed")).alias("destination"), "fecha")
             .agg(
                 F.count("*").alias("deliveries"),

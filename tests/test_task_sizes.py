@@ -9,6 +9,7 @@ from musterbook.settings import DEFAULT_RUN
 from musterbook.sources.tables import Tables
 from musterbook.streaming.backfill import backfill
 from musterbook.streaming.headcounts import LiveCoverage, LivePresence
+from musterbook.streaming.ingest import TimecardIngest
 from musterbook.streaming.job import StreamJob
 from musterbook.streaming.missing_cards import MissingCards
 from musterbook.streaming.sessions import PunchSessions
@@ -92,3 +93,10 @@ def test_presence_counts_go_from_the_journal_to_their_table_without_a_shuffle_or
     assert rows_of(job.result(), "fecha", PRESENT_WITHOUT_SHIFT) == [(march(2), PEOPLE + 1), (march(3), 1)]
     copied = sum(task.written for task in tasks if not task.fetched and not task.memory)
     assert copied == job.people.table.read().count() + job.counts.read().count()
+
+
+def test_deliveries_are_landed_and_counted_without_holding_a_whole_split(spark, tmp_path, tables):
+    with logged_tasks(spark, tmp_path) as tasks:
+        counts = backfill(TimecardIngest(spark, f"{tmp_path}/job"), tables)
+        assert rows_of(counts, "destination", "deliveries", "cards") == [("landed", PEOPLE, PEOPLE)]
+    assert memory_of_large_scans(tasks) == 0
