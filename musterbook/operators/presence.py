@@ -9,6 +9,7 @@ from musterbook.columns import METRIC_OF_CLASS
 from musterbook.functions.dates import falls_in
 from musterbook.functions.rules import assignment_is_live, card_day, card_facility, is_deleted
 from musterbook.operators import day_sets
+from musterbook.operators.skew import tasks_for
 from musterbook.settings import Period, Run
 from musterbook.sources.schemas import CARD_DAY_PARTITION
 from musterbook.sources.tables import Tables
@@ -88,14 +89,14 @@ def present_deliveries(tables: Tables, run: Run) -> DataFrame:
 
 
 def present_cards(tables: Tables, run: Run) -> DataFrame:
-    """The distinct cards that count as presence, with facility, contract type, provider and class."""
-    return (
-        present_deliveries(tables, run)
-        .select(
-            "timecard_id", "employee_id", "fecha", "facility_id", "tipo_contratacion", "provider_id", "presence_class"
-        )
-        .distinct()
+    """The distinct cards that count as presence, with facility, contract type, provider and class.
+
+    Few cards repeat, so they are dealt to tasks of bounded size first, and compared only there.
+    """
+    cards = present_deliveries(tables, run).select(
+        "timecard_id", "employee_id", "fecha", "facility_id", "tipo_contratacion", "provider_id", "presence_class"
     )
+    return cards.repartition(tasks_for(period_cards(tables.timecard, run.period)), *cards.columns).distinct()
 
 
 def present_day_sets(tables: Tables, run: Run) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from musterbook.columns import PRESENT_WITHOUT_SHIFT
+from musterbook.operators import skew
+from musterbook.operators.presence import present_cards
 from musterbook.settings import DEFAULT_RUN
 from musterbook.sources.tables import Tables
 from musterbook.streaming.backfill import backfill
@@ -100,3 +102,12 @@ def test_deliveries_are_landed_and_counted_without_holding_a_whole_split(spark,
         counts = backfill(TimecardIngest(spark, f"{tmp_path}/job"), tables)
         assert rows_of(counts, "destination", "deliveries", "cards") == [("landed", PEOPLE, PEOPLE)]
     assert memory_of_large_scans(tasks) == 0
+
+
+def test_more_present_cards_make_more_tasks_not_larger_ones(spark, tmp_path, tables, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100, raising=False)
+    twice = tables.replace(timecard=tables.timecard.union(tables.timecard))
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert rows_of(present_cards(twice, DEFAULT_RUN), "employee_id") == [(person,) for person in range(PEOPLE)]
+    assert memory_of_large_scans(tasks) < 1 << 21
+    assert max(task.fetched for task in tasks) < 200
