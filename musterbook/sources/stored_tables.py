@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from musterbook.session import session_settings, unsorted_writes
+from musterbook.session import session_settings, unsorted_writer
 from musterbook.sources import paths
 from musterbook.workspace import cached
 
@@ -104,8 +104,8 @@ class StoredTable:
                 paths.touch(self.spark, f"{entry}/{APPLIED}")
 
     def _apply(self, entry: str) -> None:
-        with nullcontext() if self.shuffle_writes else unsorted_writes(self.spark, MAX_OPEN_FILES):
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(entry))
+        session = self.spark if self.shuffle_writes else unsorted_writer(self.spark, MAX_OPEN_FILES)
+        self.replace_partitions(session.read.schema(self.schema).parquet(entry))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = rows.select(*self.columns)

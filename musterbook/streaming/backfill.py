@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import instant, seconds_between
-from musterbook.session import unsorted_writes
 from musterbook.sources.paths import OwnFolder
 from musterbook.sources.tables import Tables
 from musterbook.streaming.job import StreamJob
@@ -25,8 +24,10 @@ def backfill(job: StreamJob, tables: Tables, deliveries: int = 3) -> DataFrame:
     parts = {name: OwnFolder(job.spark, f"{job.path}/_backfill") for name in job.streams}
     for name, folder in parts.items():
         rows = tables.table(name)
-        with unsorted_writes(rows.sparkSession, deliveries):
-            rows.withColumn("part", _part(rows, name, deliveries)).write.partitionBy("part").parquet(folder.path)
+        part = _part(rows, name, deliveries)
+        # One partitioned write would sort each input split whole.
+        for number in range(deliveries):
+            rows.where(part == number).write.parquet(f"{folder.path}/part={number}")
 
     job.prepare(tables)
     landing_dir = f"{job.path}/landing"
